@@ -3,13 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billfold.functions.markup import HTML_OPENING
 from billfold.functions.text import is_plain_text
 from billfold.functions.variants import parse_json
 
 PDF_SIGNATURE = b"%PDF"
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+TIFF_SIGNATURES = (b"II*\x00", b"MM\x00*")
 GZIP_SIGNATURE = b"\x1f\x8b"
 ZIP_SIGNATURE = b"PK\x03\x04"
+SCAN_SIGNATURES = (PDF_SIGNATURE, PNG_SIGNATURE, JPEG_SIGNATURE, *TIFF_SIGNATURES)
+
 UNKNOWN_TYPE = "application/octet-stream"
 
 # Leading bytes of binary formats, with the MIME type and extension that they prove.
@@ -17,8 +21,8 @@ SIGNATURES = (
     (PDF_SIGNATURE, "application/pdf", "pdf"),
     (b"GIF8", "image/gif", "gif"),
     (b"PAR1", "application/vnd.apache.parquet", "parquet"),
-    (b"\x89PNG\r\n\x1a\n", "image/png", "png"),
-    (b"\xff\xd8\xff", "image/jpeg", "jpg"),
+    (PNG_SIGNATURE, "image/png", "png"),
+    (JPEG_SIGNATURE, "image/jpeg", "jpg"),
     (GZIP_SIGNATURE, "application/gzip", "gz"),
     (ZIP_SIGNATURE, "application/zip", "zip"),
 )
@@ -26,8 +30,9 @@ SIGNATURES = (
 # How markup formats announce themselves within the first bytes of a file, in order of precedence.
 MARKUP_WINDOW = 512
 _START = r"\A(?:\xEF\xBB\xBF)?"
+_HTML_OPENING = _START + r"(?i)\s*+<(?:!doctype html|html)"
 MARKUP_OPENINGS = (
-    (_START + HTML_OPENING, "text/html", "html"),
+    (_HTML_OPENING, "text/html", "html"),
     ("(?i)<svg", "image/svg+xml", "svg"),
     (_START + r"(?i)\s*+<\?xml", "text/xml", "xml"),
 )
@@ -51,6 +56,11 @@ def starts_with(content: Column, *signatures: bytes) -> Column:
     return found
 
 
+def is_html(content: Column) -> Column:
+    """Whether bytes open an HTML page, after a byte-order mark and any amount of white space."""
+    return F.decode(content, "ISO-8859-1").rlike(_HTML_OPENING)
+
+
 def file_type(mime_type: Column | str, extension: Column | str) -> Column:
     """A struct of ``mime_type`` and ``extension``."""
     return F.struct(F.lit(mime_type).alias("mime_type"), F.lit(extension).alias("extension"))

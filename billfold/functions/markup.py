@@ -11,8 +11,6 @@ from billfold.functions.text import clean_lines
 XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 HTML_ENTITIES = {"&nbsp;": " ", **XML_ENTITIES}
 
-HTML_OPENING = r"(?i)\s*+<(?:!doctype html|html)"
-
 _ANY_TAG = "<[^>]*+>"
 _TAG_END = r"(?:[\s/][^>]*+)?>"
 _BLOCK = "(?:title|h1|p|li)"

@@ -1,4 +1,4 @@
-"""Adding costly columns."""
+"""Adding and exploding costly columns so that they are computed only once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     each document again for every test. It cannot push the filter below a generator that makes the value.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def numbered(rows: DataFrame, entries: Column, number: str, entry: str, keep_empty: bool = False) -> DataFrame:
+    """One row per entry of an array, numbered from 1. ``keep_empty`` gives a row without entries one of nulls.
+
+    The outer form is used either way: for the inner one Spark adds an emptiness filter of its own, which
+    computes the array twice more.
+    """
+    exploded = rows.select("*", F.posexplode_outer(entries).alias(number, entry))
+    kept = exploded if keep_empty else exploded.where(F.col(number).isNotNull())
+    return kept.withColumn(number, F.col(number) + 1)

@@ -30,6 +30,10 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def create_folder(self) -> None:
+        """Make this folder unless it exists."""
+        self._system.mkdirs(self._path)
+
     def read_json(self) -> Any:
         """The value in this JSON file."""
         stream = self._system.open(self._path)

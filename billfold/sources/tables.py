@@ -31,6 +31,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_glob(str(data_dir))}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables in batch, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables as streams, in the order of their names."""
+    return [stream_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, whether it is one file or a folder that keeps getting files."""
     # The file source takes a plain path for a folder; written as a one-name glob, it may be a file too.

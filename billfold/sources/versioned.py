@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billfold.functions.variants import quoted
 from billfold.operators.groups import last_per_key
 from billfold.sources.storage import Location, literal_glob
 
@@ -53,14 +54,15 @@ class VersionedTable:
         versions = list(self._live_versions())
         if not versions:
             raise FileNotFoundError(f"no table has been written at {self.folder}")
-        *changes, whole = [self._load(version) for version in versions]
+        *changes, whole = [self._load(version, versions[0]) for version in versions]
         if not changes:
             return whole
         changed = changes[0]
         if len(changes) > 1:
             ranked = [rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(changes)]
-            changed = last_per_key(reduce(DataFrame.union, ranked), self.keys, ["_recency"]).drop("_recency")
-        return whole.join(changed.select(self.keys), self.keys, "left_anti").unionByName(changed)
+            changed = last_per_key(reduce(DataFrame.unionByName, ranked), self.keys, ["_recency"]).drop("_recency")
+        unchanged = whole.join(changed.select(self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changed).select(*map(quoted, whole.columns))
 
     def replace(self, rows: DataFrame, note: Any = None) -> "VersionedTable":
         """Make these rows the whole table."""
@@ -84,7 +86,8 @@ class VersionedTable:
         oldest = min((version.path for version in self._live_versions()), default="")
         return [path for path in map(self._path, self._numbers()) if path < oldest]
 
-    def _load(self, version: Version) -> DataFrame:
+    def _load(self, version: Version, newest: Version) -> DataFrame:
+        """One version's rows. A table whose schema changes brings them to that of the newest version here."""
         return self.spark.read.schema(version.schema).parquet(literal_glob(version.path))
 
     def _write(self, rows: DataFrame, whole: bool, note: Any) -> None:
