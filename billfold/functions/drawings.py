@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from billfold.functions.files import PNG_SIGNATURE
-from billfold.functions.markup import inner_text
+from billfold.functions.markup import inner_text, without_comments
 from billfold.functions.python import try_call
 
 MAX_PIXELS = 100_000_000
@@ -55,7 +55,7 @@ def render_svg(svg: Column) -> Column:
 
     drawn = "/?svg|g|rect|circle|ellipse|line|path|polygon|polyline|image|use"
     pattern = rf"(?s)<text\b[^>]*+(?<!/)>.*?</text\s*>|<(?:{drawn})\b[^>]*+>"
-    elements = F.regexp_extract_all(F.regexp_replace(svg, "(?s)<!--.*?-->", ""), F.lit(pattern), 0)
+    elements = F.regexp_extract_all(without_comments(svg), F.lit(pattern), 0)
     return try_call(_paint, F.to_json(F.transform(elements, shape)), BinaryType())
 
 

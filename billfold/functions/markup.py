@@ -1,4 +1,8 @@
-"""Text and structure out of HTML pages, HTML tables and SVG drawings."""
+"""Text and structure out of HTML pages, HTML tables and SVG drawings.
+
+A search for closed elements ends at the first one that is never closed, since no later one can be. Without
+that, a file full of unclosed tags would be scanned to its end once for each of them.
+"""
 
 from collections.abc import Mapping
 
@@ -11,16 +15,15 @@ from billfold.functions.text import clean_lines
 XML_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 HTML_ENTITIES = {"&nbsp;": " ", **XML_ENTITIES}
 
-_ANY_TAG = "<[^>]*+>"
 _TAG_END = r"(?:[\s/][^>]*+)?>"
 _BLOCK = "(?:title|h1|p|li)"
 
 
 def html_text(html: Column) -> Column:
     """A page's visible text as cleaned lines: one per block or table row, with cells set off by spaces."""
-    text = F.regexp_replace(_visible(html), rf"(?i)<(?:br|/(?:title|h1|p|li|div|tr)){_TAG_END}", "\n")
-    text = F.regexp_replace(text, rf"(?i)</t[dh]{_TAG_END}", " ")
-    return clean_lines(_decode(F.regexp_replace(text, _ANY_TAG, ""), HTML_ENTITIES))
+    text = F.regexp_replace(_visible(html), rf"<(?i:br|/(?:title|h1|p|li|div|tr)){_TAG_END}", "\n")
+    text = F.regexp_replace(text, rf"</(?i:t[dh]){_TAG_END}", " ")
+    return clean_lines(_decode(_replace_tags(text, ""), HTML_ENTITIES))
 
 
 def html_blocks(html: Column) -> Column:
@@ -30,13 +33,13 @@ def html_blocks(html: Column) -> Column:
     """
 
     def element(block: Column) -> Column:
-        content = _decode(F.regexp_replace(block, _ANY_TAG, " "), HTML_ENTITIES)
+        content = _decode(_replace_tags(block, " "), HTML_ENTITIES)
         return F.struct(
             F.lower(F.regexp_extract(block, r"\A<(\w+)", 1)).alias("type"),
             F.trim(F.regexp_replace(content, r"\s{2,}|[\t-\r]", " ")).alias("content"),
         )
 
-    pattern = rf"(?i)<{_BLOCK}{_TAG_END}(?:[^<]++|<(?!/?{_BLOCK}{_TAG_END}))*+"
+    pattern = rf"<(?i){_BLOCK}{_TAG_END}(?:[^<]++|<(?!/?{_BLOCK}{_TAG_END}))*+"
     blocks = F.regexp_extract_all(_visible(html), F.lit(pattern), 0)
     return F.filter(F.transform(blocks, element), lambda found: found["content"] != "")
 
@@ -46,30 +49,56 @@ def table_rows(table: Column) -> Column:
 
     def cell(markup: Column) -> Column:
         return F.struct(
-            markup.rlike(r"(?i)\A<th").alias("is_header"),
+            F.substring(markup, 3, 1).isin("h", "H").alias("is_header"),
             markup.rlike(r"(?i)\A<[^>]*\scolspan[\s=/>]").alias("spans"),
             inner_text(markup).alias("text"),
         )
 
-    rows = F.regexp_extract_all(table, F.lit(rf"(?is)<tr{_TAG_END}(.*?)</tr\s*>"), 1)
-    cells = F.lit(rf"(?is)<t[dh]{_TAG_END}.*?</t[dh]\s*>")
-    return F.transform(rows, lambda row: F.transform(F.regexp_extract_all(row, cells, 0), cell))
+    def cells(row: Column) -> Column:
+        return F.transform(_closed_elements(row, f"<(?i:t[dh]){_TAG_END}", r"</(?i:t[dh])\s*>"), cell)
+
+    return F.transform(_closed_elements(table, f"<(?i:tr){_TAG_END}", r"</(?i:tr)\s*>"), cells)
+
+
+def with_printed_tables(text: Column) -> Column:
+    """A text with its HTML tables written as a printed invoice has them: a line per row, cells split by ``|``."""
+
+    def printed(piece: Column) -> Column:
+        cells = F.regexp_replace(piece, rf"</(?i)t[dh]\s*>\s*<t[dh]{_TAG_END}", " | ")
+        rows = F.regexp_replace(cells, rf"</?(?i:tr){_TAG_END}", "\n")
+        return F.when(piece.rlike(r"\A<(?i:table)\b"), inner_text(rows)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(r"(?is)<table\b.*?(?:</table\s*>|\z)|.[^<]*+"), 0)
+    return F.array_join(F.transform(pieces, printed), "")
 
 
 def svg_text(svg: Column) -> Column:
     """The non-empty text elements of a drawing, one per line."""
-    insides = F.regexp_extract_all(svg, F.lit(r"(?s)<text(?:\s[^>]*+)?(?<!/)>(.*?)</text\s*>"), 1)
+    insides = F.regexp_extract_all(svg, F.lit(r"(?s)<text(?:\s[^>]*+)?(?<!/)>(?:(.*?)</text\s*>|.*)"), 1)
     return F.array_join(F.array_remove(F.transform(insides, inner_text), ""), "\n")
 
 
 def inner_text(markup: Column) -> Column:
     """Markup without its tags and outer spaces, entities decoded."""
-    return F.trim(_decode(F.regexp_replace(markup, _ANY_TAG, ""), XML_ENTITIES))
+    return F.trim(_decode(_replace_tags(markup, ""), XML_ENTITIES))
+
+
+def without_comments(markup: Column) -> Column:
+    """Markup without its closed comments."""
+    return F.regexp_replace(markup, "(?s)<!--.*?-->|(<!--.*)", "$1")
 
 
 def _visible(html: Column) -> Column:
-    without_comments = F.regexp_replace(html, "(?s)<!--.*?-->", "")
-    return F.regexp_replace(without_comments, rf"(?is)<(script|style){_TAG_END}.*?</\1\s*>", "")
+    return F.regexp_replace(without_comments(html), rf"<(?is)(script|style){_TAG_END}.*?</\1\s*>", "")
+
+
+def _closed_elements(markup: Column, opening: str, closing: str) -> Column:
+    found = F.regexp_extract_all(markup, F.lit(f"(?s)({opening}.*?{closing})|{opening}.*"), 1)
+    return F.array_remove(found, "")
+
+
+def _replace_tags(markup: Column, replacement: str) -> Column:
+    return F.regexp_replace(markup, r"\G([^<]*+)<[^>]*+>", f"$1{replacement}")
 
 
 def _decode(text: Column, entities: Mapping[str, str]) -> Column:

@@ -1,30 +1,50 @@
 """Reading printed invoices: ``Label: value`` lines, item rows and blocks."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import let
-from billfold.functions.text import clean_lines, trimmed
+from billfold.functions.text import LINE_BREAKS, LINE_PADDING, clean_lines, trimmed
 from billfold.functions.values import printed_amount, printed_quantity
 
 # A line of seven cells that starts with a number, and the serial-number lines right below it.
 _ITEM = r"(?md)^[0-9]++ *+(?:\|[^|\n]*+){6}$(?:\nS/N:.*+)*+"
 
 
-def labeled_value(cleaned: Column, labels: Sequence[str]) -> Column:
+def labeled_lines(text: Column, labels: Iterable[str]) -> Column:
+    """The cleaned text of only those lines that start with one of the labels.
+
+    This is the one pass over a whole document; each field is then looked up in a few short lines.
+    """
+    pattern = f"[{LINE_BREAKS}][{LINE_PADDING}]*+{_any_label(labels)}[^{LINE_BREAKS}]*+"
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(pattern), 0)
+    return clean_lines(F.array_join(found, ""))
+
+
+def labeled_value(cleaned: Column, labels: Iterable[str]) -> Column:
     """The rest of the first line that starts with one of the labels and a colon, ignoring ASCII case."""
-    return trimmed(F.regexp_extract(cleaned, _label_line(labels) + "(.*+)", 1))
+    return let(F.regexp_extract(cleaned, f"(?md)^{_any_label(labels)}(.*+)", 1), trimmed)
 
 
-def address_below(cleaned: Column, labels: Sequence[str]) -> Column:
+def address_below(cleaned: Column, labels: Iterable[str]) -> Column:
     """The lines under a labeled name for as long as they look like an address: a digit, but no label."""
-    lines = F.regexp_extract(cleaned, _label_line(labels) + r".*+((?:\n(?=.*\d)[^:|\n]*+$)*+)", 1)
+    lines = F.regexp_extract(cleaned, rf"(?md)^{_any_label(labels)}.*+((?:\n(?=.*\d)[^:|\n]*+$)*+)", 1)
     return F.array_remove(F.split(lines, "\n"), "")
 
 
+def item_count(cleaned: Column) -> Column:
+    """The number of item rows in a cleaned text."""
+    return F.regexp_count(cleaned, F.lit(_ITEM))
+
+
+def opening_serial_lines(cleaned: Column) -> Column:
+    """The serial-number lines that a cleaned text starts with, which belong to an item on an earlier page."""
+    return F.regexp_extract(cleaned, r"(?d)\A(?:S/N:.*+\n?)*+", 0)
+
+
 def line_items(cleaned: Column) -> Column:
     """The item rows of a cleaned text in order, shaped like an invoice's ``lineItems``."""
 
@@ -75,5 +95,5 @@ def page_blocks(pages: Column) -> Column:
     return let(F.flatten(F.transform(pages, blocks)), typed)
 
 
-def _label_line(labels: Sequence[str]) -> str:
-    return f"(?imd)^(?:{'|'.join(map(re.escape, labels))}):"
+def _any_label(labels: Iterable[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, labels))}):"

@@ -4,14 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode characters that end a line, and those that count as padding at either end of one.
-LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
-LINE_PADDING = (
-    "\t\x1f \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u202f\u205f\u3000"
-)
-
-# A break with all the padding and blank lines around it. The look-behind makes a run of padding cost
-# one attempt instead of one per character.
-_LINE_GAP = f"(?<![{LINE_PADDING}])[{LINE_PADDING}]*+[{LINE_BREAKS}][{LINE_PADDING}{LINE_BREAKS}]*+"
+LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+LINE_PADDING = "".join(map(chr, (0x09, 0x1F, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)))
 
 
 def decode_utf8(content: Column) -> Column:
@@ -25,14 +19,25 @@ def is_plain_text(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string")) & ~F.contains(content, F.lit(b"\x00"))
 
 
+def stripped_lines(text: Column) -> Column:
+    """The lines of a text in order, each without its padding, and without the blank ones."""
+    lines = F.split(text, f"[{LINE_BREAKS}]")
+    return F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(LINE_PADDING))), "")
+
+
 def clean_lines(text: Column) -> Column:
     """Strip every line, drop the blank ones and join the rest with line feeds."""
-    return F.btrim(F.regexp_replace(text, _LINE_GAP, "\n"), F.lit(LINE_PADDING + "\n"))
+    return F.array_join(stripped_lines(text), "\n")
+
+
+def has_lines(text: Column) -> Column:
+    """Whether cleaning would leave a line. The search stops at the first visible character."""
+    return text.rlike(f"[^{LINE_BREAKS}{LINE_PADDING}]")
 
 
-def lines_of(cleaned: Column) -> Column:
-    """The lines of a cleaned text; the empty text has none."""
-    return F.array_remove(F.split(cleaned, "\n"), "")
+def line_count(cleaned: Column) -> Column:
+    """The number of lines of a cleaned text; the empty text has none."""
+    return F.array_size(F.array_remove(F.split(cleaned, "\n"), ""))
 
 
 def has_text(text: Column) -> Column:

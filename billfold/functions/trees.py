@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import let
-from billfold.functions.text import clean_lines, lines_of
+from billfold.functions.text import clean_lines, stripped_lines
 from billfold.functions.variants import array_at
 
 ELEMENTS = "$.document.elements"
@@ -23,7 +23,7 @@ def tree_of_elements(elements: Column) -> Column:
 
 def tree_of_lines(text: Column) -> Column:
     """A tree with one text element for each cleaned line; null for null text."""
-    return tree_of_elements(F.transform(lines_of(clean_lines(text)), _text_element))
+    return tree_of_elements(F.transform(stripped_lines(text), _text_element))
 
 
 def tree_of_text(text: Column) -> Column:

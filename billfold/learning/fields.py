@@ -17,34 +17,45 @@ from billfold.operators.invoices import key_fields
 from billfold.operators.quality import current_labels
 from billfold.sources.versioned import VersionedTable
 
-_RULE = ["cue", "reading"]
-
 
 class FieldModel:
-    """A stored table of how reliably each wording, with each reading, announces each field."""
+    """A stored table of how reliably each ``cue``, with each ``reading``, announces each field."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, folder)
 
     def train(self, texts: DataFrame, labels: DataFrame, min_reliability: float = 0.5) -> None:
         """Learn from the labeled documents that are not held out, and keep the rules that beat the threshold."""
-        answers = current_labels(labels.where(~is_held_out())).groupBy("content_hash").agg(
-            F.collect_list(F.struct("field_name", "field_value")).alias("answers")
+        # A document has at most one current label for each of the few key fields.
+        answers = (
+            current_labels(labels.where(~is_held_out()))
+            .groupBy("content_hash")
+            .agg(F.collect_list(F.struct("field_name", "field_value")).alias("answers"))
         )
-        trials = _candidates(texts.where(~is_held_out()).join(answers, "content_hash")).select(
-            *_RULE, "value", F.inline("answers")
+        readings = [
+            F.struct(F.lit(name).alias("reading"), value.alias("value")) for name, value in _readings().items()
+        ]
+        trials = (
+            _candidates(texts.where(~is_held_out()).join(answers, "content_hash"))
+            .select("cues", "answers", F.inline(F.array(*readings)))
+            .dropna(subset="value")
+            .select("reading", "value", "answers", F.explode_outer("cues").alias("cue"))
+            .select("cue", "reading", "value", F.inline("answers"))
         )
         # One imagined miss makes a wording that was seen often outrank one that was right only a few times.
         reliability = F.count_if(F.col("value") == F.col("field_value")) / (F.count("*") + 1)
-        rules = trials.groupBy(*_RULE, "field_name").agg(reliability.alias("reliability"))
+        rules = trials.groupBy("cue", "reading", "field_name").agg(reliability.alias("reliability"))
         self.table.replace(rules.where(F.col("reliability") >= min_reliability))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """A ``predicted_value`` for each document and key field; null where no known wording announces one."""
         names = list(key_fields())
-        rank = F.struct("reliability", -F.col("place"), "value")
+        cued = _candidates(texts).select("content_hash", "place", "word", F.explode_outer("cues").alias("cue"))
+        value = F.coalesce(*(F.when(F.col("reading") == name, value) for name, value in _readings().items()))
+        rank = F.when(F.col("value").isNotNull(), F.struct("reliability", -F.col("place"), "value"))
         best = (
-            join_lookup(_candidates(texts), self.table.read(), _RULE, spread_by="content_hash")
+            join_lookup(cued, self.table.read(), ["cue"], spread_by="content_hash")
+            .withColumn("value", value)
             .groupBy("content_hash")
             .agg(*(F.max_by("value", F.when(F.col("field_name") == name, rank)).alias(name) for name in names))
         )
@@ -53,33 +64,34 @@ class FieldModel:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """One row per word with a digit, reading of that word and cue before it. Markup counts as line breaks."""
-    text = clean_lines(F.regexp_replace("text", "</?[A-Za-z][^<>]*+>", "\n"))
-    # Each match is a word with a digit and the wording since the last such word.
-    stretches = F.regexp_extract_all(text, F.lit(r"\G\D*+\S++"), 0)
-    stretch = F.col("stretch")
-    words = numbered(texts, stretches, "place", "stretch").withColumns(
-        {
-            "word": F.regexp_extract(stretch, r"(?<!\S)(?:[^\s\d]*[:#])?(\S++)\z", 1),
-            "wording": F.lower(F.regexp_replace(stretch, r"(?<!\S)([^\s\d]*[:#])?\S++\z", "$1")),
-        }
-    )
-    line = F.trim(F.regexp_replace(F.substring_index(F.rtrim("wording", F.lit(" \n")), "\n", -1), r"\h+", " "))
-    shape = F.regexp_replace(F.regexp_replace("word", r"\d", "9"), r"\p{L}{2,}", "AA")
+    """One row per ``word`` with a digit, with its ``place`` and the ``cues`` that might announce it."""
+    # Each match is such a word and the wording since the last one.
+    stretches = F.regexp_extract_all(_spaced_words(F.col("text")), F.lit(r"\G\D*+[^ ]++"), 0)
+    stretch, word = F.col("stretch"), F.col("word")
+    wording = F.rtrim(F.left(stretch, F.length(stretch) - F.length(word)), F.lit(" \n"))
     cues = F.array(
-        feature("line", line),
-        *(feature(f"last{count}", F.substring_index(line, " ", -count)) for count in (1, 2)),
-        feature("shape", shape),
+        feature("line", F.col("line")),
+        *(feature(f"last{count}", F.substring_index("line", " ", -count)) for count in (1, 2)),
+        feature("shape", F.regexp_replace(F.translate(word, "012345678", "9" * 9), r"\p{L}{2,}", "AA")),
     )
     return (
-        words.select("*", cues.alias("cues"), F.inline(_readings(F.col("word"))))
-        .dropna(subset="value")
-        .withColumn("cue", F.explode_outer("cues"))
-        .select(*texts.drop("text").columns, "place", *_RULE, "value")
+        numbered(texts, stretches, "place", "stretch")
+        .withColumn("word", F.substring_index(stretch, " ", -1))
+        .withColumn("line", F.lower(F.ltrim(F.substring_index(wording, "\n", -1))))
+        .select(*texts.drop("text").columns, "place", word, cues.alias("cues"))
     )
 
 
-def _readings(word: Column) -> Column:
+def _spaced_words(text: Column) -> Column:
+    """A text with one space between words, also between a label and a value that touch. Markup breaks lines."""
+    lines = clean_lines(F.regexp_replace(text, "</?[A-Za-z][^<>]*+>", "\n"))
+    padded = F.replace(lines, F.lit("\n"), F.lit(" \n "))
+    return F.regexp_replace(padded, r"\h++|([:#])(?<!\d.)\h*+", "$1 ")
+
+
+def _readings() -> dict[str, Column]:
+    """The ways to read a ``word``, each giving text in the form of the labels, or null where it does not apply."""
+    word = F.col("word")
     has_cents = word.rlike(r"[.,]\d\d\D*\z")
     values = {
         "as it stands": word,
@@ -90,6 +102,4 @@ def _readings(word: Column) -> Column:
             for layout, (pattern, _) in DATE_LAYOUTS.items()
         },
     }
-    return F.array(
-        *(F.struct(F.lit(name).alias("reading"), value.cast("string").alias("value")) for name, value in values.items())
-    )
+    return {name: value.cast("string") for name, value in values.items()}

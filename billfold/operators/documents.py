@@ -1,4 +1,4 @@
-"""Documents as rows: pages put together, and layout replies checked and taken apart."""
+"""Documents as rows: layout replies and web pages, checked and taken apart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +14,6 @@ from billfold.operators.columns import numbered, with_costly_column
 USABLE_STATUSES = ("ok", "empty")
 
 
-def assemble_pages(pages: DataFrame) -> DataFrame:
-    """One text per document from its non-empty pages in order, with counts that reveal lost pages.
-
-    Repeated rows collapse before the shuffle, so a group is never larger than the one file it came from.
-    """
-    documents = pages.groupBy("content_hash").agg(
-        F.sort_array(F.collect_set(F.struct("page_no", "text"))).alias("pages")
-    )
-    parts = documents.select(
-        "content_hash",
-        F.filter("pages.text", lambda text: text != "").alias("texts"),
-        F.col("pages.page_no").alias("numbers"),
-    )
-    expected = F.greatest(F.array_max("numbers"), F.lit(0))
-    present = F.array_size(F.filter("numbers", lambda number: number > 0))
-    return parts.select(
-        "content_hash",
-        F.array_join("texts", "\n").alias("text"),
-        F.array_size("numbers").cast("bigint").alias("page_count"),
-        F.array_size("texts").cast("bigint").alias("text_pages"),
-        (expected - present).cast("bigint").alias("missing_pages"),
-    )
-
-
 def check_layouts(replies: DataFrame) -> DataFrame:
     """Add each layout reply's ``tree`` and a ``status`` that names the first thing wrong with it."""
     tree = F.col("tree")

@@ -4,15 +4,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType
 
 from billfold.functions.binding import let
-from billfold.functions.printed import address_below, labeled_value, line_items
+from billfold.functions.markup import with_printed_tables
+from billfold.functions.printed import address_below, labeled_lines, labeled_value, line_items
 from billfold.functions.python import try_call
-from billfold.functions.text import clean_lines, has_text
+from billfold.functions.text import clean_lines, has_lines, has_text
 from billfold.functions.values import MONEY, iso_date, local_date, printed_amount
 from billfold.operators.invoices import INVOICE_SCHEMA
 from billfold.operators.replies import RESULT, with_result
@@ -42,6 +44,15 @@ class LabelRule:
         if isinstance(self.labels, str) or not self.labels or self.kind not in VALUE_KINDS:
             raise ValueError(f"a rule needs a list of labels and a kind among {', '.join(VALUE_KINDS)}")
 
+    @property
+    def data_type(self) -> DataType:
+        """The type of the field."""
+        return VALUE_KINDS[self.kind][1]
+
+    def read(self, cleaned: Column) -> Column:
+        """The field's value in a cleaned text; null if it is absent or unfit."""
+        return let(labeled_value(cleaned, self.labels), VALUE_KINDS[self.kind][0])
+
 
 HEADER_RULES = {
     "invoice_number": LabelRule(["Invoice Number", "Invoice No"]),
@@ -54,8 +65,10 @@ HEADER_RULES = {
     "total": LabelRule(["Total"], "amount"),
 }
 
+# An e-mail address is tried only where a word or the previous match ends, which finds the same addresses as
+# trying everywhere without taking quadratic time on a very long word.
 CONTACT_PATTERNS = {
-    "emails": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}",
+    "emails": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+[.][A-Za-z]{2,}",
     "ip_addresses": r"(?<![A-Za-z0-9_])[0-9]{1,3}(?:[.][0-9]{1,3}){3}(?![A-Za-z0-9_])",
 }
 
@@ -99,16 +112,15 @@ class LabelRules(Extractor):
 
     @property
     def result_schema(self) -> StructType:
-        return StructType([StructField(name, VALUE_KINDS[rule.kind][1]) for name, rule in self.rules.items()])
-
-    def fields(self, cleaned: Column) -> Column:
-        """The typed fields of a cleaned text, as a struct."""
-        return F.struct(
-            *(
-                let(labeled_value(cleaned, rule.labels), VALUE_KINDS[rule.kind][0]).alias(name)
-                for name, rule in self.rules.items()
-            )
-        )
+        return StructType([StructField(name, rule.data_type) for name, rule in self.rules.items()])
+
+    def fields(self, text: Column) -> Column:
+        """The typed fields of a text, as a struct."""
+
+        def read(lines: Column) -> Column:
+            return _struct(**{name: rule.read(lines) for name, rule in self.rules.items()})
+
+        return let(labeled_lines(text, chain.from_iterable(rule.labels for rule in self.rules.values())), read)
 
     def extract(self, texts: DataFrame) -> DataFrame:
         return _apply_rules(texts, self.fields)
@@ -143,11 +155,24 @@ class InvoiceRules(Extractor):
     wordings: Mapping[str, Sequence[str]] = field(default_factory=INVOICE_WORDINGS.copy)
     result_schema = INVOICE_SCHEMA
 
-    def fields(self, cleaned: Column) -> Column:
-        """The invoice in a cleaned text, as a struct; null if it has no number, total or line."""
+    def fields(self, text: Column) -> Column:
+        """The invoice in a text, as a struct; null if it has no number, total or line.
+
+        Items may be printed rows or, as the layout model gives them, rows of HTML tables.
+        """
 
+        def read(cleaned: Column) -> Column:
+            labeled = labeled_lines(cleaned, chain.from_iterable(self.wordings.values()))
+            return let(labeled, partial(self._invoice, cleaned))
+
+        return let(clean_lines(with_printed_tables(text)), read)
+
+    def extract(self, texts: DataFrame) -> DataFrame:
+        return _apply_rules(texts, self.fields)
+
+    def _invoice(self, cleaned: Column, labeled: Column) -> Column:
         def text(name: str) -> Column:
-            return labeled_value(cleaned, self.wordings[name])
+            return labeled_value(labeled, self.wordings[name])
 
         def date(name: str) -> Column:
             return let(text(name), lambda value: local_date(value, "MM/dd/yyyy", "dd.MM.yyyy"))
@@ -179,9 +204,6 @@ class InvoiceRules(Extractor):
         )
         return let(invoice, if_any)
 
-    def extract(self, texts: DataFrame) -> DataFrame:
-        return _apply_rules(texts, self.fields)
-
 
 @dataclass(frozen=True)
 class LanguageModel(Extractor):
@@ -227,11 +249,9 @@ def _apply_rules(texts: DataFrame, fields: Callable[[Column], Column]) -> DataFr
         success = _struct(result=result, error_message=F.lit(None).cast("string"))
         return F.when(result != "{}", success).otherwise(_failure(NO_FIELDS))
 
-    def info(cleaned: Column) -> Column:
-        result = F.to_json(fields(cleaned), {"ignoreNullFields": "true"})
-        return F.when(cleaned != "", let(result, outcome)).otherwise(_failure(EMPTY_TEXT))
-
-    return texts.withColumn("info", let(clean_lines(F.col("text")), info))
+    text = F.col("text")
+    info = let(F.to_json(fields(text), {"ignoreNullFields": "true"}), outcome)
+    return texts.withColumn("info", F.when(has_lines(text), info).otherwise(_failure(EMPTY_TEXT)))
 
 
 def _failure(message: str) -> Column:

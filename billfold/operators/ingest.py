@@ -17,7 +17,7 @@ from billfold.functions.files import (
     sniff_type,
     starts_with,
 )
-from billfold.operators.columns import with_costly_column
+from billfold.operators.columns import with_costly_column, with_looked_up
 from billfold.operators.groups import first_per_key
 
 # Office documents are zip archives that only their names tell apart.
@@ -132,8 +132,8 @@ def ingest_files(files: DataFrame, extensions: DataFrame) -> DataFrame:
 
 
 def _with_listed_type(files: DataFrame, extensions: DataFrame) -> DataFrame:
-    listed = extensions.select(F.col("extension").alias("_listed"), F.col("mime_type").alias("_listed_type"))
-    return files.join(listed, F.lower(name_extension(F.col("path"))) == F.col("_listed"), "left")
+    extension = F.lower(name_extension(F.col("path")))
+    return with_looked_up(files, "_listed_type", extension, extensions.select("extension", "mime_type"))
 
 
 def _name_type() -> Column:

@@ -15,10 +15,10 @@ from billfold.functions.markup import html_text
 from billfold.functions.pdf import PageReader, pdf_pages, pdf_text, read_pages
 from billfold.functions.printed import page_blocks
 from billfold.functions.python import try_call
-from billfold.functions.text import decode_utf8
+from billfold.functions.text import clean_lines, decode_utf8
 from billfold.functions.trees import tree_of_elements, tree_of_error, tree_of_lines, tree_of_text, tree_text
 from billfold.functions.variants import parse_json
-from billfold.operators.convert import SVG_PICTURE, SVG_TEXT, Converter, with_conversion
+from billfold.operators.convert import SVG_PICTURE, SVG_TEXT, Converter
 from billfold.sources.endpoints import Endpoint
 
 LINEAGE = ("content_hash", "modification_time", "length", "path")
@@ -53,6 +53,15 @@ class Parser(ABC):
         """The tree of a file's converted bytes. Where there is one, it replaces the original's tree."""
         return F.lit(None).cast("variant")
 
+    def with_tree(self, files: DataFrame) -> DataFrame:
+        """Add ``parser`` and ``parsed`` to files that carry their ``converted`` bytes, so that no join is needed."""
+        tree = F.coalesce(self.read_conversion(F.col("converted")), F.col("parsed"))
+        return self.read_originals(files).withColumn("parsed", tree)
+
+    def with_text(self, files: DataFrame) -> DataFrame:
+        """Add to the same files the ``text`` that their trees hold."""
+        return self.with_tree(files).withColumn("text", tree_text(F.col("parsed"))).drop("parser", "parsed")
+
 
 @dataclass(frozen=True)
 class BuiltinReaders(Parser):
@@ -61,19 +70,34 @@ class BuiltinReaders(Parser):
     page_reader: PageReader = read_pages
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        content, parser = F.col("content"), F.col("parser")
-        name = F.when(~has_bytes(content), "none")
-        for mime_type, reader in READERS.items():
-            name = name.when(F.col("mime_type") == mime_type, reader)
-        text = (
-            F.when(parser == "pdf", pdf_text(content, self.page_reader))
-            .when(parser == "html", html_text(decode_utf8(content)))
-            .when(parser == "text", decode_utf8(content))
-        )
-        return files.withColumn("parser", name.otherwise("none")).withColumn("parsed", tree_of_lines(text))
+        return files.withColumns({"parser": self._reader(), "parsed": tree_of_lines(self._original_text())})
 
     def read_conversion(self, converted: Column) -> Column:
-        return tree_of_lines(F.try_validate_utf8(converted.cast("string")))
+        return tree_of_lines(self._converted_text(converted))
+
+    def with_text(self, files: DataFrame) -> DataFrame:
+        """The same text without the detour through a tree, which would cost more than reading the file."""
+        text = F.coalesce(self._converted_text(F.col("converted")), self._original_text())
+        return files.withColumn("text", clean_lines(text))
+
+    def _original_text(self) -> Column:
+        content, reader = F.col("content"), self._reader()
+        return (
+            F.when(reader == "pdf", pdf_text(content, self.page_reader))
+            .when(reader == "html", html_text(decode_utf8(content)))
+            .when(reader == "text", decode_utf8(content))
+        )
+
+    @staticmethod
+    def _converted_text(converted: Column) -> Column:
+        return F.try_validate_utf8(converted.cast("string"))
+
+    @staticmethod
+    def _reader() -> Column:
+        name = F.when(~has_bytes(F.col("content")), "none")
+        for mime_type, reader in READERS.items():
+            name = name.when(F.col("mime_type") == mime_type, reader)
+        return name.otherwise("none")
 
 
 @dataclass(frozen=True)
@@ -174,12 +198,5 @@ def extract_texts(ingested: DataFrame, parsed: DataFrame) -> DataFrame:
     return match_stages(ingested.select(*LINEAGE, _ingested_at()), texts).select(*LINEAGE, "text")
 
 
-def with_tree(typed_files: DataFrame, parser: Parser, converters: Sequence[Converter]) -> DataFrame:
-    """Convert and parse in one pass, carrying all columns along where the stages would join them back."""
-    converted = with_conversion(typed_files, converters)
-    tree = F.coalesce(parser.read_conversion(F.col("converted")), F.col("parsed"))
-    return parser.read_originals(converted).withColumn("parsed", tree).drop("converter", "converted")
-
-
 def _ingested_at() -> Column:
     return F.col("event_timestamp").alias("ingested_at")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from billfold.functions.binding import let
-from billfold.functions.text import clean_lines, lower_key, trimmed
+from billfold.functions.text import lower_key, trimmed
 from billfold.functions.values import utc_month, without_commas
 from billfold.operators.extract import HEADER_RULES, LabelRules
 from billfold.operators.groups import last_per_key
@@ -99,9 +98,7 @@ def grounding(invoices: DataFrame, texts: DataFrame) -> DataFrame:
 def rule_agreement(invoices: DataFrame, texts: DataFrame) -> DataFrame:
     """Per seller, how often the label rules read the same number, date and total as the model."""
     rules = LabelRules({name: HEADER_RULES[name] for name in ("invoice_number", "invoice_date", "total")})
-    by_rules = texts.dropna(subset="text").select(
-        "content_hash", let(clean_lines(F.col("text")), rules.fields).alias("rules")
-    )
+    by_rules = texts.dropna(subset="text").select("content_hash", rules.fields(F.col("text")).alias("rules"))
     by_model = invoices.select(
         "content_hash",
         F.coalesce(seller_key(), F.lit("")).alias("seller_key"),

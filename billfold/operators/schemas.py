@@ -7,7 +7,8 @@ Keys are case-sensitive, and those with characters besides ASCII letters, digits
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ MAX_FIELDS = 10_000
 
 _STEP = r"\[\]|\.?`(?:[^`]|``)*+`|\.?[A-Za-z0-9_]+"
 _PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
-_KINDS = {dict: "struct", list: "array", str: "string", bool: "boolean", int: "bigint", float: "double"}
+_KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", type(None): "null"}
 _SCALARS = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType()}
 
 
@@ -64,15 +65,17 @@ def column_names(keys: Iterable[str], taken: Sequence[str] = ()) -> list[str]:
     return names
 
 
-def observed_fields(replies: DataFrame, *keep: str) -> DataFrame:
-    """For each usable reply, the ``keep`` columns and ``fields``: its distinct paths with the kind found there.
+def observed_fields(replies: DataFrame, keys: Sequence[str] = (), totals: Sequence[Column] = ()) -> DataFrame:
+    """Each ``field_path`` and ``data_type`` in usable replies, once per group of ``keys`` and shape of reply.
 
-    Spark's own ``schema_of_variant_agg`` would be the obvious tool, but it merges keys that differ in case
-    and hides nulls and mixed entries inside arrays.
+    Replies come in few shapes, so they are counted into ``replies`` and any further ``totals`` by shape, and only
+    the shapes are taken apart. Spark's own ``schema_of_variant_agg`` would be the obvious tool, but it merges
+    keys that differ in case, and hides nulls and mixed entries inside arrays.
     """
-    seen = StructType().add("field_path", StringType()).add("data_type", StringType())
-    fields = try_call(_fields_of, F.col("info.result"), ArrayType(seen))["result"]
-    return usable_replies(replies).select(*keep, fields.alias("fields"))
+    shape = try_call(_FieldLister(), F.col("info.result"), StringType())["result"]
+    shapes = usable_replies(replies).withColumn("_shape", shape).groupBy(*keys, "_shape")
+    fields = F.from_json("_shape", "array<struct<field_path: string, data_type: string>>")
+    return shapes.agg(F.count("*").alias("replies"), *totals).select("*", F.inline(fields)).drop("_shape")
 
 
 def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -81,7 +84,7 @@ def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> Dat
     Mixed numbers give 'double'. Any other mix gives 'string', and paths below a string are left out. A
     path without a value so far is 'null', so that later replies can still decide it.
     """
-    seen = observed_fields(replies).select(F.inline("fields")).distinct()
+    seen = observed_fields(replies).select("field_path", "data_type")
     kinds = F.array_remove(F.sort_array(F.collect_set("data_type")), "null")
     widest = (
         F.when(F.array_size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("null")))
@@ -100,21 +103,17 @@ def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> Dat
 
 def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
     """When and how often each endpoint sent each path with each JSON type, and whether the path is declared."""
-
-    def as_json_type(seen: Column) -> Column:
-        kind = seen["data_type"]
-        json_type = F.when(kind == "struct", "object").when(kind.isin("bigint", "double"), "number").otherwise(kind)
-        return F.struct(seen["field_path"].alias("field_path"), json_type.alias("json_type"))
-
-    values = F.filter("fields", lambda seen: seen["data_type"].isNotNull())
+    kind = F.col("data_type")
+    json_type = F.when(kind == "struct", "object").when(kind.isin("bigint", "double"), "number").otherwise(kind)
+    period = [F.min("replied_at").alias("first_seen"), F.max("replied_at").alias("last_seen")]
     return (
-        observed_fields(attempts, "endpoint", "replied_at")
-        .select("endpoint", "replied_at", F.inline(F.array_distinct(F.transform(values, as_json_type))))
-        .groupBy("endpoint", "field_path", "json_type")
+        observed_fields(attempts, ["endpoint"], period)
+        .dropna(subset="data_type")
+        .groupBy("endpoint", "field_path", json_type.alias("json_type"))
         .agg(
-            F.count("*").alias("replies"),
-            F.min("replied_at").alias("first_seen"),
-            F.max("replied_at").alias("last_seen"),
+            F.sum("replies").alias("replies"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("declared", F.col("field_path").isin(list(_paths_of(declared))))
     )
@@ -201,21 +200,50 @@ class JsonSchema:
         )
 
 
-def _fields_of(result: str) -> list[tuple[str, str | None]]:
-    """The distinct paths and kinds in a JSON object. An empty array gives its entry path without a kind."""
-    found, pending = set(), [("", json.loads(result))]
-    while pending:
-        path, value = pending.pop()
-        kind = _KINDS.get(type(value), "null")
-        if kind == "struct":
-            pending += [(_member_path(path, key), member) for key, member in value.items()]
-        elif kind == "array":
-            found.add((path + "[]", None))
-            pending += [(path + "[]", entry) for entry in value]
-        elif kind == "bigint" and not -(2**63) <= value < 2**63:
-            kind = "double"
-        found.add((path, kind))
-    return list(found - {("", "struct")})
+class _FieldLister:
+    """Lists the distinct paths and kinds in a JSON object, as JSON, and remembers the answer for its shape.
+
+    A path with both kinds of number is listed once, as 'double'. An empty array lists its entry path without a kind.
+    """
+
+    _REMEMBERED_SHAPES = 10_000
+
+    def __init__(self) -> None:
+        self._listings: dict[Hashable, str] = {}
+
+    def __call__(self, result: str) -> str:
+        shape = _shape_of(json.loads(result))
+        if shape not in self._listings:
+            if len(self._listings) >= self._REMEMBERED_SHAPES:
+                self._listings.clear()
+            found = set(_fields_of(shape))
+            found -= {(path, "bigint") for path, kind in found if kind == "double"}
+            fields = [{"field_path": path, "data_type": kind} for path, kind in sorted(found, key=str) if path]
+            self._listings[shape] = json.dumps(fields)
+        return self._listings[shape]
+
+
+def _shape_of(value: Any) -> Hashable:
+    """A JSON value without its data: a tuple of members, a set of entries, or the kind of a scalar."""
+    if isinstance(value, dict):
+        return tuple(zip(value, map(_shape_of, value.values())))
+    if isinstance(value, list):
+        return frozenset(map(_shape_of, value))
+    kind = _KINDS[type(value)]
+    return "double" if kind == "bigint" and not -(2**63) <= value < 2**63 else kind
+
+
+def _fields_of(shape: Hashable, path: str = "") -> Iterator[tuple[str, str | None]]:
+    if isinstance(shape, tuple):
+        yield path, "struct"
+        for key, member in shape:
+            yield from _fields_of(member, _member_path(path, key))
+    elif isinstance(shape, frozenset):
+        yield path, "array"
+        for entry in shape or [None]:
+            yield from _fields_of(entry, path + "[]")
+    else:
+        yield path, shape
 
 
 def _paths_of(data_type: DataType, path: str = "") -> Iterator[str]:

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.functions.trees import tree_text
-from billfold.operators.convert import Converter, convert_files
+from billfold.operators.convert import Converter, convert_files, with_conversion
 from billfold.operators.extract import Extractor, LabelRules, type_results
 from billfold.operators.ingest import ingest_files, one_per_content, readable_files, with_file_type
-from billfold.operators.parse import LINEAGE, BuiltinReaders, Parser, extract_texts, parse_files, with_tree
+from billfold.operators.parse import LINEAGE, BuiltinReaders, Parser, extract_texts, parse_files
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.sinks import AppendTable
@@ -40,7 +39,7 @@ class InvoiceFlow:
         """The table of one of the ``STAGES``. The last infers its columns if the extractor declares none."""
         folder = f"{self.output}/{STAGES[STAGES.index(stage)]}"
         if stage == "info_parse" and self.extractor.result_schema is None:
-            return EvolvingTable(self.spark, folder, LINEAGE[:1], [*LINEAGE[1:], "error_message"])
+            return EvolvingTable(self.spark, folder, [*LINEAGE, "error_message"])
         return AppendTable(self.spark, folder, STAGE_PROPERTIES.get(stage))
 
     def run(self, files: DataFrame, every: str | None = None, through: str = STAGES[-1]) -> list[StreamingQuery]:
@@ -52,9 +51,7 @@ class InvoiceFlow:
         queries = []
         try:
             for stage in STAGES[: STAGES.index(through) + 1]:
-                table = self.table(stage)
-                start = table.append if isinstance(table, AppendTable) else table.consume
-                queries.append(start(self._rows_for(stage, files), every=every))
+                queries.append(self.table(stage).append(self._rows_for(stage, files), every))
         except BaseException:
             for query in queries:
                 query.stop()
@@ -82,9 +79,7 @@ class InvoiceFlow:
         """
         hashed = readable_files(files)
         typed = with_file_type(hashed if self.parser.is_cheap else one_per_content(hashed), self.extensions)
-        texts = with_tree(typed, self.parser, self._converters()).select(
-            *LINEAGE, "mime_type", tree_text(F.col("parsed")).alias("text")
-        )
+        texts = self.parser.with_text(with_conversion(typed, self._converters())).select(*LINEAGE, "mime_type", "text")
         return one_per_content(texts) if self.parser.is_cheap else texts
 
     def invoices(self, texts: DataFrame) -> DataFrame:

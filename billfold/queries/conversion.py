@@ -9,7 +9,7 @@ from billfold.functions.archives import unpack_archive
 from billfold.functions.drawings import png_size, render_svg
 from billfold.functions.files import GZIP_SIGNATURE, ZIP_SIGNATURE, content_hash, is_html, sniff_type
 from billfold.functions.markup import html_text
-from billfold.functions.text import decode_utf8, lines_of
+from billfold.functions.text import decode_utf8, line_count
 from billfold.operators.convert import (
     SVG_TEXT,
     TEXT_CONVERTERS,
@@ -74,4 +74,4 @@ def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     content = F.col("content")
     pages = read_table(spark, data_dir, "volume_files").where(is_html(content))
     texts = per_content(pages, html_text(decode_utf8(content)).alias("text"))
-    return texts.withColumn("line_count", F.array_size(lines_of(F.col("text"))))
+    return texts.withColumn("line_count", line_count(F.col("text")))

@@ -7,9 +7,9 @@ from billfold.functions import text as text_functions
 from billfold.functions.files import SCAN_SIGNATURES, starts_with
 from billfold.functions.trees import tree_elements, tree_of_text, tree_text
 from billfold.functions.variants import string_at
+from billfold.operators.convert import with_conversion
 from billfold.operators.documents import (
     USABLE_STATUSES,
-    assemble_pages,
     cell_rows,
     check_layouts,
     describe_layouts,
@@ -19,11 +19,12 @@ from billfold.operators.documents import (
     route_texts,
 )
 from billfold.operators.ingest import ingest_files, per_content, readable_files, with_file_type
-from billfold.operators.parse import BuiltinReaders, Parser, with_tree
+from billfold.operators.pages import assemble_pages
+from billfold.operators.parse import BuiltinReaders, Parser
 from billfold.plans.settings import parser_for
-from billfold.session import cut_lineage, new_work_folder
+from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables, stream_table
-from billfold.sources.versioned import VersionedTable
+from billfold.sources.versioned import TriageTables
 from billfold.streaming.sinks import AppendTable
 
 LAYOUT_MODEL_SETTING = "spark.billfold.layoutModel"
@@ -33,13 +34,12 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the lines of each decoded page and drop the blank ones."""
     pages = read_table(spark, data_dir, "page_texts")
     cleaned = pages.select("content_hash", "page_no", text_functions.clean_lines(F.col("text")).alias("cleaned"))
-    line_count = F.array_size(text_functions.lines_of(F.col("cleaned")))
-    return cleaned.distinct().withColumn("line_count", line_count)
+    return cleaned.distinct().withColumn("line_count", text_functions.line_count(F.col("cleaned")))
 
 
 def pages_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put decoded pages together into one text per document, and count the pages that are missing."""
-    return assemble_pages(read_table(spark, data_dir, "page_texts"))
+    return assemble_pages(read_table(spark, data_dir, "page_texts", spread=False))
 
 
 def json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +54,12 @@ def html_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_variant(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store well-formed layout replies as trees, quarantine the others, and report on all of them."""
-    output = output or new_work_folder(spark, "layouts")
-    checked = cut_lineage(check_layouts(read_table(spark, data_dir, "parser_replies")))
+    """Store well-formed layout replies as trees, quarantine the others with their raw text, and report on all."""
+    tables = TriageTables(spark, output or new_work_folder(spark, "layouts"))
+    checked = check_layouts(read_table(spark, data_dir, "parser_replies"))
     usable = F.col("status").isin(*USABLE_STATUSES)
-    VersionedTable(spark, f"{output}/trees").replace(checked.where(usable).drop("parsed"))
-    VersionedTable(spark, f"{output}/quarantine").replace(checked.where(~usable).drop("tree"))
-    return describe_layouts(checked)
+    tables.replace(checked.withColumn("parsed", F.when(~usable, F.col("parsed"))), accept=usable)
+    return describe_layouts(tables.both())
 
 
 def variant_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +82,14 @@ def table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each distinct content with the built-in readers, in batch, into a document tree shown as JSON."""
-    return per_content(_local_trees(spark, data_dir), "parser", F.to_json("parsed").alias("parsed"))
+    trees = BuiltinReaders().with_tree(_converted_files(spark, data_dir))
+    return per_content(trees, "parser", F.to_json("parsed").alias("parsed"))
 
 
 def parse_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read contents locally where possible, use the layout model for the rest, and show what neither read."""
-    local = (
-        readable_files(_local_trees(spark, data_dir))
-        .select("content_hash", tree_text(F.col("parsed")).alias("text"))
-        .groupBy("content_hash", "text")
-        .agg(F.count("*").alias("copies"))
-    )
+    texts = BuiltinReaders().with_text(readable_files(_converted_files(spark, data_dir)))
+    local = texts.groupBy("content_hash", "text").agg(F.count("*").alias("copies"))
     routed = route_texts(local, read_table(spark, data_dir, "parser_replies"))
     return routed.select("content_hash", "route", "text", "copies")
 
@@ -107,7 +103,8 @@ def scan_layout_parse(
     out from their text layer, and pictures get an error that says so. A file without elements has one row.
     """
     parser = parser_for(model or spark.conf.get(LAYOUT_MODEL_SETTING, "text-layer"))
-    scans = stream_table(spark, data_dir, "volume_files").where(starts_with(F.col("content"), *SCAN_SIGNATURES))
+    files = stream_table(spark, data_dir, "volume_files", spread=False)
+    scans = files.where(starts_with(F.col("content"), *SCAN_SIGNATURES))
     parsed = parser.read_originals(ingest_files(scans, read_table(spark, data_dir, "mime_extensions")))
     layouts = AppendTable(spark, output or new_work_folder(spark, "scan-layouts"))
     layouts.append(parsed.select("content_hash", "path", "parser", "parsed"))
@@ -115,6 +112,6 @@ def scan_layout_parse(
     return element_rows(stored, "parser", "error_message", keep_empty=True)
 
 
-def _local_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def _converted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = with_file_type(*read_tables(spark, data_dir, "volume_files", "mime_extensions"))
-    return with_tree(typed, BuiltinReaders(), BuiltinReaders.converters)
+    return with_conversion(typed, BuiltinReaders.converters)

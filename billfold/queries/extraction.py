@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.files import PDF_SIGNATURE, starts_with
-from billfold.functions.printed import line_items
-from billfold.functions.text import clean_lines, is_plain_text
+from billfold.functions.text import is_plain_text
 from billfold.operators.columns import with_costly_column
-from billfold.operators.documents import assemble_pages, reply_texts
+from billfold.operators.documents import reply_texts
 from billfold.operators.extract import CONTACT_PATTERNS, Extractor, InvoiceRules, LabelRules, PatternRules, type_results
 from billfold.operators.ingest import per_content
-from billfold.operators.invoices import header_rows, line_columns, with_lines
+from billfold.operators.invoices import header_rows
+from billfold.operators.pages import item_rows
 from billfold.plans.settings import extractor_for
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table
@@ -32,9 +32,7 @@ def kie_contacts(spark: SparkSession, data_dir: str, patterns: Mapping[str, str]
 
 def kie_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the item rows and their serial numbers from each archived document, across page breaks."""
-    texts = assemble_pages(read_table(spark, data_dir, "page_texts"))
-    items = texts.select("content_hash", line_items(clean_lines(F.col("text"))).alias("lineItems"))
-    return with_lines(items).select("content_hash", "position", *line_columns())
+    return item_rows(read_table(spark, data_dir, "page_texts", spread=False))
 
 
 def kie_extract(spark: SparkSession, data_dir: str, extractor: Extractor = LabelRules()) -> DataFrame:
@@ -60,6 +58,6 @@ def model_extract(
     either, the built-in invoice rules answer in the same format; ``extractor`` tells which did.
     """
     extractor = extractor_for(model or spark.conf.get(LANGUAGE_MODEL_SETTING, "invoice"))
-    pages = read_table(spark, data_dir, "page_texts")
+    pages = read_table(spark, data_dir, "page_texts", spread=False)
     replies = extract_from_pages(pages, extractor, output or new_work_folder(spark, "model-replies"))
     return replies.select("content_hash", F.lit(type(extractor).__name__).alias("extractor"), "info.*")

@@ -32,14 +32,14 @@ def invoice_flow_fused(spark: SparkSession, data_dir: str, output: str | None =
 def invoice_flow_pdf_fallback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream files through all six stages where there is no layout model, reading text from PDF bytes."""
     flow = _flow(spark, data_dir, output, parser="pdf")
-    flow.run(stream_table(spark, data_dir, "volume_files"))
+    flow.run(stream_table(spark, data_dir, "volume_files", spread=False))
     return flow.table("info_parse").read().select("content_hash", "path", *_FIELDS)
 
 
 def invoice_flow_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream files through all six stages into nested invoices, with both models' stored replies."""
     flow = _replaying_flow(spark, data_dir, output)
-    flow.run(stream_table(spark, data_dir, "volume_files"))
+    flow.run(stream_table(spark, data_dir, "volume_files", spread=False))
     return flow.table("info_parse").read().select("content_hash", "path", *INVOICE_SCHEMA.names, "error_message")
 
 
@@ -47,9 +47,9 @@ def invoice_flow_restart(spark: SparkSession, data_dir: str, output: str | None
     """Stream the listed files, stop, take in the later arrivals and resume; ``run_no`` tells which run read what."""
     flow = _replaying_flow(spark, data_dir, output)
     inbox = Inbox(spark, f"{flow.output}/inbox", SCHEMAS["volume_files"], "path")
-    files = stream_table(spark, data_dir, "volume_files").union(inbox.stream())
+    files = stream_table(spark, data_dir, "volume_files", spread=False).union(inbox.stream())
     flow.run(files.withColumn("run_no", F.lit(1)))
-    inbox.deliver(unread_files(*read_tables(spark, data_dir, "volume_arrivals", "volume_files")))
+    inbox.deliver(unread_files(*read_tables(spark, data_dir, "volume_arrivals", "volume_files", spread=False)))
     flow.run(files.withColumn("run_no", F.lit(2)))
 
     invoices, ingested = flow.table("info_parse").read(), flow.table("file_ingest").read()

@@ -19,12 +19,13 @@ from billfold.sources.tables import read_table, read_tables
 
 def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed file the SHA-256 of its bytes, by which all later stages know it."""
-    return with_content_hash(read_table(spark, data_dir, "volume_files")).select("path", "length", "content_hash")
+    files = read_table(spark, data_dir, "volume_files", spread=False)
+    return with_content_hash(files).select("path", "length", "content_hash")
 
 
 def file_name_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess each file's extension and MIME type from its name, without reading its bytes."""
-    return name_types(*read_tables(spark, data_dir, "volume_files", "mime_extensions"))
+    return name_types(*read_tables(spark, data_dir, "volume_files", "mime_extensions", spread=False))
 
 
 def file_type_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,33 +41,33 @@ def extension_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the earliest copy of each content, and report how many bytes the other copies take."""
-    return copy_report(read_table(spark, data_dir, "volume_files"))
+    return copy_report(read_table(spark, data_dir, "volume_files", spread=False))
 
 
 def file_ingest_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per listed content, then merge in the arrivals, inserting only unseen contents."""
     catalog = ContentCatalog(spark, output or new_work_folder(spark, "contents"))
-    catalog.load(read_table(spark, data_dir, "volume_files"))
-    catalog.merge(read_table(spark, data_dir, "volume_arrivals"))
+    catalog.load(read_table(spark, data_dir, "volume_files", spread=False))
+    catalog.merge(read_table(spark, data_dir, "volume_arrivals", spread=False))
     return catalog.read()
 
 
 def current_files_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per listed path, then upsert the arrivals to reveal new and overwritten files."""
     current = CurrentFiles(spark, output or new_work_folder(spark, "current-files"))
-    current.load(read_table(spark, data_dir, "volume_files"))
-    current.merge(read_table(spark, data_dir, "volume_arrivals"))
+    current.load(read_table(spark, data_dir, "volume_files", spread=False))
+    current.merge(read_table(spark, data_dir, "volume_arrivals", spread=False))
     return current.read()
 
 
 def approx_distinct_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct contents per folder and month, which is what the paid services will be sent."""
-    return distinct_content_rollup(read_table(spark, data_dir, "volume_files"))
+    return distinct_content_rollup(read_table(spark, data_dir, "volume_files", spread=False))
 
 
 def approx_seen_content(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a compact summary of the listed contents, and tell by it alone which arrivals are surely new."""
-    files, arrivals = map(readable_files, read_tables(spark, data_dir, "volume_files", "volume_arrivals"))
+    files, arrivals = map(readable_files, read_tables(spark, data_dir, "volume_files", "volume_arrivals", spread=False))
     seen = SeenContents(spark, output or new_work_folder(spark, "seen-contents"))
     seen.summarize(files)
     return seen.screen(arrivals.groupBy("content_hash").agg(F.count_distinct("notice_id").alias("notices")))

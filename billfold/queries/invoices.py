@@ -27,7 +27,7 @@ from billfold.operators.payables import aging, monthly_spend, open_order_lines
 from billfold.operators.sketches import frequent_items
 from billfold.session import cut_lineage, new_work_folder
 from billfold.sources.tables import read_table
-from billfold.sources.versioned import VersionedTable
+from billfold.sources.versioned import TriageTables, VersionedTable
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,10 @@ def invoice_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split invoices into a clean and a quarantine table, and list each rule that an invoice breaks."""
-    output = output or new_work_folder(spark, "validated")
-    checked = cut_lineage(with_broken_rules(_invoices(spark, data_dir).drop("info")))
-    is_clean = F.array_size("broken_rules") == 0
-    VersionedTable(spark, f"{output}/clean").replace(checked.where(is_clean).drop("broken_rules"))
-    quarantine = VersionedTable(spark, f"{output}/quarantine").replace(checked.where(~is_clean))
-    return quarantine.read().select("content_hash", F.explode("broken_rules").alias("rule"))
+    tables = TriageTables(spark, output or new_work_folder(spark, "validated"))
+    checked = with_broken_rules(_invoices(spark, data_dir).drop("info"))
+    tables.replace(checked, accept=F.array_size("broken_rules") == 0)
+    return tables.quarantine().select("content_hash", F.explode("broken_rules").alias("rule"))
 
 
 def invoice_value_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

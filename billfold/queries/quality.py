@@ -21,12 +21,12 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contents that some stage lacks, which inner joins would drop without a trace."""
-    return gaps(*read_tables(spark, data_dir, *_STAGE_TABLES))
+    return gaps(*read_tables(spark, data_dir, *_STAGE_TABLES, spread=False))
 
 
 def approx_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail waits for layout and extraction replies, month by month."""
-    return wait_quantiles(stage_waits(*read_tables(spark, data_dir, *_STAGE_TABLES)))
+    return wait_quantiles(stage_waits(*read_tables(spark, data_dir, *_STAGE_TABLES, spread=False)))
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

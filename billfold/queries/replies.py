@@ -16,9 +16,9 @@ from billfold.operators.replies import (
     with_result,
 )
 from billfold.operators.schemas import JsonSchema, field_history, infer_field_types
-from billfold.session import cut_lineage, new_work_folder
+from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables
-from billfold.sources.versioned import VersionedTable
+from billfold.sources.versioned import TriageTables, VersionedTable
 
 
 def info_parse_declared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +49,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kie_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split replies into an accepted and a quarantine table, and list the quarantined ones with their reason."""
-    output = output or new_work_folder(spark, "reply-triage")
-    judged = cut_lineage(with_failure_reason(read_table(spark, data_dir, "extractor_replies")))
-    usable = F.col("reason").isNull()
-    VersionedTable(spark, f"{output}/accepted").replace(judged.where(usable).drop("reason"))
-    return VersionedTable(spark, f"{output}/quarantine").replace(judged.where(~usable)).read()
+    tables = TriageTables(spark, output or new_work_folder(spark, "reply-triage"))
+    judged = with_failure_reason(read_table(spark, data_dir, "extractor_replies"))
+    return tables.replace(judged, accept=F.col("reason").isNull()).quarantine()
 
 
 def reply_repair(spark: SparkSession, data_dir: str) -> DataFrame:

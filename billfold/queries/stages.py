@@ -23,9 +23,9 @@ from billfold.streaming.sinks import AppendTable
 
 def file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream landed files into a table with one stamped, hashed and typed row per distinct content."""
-    stored_bytes = F.length("content").cast("bigint").alias("content_bytes")
+    size = F.length("content").cast("bigint").alias("content_bytes")
     ingested = _run_through("file_ingest", spark, data_dir, output).read()
-    return ingested.select("content_hash", "path", "modification_time", "length", "mime_type", "extension", stored_bytes)
+    return ingested.select("content_hash", "path", "modification_time", "length", "mime_type", "extension", size)
 
 
 def file_convert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,10 @@ def file_parse(spark: SparkSession, data_dir: str, output: str | None = None) ->
     table.register(f"file_parse_{hashlib.sha256(table.folder.encode()).hexdigest()[:12]}")
     tree = F.col("parsed")
     return table.read().select(
-        "content_hash", "parser", F.array_size(tree_elements(tree)).alias("element_count"), tree_text(tree).alias("text")
+        "content_hash",
+        "parser",
+        F.array_size(tree_elements(tree)).alias("element_count"),
+        tree_text(tree).alias("text"),
     )
 
 
@@ -70,17 +73,17 @@ def info_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, extractor: str | Extractor = "labels"
 ) -> DataFrame:
     """Stream archived texts through an extractor that stores a JSON result or an error on each row."""
-    extractor, pages = extractor_for(extractor), read_table(spark, data_dir, "page_texts")
+    extractor, pages = extractor_for(extractor), read_table(spark, data_dir, "page_texts", spread=False)
     replies = extract_from_pages(pages, extractor, output or new_work_folder(spark, "extracted"))
     return type_results(replies, extractor.result_schema, ["content_hash"])
 
 
 def info_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the replies for landed files into a table whose columns are inferred; returns it in long form."""
-    files = readable_files(read_table(spark, data_dir, "volume_files"))
+    files = readable_files(read_table(spark, data_dir, "volume_files", spread=False))
     paths = files.groupBy("content_hash").agg(F.min("path").alias("path"))
-    table = EvolvingTable(spark, output or new_work_folder(spark, "typed-replies"), ["content_hash"], ["path"])
-    table.consume(stream_table(spark, data_dir, "extractor_replies").join(paths, "content_hash"))
+    table = EvolvingTable(spark, output or new_work_folder(spark, "typed-replies"), ["content_hash", "path"])
+    table.append(stream_table(spark, data_dir, "extractor_replies").join(paths, "content_hash"))
     return table.cells()
 
 
@@ -112,5 +115,5 @@ def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_through(stage: str, spark: SparkSession, data_dir: str, output: str | None) -> AppendTable:
     flow = InvoiceFlow(spark, output or new_work_folder(spark, "flow"), read_table(spark, data_dir, "mime_extensions"))
-    flow.run(stream_table(spark, data_dir, "volume_files"), through=stage)
+    flow.run(stream_table(spark, data_dir, "volume_files", spread=False), through=stage)
     return flow.table(stage)

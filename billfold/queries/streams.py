@@ -4,13 +4,14 @@ The tables hold history in no particular order, so ``lateness`` defaults to a sp
 live feed, set it to the longest delay that is expected: it bounds how much state a job keeps.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.groups import first_per_key
-from billfold.operators.replies import is_usable
+from billfold.operators.replies import as_attempts, usable_replies
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, stream_table, stream_tables
 from billfold.sources.versioned import VersionedTable
@@ -19,7 +20,7 @@ from billfold.streaming.events import ANY_LATENESS
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.monitors import StallWatch, failure_rates, hourly_intake
 from billfold.streaming.register import InvoiceRegister
-from billfold.streaming.sinks import AppendTable, upsert_stream
+from billfold.streaming.sinks import AppendTable, state_partitions, upsert_stream
 
 
 def dedupe_bounded(
@@ -27,7 +28,7 @@ def dedupe_bounded(
 ) -> DataFrame:
     """Drop copies from an endless stream of files, remembering contents only for a horizon."""
     table = AppendTable(spark, output or new_work_folder(spark, "recent-contents"))
-    table.append(drop_recent_copies(stream_table(spark, data_dir, "volume_arrivals"), horizon))
+    table.append(drop_recent_copies(stream_table(spark, data_dir, "volume_arrivals", spread=False), horizon))
     size = F.length("content").cast("bigint").alias("content_bytes")
     passed = table.read().select("content_hash", "notice_id", "path", size)
     firsts = first_per_key(passed, ["content_hash"], ["notice_id"], F.count("*").alias("times_passed"))
@@ -42,9 +43,11 @@ def stream_bounded_join(
     lateness: timedelta = ANY_LATENESS,
 ) -> DataFrame:
     """Match arriving files with their layout replies, waiting only so long that state stays bounded."""
-    notices, layouts = stream_tables(spark, data_dir, "volume_arrivals", "parser_replies")
-    table = AppendTable(spark, output or new_work_folder(spark, "matches"))
-    table.append(match_replies_within(notices, layouts, patience, lateness))
+    notices, layouts = stream_tables(spark, data_dir, "volume_arrivals", "parser_replies", spread=False)
+    # More salts spread a popular content's notices but copy every reply; the square root balances the two.
+    salts = math.isqrt(2 * state_partitions(spark))
+    table = AppendTable(spark, output or new_work_folder(spark, "matches"), {"salts": str(salts)})
+    table.append(match_replies_within(notices, layouts, patience, lateness, int(table.properties()["salts"])))
     return table.read()
 
 
@@ -57,8 +60,10 @@ def stream_stalled_documents(
 ) -> DataFrame:
     """Raise an alert for each parsed document without an extraction reply in time, taking the tables as final."""
     watch = StallWatch(spark, output or new_work_folder(spark, "stalled"), patience, lateness)
-    watch.settle(read_table(spark, data_dir, "parser_replies"))
-    watch.watch(*stream_tables(spark, data_dir, "parser_replies", "extractor_replies"))
+    feeds = stream_tables(spark, data_dir, "parser_replies", "extractor_replies", spread=False)
+    watch.watch(*feeds)
+    watch.settle(read_table(spark, data_dir, "parser_replies", spread=False))
+    watch.watch(*feeds)
     return watch.alerts.read()
 
 
@@ -67,7 +72,7 @@ def stream_intake_windows(
 ) -> DataFrame:
     """Keep a table of arrivals per hour and folder current from the stream of notices."""
     table = VersionedTable(spark, output or new_work_folder(spark, "intake"), ["window_start", "folder"])
-    upsert_stream(hourly_intake(stream_table(spark, data_dir, "volume_arrivals"), lateness), table)
+    upsert_stream(hourly_intake(stream_table(spark, data_dir, "volume_arrivals", spread=False), lateness), table)
     return table.read()
 
 
@@ -90,10 +95,9 @@ def stream_invoice_register(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream first replies and then retries into one typed table whose schema widens; returns its fields."""
-    output = output or new_work_folder(spark, "evolving-replies")
-    for feed, identifier in (("extractor_replies", "content_hash"), ("extractor_retries", "request_id")):
-        replies = stream_table(spark, data_dir, feed).where(is_usable())
-        identified = replies.withColumn("reply_id", F.concat_ws(":", F.lit(feed), identifier))
-        table = EvolvingTable(spark, output, ["reply_id"], ["content_hash"])
-        table.consume(identified, feed)
+    first_replies, retries = stream_tables(spark, data_dir, "extractor_replies", "extractor_retries")
+    feeds = {"first_replies": as_attempts(first_replies), "retries": retries.dropDuplicates(["request_id"])}
+    table = EvolvingTable(spark, output or new_work_folder(spark, "evolving-replies"), ["content_hash", "request_id"])
+    for feed, replies in feeds.items():
+        table.append(usable_replies(replies), feed=feed)
     return table.filled_fields()

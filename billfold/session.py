@@ -9,22 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Invoice files are a few kilobytes each. At Spark's default of 4 MB per opened file, a task would
-# read only 32 of them.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
-
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    **SMALL_FILE_SETTINGS,
+    # Recording the Python call site of every column makes building the larger plans take seconds.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mapping serves as well, and spares every new executor seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the library. Any other session gives the same results."""
     builder = SparkSession.builder.appName("billfold").config(map={**_SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _add_missing(spark, small_file_settings(spark))
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many files of a few kilobytes each.
+
+    By default Spark starts a task for every path that it lists, and one for every 32 files that it reads.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+    }
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="billfold-")
     if not context.getCheckpointDir():
@@ -57,11 +74,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
+    added = _add_missing(spark, settings)
     try:
-        for name in added:
-            spark.conf.set(name, settings[name])
         yield
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def _add_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

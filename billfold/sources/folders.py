@@ -4,13 +4,18 @@ Paths are relative to the folder. Empty files are not read, nor is anything unde
 ``_`` or ``.``, which is how tools mark their own bookkeeping and unfinished uploads.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.session import small_file_settings, unless_set
 from billfold.sources.storage import Location, literal_glob
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+FILES_PER_BATCH = 1_000_000
+
 # By default Spark skips a new file that is dated a week before the newest one, but copied and restored
 # files keep their old dates.
 _ANY_AGE = "3650000d"
@@ -18,18 +23,22 @@ _ANY_AGE = "3650000d"
 
 def scan_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
     """Every file under a folder, or under one of its subfolders, at any depth."""
+    return scan_paths(spark, folder, [subfolder])
+
+
+def scan_paths(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
+    """The files at or under some paths within a folder, without listing the rest of it."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _relative_to(folder, reader.load(_source(folder, subfolder)))
+    with unless_set(spark, small_file_settings(spark)):
+        return _relative_to(folder, reader.load([_source(folder, path) for path in paths]))
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, subfolder: str = "", files_per_batch: int = 1_000_000
-) -> DataFrame:
-    """The same files as a stream that reads each path once, even if it is overwritten later."""
+def watch_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
+    """The files of a folder as a stream that reads each path once, even if it is overwritten later."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
     )
     return _relative_to(folder, reader.load(_source(folder, subfolder)))
 

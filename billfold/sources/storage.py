@@ -24,6 +24,14 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at this path."""
+        return self._system.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -1,11 +1,15 @@
-"""Parquet tables that can be replaced or upserted without ever showing half a write."""
+"""Parquet tables that can be replaced or upserted without ever showing half a write.
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+Plain Parquet cannot be updated in place, and overwriting a folder destroys the table if the job then fails.
+So every write goes to a new numbered folder, which counts once its marker file exists. A job may read a table
+while it writes the next version. Each table has one writer at a time, and nothing is ever deleted here.
+"""
+
+from collections.abc import Sequence
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,98 +20,145 @@ from billfold.sources.storage import Location, literal_glob
 _MARKER = "_version.json"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One finished write: the whole table, or the rows that changed since the version before."""
+class NumberedFolders:
+    """The writes under a table's folder, and the description of the table that the last finished one left."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write rows to a new folder and return its name. Nobody reads it until it is committed."""
+        name = f"{max(map(int, self.names()), default=0) + 1:010d}"
+        rows.write.parquet(self.path(name), partitionBy=partition_by)
+        return name
+
+    def commit(self, name: str, description: dict[str, Any]) -> None:
+        """Finish a write by saving what the table now consists of."""
+        Location(self.spark, f"{self.path(name)}/{_MARKER}").create_json(description)
+
+    def description(self) -> dict[str, Any]:
+        """What the last commit saved; empty before the first."""
+        markers = (Location(self.spark, f"{self.path(name)}/{_MARKER}") for name in reversed(self.names()))
+        return next((marker.read_json() for marker in markers if marker.exists()), {})
 
-    path: str
-    whole: bool
-    schema: StructType
-    note: Any
+    def read(self, schema: dict[str, Any], *names: str) -> DataFrame:
+        """The rows of these folders, whose schema is given in Spark's JSON form."""
+        paths = [literal_glob(self.path(name)) for name in names]
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+
+    def names(self) -> list[str]:
+        """All folders, finished or not, oldest first."""
+        return sorted(name for name in Location(self.spark, self.folder).children() if name.isdigit())
+
+    def path(self, name: str) -> str:
+        """The full path of a folder."""
+        return f"{self.folder}/{name}"
 
 
 class VersionedTable:
-    """A table for one writer at a time, in which every write goes to a new numbered folder.
+    """A table made of one full write and the upserts since, in which the newest row for each key counts.
 
-    A folder counts once its marker file exists, so a failed job leaves the table as it was, and a job
-    may read the table while it writes the next version. An upsert writes only the rows that it is given;
-    after ``compact_after`` of them the table is rewritten in one piece. Nothing is ever deleted: see
-    ``obsolete_folders``.
+    An upsert writes only the rows that it is given. Beyond ``compact_after`` parts, the newest ones are merged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_after: int = 50):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_after: int = 30):
         self.folder = folder
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._folders = NumberedFolders(spark, folder)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return next(self._live_versions(), None) is not None
+        return bool(self._folders.description())
 
     def note(self) -> Any:
         """The JSON value that was saved with the newest write, if any."""
-        return next((version.note for version in self._live_versions()), None)
+        return self._folders.description().get("note")
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the result."""
-        versions = list(self._live_versions())
-        if not versions:
+        saved = self._folders.description()
+        if not saved:
             raise FileNotFoundError(f"no table has been written at {self.folder}")
-        *changes, whole = [self._load(version, versions[0]) for version in versions]
-        if not changes:
-            return whole
-        changed = changes[0]
-        if len(changes) > 1:
-            ranked = [rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(changes)]
-            changed = last_per_key(reduce(DataFrame.unionByName, ranked), self.keys, ["_recency"]).drop("_recency")
-        unchanged = whole.join(changed.select(self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changed).select(*map(quoted, whole.columns))
+        return self._newest_rows(saved["schema"], list(saved["sizes"]))
 
-    def replace(self, rows: DataFrame, note: Any = None) -> "VersionedTable":
+    def replace(self, rows: DataFrame, note: Any = None) -> Self:
         """Make these rows the whole table."""
-        self._write(rows, whole=True, note=note)
+        self._add_part(rows, {}, note)
         return self
 
-    def upsert(self, rows: DataFrame, note: Any = None) -> "VersionedTable":
+    def upsert(self, rows: DataFrame, note: Any = None) -> Self:
         """Insert these rows, each replacing a stored row with its keys. Keys must be unique and non-null."""
         if not self.keys:
             raise ValueError("a table needs keys to be upserted")
-        earlier = len(list(self._live_versions()))
-        self._write(rows, whole=not earlier, note=note)
-        return self.compact() if earlier >= self.compact_after else self
-
-    def compact(self) -> "VersionedTable":
-        """Rewrite the table in one piece, so that reading it needs no join."""
-        return self.replace(self.read(), self.note())
+        earlier = self._folders.description().get("sizes", {})
+        self._add_part(rows, earlier, note)
+        if len(earlier) >= self.compact_after:
+            self._merge_newest_parts()
+        return self
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced versions, which a retention job may remove once their readers have finished."""
-        oldest = min((version.path for version in self._live_versions()), default="")
-        return [path for path in map(self._path, self._numbers()) if path < oldest]
-
-    def _load(self, version: Version, newest: Version) -> DataFrame:
-        """One version's rows. A table whose schema changes brings them to that of the newest version here."""
-        return self.spark.read.schema(version.schema).parquet(literal_glob(version.path))
-
-    def _write(self, rows: DataFrame, whole: bool, note: Any) -> None:
-        path = self._path(max(self._numbers(), default=0) + 1)
-        rows.write.parquet(path)
-        marker = {"whole": whole, "schema": rows.schema.jsonValue(), "note": note}
-        Location(self.spark, f"{path}/{_MARKER}").create_json(marker)
-
-    def _live_versions(self) -> Iterator[Version]:
-        """The finished versions from the newest back to the last whole one."""
-        for path in map(self._path, reversed(self._numbers())):
-            marker = Location(self.spark, f"{path}/{_MARKER}")
-            if marker.exists():
-                saved = marker.read_json()
-                yield Version(path, saved["whole"], StructType.fromJson(saved["schema"]), saved["note"])
-                if saved["whole"]:
-                    return
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name) for name in Location(self.spark, self.folder).children() if name.isdigit())
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/{number:010d}"
+        """Replaced and merged parts, which a retention job may remove once their readers have finished."""
+        live = self._folders.description().get("sizes", {})
+        older = (name for name in self._folders.names() if name < max(live, default=""))
+        return [self._folders.path(name) for name in older if name not in live]
+
+    def _add_part(self, rows: DataFrame, earlier: dict[str, int], note: Any) -> None:
+        name = self._folders.write(rows)
+        sizes = {**earlier, name: Location(rows.sparkSession, self._folders.path(name)).size()}
+        self._folders.commit(name, {"schema": rows.schema.jsonValue(), "sizes": sizes, "note": note})
+
+    def _merge_newest_parts(self) -> None:
+        """Merge from the oldest part that its successors outweigh.
+
+        A large table is therefore rewritten only when its changes have grown as large as it is.
+        """
+        saved = self._folders.description()
+        names, sizes = list(saved["sizes"]), list(saved["sizes"].values())
+        start = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+        merged = self._newest_rows(saved["schema"], names[start:])
+        self._add_part(merged, dict(zip(names[:start], sizes)), saved["note"])
+
+    def _newest_rows(self, schema: dict[str, Any], names: Sequence[str]) -> DataFrame:
+        oldest, *changes = [self._folders.read(schema, name) for name in names]
+        if not changes:
+            return oldest
+        changed = changes[0]
+        if len(changes) > 1:
+            ranked = [rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(changes)]
+            changed = last_per_key(reduce(DataFrame.unionByName, ranked), self.keys, ["_part"]).drop("_part")
+        unchanged = oldest.join(changed.select(self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changed).select(*map(quoted, oldest.columns))
+
+
+class TriageTables:
+    """An accepted and a quarantine table that one pass over the rows writes and one commit replaces.
+
+    They lie side by side as the Parquet folders ``table=accepted`` and ``table=quarantine``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folders = NumberedFolders(spark, folder)
+
+    def replace(self, rows: DataFrame, accept: Column) -> Self:
+        """Send each row to exactly one table; a null condition sends it to quarantine."""
+        sorted_out = rows.withColumn("table", F.when(accept, "accepted").otherwise("quarantine"))
+        name = self._folders.write(sorted_out, partition_by="table")
+        self._folders.commit(name, {"schema": sorted_out.schema.jsonValue(), "name": name})
+        return self
+
+    def accepted(self) -> DataFrame:
+        """The rows that met the condition."""
+        return self.both().where(F.col("table") == "accepted").drop("table")
+
+    def quarantine(self) -> DataFrame:
+        """The other rows."""
+        return self.both().where(F.col("table") == "quarantine").drop("table")
+
+    def both(self) -> DataFrame:
+        """The rows of both tables, with the name of their ``table``."""
+        saved = self._folders.description()
+        if not saved:
+            raise FileNotFoundError(f"no tables have been written at {self._folders.folder}")
+        return self._folders.read(saved["schema"], saved["name"])

@@ -7,17 +7,10 @@ from pyspark.sql import functions as F
 
 from billfold.operators.documents import reply_texts
 from billfold.operators.groups import last_per_key
-from billfold.operators.ingest import file_manifest, one_per_content, readable_files, thin_copies
+from billfold.operators.ingest import one_per_content, readable_files, thin_copies
 from billfold.operators.merges import NOTICE_ORDER
 from billfold.operators.parse import LINEAGE
-from billfold.sources.folders import watch_folder
 from billfold.streaming.events import follows_within, interval, once_each
-from billfold.streaming.sinks import AppendTable
-
-
-def record_new_files(folder: str, manifest: AppendTable, run_no: int, subfolder: str = "") -> None:
-    """Append to a manifest, under this run's number, the files of a folder that no earlier run has read."""
-    manifest.append(file_manifest(watch_folder(manifest.spark, folder, subfolder)).withColumn("run_no", F.lit(run_no)))
 
 
 def unread_files(notices: DataFrame, listed: DataFrame) -> DataFrame:

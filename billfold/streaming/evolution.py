@@ -1,6 +1,8 @@
 """A typed table for streamed replies whose schema is inferred, and widened as new fields and types appear."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,35 +11,60 @@ from pyspark.sql.streaming import StreamingQuery
 from billfold.functions.variants import parse_object, quoted
 from billfold.operators.schemas import JsonSchema, infer_field_types
 from billfold.session import cut_lineage
-from billfold.sources.versioned import Version, VersionedTable
+from billfold.sources.versioned import NumberedFolders
 from billfold.streaming.sinks import for_each_batch
 
 
-class EvolvingTable(VersionedTable):
-    """The ``keys`` and ``keep`` columns of each reply, and one typed column per top-level key of its result.
+class EvolvingTable:
+    """An append-only table of the ``keep`` columns of each reply, and a typed column per top-level key of its result.
 
-    Each micro-batch is typed with the schema of all replies so far, which is saved in the same commit as its
-    rows. Earlier files are not rewritten when the schema changes; they are widened as they are read.
+    Each batch is typed with the schema of all replies so far, which is saved in the same commit as its rows.
+    The batches that share a schema form a generation. Earlier generations are not rewritten when the schema
+    changes; they are widened as they are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], keep: Sequence[str] = ()):
-        super().__init__(spark, folder, keys)
-        self.keep = [*keys, *keep]
+    def __init__(self, spark: SparkSession, folder: str, keep: Sequence[str]):
+        self.folder = folder
+        self.keep = list(keep)
+        self._folders = NumberedFolders(spark, folder)
 
-    def consume(self, replies: DataFrame, feed: str = "replies", every: str | None = None) -> StreamingQuery:
-        """Run a stream of replies into the table. Feeds may take turns; each has its own saved progress."""
-        return for_each_batch(replies, self.add, f"{self.folder}/_checkpoint/{feed}", every)
+    def append(self, replies: DataFrame, every: str | None = None, feed: str = "replies") -> StreamingQuery:
+        """Run a stream of replies into the table, each exactly once. Feeds may take turns, each with its progress."""
+        needed, checkpoint = replies.select(*self.keep, "info"), f"{self.folder}/_checkpoint/{feed}"
+        return for_each_batch(needed, lambda batch, number: self.add(batch, {feed: number}), checkpoint, every)
 
-    def add(self, replies: DataFrame) -> None:
-        """Widen the schema to fit a batch of replies, and store them. Unusable ones get null fields."""
-        replies = cut_lineage(replies.select(*self.keep, "info").dropDuplicates(self.keys))
-        known = self.schema().field_types(replies.sparkSession)
-        schema = JsonSchema.of(infer_field_types(replies, known), self.keep)
-        self.upsert(schema.apply(replies, parse_object(F.col("info.result"))), note=schema.types)
+    def add(self, replies: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Widen the schema to fit a batch of replies, and store them. Unusable ones get null fields.
+
+        ``progress`` names a feed and its micro-batch, by which one that is replayed after a stop is recognized.
+        """
+        # Even a replayed micro-batch is read, because that is what saves the state of the operators upstream.
+        replies = cut_lineage(replies.select(*self.keep, "info"))
+        saved = self._saved()
+        if progress and progress.items() <= saved["progress"].items():
+            return
+        schema = JsonSchema.of(infer_field_types(replies, self.schema().field_types(replies.sparkSession)), self.keep)
+        saved["progress"].update(progress or {})
+        self._store(schema.apply(replies, parse_object(F.col("info.result"))), schema, saved)
 
     def schema(self) -> JsonSchema:
         """The saved schema, which fits every stored row."""
-        return JsonSchema(self.note() or {}, self.keep)
+        generations = self._saved()["generations"]
+        return JsonSchema(generations[-1]["types"] if generations else {}, self.keep)
+
+    def read(self) -> DataFrame:
+        """All rows in the newest schema, without a shuffle."""
+        generations = self._saved()["generations"]
+        if not generations:
+            raise FileNotFoundError(f"no table has been written at {self.folder}")
+        *older, newest = [JsonSchema(generation["types"], self.keep) for generation in generations]
+        *stored, current = [self._folders.read(entry["schema"], *entry["names"]) for entry in generations]
+        widened = [newest.apply(rows, schema.as_variant()) for rows, schema in zip(stored, older)]
+        return reduce(DataFrame.union, widened, current)
+
+    def compact(self) -> None:
+        """Rewrite the table in its newest schema, so that reading it no longer has to widen anything."""
+        self._store(self.read(), self.schema(), {**self._saved(), "generations": []})
 
     def filled_fields(self) -> DataFrame:
         """Each path of the schema with its type and the number of rows that have a value there."""
@@ -59,8 +86,12 @@ class EvolvingTable(VersionedTable):
         shape = "array<struct<column_name: string, column_kind: string, is_filled: boolean, value_json: string>>"
         return self.read().select(*self.keep, F.inline(F.array(*cells).cast(shape)))
 
-    def _load(self, version: Version, newest: Version) -> DataFrame:
-        rows = super()._load(version, newest)
-        if version.note == newest.note:
-            return rows
-        return JsonSchema(newest.note, self.keep).apply(rows, JsonSchema(version.note, self.keep).as_variant())
+    def _saved(self) -> dict[str, Any]:
+        return self._folders.description() or {"generations": [], "progress": {}}
+
+    def _store(self, rows: DataFrame, schema: JsonSchema, saved: dict[str, Any]) -> None:
+        name, generations = self._folders.write(rows), saved["generations"]
+        if not generations or generations[-1]["types"] != schema.types:
+            generations.append({"types": schema.types, "schema": rows.schema.jsonValue(), "names": []})
+        generations[-1]["names"].append(name)
+        self._folders.commit(name, saved)

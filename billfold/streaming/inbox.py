@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.operators.documents import assemble_pages
 from billfold.operators.extract import Extractor
+from billfold.operators.pages import assemble_pages
 from billfold.sources.storage import Location, literal_glob
 from billfold.streaming.sinks import AppendTable
 

@@ -71,7 +71,8 @@ class StallWatch:
     """Appends one alert for each parsed document that gets no extraction reply within ``patience``.
 
     An alert is raised only when both feeds have moved ``lateness`` past the deadline, so neither a late reply
-    nor a feed that is read ahead causes a false one. The document leaves the state at that moment.
+    nor a feed that is read ahead causes a false one. The document leaves the state at that moment. Spark saves
+    only the slower feed's clock, so after a restart alerts resume once both feeds have delivered again.
     """
 
     _HEARTBEAT = "content_hash string, replied_at timestamp"
@@ -94,10 +95,10 @@ class StallWatch:
         return self.alerts.append(alerts, every, emits_on_timeout=True)
 
     def settle(self, layouts: DataFrame) -> None:
-        """Declare that the feeds hold every answer that these documents will get, as at the end of a replay.
+        """Declare that every answer that these documents will get has been watched, as at the end of a replay.
 
         A quiet feed would hold its newest documents back for good. This puts a heartbeat on both feeds that
-        moves their clocks past the last deadline; it answers itself, so it raises no alert.
+        moves their clocks past the last deadline on the next ``watch``; it answers itself, so it raises no alert.
         """
         past_everything = self.patience + self.lateness + datetime.timedelta(seconds=1)
         heartbeat = layouts.agg((F.max("replied_at") + elapsed(past_everything)).alias("replied_at")).dropna()

@@ -35,7 +35,7 @@ class InvoiceRegister:
             F.count("*").alias("versions"),
             F.min("replied_at").alias("first_seen"),
         )
-        return for_each_batch(records, self._store, f"{self.folder}/_checkpoint", every)
+        return for_each_batch(records, lambda changed, _: self._store(changed), f"{self.folder}/_checkpoint", every)
 
     def _store(self, changed: DataFrame) -> None:
         changed = cut_lineage(changed)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from billfold.functions.variants import quoted
-from billfold.session import SMALL_FILE_SETTINGS, unless_set
+from billfold.session import is_single_machine, small_file_settings, unless_set
 from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import VersionedTable
 
@@ -27,6 +27,17 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a new stream's state is split over for good: the session's choice if it made one.
+
+    Adaptive execution cannot correct this number later, and Spark's fixed 200 suits neither a laptop nor a large
+    cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or (cores if is_single_machine(spark) else max(200, 2 * cores)))
+
+
 def run_stream(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -40,33 +51,34 @@ def run_stream(
     micro-batch even without new input. The others release old state with their next input.
     """
     settings = {
-        **SMALL_FILE_SETTINGS,
+        **small_file_settings(spark),
         **_STATE_SETTINGS,
         **(_MOUNTED_DISK_SETTINGS if Location(spark, checkpoint).qualified().startswith("file:") else {}),
+        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_timeout).lower(),
     }
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with unless_set(spark, settings):
         query = triggered.option("checkpointLocation", checkpoint).start()
-    if not every:
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        if not every:
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
     return query
 
 
 def for_each_batch(
-    updates: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None = None
+    updates: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch to a function that must tolerate a repeat."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+    """Hand the new or changed rows of each micro-batch, and its number, to a function that must tolerate a repeat."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(handle)
     return run_stream(updates.sparkSession, writer, checkpoint, every)
 
 
 def upsert_stream(updates: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
     """Keep a streaming aggregation in a table. A replayed micro-batch writes the same totals again."""
-    return for_each_batch(updates, table.upsert, f"{table.folder}/_checkpoint", every)
+    return for_each_batch(updates, lambda batch, _: table.upsert(batch), f"{table.folder}/_checkpoint", every)
 
 
 class AppendTable:
@@ -80,12 +92,16 @@ class AppendTable:
 
     def append(self, rows: DataFrame, every: str | None = None, emits_on_timeout: bool = False) -> StreamingQuery:
         """Run a stream into the table, resuming from its saved progress; see ``run_stream``."""
-        if not self._description.exists():
+        if not self.exists():
             schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
             self._description.create_json({"schema": schema.jsonValue(), "properties": self._properties})
         writer = rows.writeStream.format("parquet").option("path", self.folder)
         return run_stream(self.spark, writer, f"{self.folder}/_checkpoint", every, emits_on_timeout)
 
+    def exists(self) -> bool:
+        """Whether a stream has ever been started into the table."""
+        return self._description.exists()
+
     def read(self) -> DataFrame:
         """The rows of all finished micro-batches."""
         return self.spark.read.schema(self._schema()).parquet(literal_glob(self.folder))
@@ -95,8 +111,8 @@ class AppendTable:
         return self.spark.readStream.schema(self._schema()).parquet(literal_glob(self.folder))
 
     def properties(self) -> dict[str, str]:
-        """The properties, such as a quality tier, that were saved with the table."""
-        return self._description.read_json()["properties"]
+        """The table's properties, such as a quality tier. Those of its first start are saved, and hold for good."""
+        return self._description.read_json()["properties"] if self.exists() else self._properties
 
     def register(self, name: str) -> None:
         """Make the table and its properties known to the session's catalog, unless the name is taken."""

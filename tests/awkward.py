@@ -11,12 +11,12 @@ import zipfile
 from tests.helpers import add_rows, at, file_row, make_pdf, reply_row, sha
 
 PRINTED = (
-    "Seller: Ämber & Co\r\n\r\n INVOICE NO:  A-1  Invoice Date: 2025-02-28\nDue Date: 2025-02-30\n"
+    "Seller: Ämber & Co\r\n\r\n\u00a0INVOICE NO:  A-1 \u2028Invoice Date: 2025-02-28\nDue Date: 2025-02-30\n"
     "PO Number:\nPO Number: second\nSubtotal: 5\nTotal: 1,234.5\nCurrency: EUR"
 )
 SVG = '<svg width="90" height="40"><text y="9"/><text x="2" y="20"><tspan>Total: </tspan>7 </text><text> </text></svg>'
 HTML = (
-    "﻿ \n<!DocType HTML><title>Bill</title><!-- <p>Total: 0</p> --><SCRIPT>a='<p>Total: 1</p>'</SCRIPT>"
+    "\ufeff \n<!DocType HTML><title>Bill</title><!-- <p>Total: 0</p> --><SCRIPT>a='<p>Total: 1</p>'</SCRIPT>"
     "<pre>Seller: A &amp;lt; B&nbsp;&copy;<BR/>Total: 2</pre></P><tr><td>x</td><TH>y</TH></tr> 1 < 2"
 )
 
@@ -71,7 +71,7 @@ CONTENTS = {
 
 FILES = [
     *(file_row(path, content, days=index) for index, (path, content) in enumerate(CONTENTS.items())),
-    *(file_row(f"scans/{index}.png", scan, days=23, hours=12, minutes=index - 5) for index, scan in enumerate(SCANS[:30])),
+    *(file_row(f"scans/{index}.png", SCANS[index], days=23, hours=12, minutes=index - 5) for index in range(30)),
     *(file_row(f"copies/{name}.txt", PRINTED.encode()) for name in ("Z", "a", "é")),
     file_row("copies/older.png", SCANS[1], days=-90),
 ]
@@ -107,7 +107,7 @@ LAYOUTS = [
     tree({"type": "table", "content": TABLE, "page_id": 2**63}, {"type": "table"}, {"type": "Table", "content": TABLE}),
     tree(metadata={"version": 2}, error_status={"code": 1}),
     tree({"content": " \t\n"}),
-    tree({"content": "　"}),
+    tree({"content": "\u3000"}),
     None,
     "",
     '"bare"',
@@ -141,14 +141,28 @@ def line(price=10, shipped=2, serials=(), part=" ab-1"):
 
 RESULTS = [
     invoice(lines=[line(serials=["s1", " S1", "n/a", None, "", "gone"])]),
-    invoice(" a-1 ", "ÄMBER & CO ", [line(20.005, 1.5), None, "text", line("4.99", True)], "1234.50", [" 1 WAY", "", None]),
-    invoice(1006, "Amber", [line(20.01, serials=["S1"]), line(5), line(-3)], "$1,250.005 net", invoiceDate="02/30/2025"),
+    invoice(
+        " a-1 ",
+        "ÄMBER & CO ",
+        [line(20.005, 1.5), None, "text", line("4.99", True)],
+        "1234.50",
+        [" 1 WAY", "", None],
+    ),
+    invoice(
+        1006, "Amber", [line(20.01, serials=["S1"]), line(5), line(-3)], "$1,250.005 net", invoiceDate="02/30/2025"
+    ),
     invoice("", None, None, "1.250,00", invoiceDate=" 31.12.2024 ", dueDate="12/31/2025") | {"buyer": {"name": " B "}},
     invoice("C", "Other", {"not": "a list"}, 1e17, "one line", invoiceDate="2025-2-28", dueDate="2025-12-31\n"),
     invoice("D", "Other", [line(serials="S9", part=None)], -5, [], dueDate="2025-01-01") | {"path": "x", "note": 1},
     invoice("E", "Third", total=True, dueDate="2025-10-02") | {"note": {"deep": [[1, 2.5], []]}, "odd key.`": [None]},
     invoice("F", "Third", total=0.005, dueDate="2025-10-01") | {"big": 2**63, "empty": {}, "none": None, "list": []},
-    {"invoice": "text", "seller": [1], "totals": {"currency": "usd\n"}, "shipTo": {"address": [None]}, "content_hash": 5},
+    {
+        "invoice": "text",
+        "seller": [1],
+        "totals": {"currency": "usd\n"},
+        "shipTo": {"address": [None]},
+        "content_hash": 5,
+    },
     {},
     '{"invoice": {"invoiceNumber": "1", "invoiceNumber": "2"}}',
     f"```json\n{json.dumps(invoice('G'))}\n```",
@@ -162,7 +176,10 @@ RESULTS = [
     None,
 ]
 REPLIES = [
-    *(reply_row(HASHES[index], result, days=23, hours=12, minutes=60 - index % 2) for index, result in enumerate(RESULTS)),
+    *(
+        reply_row(HASHES[index], result, days=23, hours=12, minutes=60 - index % 2)
+        for index, result in enumerate(RESULTS)
+    ),
     reply_row(HASHES[20], None, "RATE_LIMITED: slow down", days=23, hours=13, microseconds=1),
     reply_row(HASHES[21], "{", "Timeout: no code", days=23, hours=12, microseconds=-1),
     reply_row(HASHES[22], invoice("B-4", total=10), "PARTIAL: page skipped", "model-b", days=23, hours=12),
@@ -189,7 +206,7 @@ PAGES = [
     ("a", 7, None),
     ("b", 1, ""),
     ("b", 2, None),
-    ("c", 0, "S/N: first\x1c​ kept ﻿\x85\x1f inner  space "),
+    ("c", 0, "S/N: first\x1c\u200b kept \ufeff\x85\x1f\u2003inner  space\u205f"),
     ("c", 10, "Total: 12345678901234567"),
     ("c", 11, "Total: 12345678901234567"),
 ]

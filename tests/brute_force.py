@@ -61,7 +61,7 @@ def pdf_text(content):
         head, _, rest = body(re.search(rb"/Contents (\d+)", body(page))[1]).partition(b"stream\n")
         data = rest[: int(re.search(rb"/Length (\d+)", head)[1])]
         shown = re.findall(rb"\(((?:\\.|[^\\)])*)\) Tj", zlib.decompress(data) if b"Flate" in head else data)
-        lines += [text.decode("unicode_escape").encode("latin-1").decode("cp1252") for text in shown]
+        lines += [re.sub(rb"\\([0-7]{3}|.)", _pdf_escape, text).decode("cp1252") for text in shown]
     return clean("\n".join(lines))
 
 
@@ -139,6 +139,11 @@ def groups(keys_by_node):
     return {node: nodes for nodes, _ in merged for node in nodes}
 
 
+def _pdf_escape(escape):
+    letters = bytes.maketrans(b"nrt", b"\n\r\t")
+    return bytes([int(escape[1], 8)]) if escape[1].isdigit() else escape[1].translate(letters)
+
+
 def _date(text):
     try:
         return datetime.date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None

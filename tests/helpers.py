@@ -70,6 +70,15 @@ def add_rows(folder, name, values):
     draft.rename(table / draft.name[1:])
 
 
+def land(folder, contents):
+    """Write real files; a null content stands for a file that is not there."""
+    for path, content in contents.items():
+        if content is not None:
+            target = Path(folder, path)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(content)
+
+
 def load(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -125,4 +134,5 @@ def make_pdf(*pages, compress=False):
 
 
 def _columns(table):
-    return [(field.name, field.type.value_type if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = [kind.value_type if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.schema.names, types))

@@ -32,16 +32,25 @@ def test_the_first_converter_that_changes_a_content_wins(spark, data_dir):
     ]
 
     def outcome(mime_type, content):
-        outputs = [(name, convert(content)) for prefix, name, convert in registry if content and mime_type.startswith(prefix)]
+        serving = [(name, convert) for prefix, name, convert in registry if content and mime_type.startswith(prefix)]
+        outputs = [(name, convert(content)) for name, convert in serving]
         return bool(outputs), *next(((name, out.decode()) for name, out in outputs if out != content), (None, None))
 
-    expected = {key: outcome(file["mime_type"], file["content"]) for key, file in brute_force.contents(data_dir).items()}
+    files = brute_force.contents(data_dir)
+    expected = {key: outcome(file["mime_type"], file["content"]) for key, file in files.items()}
     assert keyed(conversion.convert_registry(spark, data_dir)) == expected
 
 
 def test_prefixes_are_literal_and_failures_fall_through(spark):
     files = spark.createDataFrame(
-        [(1, "a_b/c", b"7"), (2, "a_b/c", b"x"), (3, "aXb/c", b"7"), (4, "A_B/c", b"7"), (5, None, b"7"), (6, "a_b", b"")],
+        [
+            (1, "a_b/c", b"7"),
+            (2, "a_b/c", b"x"),
+            (3, "aXb/c", b"7"),
+            (4, "A_B/c", b"7"),
+            (5, None, b"7"),
+            (6, "a_b", b""),
+        ],
         "id int, mime_type string, content binary",
     )
     registry = [
@@ -82,11 +91,13 @@ def pixels(png):
         assert struct.unpack_from(">I", png, position + 8 + size) == (zlib.crc32(chunk),)
         chunks[chunk[:4]], position = chunk[4:], position + size + 12
     width, height = struct.unpack_from(">II", chunks[b"IHDR"])
-    return np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)[:, 1:].reshape(height, width, -1)
+    scanlines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    return scanlines[:, 1:].reshape(height, width, -1)
 
 
 def test_every_whole_drawing_becomes_a_picture_with_ink(spark, data_dir):
-    drawings = {key: file["content"] for key, file in brute_force.contents(data_dir).items() if file["extension"] == "svg"}
+    files = brute_force.contents(data_dir)
+    drawings = {key: file["content"] for key, file in files.items() if file["extension"] == "svg"}
     found = keyed(conversion.svg_rasterize(spark, data_dir))
     assert found.keys() == {key for key, content in drawings.items() if content}
     for key, (width, height, png, error) in found.items():

@@ -135,15 +135,18 @@ def test_without_a_layout_model_pdfs_keep_all_their_text_and_scans_say_why_not(s
 def test_without_a_language_model_the_rules_answer_with_whole_invoices(spark, sample_dir):
     replies = keyed(model_extract(spark, sample_dir))
     assert replies.keys() == {row["content_hash"] for row in brute_force.sql_part(sample_dir, "archived_texts")}
-    assert all(name == "InvoiceRules" and (result is None) != (error is None) for name, result, error in replies.values())
+    for name, result, error in replies.values():
+        assert name == "InvoiceRules" and (result is None) != (error is None)
     for item in run_sql(sample_dir, statement("kie_line_items")).to_pylist():
         line = json.loads(replies[item["content_hash"]][1])["lineItems"][item["position"] - 1]
         assert (line["lineNumber"], line["serialNumbers"]) == (item["line_number"], item["serial_numbers"])
 
 
 def test_the_invoice_rules_mostly_agree_with_the_model(spark, sample_dir):
-    by_model = {row["content_hash"]: row for row in run_sql(sample_dir, statement("invoice_tables_publish")).to_pylist()}
-    pairs = [(row, by_model[row["content_hash"]]) for row in rows(kie_invoice(spark, sample_dir)) if row["content_hash"] in by_model]
+    published = run_sql(sample_dir, statement("invoice_tables_publish")).to_pylist()
+    by_model = {row["content_hash"]: row for row in published}
+    by_rules = rows(kie_invoice(spark, sample_dir))
+    pairs = [(row, by_model[row["content_hash"]]) for row in by_rules if row["content_hash"] in by_model]
     assert len(pairs) > 0.8 * len(by_model)
     for field in ("invoice_number", "invoice_date", "buyer_name", "total", "line_count", "serial_count"):
         assert sum(ours[field] == theirs[field] for ours, theirs in pairs) > 0.7 * len(pairs), field

@@ -2,7 +2,6 @@
 
 import os
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from billfold.queries import flows
 from billfold.sources.tables import read_table, stream_table
 from billfold.sources.versioned import VersionedTable
 from tests import awkward, brute_force
-from tests.helpers import add_rows, file_row, keyed, load, rows, sha
+from tests.helpers import add_rows, file_row, keyed, land, load, rows, sha
 
 
 def fields_by_hash(data_dir):
@@ -25,14 +24,6 @@ def fields_by_hash(data_dir):
     }
 
 
-def land(folder, contents):
-    for path, content in contents.items():
-        if content is not None:
-            target = Path(folder, path)
-            target.parent.mkdir(parents=True, exist_ok=True)
-            target.write_bytes(content)
-
-
 def settings_in(folder, **more):
     chosen = {"root": f"{folder}/root", "catalog": "c", "schema": "s", "output": f"{folder}/out", "extractor": "labels"}
     return FlowSettings(**chosen | more)
@@ -64,13 +55,15 @@ def replayed_fields(data_dir):
     layouts = brute_force.sql_part(data_dir, "layouts")
     sent = {row["content_hash"] for row in layouts if (row["text"] or "").encode().strip()}
     invoices = brute_force.sql_part(data_dir, "invoices")
-    return {row["content_hash"]: (row["number"], row["seller"], row["total"]) for row in invoices if row["content_hash"] in sent}
+    fields = {row["content_hash"]: (row["number"], row["seller"], row["total"]) for row in invoices}
+    return {key: fields[key] for key in fields.keys() & sent}
 
 
 def test_replaying_stored_replies(spark, awkward_dir):
     invoices = flows.invoice_flow_stream(spark, awkward_dir)
     fields = replayed_fields(awkward_dir)
-    found = keyed(invoices.select("content_hash", "invoice.invoiceNumber", "seller.name", "totals.total", "error_message"))
+    columns = ["content_hash", "invoice.invoiceNumber", "seller.name", "totals.total", "error_message"]
+    found = keyed(invoices.select(columns))
     assert {key: row[:3] for key, row in found.items()} == {
         key: fields.get(key, (None,) * 3) for key in brute_force.contents(awkward_dir)
     }
@@ -136,13 +129,15 @@ def test_all_stages_can_keep_running_with_other_labels(spark, tmp_path):
     queries = flow.run(stream_table(spark, tmp_path, "volume_files"), every="200 milliseconds")
     try:
         queries[0].processAllAvailable()
-        add_rows(tmp_path, "volume_files", [file_row("b", b"Summe (EUR): 2\nAblage: x"), file_row("c", b"Summe (EUR): 1")])
+        later = [file_row("b", b"Summe (EUR): 2\nAblage: x"), file_row("c", b"Summe (EUR): 1")]
+        add_rows(tmp_path, "volume_files", later)
         for query in queries:
             query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()
-    assert keyed(flow.table("info_parse").read().select("path", "sum", "info_path"), "path") == {"a": (1, None), "b": (2, "x")}
+    typed = flow.table("info_parse").read()
+    assert keyed(typed.select("path", "sum", "info_path"), "path") == {"a": (1, None), "b": (2, "x")}
 
 
 def test_an_extractor_without_a_schema_gets_inferred_columns(spark, tmp_path):
@@ -153,7 +148,8 @@ def test_an_extractor_without_a_schema_gets_inferred_columns(spark, tmp_path):
     add_rows(tmp_path, "volume_files", [file_row("a", b'{"n": 1}'), file_row("b", b'{"n": 2.5, "s": "x"}')])
     flow = InvoiceFlow(spark, f"{tmp_path}/out", common_extensions(spark), extractor=TextAsResult())
     flow.run(stream_table(spark, tmp_path, "volume_files"))
-    assert keyed(flow.table("info_parse").read().select("path", "n", "s"), "path") == {"a": (1.0, None), "b": (2.5, "x")}
+    typed = flow.table("info_parse").read()
+    assert keyed(typed.select("path", "n", "s"), "path") == {"a": (1.0, None), "b": (2.5, "x")}
 
 
 def test_without_converters_only_original_bytes_are_parsed(spark, awkward_dir, tmp_path):

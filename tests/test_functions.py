@@ -28,7 +28,7 @@ def check(spark, function, cases, data_type="string"):
 
 
 @EXAMPLES
-@given(st.lists(st.text(LINE_BREAKS + LINE_PADDING + "ab​﻿\U0001f9fe"), min_size=50, max_size=100))
+@given(st.lists(st.text(LINE_BREAKS + LINE_PADDING + "ab\u200b\ufeff\U0001f9fe"), min_size=50, max_size=100))
 def test_clean_lines_equals_python_and_is_idempotent(spark, texts):
     both = evaluate(spark, lambda text: F.array(clean_lines(text), clean_lines(clean_lines(text))), texts)
     assert both == [[brute_force.clean(text)] * 2 for text in texts]
@@ -55,7 +55,8 @@ def test_json_must_be_exactly_one_value(spark):
 def test_an_unfit_value_spares_its_neighbours(spark):
     entry = {"lineNumber": 7, "quantityOrdered": 1.5, "quantityShipped": 2, "unitPrice": True, "extendedPrice": "1.005"}
     line_items = INVOICE_SCHEMA["lineItems"].dataType
-    [[stray, line]] = evaluate(spark, lambda text: typed_at(parse_json(text), "$", line_items), [json.dumps(["x", entry])])
+    written = json.dumps(["x", entry])
+    [[stray, line]] = evaluate(spark, lambda text: typed_at(parse_json(text), "$", line_items), [written])
     assert stray is None
     assert {name: value for name, value in line.items() if value is not None} == {
         "lineNumber": "7",

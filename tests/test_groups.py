@@ -87,7 +87,8 @@ def test_medians_are_exact(spark):
         key: [Decimal(draw.randrange(1, 10 ** draw.choice([1, 4, 18]))) / 100 for _ in range(size)]
         for key, size in enumerate([1, 2, 3, 4, 5, 50, 51, 5000])
     }
-    rows = spark.createDataFrame([(key, price) for key in prices for price in prices[key]], "key int, price decimal(18,2)")
+    pairs = [(key, price) for key in prices for price in prices[key]]
+    rows = spark.createDataFrame(pairs, "key int, price decimal(18,2)")
     assert keyed(lower_medians(rows, ["key"], "price"), "key") == {
         key: (statistics.median_low(values), len(values)) for key, values in prices.items()
     }

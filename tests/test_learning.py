@@ -22,9 +22,11 @@ def test_file_types(spark, sample_dir, tmp_path):
     hashes = {file["path"]: sha(file["content"] or None) for file in files}
     found = keyed(models.file_type_classifier(spark, sample_dir))
     assert found.keys() == set(hashes.values()) - {None}
-    assert share([found[hashes[row["path"]]] == (True, row["mime_type"]) for row in labels if held_out(hashes[row["path"]])]) > 0.93
+    tested = [row for row in labels if held_out(hashes[row["path"]])]
+    assert share([found[hashes[row["path"]]] == (True, row["mime_type"]) for row in tested]) > 0.93
 
-    add_rows(tmp_path, "volume_files", [(f"{file['path']}.bin", at(), file["length"], file["content"]) for file in files])
+    renamed = [(f"{file['path']}.bin", at(), file["length"], file["content"]) for file in files]
+    add_rows(tmp_path, "volume_files", renamed)
     add_rows(
         tmp_path,
         "type_labels",
@@ -35,7 +37,8 @@ def test_file_types(spark, sample_dir, tmp_path):
 
 def test_element_types(spark, sample_dir, tmp_path):
     predicted = models.element_type_classifier(spark, sample_dir).toArrow()
-    types = {(row["content_hash"], row["position"]): row["element_type"] for row in brute_force.sql_part(sample_dir, "elements")}
+    elements = brute_force.sql_part(sample_dir, "elements")
+    types = {(row["content_hash"], row["position"]): row["element_type"] for row in elements}
     tested = [row for row in predicted.to_pylist() if row["held_out"]]
     assert share([row["predicted_type"] == types[row["content_hash"], row["position"]] for row in tested]) > 0.95
 
@@ -43,7 +46,10 @@ def test_element_types(spark, sample_dir, tmp_path):
     add_rows(
         tmp_path,
         "parser_replies",
-        [(key, time, re.sub(r'"type":"\w+"', '"type":"wrong"', text) if text and held_out(key) else text) for key, time, text in replies],
+        [
+            (key, time, re.sub(r'"type":"\w+"', '"type":"wrong"', text) if text and held_out(key) else text)
+            for key, time, text in replies
+        ],
     )
     assert_same_table(models.element_type_classifier(spark, tmp_path), predicted)
 
@@ -52,11 +58,13 @@ def test_key_fields(spark, sample_dir, tmp_path):
     predicted = models.field_extractor_learned(spark, sample_dir).toArrow()
     values = {(row["content_hash"], row["field_name"]): row["predicted_value"] for row in predicted.to_pylist()}
     assert len(values) == 4 * sum(bool(row["text"]) for row in brute_force.sql_part(sample_dir, "layouts"))
-    labels = {(row["content_hash"], row["field_name"]): row["field_value"] for row in brute_force.sql_part(sample_dir, "current_labels")}
+    current = brute_force.sql_part(sample_dir, "current_labels")
+    labels = {(row["content_hash"], row["field_name"]): row["field_value"] for row in current}
     assert share([values[key] == labels[key] for key in labels.keys() & values.keys() if held_out(key[0])]) > 0.9
 
     add_rows(tmp_path, "parser_replies", [tuple(row.values()) for row in load(sample_dir, "parser_replies")])
-    add_rows(tmp_path, "field_labels", [tuple(row.values()) for row in load(sample_dir, "field_labels") if not held_out(row["content_hash"])])
+    for_training = [row for row in load(sample_dir, "field_labels") if not held_out(row["content_hash"])]
+    add_rows(tmp_path, "field_labels", [tuple(row.values()) for row in for_training])
     assert_same_table(models.field_extractor_learned(spark, tmp_path), predicted)
 
 
@@ -64,12 +72,21 @@ def test_wordings_and_formats_are_learned_not_built_in(spark, tmp_path):
     expected, layouts = {}, []
     for day in range(1, 29):
         key = sha(bytes([day]))
-        text = f"Facture:F{day}\nÉmise le {day:02}/03/2025\nÉchéance 01/01/2026\nHors taxe 9,00\nNet à payer\n1.2{day:02},50"
+        text = (
+            f"Facture:F{day}\nÉmise le {day:02}/03/2025\nÉchéance 01/01/2026\n"
+            f"Hors taxe 9,00\nNet à payer\n1.2{day:02},50"
+        )
         layouts.append((key, at(), awkward.tree({"content": text})))
-        fields = {"invoice_number": f"F{day}", "invoice_date": f"2025-03-{day:02}", "purchase_order": None, "total": f"12{day:02}.50"}
+        fields = {
+            "invoice_number": f"F{day}",
+            "invoice_date": f"2025-03-{day:02}",
+            "purchase_order": None,
+            "total": f"12{day:02}.50",
+        }
         expected |= {(key, name): value for name, value in fields.items()}
     add_rows(tmp_path, "parser_replies", layouts)
-    add_rows(tmp_path, "field_labels", [(index, *key, value, at()) for index, (key, value) in enumerate(expected.items())])
+    labels = [(index, *key, value, at()) for index, (key, value) in enumerate(expected.items())]
+    add_rows(tmp_path, "field_labels", labels)
     predicted = rows(models.field_extractor_learned(spark, tmp_path))
     assert any(row["held_out"] for row in predicted)
     assert {(row["content_hash"], row["field_name"]): row["predicted_value"] for row in predicted} == expected

@@ -9,7 +9,7 @@ from billfold.queries.invoices import invoice_tables_publish, invoice_validate
 from billfold.queries.replies import kie_errors, retry_queue
 from billfold.queries.sql import statement
 from billfold.sources.tables import read_tables
-from billfold.sources.versioned import VersionedTable
+from billfold.sources.versioned import TriageTables, VersionedTable
 from tests import brute_force
 from tests.helpers import assert_same_table, keyed, load, run_sql
 
@@ -33,15 +33,14 @@ def test_batches_and_repeats_do_not_matter(spark, awkward_dir, tmp_path, table_t
 
 
 @pytest.mark.parametrize(
-    ("query", "accepted", "source"),
-    [(parse_variant, "trees", "parser_replies"), (kie_errors, "accepted", "extractor_replies"), (invoice_validate, "clean", None)],
+    ("query", "source"),
+    [(parse_variant, "parser_replies"), (kie_errors, "extractor_replies"), (invoice_validate, None)],
 )
-def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path, query, accepted, source):
+def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path, query, source):
     for _ in range(2):
         query(spark, awkward_dir, str(tmp_path))
-    good, bad = (
-        list(keyed(VersionedTable(spark, f"{tmp_path}/{name}").read().select("content_hash"))) for name in (accepted, "quarantine")
-    )
+    tables = TriageTables(spark, str(tmp_path))
+    good, bad = (list(keyed(table.select("content_hash"))) for table in (tables.accepted(), tables.quarantine()))
     everything = load(awkward_dir, source) if source else brute_force.sql_part(awkward_dir, "invoices")
     assert good and bad and sorted(good + bad) == sorted(row["content_hash"] for row in everything)
 

@@ -28,7 +28,8 @@ def test_distinct_contents(spark, data_dir):
 def test_wait_quantiles(spark, data_dir):
     landed = {key: file["modification_time"] for key, file in brute_force.contents(data_dir).items()}
     parsed, extracted = (
-        {row["content_hash"]: row["replied_at"] for row in load(data_dir, name)} for name in ("parser_replies", "extractor_replies")
+        {row["content_hash"]: row["replied_at"] for row in load(data_dir, name)}
+        for name in ("parser_replies", "extractor_replies")
     )
     waits = defaultdict(list)
     for stage, starts, ends in (("parse", landed, parsed), ("extract", parsed, extracted)):
@@ -55,7 +56,8 @@ def test_frequent_parts(spark, data_dir):
 
 def test_frequent_items_among_far_more_items_than_the_sketch_holds(spark):
     slot = F.col("id") % 10_000
-    item = F.when(slot < 3333, "hot").when(slot < 3383, "in").when(slot < 3422, "out").otherwise(F.col("id").cast("string"))
+    planted = F.when(slot < 3333, "hot").when(slot < 3383, "in").when(slot < 3422, "out")
+    item = planted.otherwise(F.col("id").cast("string"))
     found = keyed(frequent_items(spark.range(1_000_000).select(item.alias("part")), "part", 0.0045), "item")
     assert found.keys() == {"hot", "in"}
     assert abs(found["hot"][0] - 333_300) <= 450 and abs(found["in"][0] - 5_000) <= 450

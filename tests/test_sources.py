@@ -1,4 +1,7 @@
+"""Folders of files, stored tables and the shared folder. The files are made up for the tests."""
+
 import os
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -8,11 +11,10 @@ from pyspark.sql import functions as F
 from billfold.operators.ingest import file_manifest
 from billfold.session import new_work_folder, shared_folder, unless_set
 from billfold.sources.folders import scan_folder
-from billfold.sources.versioned import VersionedTable
-from billfold.streaming.arrivals import record_new_files
-from billfold.streaming.sinks import AppendTable
-from tests.helpers import at, keyed, sha
-from tests.test_flows import land
+from billfold.sources.tables import read_table
+from billfold.sources.versioned import TriageTables, VersionedTable
+from billfold.streaming.manifest import FolderManifest
+from tests.helpers import add_rows, at, file_row, keyed, land, sha
 
 READ = {"top": b"1", "a/b/c/d e+f%20.txt": b"2", "a/[x]{y}*.pdf": b"2", "k=v/é#?.bin": b"\x00"}
 SKIPPED = {"empty": b"", "_a": b"1", "a/.b": b"1", "_k=v/x": b"1", ".git/x": b"1", "_metadata": b"1"}
@@ -31,13 +33,13 @@ def test_a_scan_reads_every_visible_file_under_its_own_name(spark, tmp_path):
 
 
 def test_a_watched_folder_reads_each_path_once_however_old(spark, tmp_path):
-    folder, manifest = tmp_path / "in [1]", AppendTable(spark, f"{tmp_path}/manifest")
+    folder, manifest = tmp_path / "in [1]", FolderManifest(spark, f"{tmp_path}/manifest")
     land(folder, READ | SKIPPED)
-    record_new_files(str(folder), manifest, 1)
+    manifest.update(str(folder), 1)
     land(folder, {"top": b"overwritten", "empty": b"filled", "restored": b"old"})
     os.utime(folder / "restored", (0, 0))
     for run_no in (2, 3):
-        record_new_files(str(folder), manifest, run_no)
+        manifest.update(str(folder), run_no)
     expected = {path: (1, sha(content)) for path, content in READ.items()}
     expected |= {"empty": (2, sha(b"filled")), "restored": (2, sha(b"old"))}
     assert keyed(manifest.read().select("path", "run_no", "content_hash"), "path") == expected
@@ -55,6 +57,36 @@ def test_upserts_replace_by_key_and_compact(spark, tmp_path):
     assert len(table.obsolete_folders()) == 5
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], compact_after=2)
+    table.replace(spark.range(100_000).withColumn("step", F.lit(0)))
+    [first_write] = tmp_path.iterdir()
+    for step in range(1, 6):
+        table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
+    assert str(first_write) not in table.obsolete_folders()
+    assert len(list(tmp_path.iterdir())) - len(table.obsolete_folders()) == 2
+    assert keyed(table.read().where("step > 0"), "id") == {1: (1,), 2: (2,), 3: (3,), 4: (4,), 5: (5,), 6: (5,)}
+    assert table.read().count() == 100_000
+
+
+def test_triage_with_an_empty_side_or_a_null_verdict(spark, tmp_path):
+    tables = TriageTables(spark, f"{tmp_path}/t [1]")
+    for size, verdict, counts in ((3, True, (3, 0)), (3, None, (0, 3)), (0, True, (0, 0))):
+        tables.replace(spark.range(size), F.lit(verdict).cast("boolean"))
+        assert (tables.accepted().count(), tables.quarantine().count()) == counts
+
+
+def test_only_a_table_that_is_one_small_file_is_dealt_out_to_all_cores(spark, tmp_path):
+    cores, draw = spark.sparkContext.defaultParallelism, random.Random(0)
+    files = [file_row(str(number), draw.randbytes(1000)) for number in range(100 * cores)]
+    add_rows(tmp_path / "folder", "volume_files", files)
+    [part] = (tmp_path / "folder/volume_files.parquet").iterdir()
+    land(tmp_path / "file", {"volume_files.parquet": part.read_bytes()})
+    for form, tasks in (("folder", 1), ("file", cores)):
+        loads = read_table(spark, tmp_path / form, "volume_files").groupBy(F.spark_partition_id()).count()
+        assert [load["count"] for load in loads.collect()] == [len(files) // tasks] * tasks
+
+
 def test_a_failed_write_leaves_the_table_and_its_readers_as_they_were(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path)).replace(spark.range(3))
     before = table.read()

@@ -1,6 +1,7 @@
 """Streams across restarts, late rows and replays. The notices and replies are made up for the tests."""
 
 import shutil
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from billfold.operators.parse import match_stages
 from billfold.queries import stages, streams
 from billfold.queries.sql import statement
+from billfold.sources import tables
 from billfold.sources.tables import read_table, stream_tables
 from billfold.streaming.arrivals import match_replies_within
 from billfold.streaming.monitors import StallWatch
@@ -17,6 +19,8 @@ from billfold.streaming.sinks import AppendTable
 from tests import awkward, brute_force
 from tests.helpers import add_rows, assert_same_table, at, file_row, keyed, load, reply_row, run_sql, sha
 
+OFTEN = "100 milliseconds"
+
 
 def notice(number, content, **offset):
     return number, at(**offset), *file_row(f"in/{number}", content)
@@ -26,9 +30,29 @@ def rows_in_state(query):
     return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
 
 
+@contextmanager
+def running(query):
+    try:
+        query.processAllAvailable()
+        yield query
+    finally:
+        query.stop()
+
+
+def copy_as_if_crashed(source, target):
+    """A copy without the commit log is what a crash leaves between writing the tables and saving progress."""
+    shutil.copytree(source, target, ignore=shutil.ignore_patterns("commits"))
+
+
 @pytest.mark.parametrize(
     "name",
-    ["stream_bounded_join", "stream_intake_windows", "stream_error_rate", "stream_invoice_register", "stream_schema_evolution"],
+    [
+        "stream_bounded_join",
+        "stream_intake_windows",
+        "stream_error_rate",
+        "stream_invoice_register",
+        "stream_schema_evolution",
+    ],
 )
 def test_cuts_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
     for turn in range(3):
@@ -40,13 +64,14 @@ def test_cuts_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
 
 def test_a_replayed_micro_batch_changes_nothing_in_the_register(spark, awkward_dir, tmp_path):
     streams.stream_invoice_register(spark, awkward_dir, f"{tmp_path}/first")
-    # A copy without the commit log is what a crash leaves between writing the tables and saving progress.
-    shutil.copytree(tmp_path / "first", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+    copy_as_if_crashed(tmp_path / "first", tmp_path / "crashed")
     result = streams.stream_invoice_register(spark, awkward_dir, f"{tmp_path}/crashed")
     assert_same_table(result, run_sql(awkward_dir, statement("stream_invoice_register")))
     assert len(list((tmp_path / "crashed/current").iterdir())) == 2
     assert set(keyed(InvoiceRegister(spark, f"{tmp_path}/crashed").unkeyed.read())) == {
-        row["content_hash"] for row in brute_force.sql_part(awkward_dir, "invoices") if not (row["seller_key"] and row["number_key"])
+        row["content_hash"]
+        for row in brute_force.sql_part(awkward_dir, "invoices")
+        if not (row["seller_key"] and row["number_key"])
     }
 
 
@@ -77,20 +102,36 @@ def test_unmatched_files_and_trees_wait_across_restarts(spark, tmp_path):
     assert keyed(texts.select("path", "text"), "path") == {"a": ("a",), "b": ("b",)}
 
 
+def add_stage_rows(folder, left_days, right_days):
+    add_rows(folder, "parser_replies", [(str(day), at(days=day), None) for day in left_days])
+    add_rows(folder, "extractor_replies", [reply_row(str(day), None, days=day) for day in right_days])
+
+
+def matched_stages(spark, folder):
+    sides = stream_tables(spark, folder, "parser_replies", "extractor_replies")
+    return match_stages(*(side.select("content_hash", F.col("replied_at").alias("ingested_at")) for side in sides))
+
+
 def test_stage_joins_wait_for_a_slow_side_and_then_let_go(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/out")
+    add_stage_rows(tmp_path, [0, 100, 200], [0])
+    with running(table.append(matched_stages(spark, tmp_path), every=OFTEN)) as query:
+        for left, right in (([300], []), ([], [100, 200, 300]), ([400], [])):
+            add_stage_rows(tmp_path, left, right)
+            query.processAllAvailable()
+        add_stage_rows(tmp_path, [], [400])
+        query.processAllAvailable()
+        assert rows_in_state(query) == 4
+    assert set(keyed(table.read())) == {"0", "100", "200", "300", "400"}
 
-    def run(left, right):
-        add_rows(tmp_path, "parser_replies", [(str(day), at(days=day), None) for day in left])
-        add_rows(tmp_path, "extractor_replies", [reply_row(str(day), None, days=day) for day in right])
-        sides = stream_tables(spark, tmp_path, "parser_replies", "extractor_replies")
-        return table.append(match_stages(*(side.select("content_hash", F.col("replied_at").alias("ingested_at")) for side in sides)))
 
-    run([0, 100, 200], [0])
-    run([300], [])
-    run([], [100, 200, 300])
-    assert rows_in_state(run([400], [400])) == 4
-    assert set(keyed(table.read())) == {"0", "100", "200", "300", "400"}
+def test_stage_joins_wait_across_restarts_and_let_go_once_both_sides_deliver_again(spark, tmp_path):
+    table = AppendTable(spark, f"{tmp_path}/out")
+    for left, right in (([0, 100, 200], [0]), ([300], []), ([], [100, 200, 300]), ([400], [400]), ([500], [500])):
+        add_stage_rows(tmp_path, left, right)
+        query = table.append(matched_stages(spark, tmp_path))
+    assert rows_in_state(query) == 4
+    assert set(keyed(table.read())) == {"0", "100", "200", "300", "400", "500"}
 
 
 def test_the_bounded_join_releases_rows_that_can_no_longer_match(spark, tmp_path):
@@ -101,21 +142,52 @@ def test_the_bounded_join_releases_rows_that_can_no_longer_match(spark, tmp_path
         add_rows(tmp_path, "volume_arrivals", [notice(10 * week + copy, content, weeks=week) for copy in range(5)])
         add_rows(tmp_path, "parser_replies", [(sha(content), at(weeks=week, hours=24), None)])
         feeds = stream_tables(spark, tmp_path, "volume_arrivals", "parser_replies")
-        sizes.append(rows_in_state(table.append(match_replies_within(*feeds, timedelta(hours=24), timedelta(hours=1)))))
+        query = table.append(match_replies_within(*feeds, timedelta(hours=24), timedelta(hours=1)))
+        sizes.append(rows_in_state(query))
     assert table.read().count() == 20
     assert sizes[1] == sizes[2] == sizes[3]
 
 
+def add_replies(folder, parsed, answered):
+    add_rows(folder, "parser_replies", [(name, at(hours=hour), None) for name, hour in parsed.items()])
+    add_rows(folder, "extractor_replies", [reply_row(name, None, hours=hour) for name, hour in answered.items()])
+
+
 def test_an_alert_waits_until_both_feeds_have_passed_the_deadline(spark, tmp_path):
     watch = StallWatch(spark, f"{tmp_path}/out", timedelta(hours=1), timedelta(minutes=10))
+    add_replies(tmp_path, {"answered": 0, "stalled": 0, "newest": 50}, {})
+    feeds = stream_tables(spark, tmp_path, "parser_replies", "extractor_replies")
+    with running(watch.watch(*feeds, every=OFTEN)) as query:
+        assert (set(keyed(watch.alerts.read())), rows_in_state(query)) == (set(), 3)
+        add_replies(tmp_path, {}, {"answered": 1, "stalled": 5})
+        query.processAllAvailable()
+        assert (set(keyed(watch.alerts.read())), rows_in_state(query)) == ({"stalled"}, 2)
+    watch.settle(read_table(spark, tmp_path, "parser_replies"))
+    watch.watch(*feeds)
+    assert set(keyed(watch.alerts.read())) == {"stalled", "newest"}
 
-    def run(parsed, answered):
-        add_rows(tmp_path, "parser_replies", [(name, at(hours=hour), None) for name, hour in parsed.items()])
-        add_rows(tmp_path, "extractor_replies", [reply_row(name, None, hours=hour) for name, hour in answered.items()])
-        query = watch.watch(*stream_tables(spark, tmp_path, "parser_replies", "extractor_replies"))
-        return set(keyed(watch.alerts.read())), rows_in_state(query)
 
-    assert run({"answered": 0, "stalled": 0, "newest": 50}, {}) == (set(), 3)
-    assert run({}, {"answered": 1, "stalled": 5}) == ({"stalled"}, 2)
-    watch.settle(read_table(spark, tmp_path, "parser_replies"))
-    assert run({}, {})[0] == {"stalled", "newest"}
+def test_after_a_restart_alerts_resume_once_both_feeds_deliver_again(spark, tmp_path):
+    watch = StallWatch(spark, f"{tmp_path}/out", timedelta(hours=1), timedelta(minutes=10))
+
+    def alerts_after(parsed, answered):
+        add_replies(tmp_path, parsed, answered)
+        watch.watch(*stream_tables(spark, tmp_path, "parser_replies", "extractor_replies"))
+        return set(keyed(watch.alerts.read()))
+
+    assert alerts_after({"answered": 0, "stalled": 0, "newest": 50}, {}) == set()
+    assert alerts_after({}, {"answered": 1}) == set()
+    assert alerts_after({"later": 51}, {"stalled": 5}) == {"stalled"}
+
+
+@pytest.mark.parametrize("name", ["stream_stalled_documents", "stream_bounded_join", "stream_error_rate"])
+def test_a_backlog_in_several_micro_batches_gives_the_same_rows(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    assert_same_table(getattr(streams, name)(spark, awkward_dir), run_sql(awkward_dir, statement(name)))
+
+
+def test_a_replayed_micro_batch_is_not_typed_twice(spark, awkward_dir, tmp_path):
+    streams.stream_schema_evolution(spark, awkward_dir, f"{tmp_path}/first")
+    copy_as_if_crashed(tmp_path / "first", tmp_path / "crashed")
+    result = streams.stream_schema_evolution(spark, awkward_dir, f"{tmp_path}/crashed")
+    assert_same_table(result, run_sql(awkward_dir, statement("stream_schema_evolution")))
