@@ -10,67 +10,75 @@ from billfold.queries.catalog import all_queries
 from billfold.session import build_session
 from billfold.sources.folders import scan_folder
 
-_HELP = {
-    "root": "folder that holds catalog/schema/volume",
-    "subfolder": "read only this part of the volume",
-    "output": "folder for tables and saved progress",
-    "parser": f"{', '.join(PARSERS)} or the URL of a layout model",
-    "extractor": f"{', '.join(EXTRACTORS)} or URL#model of a language model",
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
-    elif options.command == "query":
-        _run_query(options)
-    else:
-        try:
-            settings = FlowSettings(**{field.name: getattr(options, field.name) for field in fields(FlowSettings)})
-        except ValueError as error:
-            parser.error(str(error))
-        (_run_flow if options.command == "flow" else _run_backfill)(settings, options)
+    match options.command:
+        case "flow":
+            _run_flow(_settings(parser, options), options.every, options.database)
+        case "backfill":
+            _run_backfill(_settings(parser, options))
+        case "query":
+            _run_query(options.name, options.tables, options.output, options.save)
+        case "list":
+            for name, query in all_queries().items():
+                print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _run_flow(settings: FlowSettings, options: argparse.Namespace) -> None:
+def _run_flow(settings: FlowSettings, every: str | None, database: str | None) -> None:
     spark = build_session()
-    flow = run_from_folder(spark, settings, every=options.every)
-    if options.database:
-        flow.register(options.database)
-    if options.every:
+    flow = run_from_folder(spark, settings, every=every)
+    if database:
+        flow.register(database)
+    if every:
         spark.streams.awaitAnyTermination()
 
 
-def _run_backfill(settings: FlowSettings, options: argparse.Namespace) -> None:
+def _run_backfill(settings: FlowSettings) -> None:
     spark = build_session()
-    invoices = settings.flow(spark).backfill(scan_folder(spark, settings.volume_folder, options.subfolder))
+    invoices = settings.flow(spark).backfill(scan_folder(spark, settings.volume_folder, settings.subfolder))
     invoices.groupBy("error_message").count().show(truncate=False)
 
 
-def _run_query(options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
-    stores = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    result = query(build_session(), options.tables, **stores)
-    if options.save:
-        result.write.parquet(options.save)
+def _run_query(name: str, tables: str, output: str | None, save: str | None) -> None:
+    query = all_queries()[name]
+    stores = {"output": output} if "output" in inspect.signature(query).parameters else {}
+    result = query(build_session(), tables, **stores)
+    if save:
+        result.write.parquet(save)
     else:
         result.show()
 
 
+def _settings(parser: argparse.ArgumentParser, options: argparse.Namespace) -> FlowSettings:
+    given = {field.name: getattr(options, field.name) for field in fields(FlowSettings)}
+    try:
+        return FlowSettings(**{name: value for name, value in given.items() if value is not None})
+    except ValueError as error:
+        parser.error(str(error))
+
+
 def _parser() -> argparse.ArgumentParser:
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--root", help="folder that holds CATALOG/SCHEMA/VOLUME")
+    settings.add_argument("--catalog")
+    settings.add_argument("--schema")
+    settings.add_argument("--volume", help=f"by default {FlowSettings.volume}")
+    settings.add_argument("--subfolder", help="read only this part of the volume")
+    settings.add_argument("--output", help="folder for tables and saved progress")
+    settings.add_argument("--parser", help=f"{', '.join(PARSERS)} or the URL of a layout model")
+    settings.add_argument("--extractor", help=f"{', '.join(EXTRACTORS)} or URL#model of a language model")
+    settings.add_argument("--token-file", help="file on the executors that holds the models' bearer token")
+    settings.add_argument("--max-tasks", type=int, help="most tasks that may call a model at the same time")
+
     parser = argparse.ArgumentParser(prog="billfold", description="Turn invoice files into typed tables.")
     commands = parser.add_subparsers(dest="command", required=True)
-    flow = commands.add_parser("flow", help="stream a volume of files through the six stages")
-    backfill = commands.add_parser("backfill", help="process a volume of files in one batch")
-    for command in (flow, backfill):
-        for field in fields(FlowSettings):
-            command.add_argument(f"--{field.name}", default=field.default, help=_HELP.get(field.name))
+    flow = commands.add_parser("flow", parents=[settings], help="stream a volume of files through the six stages")
     flow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     flow.add_argument("--database", help="register the stage tables in this catalog database")
+    commands.add_parser("backfill", parents=[settings], help="process a volume of files in one batch")
 
     query = commands.add_parser("query", help="run a ready-made job over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")

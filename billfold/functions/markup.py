@@ -1,7 +1,7 @@
 """Text and structure out of HTML pages, HTML tables and SVG drawings.
 
-A search for closed elements ends at the first one that is never closed, since no later one can be. Without
-that, a file full of unclosed tags would be scanned to its end once for each of them.
+The searches for comments, rows, cells and drawn text end at the first one that is never closed, since no later one
+can be. Otherwise a table that leaves out its closing tags would be scanned to its end once for every cell.
 """
 
 from collections.abc import Mapping

@@ -20,9 +20,12 @@ PageReader = Callable[[bytes], list[str]]
 # A page that unpacks to more than this is taken for a compression bomb.
 MAX_STREAM_BYTES = 1 << 28
 
-_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:endobj|(stream)\r?\n|\Z)", re.S)
+_OBJECT = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj\b")
+_OBJECT_END = re.compile(rb"endobj|(stream)\r?\n|\Z")
 _LINK = rb"(\d+)\s+\d+\s+R"
-_TOKEN = re.compile(rb"\(([^()\\]*)\)|(\()|(\bT[jJ]\b|['\"])|%[^\r\n]*|[A-Za-z]+")
+# Either a whole "(string) Tj" without inner parentheses, which is nearly every line, or else a single token: the
+# start of a string, an operator that shows text, a comment or any other operator.
+_TOKEN = re.compile(rb"\(([^()\\]*+)\)\s*+Tj\b(?:\s*+T\*)?\s*+|(\()|(\bT[jJ]\b|['\"])|%[^\r\n]*|[A-Za-z]+")
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.S)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
@@ -62,14 +65,14 @@ def pdf_text(content: Column, reader: PageReader = read_pages) -> Column:
 
 def _objects(content: bytes) -> tuple[dict[int, bytes], dict[int, bytes]]:
     """Each object's dictionary and stream by number. Stream bytes are stepped over, never searched."""
-    entries, streams, position = {}, {}, 0
-    while found := _OBJECT.search(content, position):
-        number, position = int(found[1]), found.end()
-        entries[number] = found[2]
-        if found[3]:
-            length = re.search(rb"/Length\s+(\d+)\s*[/>]", found[2])
+    entries, streams, position, last = {}, {}, 0, content.rfind(b"obj") + len(b"obj")
+    while found := _OBJECT.search(content, position, last):
+        number, end = int(found[1]), _OBJECT_END.search(content, found.end())
+        entries[number], position = content[found.end() : end.start()], end.end()
+        if end[1]:
+            length = re.search(rb"/Length\s+(\d+)\s*[/>]", entries[number])
             position = content.index(b"endstream", position + (int(length[1]) if length else 0))
-            streams[number] = content[found.end() : position]
+            streams[number] = content[end.end() : position]
     return entries, streams
 
 
@@ -96,7 +99,7 @@ def _shown_strings(page: bytes) -> Iterator[bytes]:
     while token := _TOKEN.search(page, position):
         position = token.end()
         if token[1] is not None:
-            operands.append(token[1])
+            yield token[1]
         elif token[2]:
             position = _string_end(page, position)
             operands.append(_ESCAPE.sub(_unescaped, page[token.end() : position - 1]))

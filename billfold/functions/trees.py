@@ -41,6 +41,11 @@ def tree_elements(tree: Column) -> Column:
     return array_at(tree, ELEMENTS)
 
 
+def typed_elements(tree: Column) -> Column:
+    """A tree's elements as structs of ``type`` and ``content``, both as text; null if it has no array of them."""
+    return F.try_variant_get(tree, ELEMENTS, "array<struct<type:string,content:string>>")
+
+
 def tree_text(tree: Column) -> Column:
     """The contents of a tree's elements joined with line feeds; null if it has no array of them.
 

@@ -1,31 +1,36 @@
 """Finding the templates behind documents, without labels and without comparing all pairs.
 
-A document is reduced to its wordings: the words that introduce a value at the start of a line, such as
-``invoice no:``. Documents with equal wordings form a variant. MinHash bands put similar variants into common
-buckets, and each variant follows the most used one of its buckets if they really are alike. A template is a
-variant that follows no other, together with everything that follows it.
+A document is reduced to its traits: its title, which kinds of element follow each other, and its wordings, the
+words that introduce a value at the start of a line, such as ``Invoice no:``. Documents with equal traits form a
+variant. MinHash bands put similar variants into common buckets, and each variant follows the most used one of its
+buckets if they really are alike. A template is a variant that follows no other, with everything that follows it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.text import clean_lines
+from billfold.functions.trees import typed_elements
+from billfold.operators.columns import with_costly_column
 from billfold.operators.components import connected_components
 from billfold.operators.groups import SALTS_SEEN, join_back, salted, salts_seen
 from billfold.session import cut_lineage
 
-# Up to four words at the start of a line, ending in a colon or standing before a word with a digit.
-_WORDING = r"(?md)^[^\s\d:<]++(?:\h++[^\s\d:]++){0,3}?(?::|(?=\h++[^\s\d]*+\d))"
+# Up to four words at the start of a line, ending in a colon or standing before a word with a digit. One word and a
+# short number make a line of an address instead.
+_ADDRESS_LINE = r"[^\s:]++\h++\d{1,5}$"
+_WORDING = rf"(?md)^(?!{_ADDRESS_LINE})[^\s\d:<]++(?:\h++[^\s\d:]++){{0,3}}?(?::|(?=\h++[^\s\d]*+\d))"
+_DATE = r"\d\d(?:\d\d-\d\d-\d\d|[./]\d\d[./]\d{4})"
 
 
-def cluster_layouts(texts: DataFrame, min_similarity: float = 0.6, bands: int = 16, band_width: int = 2) -> DataFrame:
-    """For each document its template's ``cluster_id``, ``cluster_size`` and typical ``wordings``.
+def cluster_layouts(trees: DataFrame, min_similarity: float = 0.6, bands: int = 16, band_width: int = 2) -> DataFrame:
+    """For each document its template's ``cluster_id``, ``cluster_size`` and typical ``traits``.
 
-    ``similarity`` is the Jaccard index between the document's wordings and the template's. Documents
-    without any wording, such as broken replies, share one cluster with an empty list.
+    ``similarity`` is the Jaccard index between the document's traits and the template's. Its own ``block_order``
+    and ``date_format`` show which variations a template's rules have to cover. Documents without any trait, such as
+    broken replies, share one cluster with an empty list.
     """
-    documents = texts.select("content_hash", wordings_of(F.col("text")).alias("own"))
-    documents = salted(cut_lineage(documents.withColumn("node", F.md5(F.to_json("own")))), "content_hash")
+    documents = salted(cut_lineage(_described(trees)), "content_hash")
     variants = cut_lineage(
         documents.groupBy("node").agg(F.count("*").alias("uses"), F.first("own").alias("own"), salts_seen())
     )
@@ -35,27 +40,51 @@ def cluster_layouts(texts: DataFrame, min_similarity: float = 0.6, bands: int =
     templates = members.groupBy("component").agg(
         F.max(F.struct("uses", "node", "own")).alias("typical"), F.sum("uses").alias("cluster_size"), salts_seen()
     )
-    described = join_back(members, templates, ["component"]).select(
+    clustered = join_back(members, templates, ["component"]).select(
         "node",
         F.col("typical.node").alias("cluster_id"),
         "cluster_size",
         _jaccard(F.col("own"), F.col("typical.own")).alias("similarity"),
-        F.col("typical.own").alias("wordings"),
+        F.col("typical.own").alias("traits"),
         F.col("document_salts").alias(SALTS_SEEN),
     )
-    return join_back(documents.drop("own"), described, ["node"]).drop("node")
+    return join_back(documents, clustered, ["node"]).select(
+        "content_hash", "cluster_id", "cluster_size", "similarity", "traits", "block_order", "date_format"
+    )
+
+
+def _described(trees: DataFrame) -> DataFrame:
+    """Each document's ``own`` traits, sorted, with their hash as ``node``, its block order and its date format."""
+    kinds, contents = F.col("blocks.type"), F.col("blocks.content")
+    titles = F.transform(F.filter("blocks", lambda block: block["type"] == "title"), _title_trait)
+    successions = F.transform(kinds, lambda kind, index: F.concat(kind, F.lit(" > "), F.get(kinds, index + 1)))
+    wordings = F.regexp_extract_all("text", F.lit(_WORDING), 0)
+    first_wordings = F.transform(contents, lambda content: F.regexp_substr(_first_line(content), F.lit(_WORDING)))
+    return (
+        with_costly_column(trees, "blocks", F.coalesce(typed_elements(F.col("parsed")), F.array()))
+        .withColumn("text", clean_lines(F.array_join(contents, "\n")))
+        .select(
+            "content_hash",
+            F.sort_array(F.array_distinct(F.array_compact(F.concat(titles, successions, wordings)))).alias("own"),
+            F.array_distinct(F.array_compact(first_wordings)).alias("block_order"),
+            F.regexp_replace(F.regexp_substr("text", F.lit(_DATE)), r"\d", "9").alias("date_format"),
+        )
+        .withColumn("node", F.md5(F.to_json("own")))
+    )
+
+
+def _title_trait(block: Column) -> Column:
+    return F.concat(F.lit("title = "), F.trim(F.regexp_replace(block["content"], r"\S*\d\S*", "")))
 
 
-def wordings_of(text: Column) -> Column:
-    """The distinct wordings of a text, sorted, with their case kept."""
-    found = F.regexp_extract_all(clean_lines(F.coalesce(text, F.lit(""))), F.lit(_WORDING), 0)
-    return F.sort_array(F.array_distinct(found))
+def _first_line(text: Column) -> Column:
+    return F.trim(F.substring_index(text, "\n", 1))
 
 
 def _follow_edges(variants: DataFrame, min_similarity: float, bands: int, band_width: int) -> DataFrame:
     def bucket(band: Column) -> Column:
         def min_hash(row: int) -> Column:
-            return F.array_min(F.transform("own", lambda wording: F.xxhash64(wording, band, F.lit(row))))
+            return F.array_min(F.transform("own", lambda trait: F.xxhash64(trait, band, F.lit(row))))
 
         return F.xxhash64(*map(min_hash, range(band_width)))
 

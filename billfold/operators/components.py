@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.operators.groups import join_back, salted, salts_seen
-from billfold.session import cut_lineage
+from billfold.session import cut_lineage, through_table
 
 
 def link_by_shared_keys(memberships: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
     while True:
-        edges = cut_lineage(edges.distinct())
+        edges = through_table(edges.distinct())
         both_ways = salted(edges.union(edges.select(other, node)), "other")
         neighbours = cut_lineage(_neighbourhoods(both_ways))
         # The graph is a set of stars once every node with a smaller neighbour has no other.

@@ -221,7 +221,7 @@ class LanguageModel(Extractor):
         ask = partial(self.endpoint.chat, self.model, instructions)
         text = F.when(has_text(F.col("text")), F.col("text"))
         reply = try_call(ask, text, StringType(), threads=self.endpoint.calls_per_task, repeatable=False)
-        return texts.withColumn("info", F.coalesce(reply, _failure(EMPTY_TEXT)))
+        return self.endpoint.throttled(texts).withColumn("info", F.coalesce(reply, _failure(EMPTY_TEXT)))
 
 
 @dataclass(frozen=True)

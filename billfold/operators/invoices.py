@@ -155,8 +155,8 @@ def line_columns() -> list[Column]:
     ]
 
 
-def header_rows(invoices: DataFrame) -> DataFrame:
-    """One flat row per invoice, with real dates."""
+def header_rows(invoices: DataFrame, *more: Column) -> DataFrame:
+    """One flat row per invoice, with real dates, and any further columns."""
     return invoices.select(
         "content_hash",
         invoice_month().alias("invoice_month"),
@@ -169,8 +169,7 @@ def header_rows(invoices: DataFrame) -> DataFrame:
         "totals.currency",
         "totals.total",
         F.col("invoice.amountDue.value").alias("amount_due"),
-        F.coalesce(F.array_size("lineItems"), F.lit(0)).cast("bigint").alias("line_count"),
-        F.array_size(all_serials()).cast("bigint").alias("serial_count"),
+        *more,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from billfold.operators.groups import first_per_key, last_per_key
 from billfold.operators.ingest import earliest_copies, readable_files, with_content_hash
 from billfold.operators.invoices import key_fields, typed_replies
-from billfold.operators.quality import LABEL_ORDER
+from billfold.operators.quality import labels_by_document
 from billfold.operators.replies import as_attempts, is_usable
 from billfold.session import cut_lineage
 from billfold.sources.versioned import VersionedTable
@@ -166,12 +166,8 @@ class CorrectedInvoices:
 
     def merge(self, labels: DataFrame) -> None:
         """Apply labels to the stored rows. A null label clears its field; an outdated one changes nothing."""
-        names = list(key_fields())
-        label = F.struct(*LABEL_ORDER, "field_value")
-        newest = labels.groupBy("content_hash").agg(
-            *(F.max(F.when(F.col("field_name") == name, label)).alias(name) for name in names)
-        )
-        merged = F.struct(*(F.greatest(name, f"labels.{name}").alias(name) for name in names))
+        newest = labels_by_document(labels).withColumnRenamed("labels", "new")
+        merged = F.struct(*(F.greatest(f"new.{name}", f"labels.{name}").alias(name) for name in key_fields()))
         labeled = self.table.read().select("content_hash", "extracted", "labels").join(newest, "content_hash")
         self.table.upsert(self._corrected(labeled.withColumn("labels", merged)))
 

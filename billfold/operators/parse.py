@@ -53,6 +53,10 @@ class Parser(ABC):
         """The tree of a file's converted bytes. Where there is one, it replaces the original's tree."""
         return F.lit(None).cast("variant")
 
+    def throttled(self, files: DataFrame) -> DataFrame:
+        """Files split over as many tasks as may read them at the same time."""
+        return files
+
     def with_tree(self, files: DataFrame) -> DataFrame:
         """Add ``parser`` and ``parsed`` to files that carry their ``converted`` bytes, so that no join is needed."""
         tree = F.coalesce(self.read_conversion(F.col("converted")), F.col("parsed"))
@@ -141,11 +145,15 @@ class LayoutModel(Parser):
     converters = (SVG_PICTURE,)
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        return files.withColumns({"parser": F.lit("model"), "parsed": self._ask(F.col("content"))})
+        tree = self._ask(F.col("content"))
+        return self.throttled(files).withColumns({"parser": F.lit("model"), "parsed": tree})
 
     def read_conversion(self, converted: Column) -> Column:
         return self._ask(converted)
 
+    def throttled(self, files: DataFrame) -> DataFrame:
+        return self.endpoint.throttled(files)
+
     def _ask(self, content: Column) -> Column:
         def tree(reply: Column) -> Column:
             error = F.coalesce(reply["error_message"], F.when(reply.isNotNull(), "the answer is not JSON"))
@@ -186,7 +194,7 @@ def parse_files(ingested: DataFrame, converted: DataFrame, parser: Parser) -> Da
     """
     originals = parser.read_originals(ingested).select("content_hash", _ingested_at(), "parser", "parsed")
     tree = parser.read_conversion(F.col("content"))
-    conversions = converted.select("content_hash", "ingested_at", tree.alias("parsed_conversion"))
+    conversions = parser.throttled(converted).select("content_hash", "ingested_at", tree.alias("parsed_conversion"))
     return match_stages(originals, conversions).select(
         "content_hash", F.coalesce("parsed_conversion", "parsed").alias("parsed"), "parser", "ingested_at"
     )

@@ -1,13 +1,14 @@
 """How good extraction is: against hand-keyed labels, the documents' own text, label rules and re-runs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from billfold.functions.text import lower_key, trimmed
+from billfold.functions.text import clean_lines, lower_key, trimmed
 from billfold.functions.values import utc_month, without_commas
+from billfold.operators.columns import numbered
 from billfold.operators.extract import HEADER_RULES, LabelRules
 from billfold.operators.groups import last_per_key
 from billfold.operators.invoices import all_serials, key_fields, number_key, seller_key
@@ -38,6 +39,13 @@ def current_labels(labels: DataFrame) -> DataFrame:
     return last_per_key(known, ["content_hash", "field_name"], LABEL_ORDER)
 
 
+def labels_by_document(labels: DataFrame) -> DataFrame:
+    """For each labeled document, ``labels``: a struct with each key field's newest label, null if it has none."""
+    label = F.struct(*LABEL_ORDER, "field_value")
+    newest = (F.max(F.when(F.col("field_name") == name, label)).alias(name) for name in key_fields())
+    return labels.groupBy("content_hash").agg(F.struct(*newest).alias("labels"))
+
+
 def fill_rates(invoices: DataFrame) -> DataFrame:
     """How often each endpoint delivers each of the ``TRACKED_FIELDS``, by the ``month`` of its replies."""
     fields = invoices.select(*TRACKED_FIELDS).schema
@@ -122,6 +130,20 @@ def rule_agreement(invoices: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_labels(texts: DataFrame, known: Iterable[str]) -> DataFrame:
+    """Each lower-cased ``label`` besides the known ones, with its number of ``documents`` and one of them to look at.
+
+    A label is whatever stands before a line's first colon, unless it holds a digit, a cell border or markup.
+    """
+    printed = F.regexp_extract_all(clean_lines(F.col("text")), F.lit(r"(?md)^([^:0-9|<\n]++):"), 1)
+    labels = F.array_except(F.transform(printed, F.lower), F.lit([label.lower() for label in known]))
+    return (
+        numbered(texts, labels, "place", "label")
+        .groupBy("label")
+        .agg(F.count("*").alias("documents"), F.min("content_hash").alias("example_hash"))
+    )
+
+
 def changed_fields(first_invoices: DataFrame, retried_invoices: DataFrame) -> DataFrame:
     """The fields in which a document's newest usable retry differs from its first reply."""
     compared = _by_name(

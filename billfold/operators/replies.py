@@ -57,15 +57,19 @@ def with_failure_reason(replies: DataFrame) -> DataFrame:
     )
 
 
+def enclosed_object() -> Column:
+    """The text of a result from its first opening to its last closing brace; empty if there is none."""
+    return F.regexp_extract("info.result", r"(?s)\A[^{]*+(\{.*\})", 1)
+
+
 def unwrap_replies(replies: DataFrame) -> DataFrame:
     """Try to rescue unusable results from code fences, prose or an enclosing array.
 
-    The candidate runs from the first opening to the last closing brace and must be usable as it stands;
-    cut-off JSON is never completed. ``result`` and ``RESULT`` are null unless ``repaired``.
+    The ``enclosed_object`` must be usable as it stands; cut-off JSON is never completed. ``result`` and
+    ``RESULT`` are null unless ``repaired``.
     """
     broken = with_result(replies.where(F.col("info.result").isNotNull())).where(F.col(RESULT).isNull())
-    candidate = F.regexp_extract("info.result", r"(?s)\A[^{]*+(\{.*\})", 1)
-    tried = with_result(broken.select("content_hash", F.struct(candidate.alias("result")).alias("info")))
+    tried = with_result(broken.select("content_hash", F.struct(enclosed_object().alias("result")).alias("info")))
     repaired = F.col(RESULT).isNotNull()
     return tried.select(
         "content_hash", repaired.alias("repaired"), F.when(repaired, F.col("info.result")).alias("result"), RESULT

@@ -59,7 +59,8 @@ def frequent_items(rows: DataFrame, column: str, min_share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches, which an aggregation without a key would ask of every empty partition.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total"),
     )

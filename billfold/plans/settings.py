@@ -1,7 +1,9 @@
 """Starting the flow on a folder from plain settings, such as those of a command line or a scheduler."""
 
 import mimetypes
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from billfold.operators.extract import Extractor, InvoiceRules, LabelRules, LanguageModel, PatternRules
 from billfold.operators.parse import BuiltinReaders, LayoutModel, Parser, PdfFallback, TextLayerLayout
 from billfold.plans.flow import InvoiceFlow
-from billfold.sources.endpoints import Endpoint
+from billfold.sources.endpoints import Endpoint, bearer_token
 from billfold.sources.folders import watch_folder
 
 PARSERS = {"builtin": BuiltinReaders(), "pdf": PdfFallback(), "text-layer": TextLayerLayout()}
 EXTRACTORS = {"labels": LabelRules(), "invoice": InvoiceRules(), "contacts": PatternRules()}
 
+_REQUIRED = ("root", "catalog", "schema", "volume", "output", "parser", "extractor")
 _URL_SCHEMES = ("http://", "https://")
 
 
@@ -23,7 +26,8 @@ class FlowSettings:
     """Where a flow reads and writes, and how it parses and extracts.
 
     Files are read from ``root/catalog/schema/volume``, or from ``subfolder`` within it. See ``parser_for`` and
-    ``extractor_for`` for those two settings. Incomplete settings are refused here, before any work.
+    ``extractor_for`` for those two settings. Models get the bearer token in ``token_file``, a path on the executors,
+    and are called by at most ``max_tasks`` tasks per stage. Incomplete settings are refused here, before any work.
     """
 
     root: str = ""
@@ -34,9 +38,11 @@ class FlowSettings:
     output: str = ""
     parser: str | Parser = "builtin"
     extractor: str | Extractor = ""
+    token_file: str | None = None
+    max_tasks: int | None = None
 
     def __post_init__(self) -> None:
-        missing = [name for name, value in vars(self).items() if name != "subfolder" and not str(value or "").strip()]
+        missing = [name for name in _REQUIRED if not str(getattr(self, name) or "").strip()]
         if missing:
             raise ValueError(f"missing settings: {', '.join(missing)}")
         if f"{self.output.rstrip('/')}/".startswith(f"{self.volume_folder}/"):
@@ -52,7 +58,12 @@ class FlowSettings:
     def flow(self, spark: SparkSession, extensions: DataFrame | None = None) -> InvoiceFlow:
         """The flow that these settings describe."""
         extensions = common_extensions(spark) if extensions is None else extensions
-        return InvoiceFlow(spark, self.output, extensions, parser_for(self.parser), extractor_for(self.extractor))
+        parser, extractor = parser_for(self.parser, self._endpoint), extractor_for(self.extractor, self._endpoint)
+        return InvoiceFlow(spark, self.output, extensions, parser, extractor)
+
+    def _endpoint(self, url: str) -> Endpoint:
+        headers = partial(bearer_token, self.token_file) if self.token_file else dict
+        return Endpoint(url, headers, max_tasks=self.max_tasks)
 
 
 def run_from_folder(
@@ -64,24 +75,24 @@ def run_from_folder(
     return flow
 
 
-def parser_for(setting: str | Parser) -> Parser:
+def parser_for(setting: str | Parser, endpoint_at: Callable[[str], Endpoint] = Endpoint) -> Parser:
     """The parser for a name in ``PARSERS`` or for the URL of a layout model."""
     if isinstance(setting, Parser):
         return setting
     if setting.startswith(_URL_SCHEMES):
-        return LayoutModel(Endpoint(setting))
+        return LayoutModel(endpoint_at(setting))
     if setting not in PARSERS:
         raise ValueError(f"the parser must be a URL or one of: {', '.join(PARSERS)}")
     return PARSERS[setting]
 
 
-def extractor_for(setting: str | Extractor) -> Extractor:
+def extractor_for(setting: str | Extractor, endpoint_at: Callable[[str], Endpoint] = Endpoint) -> Extractor:
     """The extractor for a name in ``EXTRACTORS`` or for a language model, written as ``URL#model``."""
     if isinstance(setting, Extractor):
         return setting
     url, _, model = setting.partition("#")
     if url.startswith(_URL_SCHEMES) and model:
-        return LanguageModel(Endpoint(url), model)
+        return LanguageModel(endpoint_at(url), model)
     if setting not in EXTRACTORS:
         raise ValueError(f"the extractor must be URL#model or one of: {', '.join(EXTRACTORS)}")
     return EXTRACTORS[setting]

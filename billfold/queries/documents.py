@@ -24,7 +24,7 @@ from billfold.operators.parse import BuiltinReaders, Parser
 from billfold.plans.settings import parser_for
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables, stream_table
-from billfold.sources.versioned import TriageTables
+from billfold.sources.versioned import TableSet
 from billfold.streaming.sinks import AppendTable
 
 LAYOUT_MODEL_SETTING = "spark.billfold.layoutModel"
@@ -55,11 +55,11 @@ def html_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_variant(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store well-formed layout replies as trees, quarantine the others with their raw text, and report on all."""
-    tables = TriageTables(spark, output or new_work_folder(spark, "layouts"))
+    tables = TableSet(spark, output or new_work_folder(spark, "layouts"))
     checked = check_layouts(read_table(spark, data_dir, "parser_replies"))
     usable = F.col("status").isin(*USABLE_STATUSES)
-    tables.replace(checked.withColumn("parsed", F.when(~usable, F.col("parsed"))), accept=usable)
-    return describe_layouts(tables.both())
+    tables.triage(checked.withColumn("parsed", F.when(~usable, F.col("parsed"))), accept=usable)
+    return describe_layouts(tables.read("accepted").union(tables.read("quarantine")))
 
 
 def variant_elements(spark: SparkSession, data_dir: str) -> DataFrame:

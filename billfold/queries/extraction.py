@@ -1,6 +1,6 @@
 """Pulling fields out of document text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,19 @@ from billfold.functions.files import PDF_SIGNATURE, starts_with
 from billfold.functions.text import is_plain_text
 from billfold.operators.columns import with_costly_column
 from billfold.operators.documents import reply_texts
-from billfold.operators.extract import CONTACT_PATTERNS, Extractor, InvoiceRules, LabelRules, PatternRules, type_results
+from billfold.operators.extract import (
+    CONTACT_PATTERNS,
+    INVOICE_WORDINGS,
+    Extractor,
+    InvoiceRules,
+    LabelRules,
+    PatternRules,
+    type_results,
+)
 from billfold.operators.ingest import per_content
-from billfold.operators.invoices import header_rows
+from billfold.operators.invoices import all_serials, header_rows
 from billfold.operators.pages import item_rows
+from billfold.operators.quality import unlisted_labels
 from billfold.plans.settings import extractor_for
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table
@@ -46,7 +55,19 @@ def kie_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = InvoiceRules()
     extracted = rules.extract(reply_texts(read_table(spark, data_dir, "parser_replies")))
     invoices = type_results(extracted, rules.result_schema, ["content_hash"])
-    return header_rows(invoices.where(F.col("error_message").isNull()))
+    return header_rows(
+        invoices.where(F.col("error_message").isNull()),
+        F.array_size("lineItems").alias("line_count"),
+        F.array_size(all_serials()).alias("serial_count"),
+    )
+
+
+def unknown_labels(
+    spark: SparkSession, data_dir: str, wordings: Mapping[str, Sequence[str]] = INVOICE_WORDINGS
+) -> DataFrame:
+    """List the labels printed in documents that the invoice rules do not know, with how many documents use each."""
+    known = [label for labels in wordings.values() for label in labels]
+    return unlisted_labels(reply_texts(read_table(spark, data_dir, "parser_replies")), known)
 
 
 def model_extract(

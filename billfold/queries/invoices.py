@@ -13,21 +13,24 @@ from billfold.operators.audits import (
     sale_clusters,
     seller_identities,
 )
+from billfold.operators.documents import reply_texts
+from billfold.operators.extract import Extractor, InvoiceRules
 from billfold.operators.invoices import (
-    header_rows,
     line_rows,
     normalized_values,
     reconcile,
-    serial_rows,
     typed_invoices,
     with_broken_rules,
     with_lines,
 )
 from billfold.operators.payables import aging, monthly_spend, open_order_lines
+from billfold.operators.records import best_records
+from billfold.operators.replies import as_attempts
 from billfold.operators.sketches import frequent_items
-from billfold.session import cut_lineage, new_work_folder
-from billfold.sources.tables import read_table
-from billfold.sources.versioned import TriageTables, VersionedTable
+from billfold.plans.publishing import publish_invoices, published_headers
+from billfold.session import new_work_folder
+from billfold.sources.tables import read_table, read_tables
+from billfold.sources.versioned import TableSet
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +44,11 @@ def invoice_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split invoices into a clean and a quarantine table, and list each rule that an invoice breaks."""
-    tables = TriageTables(spark, output or new_work_folder(spark, "validated"))
+    """Store clean invoices, quarantine the others, and list each rule that an invoice breaks."""
+    tables = TableSet(spark, output or new_work_folder(spark, "validated"))
     checked = with_broken_rules(_invoices(spark, data_dir).drop("info"))
-    tables.replace(checked, accept=F.array_size("broken_rules") == 0)
-    return tables.quarantine().select("content_hash", F.explode("broken_rules").alias("rule"))
+    tables.triage(checked, accept=F.array_size("broken_rules") == 0)
+    return tables.read("quarantine").select("content_hash", F.explode("broken_rules").alias("rule"))
 
 
 def invoice_value_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +58,17 @@ def invoice_value_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_tables_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish invoices as header, line and serial-number tables, replacing the last ones; returns the headers."""
-    output = output or new_work_folder(spark, "published")
-    invoices = cut_lineage(_invoices(spark, data_dir).drop("info", "shipTo"))
-    lines = line_rows(invoices)
-    VersionedTable(spark, f"{output}/serial_numbers").replace(serial_rows(lines))
-    VersionedTable(spark, f"{output}/lines").replace(lines.drop("serial_numbers"))
-    return VersionedTable(spark, f"{output}/headers").replace(header_rows(invoices)).read()
+    tables = TableSet(spark, output or new_work_folder(spark, "published"))
+    publish_invoices(_invoices(spark, data_dir), tables)
+    return published_headers(tables)
+
+
+def invoice_best_record(spark: SparkSession, data_dir: str, fallback: Extractor = InvoiceRules()) -> DataFrame:
+    """Give each document its final fields: from the best reply, else by rules, with hand-keyed values on top."""
+    layouts, first_replies, retries, labels = read_tables(
+        spark, data_dir, "parser_replies", "extractor_replies", "extractor_retries", "field_labels"
+    )
+    return best_records(as_attempts(first_replies).unionByName(retries), reply_texts(layouts), labels, fallback)
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,5 +42,5 @@ def field_extractor_learned(spark: SparkSession, data_dir: str, output: str | No
 
 
 def layout_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group documents by their wordings, to find the templates that need extraction rules of their own."""
-    return cluster_layouts(reply_texts(read_table(spark, data_dir, "parser_replies")))
+    """Group documents by layout and wording, to find the templates that need extraction rules of their own."""
+    return cluster_layouts(reply_trees(read_table(spark, data_dir, "parser_replies")))

@@ -18,7 +18,7 @@ from billfold.operators.replies import (
 from billfold.operators.schemas import JsonSchema, field_history, infer_field_types
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables
-from billfold.sources.versioned import TriageTables, VersionedTable
+from billfold.sources.versioned import TableSet, VersionedTable
 
 
 def info_parse_declared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kie_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split replies into an accepted and a quarantine table, and list the quarantined ones with their reason."""
-    tables = TriageTables(spark, output or new_work_folder(spark, "reply-triage"))
+    tables = TableSet(spark, output or new_work_folder(spark, "reply-triage"))
     judged = with_failure_reason(read_table(spark, data_dir, "extractor_replies"))
-    return tables.replace(judged, accept=F.col("reason").isNull()).quarantine()
+    return tables.triage(judged, accept=F.col("reason").isNull()).read("quarantine")
 
 
 def reply_repair(spark: SparkSession, data_dir: str) -> DataFrame:

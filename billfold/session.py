@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.sources.storage import literal_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_SETTINGS = {
@@ -71,6 +73,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def through_table(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but by way of a Parquet table, whose true size the optimizer then knows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates are multiplied with each
+    other, until after a dozen passes merely computing them takes longer than the job.
+    """
+    folder = new_work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen itself."""

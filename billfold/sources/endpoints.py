@@ -7,13 +7,24 @@ import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from pathlib import Path
 from urllib.error import HTTPError
 
+from pyspark.sql import DataFrame
+
 Transport = Callable[[str, bytes, Mapping[str, str], float], bytes]
 
 # HTTP statuses that mean "try again later".
 RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
 
+# The longest pause that a service can ask for with a Retry-After header.
+MAX_REQUESTED_PAUSE_SECONDS = 300
+
+
+def bearer_token(token_file: str) -> dict[str, str]:
+    """The header for the token in a file, such as a mounted secret. Reading it anew lets the token rotate."""
+    return {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"}
+
 
 def http_post(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> bytes:
     """The body of the answer to one POST request."""
@@ -27,17 +38,22 @@ class Endpoint:
 
     ``headers`` is called on the executor for every request, so it can fetch a fresh credential there
     instead of carrying one in the query plan. The load on the service is at most ``calls_per_task``
-    times the number of running tasks.
+    times the number of running tasks, which ``max_tasks`` holds down on a cluster that could overrun it.
     """
 
     url: str
     headers: Callable[[], Mapping[str, str]] = field(default=dict, repr=False)
     calls_per_task: int = 4
+    max_tasks: int | None = None
     attempts: int = 4
     backoff_seconds: float = 1.0
     timeout_seconds: float = 120.0
     transport: Transport = field(default=http_post, repr=False)
 
+    def throttled(self, rows: DataFrame) -> DataFrame:
+        """Rows with a distinct ``content_hash``, split evenly over as many tasks as may call the service."""
+        return rows.repartition(self.max_tasks, "content_hash") if self.max_tasks else rows
+
     def post(self, body: bytes, content_type: str) -> str:
         """Send a request. Outages and rate limits are retried with growing pauses; other errors raise."""
         for attempt in range(self.attempts - 1):
@@ -46,7 +62,8 @@ class Endpoint:
             except (OSError, HTTPException) as error:
                 if isinstance(error, HTTPError) and error.code not in RETRY_STATUSES:
                     raise
-                time.sleep(self.backoff_seconds * 2**attempt * random.uniform(0.5, 1.5))
+                pause = self.backoff_seconds * 2**attempt * random.uniform(0.5, 1.5)
+                time.sleep(max(pause, _requested_pause(error)))
         return self._post_once(body, content_type)
 
     def send_file(self, content: bytes) -> str:
@@ -70,3 +87,8 @@ class Endpoint:
     def _post_once(self, body: bytes, content_type: str) -> str:
         headers = {"Content-Type": content_type, **self.headers()}
         return self.transport(self.url, body, headers, self.timeout_seconds).decode()
+
+
+def _requested_pause(error: Exception) -> int:
+    seconds = (error.headers or {}).get("Retry-After", "") if isinstance(error, HTTPError) else ""
+    return min(int(seconds), MAX_REQUESTED_PAUSE_SECONDS) if seconds.isdecimal() else 0

@@ -27,10 +27,14 @@ class NumberedFolders:
         self.spark = spark
         self.folder = folder
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Write rows to a new folder and return its name. Nobody reads it until it is committed."""
-        name = f"{max(map(int, self.names()), default=0) + 1:010d}"
-        rows.write.parquet(self.path(name), partitionBy=partition_by)
+    def next_name(self) -> str:
+        """The name for a new folder. Nobody reads what is written there until it is committed."""
+        return f"{max(map(int, self.names()), default=0) + 1:010d}"
+
+    def write(self, rows: DataFrame) -> str:
+        """Write rows to a new folder and return its name."""
+        name = self.next_name()
+        rows.write.parquet(self.path(name))
         return name
 
     def commit(self, name: str, description: dict[str, Any]) -> None:
@@ -132,33 +136,39 @@ class VersionedTable:
         return unchanged.unionByName(changed).select(*map(quoted, oldest.columns))
 
 
-class TriageTables:
-    """An accepted and a quarantine table that one pass over the rows writes and one commit replaces.
+class TableSet:
+    """Tables that one commit replaces together, so that those of two runs are never mixed.
 
-    They lie side by side as the Parquet folders ``table=accepted`` and ``table=quarantine``.
+    They lie side by side as Parquet folders named ``table=<name>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folders = NumberedFolders(spark, folder)
 
-    def replace(self, rows: DataFrame, accept: Column) -> Self:
-        """Send each row to exactly one table; a null condition sends it to quarantine."""
-        sorted_out = rows.withColumn("table", F.when(accept, "accepted").otherwise("quarantine"))
-        name = self._folders.write(sorted_out, partition_by="table")
-        self._folders.commit(name, {"schema": sorted_out.schema.jsonValue(), "name": name})
-        return self
-
-    def accepted(self) -> DataFrame:
-        """The rows that met the condition."""
-        return self.both().where(F.col("table") == "accepted").drop("table")
-
-    def quarantine(self) -> DataFrame:
-        """The other rows."""
-        return self.both().where(F.col("table") == "quarantine").drop("table")
-
-    def both(self) -> DataFrame:
-        """The rows of both tables, with the name of their ``table``."""
+    def replace(self, **tables: DataFrame) -> Self:
+        """Write each DataFrame as the table of its name."""
+        version = self._folders.next_name()
+        for table, rows in tables.items():
+            rows.write.parquet(self._folders.path(f"{version}/table={table}"))
+        return self._commit(version, {table: rows.schema for table, rows in tables.items()})
+
+    def triage(self, rows: DataFrame, accept: Column) -> Self:
+        """In one pass, write the rows that meet a condition as ``accepted`` and all others as ``quarantine``."""
+        version = self._folders.next_name()
+        judged = rows.withColumn("table", F.when(accept, "accepted").otherwise("quarantine"))
+        judged.write.parquet(self._folders.path(version), partitionBy="table")
+        return self._commit(version, {"accepted": rows.schema, "quarantine": rows.schema})
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of one table."""
         saved = self._folders.description()
-        if not saved:
-            raise FileNotFoundError(f"no tables have been written at {self._folders.folder}")
-        return self._folders.read(saved["schema"], saved["name"])
+        if table not in saved.get("schemas", {}):
+            raise FileNotFoundError(f"no table {table} has been written at {self._folders.folder}")
+        return self._folders.read(saved["schemas"][table], f"{saved['version']}/table={table}")
+
+    def _commit(self, version: str, schemas: dict[str, StructType]) -> Self:
+        for table in schemas:
+            Location(self._folders.spark, self._folders.path(f"{version}/table={table}")).create_folder()
+        saved = {table: schema.jsonValue() for table, schema in schemas.items()}
+        self._folders.commit(version, {"version": version, "schemas": saved})
+        return self

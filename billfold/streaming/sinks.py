@@ -14,10 +14,11 @@ from billfold.sources.versioned import VersionedTable
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State such as the set of seen contents outgrows the heap, so it is kept in RocksDB, and each micro-batch
-# uploads only its changes.
+# uploads only its changes. Counting the rows in state would add a read to every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 

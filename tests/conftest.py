@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             # A zone with daylight saving and a half-hour offset exposes results that depend on the session.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

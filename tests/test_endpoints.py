@@ -5,14 +5,16 @@ import json
 import time
 import uuid
 from collections import defaultdict
+from dataclasses import replace
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from billfold.operators.extract import LanguageModel
 from billfold.operators.parse import LayoutModel
 from billfold.plans.flow import InvoiceFlow
-from billfold.plans.settings import common_extensions, extractor_for, parser_for
+from billfold.plans.settings import FlowSettings, common_extensions, extractor_for, parser_for
 from billfold.queries.documents import scan_layout_parse
 from billfold.queries.extraction import kie_invoice, model_extract
 from billfold.queries.sql import statement
@@ -47,6 +49,34 @@ def test_outages_are_retried_with_growing_pauses_and_refusals_are_not(monkeypatc
     assert len(pauses) == 6
 
 
+@pytest.mark.parametrize(("header", "pause"), [("7", 7), ("86400", 300), ("tomorrow", 0)])
+def test_a_service_may_ask_for_a_longer_pause(monkeypatch, header, pause):
+    pauses = []
+    monkeypatch.setattr(time, "sleep", pauses.append)
+
+    def transport(*_):
+        raise HTTPError(URL, 429, "busy", {"Retry-After": header}, None)
+
+    with pytest.raises(HTTPError):
+        Endpoint(URL, attempts=2, backoff_seconds=0, transport=transport).send_file(b"x")
+    assert pauses == [pause]
+
+
+def test_settings_give_a_model_its_token_and_limit_its_callers(spark, tmp_path):
+    def transport(url, body, headers, timeout):
+        answer = f"{headers['Authorization']} from task {TaskContext.get().partitionId()}"
+        return json.dumps({"choices": [{"message": {"content": answer}}]}).encode()
+
+    (tmp_path / "token").write_text("made-up\n")
+    places = {"root": "/in", "catalog": "c", "schema": "s", "output": "/out"}
+    settings = FlowSettings(**places, extractor=f"{URL}#small", token_file=f"{tmp_path}/token", max_tasks=2)
+    model = settings.flow(spark).extractor
+    model = replace(model, endpoint=replace(model.endpoint, transport=transport))
+    texts = spark.range(0, 100, 1, 8).selectExpr("string(id) AS content_hash", "string(id) AS text")
+    answers = {row["result"] for row in rows(model.extract(texts).select("info.result"))}
+    assert answers == {"Bearer made-up from task 0", "Bearer made-up from task 1"}
+
+
 def test_the_request_that_goes_over_the_wire(monkeypatch):
     sent = []
 

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,16 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from billfold.functions.files import content_hash, file_name, name_extension
+from billfold.functions.markup import html_text, svg_text, table_rows
 from billfold.functions.python import try_call
 from billfold.functions.text import LINE_BREAKS, LINE_PADDING, clean_lines, decode_utf8
 from billfold.functions.trees import tree_of_lines, tree_of_text, tree_text
 from billfold.functions.values import decorated_amount, local_date, printed_amount, utc_month
 from billfold.functions.variants import parse_json, typed_at
+from billfold.operators.extract import LabelRules, PatternRules
 from billfold.operators.invoices import INVOICE_SCHEMA
 from tests import brute_force
 from tests.helpers import evaluate, sha
 
 EXAMPLES = settings(max_examples=15, deadline=None, database=None)
+LABEL_PIECES = ["Total:", "SELLER:", "Invoice No", ":", "1,5", "x", " ", "\t", "\xa0", "\n", "\r", "\x1c", "\x85"]
 
 
 def check(spark, function, cases, data_type="string"):
@@ -46,6 +50,36 @@ def test_long_runs_of_padding_take_linear_time(spark):
     assert evaluate(spark, lambda value: F.length(clean_lines(value)), [f" {text} \n"]) == [len(text)]
 
 
+@pytest.mark.parametrize(
+    ("function", "piece", "expected"),
+    [
+        (lambda html: F.length(html_text(html)), "<", 300_000),
+        (lambda html: F.length(html_text(html)), "<!--", 1_200_000),
+        (svg_text, "<text>", ""),
+        (table_rows, "<tr><td>", []),
+        (lambda cells: table_rows(F.concat(F.lit("<tr>"), cells, F.lit("</tr>"))), "<td>", [[]]),
+        (PatternRules().fields, "word", None),
+    ],
+)
+def test_what_is_never_closed_takes_linear_time(spark, function, piece, expected):
+    assert evaluate(spark, function, [piece * 300_000]) == [expected]
+
+
+@EXAMPLES
+@given(st.lists(st.lists(st.sampled_from(["a", "bc", ".de", "@x", "1", "-", "_", " "])).map("".join), min_size=100))
+def test_the_guarded_email_pattern_finds_what_the_plain_one_does(spark, texts):
+    found = evaluate(spark, lambda text: PatternRules().fields(text)["emails"], texts)
+    plain = re.compile("[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}")
+    assert [emails or [] for emails in found] == list(map(plain.findall, texts))
+
+
+@EXAMPLES
+@given(st.lists(st.lists(st.sampled_from(LABEL_PIECES), max_size=12).map("".join), min_size=100))
+def test_label_rules_equal_python(spark, texts):
+    found = evaluate(spark, LabelRules().fields, texts)
+    assert [tuple(fields.values()) for fields in found] == [brute_force.header_fields(text)[:-1] for text in texts]
+
+
 def test_json_must_be_exactly_one_value(spark):
     refused = ['{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},0]', '{"a":1,"a":2}', "{'a':1}", "NaN", "", None]
     accepted = {' {"a": [1]}\n': '{"a":[1]}', "null": "null", '"x"': '"x"', '{"a":1,"A":2}': '{"A":2,"a":1}'}

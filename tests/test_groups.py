@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billfold.operators.audits import lower_medians
+from billfold.operators.columns import MAX_INLINED_ENTRIES, with_looked_up
 from billfold.operators.components import connected_components, link_by_shared_keys, with_component
 from billfold.operators.groups import join_back, join_lookup, salted, salts_seen
 from billfold.queries.invoices import duplicate_invoice_clusters, seller_identity_clusters
@@ -53,6 +54,11 @@ def test_a_long_chain_becomes_one_component(spark, shuffled):
     assert keyed(connected_components(edges), "node") == dict.fromkeys(range(1, 200), (0,))
 
 
+def test_many_passes_do_not_slow_down_planning(spark):
+    edges = spark.range(20_000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+    assert keyed(connected_components(edges).groupBy("component").count(), "component") == {0: (20_000,)}
+
+
 def test_random_graphs(spark):
     draw = random.Random(2)
     keys = {node: draw.choices(range(500), k=draw.randrange(4)) for node in range(400)}
@@ -81,6 +87,14 @@ def test_a_lookup_gives_the_same_rows_on_either_side_of_the_size_limit(spark, br
     assert keyed(joined.groupBy("value").count(), "value") == {"a": (100,), "b": (100,), "c": (1,)}
 
 
+@pytest.mark.parametrize("entries", [0, 3, MAX_INLINED_ENTRIES + 1])
+def test_a_looked_up_column_is_the_same_inlined_or_joined(spark, entries):
+    lookup = spark.range(entries).select(F.col("id").cast("string"), F.concat(F.lit('"v'), "id"))
+    rows = spark.createDataFrame([(1, "2"), (2, "x"), (3, None)], "id int, key string")
+    found = keyed(with_looked_up(rows, "value", F.col("key"), lookup), "id")
+    assert found == {1: ("2", '"v2' if entries else None), 2: ("x", None), 3: (None, None)}
+
+
 def test_medians_are_exact(spark):
     draw = random.Random(3)
     prices = {

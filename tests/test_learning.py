@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+from billfold.functions.trees import tree_of_lines
 from billfold.learning.layouts import cluster_layouts
 from billfold.queries import models
 from tests import awkward, brute_force
@@ -110,7 +111,8 @@ def test_templates_are_recovered_despite_optional_and_misread_lines(spark):
             lines[number % 8] = "Misread" * (number > 24) + lines[number % 8]
             documents.append((f"{name} {number}", "\n".join(f"{wording} X{number}" for wording in lines)))
     members = defaultdict(Counter)
-    for row in rows(cluster_layouts(spark.createDataFrame(documents, "content_hash string, text string"))):
+    texts = spark.createDataFrame(documents, "content_hash string, text string")
+    for row in rows(cluster_layouts(texts.select("content_hash", tree_of_lines(texts["text"]).alias("parsed")))):
         members[row["cluster_id"], row["cluster_size"]][row["content_hash"].split()[0]] += 1
     assert sorted((size, *names.items()) for (_, size), names in members.items()) == [
         (2, ("blank", 2)),
@@ -119,6 +121,41 @@ def test_templates_are_recovered_despite_optional_and_misread_lines(spark):
     ]
 
 
+def test_documents_without_wordings_are_grouped_by_their_layout(spark, tmp_path):
+    def document(*blocks):
+        return awkward.tree(*({"type": kind, "content": content} for kind, content in blocks))
+
+    documents = {
+        "letter 1": document(("title", "Reminder 1"), ("text", "Please pay"), ("page_footer", "Thanks")),
+        "letter 2": document(("title", "Reminder 2"), ("text", "Pay now"), ("page_footer", "Regards")),
+        "list": document(("figure", None), ("table", "<table></table>")),
+        "dated": document(("text", "Total: 1\nTax: 2"), ("text", "Springfield 12345"), ("text", "Dated 31.12.2025")),
+        "broken": "{",
+    }
+    add_rows(tmp_path, "parser_replies", [(name, at(), parsed) for name, parsed in documents.items()])
+    found = keyed(models.layout_clusters(spark, tmp_path).drop("cluster_id", "similarity"))
+    letter = 2, ["text > page_footer", "title = Reminder", "title > text"], [], None
+    assert found == {
+        "letter 1": letter,
+        "letter 2": letter,
+        "list": (1, ["figure > table"], [], None),
+        "dated": (1, ["Dated", "Tax:", "Total:", "text > text"], ["Total:", "Dated"], "99.99.9999"),
+        "broken": (1, [], [], None),
+    }
+
+
+def test_only_elements_with_text_are_typed_and_only_with_types_seen_in_training(spark, tmp_path):
+    known = [{"type": "title", "content": "Invoice"}, {"type": "table", "content": "<table></table>"}]
+    odd = [{"type": "secret", "content": "Bill"}, None, {"content": 3}, {"content": ""}, {"content": "<table>"}]
+    elements = {"a": known, "b": [*known, {"content": "untyped"}], "0": odd}
+    layouts = {key: awkward.tree(*entries) for key, entries in elements.items()} | {"1": "{"}
+    add_rows(tmp_path, "parser_replies", [(key, at(), parsed) for key, parsed in layouts.items()])
+    predicted = models.element_type_classifier(spark, tmp_path)
+    assert predicted.count() == 7
+    held_out_types = keyed(predicted.where("held_out").select("position", "predicted_type"), "position")
+    assert held_out_types == {1: ("title",), 5: ("table",)}
+
+
 def test_a_few_templates_cover_most_documents(spark, sample_dir):
     clusters = keyed(models.layout_clusters(spark, sample_dir).select("content_hash", "cluster_id"))
     assert clusters.keys() == {row["content_hash"] for row in load(sample_dir, "parser_replies")}

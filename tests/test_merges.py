@@ -9,7 +9,7 @@ from billfold.queries.invoices import invoice_tables_publish, invoice_validate
 from billfold.queries.replies import kie_errors, retry_queue
 from billfold.queries.sql import statement
 from billfold.sources.tables import read_tables
-from billfold.sources.versioned import TriageTables, VersionedTable
+from billfold.sources.versioned import TableSet
 from tests import brute_force
 from tests.helpers import assert_same_table, keyed, load, run_sql
 
@@ -39,8 +39,8 @@ def test_batches_and_repeats_do_not_matter(spark, awkward_dir, tmp_path, table_t
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path, query, source):
     for _ in range(2):
         query(spark, awkward_dir, str(tmp_path))
-    tables = TriageTables(spark, str(tmp_path))
-    good, bad = (list(keyed(table.select("content_hash"))) for table in (tables.accepted(), tables.quarantine()))
+    tables = TableSet(spark, str(tmp_path))
+    good, bad = (list(keyed(tables.read(name).select("content_hash"))) for name in ("accepted", "quarantine"))
     everything = load(awkward_dir, source) if source else brute_force.sql_part(awkward_dir, "invoices")
     assert good and bad and sorted(good + bad) == sorted(row["content_hash"] for row in everything)
 
@@ -49,7 +49,7 @@ def test_published_tables_agree_with_each_other_after_a_rerun(spark, awkward_dir
     for _ in range(2):
         headers = invoice_tables_publish(spark, awkward_dir, str(tmp_path))
     for table, count in (("lines", "line_count"), ("serial_numbers", "serial_count")):
-        stored = VersionedTable(spark, f"{tmp_path}/{table}").read().groupBy("content_hash").count()
+        stored = TableSet(spark, str(tmp_path)).read(table).groupBy("content_hash").count()
         assert keyed(stored) == keyed(headers.where(F.col(count) > 0).select("content_hash", count))
 
 

@@ -9,6 +9,7 @@ from billfold.operators.sketches import SeenContents, frequent_items
 from billfold.queries.intake import approx_distinct_contents, approx_seen_content
 from billfold.queries.invoices import approx_frequent_parts
 from billfold.queries.quality import approx_stage_latency
+from billfold.session import unless_set
 from tests import brute_force
 from tests.helpers import keyed, load, rows, sha
 
@@ -63,6 +64,13 @@ def test_frequent_items_among_far_more_items_than_the_sketch_holds(spark):
     assert abs(found["hot"][0] - 333_300) <= 450 and abs(found["in"][0] - 5_000) <= 450
 
 
+def test_frequent_items_with_empty_partitions_or_no_rows(spark):
+    parts = spark.range(0, 3, 1, 8).select(F.lit("only").alias("part"))
+    with unless_set(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert keyed(frequent_items(parts, "part", 0.1), "item") == {"only": (3, 3)}
+        assert keyed(frequent_items(parts.where("part is null"), "part", 0.1), "item") == {}
+
+
 def test_no_seen_content_is_called_new(spark, data_dir):
     listed = brute_force.contents(data_dir)
     notices = {row["notice_id"]: sha(row["content"]) for row in load(data_dir, "volume_arrivals")}

@@ -12,7 +12,7 @@ from billfold.operators.ingest import file_manifest
 from billfold.session import new_work_folder, shared_folder, unless_set
 from billfold.sources.folders import scan_folder
 from billfold.sources.tables import read_table
-from billfold.sources.versioned import TriageTables, VersionedTable
+from billfold.sources.versioned import TableSet, VersionedTable
 from billfold.streaming.manifest import FolderManifest
 from tests.helpers import add_rows, at, file_row, keyed, land, sha
 
@@ -70,10 +70,17 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
 
 
 def test_triage_with_an_empty_side_or_a_null_verdict(spark, tmp_path):
-    tables = TriageTables(spark, f"{tmp_path}/t [1]")
+    tables = TableSet(spark, f"{tmp_path}/t [1]")
     for size, verdict, counts in ((3, True, (3, 0)), (3, None, (0, 3)), (0, True, (0, 0))):
-        tables.replace(spark.range(size), F.lit(verdict).cast("boolean"))
-        assert (tables.accepted().count(), tables.quarantine().count()) == counts
+        tables.triage(spark.range(size), F.lit(verdict).cast("boolean"))
+        assert (tables.read("accepted").count(), tables.read("quarantine").count()) == counts
+
+
+def test_a_set_of_tables_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path)).replace(first=spark.range(1), second=spark.range(2))
+    with pytest.raises(PySparkException):
+        tables.replace(first=spark.range(9), second=spark.range(1).select(F.raise_error("lost").cast("long")))
+    assert (tables.read("first").count(), tables.read("second").count()) == (1, 2)
 
 
 def test_only_a_table_that_is_one_small_file_is_dealt_out_to_all_cores(spark, tmp_path):
