@@ -1,8 +1,8 @@
 """Pictures of simple SVG drawings, legible enough for a parser that reads only pictures.
 
 Spark picks out the shapes and their attributes; a small helper paints them. It knows text, filled
-rectangles, circles and ellipses, and lines. Anything else is an error on that row rather than a wrong
-picture, and calls for a full renderer registered with ``Converter.of_function``.
+rectangles, circles and ellipses, and lines, in one font and without style sheets. Other shapes and transforms
+are an error on that row, and call for a full renderer registered with ``Converter.of_function``.
 """
 
 import json

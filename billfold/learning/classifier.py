@@ -5,7 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.sources.storage import Location
+from billfold.sources.versioned import NumberedFolders
 
 MAX_CLASSES = 1_000
 
@@ -33,30 +33,30 @@ class FeatureClassifier:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._description = Location(spark, f"{folder}/classes.json")
+        self._versions = NumberedFolders(spark, folder)
 
     def train(self, examples: DataFrame, width: int = 1 << 14, smoothing: float = 0.01) -> None:
-        """Learn from rows of ``features`` (strings) and a non-null ``label``. The folder must be new."""
-        classes = sorted(label for (label,) in examples.select("label").distinct().limit(MAX_CLASSES + 1).collect())
+        """Learn from rows of ``features`` (strings) and a non-null ``label``, replacing any earlier model."""
+        classes = sorted(row["label"] for row in examples.select("label").distinct().take(MAX_CLASSES + 1))
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"the examples have over {MAX_CLASSES} different labels")
+        version = self._versions.next_name()
         if classes:
             numbered = examples.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-            NaiveBayes(featuresCol="_vector", smoothing=smoothing).fit(_hashed(numbered, width)).save(self._model())
-        self._description.create_json({"classes": classes, "width": width})
+            model = NaiveBayes(featuresCol="_vector", smoothing=smoothing).fit(_hashed(numbered, width))
+            model.save(self._versions.path(version))
+        self._versions.commit(version, {"version": version, "classes": classes, "width": width})
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Replace ``features`` with the saved model's label, which is null if there were no examples."""
-        saved, kept = self._description.read_json(), rows.drop("features").columns
+        saved, kept = self._versions.description(), rows.drop("features").columns
+        if not saved:
+            raise FileNotFoundError(f"no model has been trained at {self._versions.folder}")
         if not saved["classes"]:
             return rows.select(*kept, F.lit(None).cast("string").alias(output))
-        scored = NaiveBayesModel.load(self._model()).transform(_hashed(rows, saved["width"]))
+        scored = NaiveBayesModel.load(self._versions.path(saved["version"])).transform(_hashed(rows, saved["width"]))
         return scored.select(*kept, F.lit(saved["classes"])[F.col("prediction").cast("int")].alias(output))
 
-    def _model(self) -> str:
-        return f"{self.folder}/model"
-
 
 def _hashed(rows: DataFrame, width: int) -> DataFrame:
     return HashingTF(inputCol="features", outputCol="_vector", numFeatures=width, binary=True).transform(rows)

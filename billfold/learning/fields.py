@@ -93,8 +93,9 @@ def _readings() -> dict[str, Column]:
     """The ways to read a ``word``, each giving text in the form of the labels, or null where it does not apply."""
     word = F.col("word")
     has_cents = word.rlike(r"[.,]\d\d\D*\z")
+    is_local_date = matches_entirely(word, "|".join(pattern for pattern, _ in DATE_LAYOUTS.values()))
     values = {
-        "as it stands": word,
+        "as it stands": F.when(~is_local_date, word),
         "1,234.50": F.when(has_cents, decorated_amount(word)),
         "1.234,50": F.when(has_cents, decorated_amount(F.translate(word, ".,", ",."))),
         **{

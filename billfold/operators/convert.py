@@ -2,14 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from billfold.functions.binding import let
-from billfold.functions.drawings import render_svg
-from billfold.functions.files import has_bytes, starts_with
+from billfold.functions.drawings import png_size, render_svg
+from billfold.functions.files import has_bytes, sniff_type, starts_with
 from billfold.functions.markup import html_text, svg_text
 from billfold.functions.python import try_call
 from billfold.functions.text import decode_utf8
@@ -27,12 +28,12 @@ class Converter:
     convert: Callable[[Column], Column]
 
     @classmethod
-    def of_text(cls, prefix: str, name: str, rewrite: Callable[[Column], Column]) -> "Converter":
+    def of_text(cls, prefix: str, name: str, rewrite: Callable[[Column], Column]) -> Self:
         """A converter that rewrites the content's UTF-8 text."""
         return cls(prefix, name, lambda content: rewrite(decode_utf8(content)).cast("binary"))
 
     @classmethod
-    def of_function(cls, prefix: str, name: str, function: BytesFunction) -> "Converter":
+    def of_function(cls, prefix: str, name: str, function: BytesFunction) -> Self:
         """A converter that calls a Python function; an exception counts as a failure."""
         return cls(prefix, name, lambda content: try_call(function, content, BinaryType())["result"])
 
@@ -96,6 +97,17 @@ def run_converter(files: DataFrame, function: BytesFunction, signatures: Sequenc
     return called.select("content_hash", outcome.alias("outcome"), converted.alias("converted"), error)
 
 
+def rasterize_drawings(files: DataFrame) -> DataFrame:
+    """The ``png`` of each distinct SVG drawing with its size, or an ``error_message``."""
+    content = F.col("content")
+    drawings = per_content(files.where(sniff_type(content)["extension"] == "svg"), content)
+    # Drawings are tiny but slow to paint, so they are dealt out by count, and not merged into few tasks by size.
+    dealt = drawings.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
+    rendered = dealt.select("content_hash", render_svg(decode_utf8(content)).alias("picture"))
+    png = F.col("picture.result")
+    return rendered.select("content_hash", *png_size(png), png.alias("png"), "picture.error_message")
+
+
 def _attempt(converter: Converter) -> Column:
     content, served = F.col("content"), converter.serves()
 

@@ -29,7 +29,7 @@ COPY_ORDER = ("modification_time", "path")
 
 def with_content_hash(files: DataFrame) -> DataFrame:
     """Add ``content_hash``, the key that every later stage uses."""
-    return files.withColumn("content_hash", content_hash(F.col("content")))
+    return with_costly_column(files, "content_hash", content_hash(F.col("content")))
 
 
 def readable_files(files: DataFrame) -> DataFrame:

@@ -106,44 +106,31 @@ class BestReplies:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.best = VersionedTable(spark, f"{folder}/best", ["content_hash"])
-        self.requests = VersionedTable(spark, f"{folder}/requests", ["request_id"])
+        self.calls = VersionedTable(spark, f"{folder}/calls", ["content_hash", "call"])
 
     def load(self, first_replies: DataFrame) -> None:
         """Start from the first reply for each content."""
-        self.best.replace(self._candidates(as_attempts(first_replies)).withColumn("retries", F.lit(0).cast("bigint")))
+        self.calls.replace(first_replies.select("content_hash", F.lit("first").alias("call")))
+        self.best.replace(self._candidates(as_attempts(first_replies)).withColumn("attempts", F.lit(1).cast("bigint")))
 
     def merge(self, retries: DataFrame) -> None:
         """Take in later replies. A good result is never replaced with a failure."""
-        self.requests.upsert(retries.select("request_id", "content_hash").distinct())
-        counts = self.requests.read().groupBy("content_hash").agg(F.count("*").alias("retries"))
-        stored = self.best.read().drop("retries")
-        rivals = stored.join(retries.select("content_hash").distinct(), "content_hash", "left_semi")
-        winners = last_per_key(
-            rivals.unionByName(self._candidates(retries)),
-            ["content_hash"],
-            self._RANK,
-            F.bool_or("had_first_reply").alias("any_first_reply"),
-        )
-        merged = winners.withColumn("had_first_reply", F.col("any_first_reply")).select(stored.columns)
-        self.best.upsert(merged.join(counts, "content_hash"))
+        calls = retries.select("content_hash", F.col("request_id").cast("string").alias("call"))
+        self.calls.upsert(calls.distinct())
+        attempts = self.calls.read().groupBy("content_hash").agg(F.count("*").alias("attempts"))
+        retried = retries.select("content_hash").distinct()
+        rivals = self.best.read().drop("attempts").join(retried, "content_hash", "left_semi")
+        winners = last_per_key(rivals.unionByName(self._candidates(retries)), ["content_hash"], self._RANK)
+        self.best.upsert(winners.join(attempts, "content_hash"))
 
     def read(self) -> DataFrame:
         """The best replies, with the number of ``attempts`` made for each content."""
-        attempts = F.col("had_first_reply").cast("bigint") + F.col("retries")
-        return self.best.read().withColumn("attempts", attempts).drop("had_first_reply", "retries")
+        return self.best.read()
 
     @staticmethod
     def _candidates(replies: DataFrame) -> DataFrame:
-        return replies.select(
-            "content_hash",
-            "request_id",
-            "endpoint",
-            "replied_at",
-            is_usable().alias("usable"),
-            "info.result",
-            "info.error_message",
-            F.col("request_id").isNull().alias("had_first_reply"),
-        )
+        usable = is_usable().alias("usable")
+        return replies.select("content_hash", "request_id", "endpoint", "replied_at", usable, "info.*")
 
 
 class CorrectedInvoices:

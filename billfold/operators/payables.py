@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions.text import lower_key, upper_key
 from billfold.functions.values import iso_date
+from billfold.operators.columns import with_costly_column
 from billfold.operators.groups import last_per_key
 from billfold.operators.invoices import MONEY_SUM, UNKNOWN, VERSION_ORDER, current_invoices, invoice_month
 
@@ -66,7 +67,7 @@ def open_order_lines(invoices: DataFrame) -> DataFrame:
         )
 
     key = ["purchase_order", "number"]
-    billed = invoices.select(
+    billed = with_costly_column(invoices, "invoice", F.col("invoice")).select(
         upper_key(F.col("invoice.purchaseOrderNumber")).alias("purchase_order"),
         upper_key(F.col("invoice.invoiceNumber")).alias("number"),
         *VERSION_ORDER,

@@ -21,7 +21,9 @@ def is_usable() -> Column:
 
 
 def with_result(replies: DataFrame) -> DataFrame:
-    """Add the ``RESULT`` column: each reply's object as a VARIANT, null if the reply is not usable."""
+    """Add, unless it is there, the ``RESULT`` column: each reply's object as a VARIANT, null if it is not usable."""
+    if RESULT in replies.columns:
+        return replies
     return with_costly_column(replies, RESULT, parse_object(F.col("info.result")))
 
 

@@ -8,7 +8,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,6 @@ MAX_FIELDS = 10_000
 _STEP = r"\[\]|\.?`(?:[^`]|``)*+`|\.?[A-Za-z0-9_]+"
 _PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
 _KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", type(None): "null"}
-_SCALARS = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType()}
 
 
 def declared_fields(schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
@@ -120,11 +119,15 @@ def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
 
 
 class JsonSchema:
-    """Inferred field types as the schema of a table: the ``keep`` columns, then one per top-level key."""
+    """Inferred field types as the schema of a table: the ``keep`` columns, then one per top-level key.
 
-    def __init__(self, types: Mapping[str, str], keep: Sequence[str] = ()):
+    Numbers that are not all whole get the type ``fractions``; a decimal type keeps amounts of money exact.
+    """
+
+    def __init__(self, types: Mapping[str, str], keep: Sequence[str] = (), fractions: DataType = DoubleType()):
         self.types = dict(sorted(types.items()))
         self.keep = list(keep)
+        self._scalars = {"boolean": BooleanType(), "bigint": LongType(), "double": fractions}
         self._members: dict[str, dict[str, str]] = defaultdict(dict)
         for path in self.types:
             *above, step = re.findall(_STEP, path)
@@ -133,12 +136,12 @@ class JsonSchema:
                 self._members["".join(above)][key[1:-1].replace("``", "`") if key[0] == "`" else key] = path
 
     @classmethod
-    def of(cls, field_types: DataFrame, keep: Sequence[str] = ()) -> "JsonSchema":
+    def of(cls, field_types: DataFrame, keep: Sequence[str] = (), fractions: DataType = DoubleType()) -> Self:
         """The schema in a result of ``infer_field_types``, fresh or read back from a table."""
-        rows = field_types.select("field_path", "data_type").limit(MAX_FIELDS + 1).collect()
+        rows = field_types.select("field_path", "data_type").take(MAX_FIELDS + 1)
         if len(rows) > MAX_FIELDS:
             raise ValueError(f"the replies have over {MAX_FIELDS} field paths; declare a schema instead")
-        return cls(dict(rows), keep)
+        return cls(dict(rows), keep, fractions)
 
     def field_types(self, spark: SparkSession) -> DataFrame:
         """The schema as rows again, to be widened by ``infer_field_types``."""
@@ -190,7 +193,7 @@ class JsonSchema:
         if kind == "array":
             return ArrayType(self._type(path + "[]", renamed))
         if kind != "struct":
-            return _SCALARS.get(kind, StringType())
+            return self._scalars.get(kind, StringType())
         members, names = self._members[path], self._names(path)
         if not members:
             # Parquet cannot store a struct without fields.

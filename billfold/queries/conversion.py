@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.archives import unpack_archive
-from billfold.functions.drawings import png_size, render_svg
-from billfold.functions.files import GZIP_SIGNATURE, ZIP_SIGNATURE, content_hash, is_html, sniff_type
+from billfold.functions.files import GZIP_SIGNATURE, ZIP_SIGNATURE, content_hash, is_html
 from billfold.functions.markup import html_text
 from billfold.functions.text import decode_utf8, line_count
 from billfold.operators.convert import (
@@ -15,6 +14,7 @@ from billfold.operators.convert import (
     TEXT_CONVERTERS,
     BytesFunction,
     Converter,
+    rasterize_drawings,
     run_converter,
     served_by,
     with_conversion,
@@ -60,13 +60,7 @@ def convert_user_function(
 
 def svg_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each distinct SVG drawing as a PNG, or say why it cannot be rendered."""
-    content = F.col("content")
-    drawings = read_table(spark, data_dir, "volume_files").where(sniff_type(content)["extension"] == "svg")
-    # Drawings are tiny but slow to paint, so adaptive execution must not merge them into a few tasks.
-    distinct = per_content(drawings, content).repartition(spark.sparkContext.defaultParallelism, "content_hash")
-    rendered = distinct.select("content_hash", render_svg(decode_utf8(content)).alias("picture"))
-    png = F.col("picture.result")
-    return rendered.select("content_hash", *png_size(png), png.alias("png"), "picture.error_message")
+    return rasterize_drawings(read_table(spark, data_dir, "volume_files", spread=False))
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

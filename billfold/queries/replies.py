@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 from billfold.operators.documents import reply_texts
 from billfold.operators.invoices import INVOICE_SCHEMA, typed_invoices, typed_replies, with_sections
@@ -35,10 +36,11 @@ def infer_json_schema(spark: SparkSession, data_dir: str, output: str | None = N
     return saved.read().replace("null", "string", "data_type")
 
 
-def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_parse(spark: SparkSession, data_dir: str, fractions: DataType = DoubleType()) -> DataFrame:
     """Type every reply with the schema inferred from all of them, in batch: a column per top-level key."""
     replies = read_table(spark, data_dir, "extractor_replies")
-    return JsonSchema.of(infer_field_types(replies), ["content_hash"]).apply(with_result(replies), F.col(RESULT))
+    schema = JsonSchema.of(infer_field_types(replies), ["content_hash"], fractions)
+    return schema.apply(with_result(replies), F.col(RESULT))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

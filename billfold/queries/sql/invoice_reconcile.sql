@@ -7,5 +7,6 @@ SELECT content_hash,
     total = amount_due AS amount_due_ok,
     coalesce(len([l FOR l IN lines IF l.unit_price::DECIMAL(38, 2) * l.quantity_shipped <> l.extended_price]), 0)::INT
         AS bad_price_lines,
-    coalesce(len([l FOR l IN lines IF len(l.serial_numbers) NOT IN (0, l.quantity_shipped)]), 0)::INT AS bad_serial_lines
+    coalesce(len([l FOR l IN lines IF len(l.serial_numbers) NOT IN (0, l.quantity_shipped)]), 0)::INT
+        AS bad_serial_lines
 FROM {{invoices}}

@@ -14,7 +14,8 @@ SELECT content_hash, row_number() OVER (PARTITION BY content_hash ORDER BY run):
     cells[1] AS line_number, cells[2] AS part_number, cells[3] AS description,
     TRY_CAST(regexp_extract(cells[4], '^-?[0-9]{1,18}$') AS BIGINT) AS quantity_ordered,
     TRY_CAST(regexp_extract(cells[5], '^-?[0-9]{1,18}$') AS BIGINT) AS quantity_shipped,
-    TRY_CAST(regexp_extract(replace(cells[6], ',', ''), '^-?[0-9]{1,16}([.][0-9]{1,2})?$') AS DECIMAL(18, 2)) AS unit_price,
+    TRY_CAST(regexp_extract(replace(cells[6], ',', ''), '^-?[0-9]{1,16}([.][0-9]{1,2})?$') AS DECIMAL(18, 2))
+        AS unit_price,
     TRY_CAST(regexp_extract(replace(cells[7], ',', ''), '^-?[0-9]{1,16}([.][0-9]{1,2})?$') AS DECIMAL(18, 2))
         AS extended_price,
     [trim(piece, ' ') FOR piece IN string_split(serials, ',') IF trim(piece, ' ') <> ''] AS serial_numbers

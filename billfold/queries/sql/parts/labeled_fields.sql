@@ -2,7 +2,8 @@
 WITH cleaned AS (SELECT content_hash, array_to_string({{cleaned_lines}}, chr(10)) AS text FROM texts),
 found AS (
     SELECT content_hash, text, list_transform(
-        ['Invoice Number|Invoice No', 'Invoice Date', 'Due Date', 'PO Number', 'Seller', 'Bill To', 'Currency', 'Total'],
+        ['Invoice Number|Invoice No', 'Invoice Date', 'Due Date', 'PO Number',
+            'Seller', 'Bill To', 'Currency', 'Total'],
         lambda label: nullif(trim(regexp_extract(text, '(?im)^(?:' || label || '):(.*)$', 1), ' '), '')
     ) AS v
     FROM cleaned

@@ -8,7 +8,8 @@ retries AS (
 )
 SELECT * FROM (
     SELECT content_hash,
-        unnest(['invoice_number', 'invoice_date', 'purchase_order', 'total', 'seller_name', 'line_count']) AS field_name,
+        unnest(['invoice_number', 'invoice_date', 'purchase_order', 'total', 'seller_name', 'line_count'])
+            AS field_name,
         unnest(usable.compared) AS old_value, unnest(retries.compared) AS new_value,
         usable.endpoint AS old_endpoint, retries.endpoint AS new_endpoint
     FROM usable JOIN retries USING (content_hash) WHERE usable.request_id IS NULL

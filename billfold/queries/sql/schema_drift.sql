@@ -1,6 +1,8 @@
 SELECT endpoint, field_path,
-    CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN kind = 'VARCHAR' THEN 'string' ELSE lower(kind) END
-        AS json_type,
+    CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        WHEN kind = 'VARCHAR' THEN 'string'
+        ELSE lower(kind)
+    END AS json_type,
     count(DISTINCT (request_id, content_hash)) AS replies,
     min(replied_at) AS first_seen,
     max(replied_at) AS last_seen,

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.functions.variants import parse_object, quoted
+from billfold.functions.variants import quoted
+from billfold.operators.replies import RESULT, with_result
 from billfold.operators.schemas import JsonSchema, infer_field_types
 from billfold.session import cut_lineage
 from billfold.sources.versioned import NumberedFolders
@@ -30,8 +31,8 @@ class EvolvingTable:
 
     def append(self, replies: DataFrame, every: str | None = None, feed: str = "replies") -> StreamingQuery:
         """Run a stream of replies into the table, each exactly once. Feeds may take turns, each with its progress."""
-        needed, checkpoint = replies.select(*self.keep, "info"), f"{self.folder}/_checkpoint/{feed}"
-        return for_each_batch(needed, lambda batch, number: self.add(batch, {feed: number}), checkpoint, every)
+        checkpoint = f"{self.folder}/_checkpoint/{feed}"
+        return for_each_batch(replies, lambda batch, number: self.add(batch, {feed: number}), checkpoint, every)
 
     def add(self, replies: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Widen the schema to fit a batch of replies, and store them. Unusable ones get null fields.
@@ -39,13 +40,13 @@ class EvolvingTable:
         ``progress`` names a feed and its micro-batch, by which one that is replayed after a stop is recognized.
         """
         # Even a replayed micro-batch is read, because that is what saves the state of the operators upstream.
-        replies = cut_lineage(replies.select(*self.keep, "info"))
+        replies = cut_lineage(with_result(replies).select(*self.keep, "info", RESULT))
         saved = self._saved()
         if progress and progress.items() <= saved["progress"].items():
             return
         schema = JsonSchema.of(infer_field_types(replies, self.schema().field_types(replies.sparkSession)), self.keep)
         saved["progress"].update(progress or {})
-        self._store(schema.apply(replies, parse_object(F.col("info.result"))), schema, saved)
+        self._store(schema.apply(replies, F.col(RESULT)), schema, saved)
 
     def schema(self) -> JsonSchema:
         """The saved schema, which fits every stored row."""

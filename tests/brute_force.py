@@ -35,13 +35,17 @@ def unescaped(text, **more):
 
 
 def html_text(content):
-    def spacing(tag):
-        name = re.match(r"</?\w*", tag[0].lower())[0]
-        breaks = name in ("<br", "</title", "</h1", "</p", "</li", "</div", "</tr")
-        return "\n" if breaks else " " * (name in ("</td", "</th"))
-
-    text = re.sub(r"(?is)<(script|style)\b.*?</\1>", "", re.sub("(?s)<!--.*?-->", "", decoded(content)))
-    return clean(unescaped(re.sub("<[^>]*>", spacing, text), nbsp=" "))
+    passes = [
+        ("<!--.*?-->", ""),
+        (r"<(script|style)([\s/][^>]*)?>.*?</\1\s*>", ""),
+        (r"<(br|/title|/h1|/p|/li|/div|/tr)([\s/][^>]*)?>", "\n"),
+        (r"<(/td|/th)([\s/][^>]*)?>", " "),
+        ("<[^>]*>", ""),
+    ]
+    text = decoded(content)
+    for pattern, replacement in passes:
+        text = re.sub(pattern, replacement, text, flags=re.ASCII | re.IGNORECASE | re.DOTALL)
+    return clean(unescaped(text, nbsp=" "))
 
 
 def svg_text(content):

@@ -97,7 +97,7 @@ def pixels(png):
 
 def test_every_whole_drawing_becomes_a_picture_with_ink(spark, data_dir):
     files = brute_force.contents(data_dir)
-    drawings = {key: file["content"] for key, file in files.items() if file["extension"] == "svg"}
+    drawings = {key: file["content"] for key, file in files.items() if file["mime_type"] == "image/svg+xml"}
     found = keyed(conversion.svg_rasterize(spark, data_dir))
     assert found.keys() == {key for key, content in drawings.items() if content}
     for key, (width, height, png, error) in found.items():

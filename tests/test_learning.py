@@ -93,10 +93,12 @@ def test_wordings_and_formats_are_learned_not_built_in(spark, tmp_path):
     assert {(row["content_hash"], row["field_name"]): row["predicted_value"] for row in predicted} == expected
 
 
-def test_without_labels_there_are_rows_but_no_predictions(spark, tmp_path):
+def test_without_labels_there_are_no_predictions_until_the_model_is_trained_again(spark, tmp_path):
     add_rows(tmp_path, "volume_files", awkward.FILES)
-    add_rows(tmp_path, "type_labels", [])
-    assert {row["predicted_type"] for row in rows(models.file_type_classifier(spark, tmp_path))} == {None}
+    for labels, expected in (([], None), ([(path, "any/type") for path in awkward.CONTENTS], "any/type")):
+        add_rows(tmp_path, "type_labels", labels)
+        predicted = models.file_type_classifier(spark, tmp_path, f"{tmp_path}/model")
+        assert {row["predicted_type"] for row in rows(predicted)} == {expected}
 
 
 def test_templates_are_recovered_despite_optional_and_misread_lines(spark):

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from billfold.operators.ingest import ingest_files
 from billfold.plans.flow import InvoiceFlow
 from billfold.queries.catalog import all_queries
-from billfold.sources.tables import read_tables, stream_table
+from billfold.sources.tables import read_table, read_tables, stream_table
 
 
 @pytest.fixture
@@ -51,6 +52,11 @@ def test_file_bytes_are_not_shuffled(plan_of, query):
     assert "content" not in shuffled_columns(plan_of(query, "formatted"))
 
 
+def test_a_stream_hashes_each_file_once(spark, awkward_dir, plan_of):
+    files = stream_table(spark, awkward_dir, "volume_files")
+    assert plan_of(ingest_files(files, read_table(spark, awkward_dir, "mime_extensions"))).count("sha2(") == 1
+
+
 def test_the_sample_is_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("review_sample"))
 

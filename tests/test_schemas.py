@@ -1,9 +1,11 @@
 """Schema inference and evolution. The replies are made up for the tests."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from billfold.operators import schemas
 from billfold.operators.replies import RESULT, with_result
@@ -13,7 +15,7 @@ from billfold.sources.tables import SCHEMAS, read_table
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming.evolution import EvolvingTable
 from tests import brute_force
-from tests.helpers import assert_same_table, keyed, reply_row, rows
+from tests.helpers import add_rows, assert_same_table, keyed, reply_row, rows
 
 
 def replies_of(spark, **results):
@@ -93,6 +95,12 @@ def test_a_saved_schema_parses_like_a_fresh_one(spark, data_dir, tmp_path):
     assert keyed(parsed.select("content_hash", "totals.currency")).items() >= currencies.items()
 
 
+def test_fractions_can_be_kept_exact(spark, tmp_path):
+    replies = [reply_row("a", '{"total": 90071992547409.93}'), reply_row("b", '{"total": 2}')]
+    add_rows(tmp_path, "extractor_replies", replies)
+    assert keyed(json_parse(spark, tmp_path, DecimalType(38, 6))) == {"a": (Decimal("90071992547409.93"),), "b": (2,)}
+
+
 def test_keys_used_as_data_are_refused_instead_of_cut_off(spark, monkeypatch):
     monkeypatch.setattr(schemas, "MAX_FIELDS", 2)
     with pytest.raises(ValueError, match="declare a schema"):
