@@ -8,7 +8,6 @@ from dataclasses import fields
 from billfold.plans.settings import EXTRACTORS, PARSERS, FlowSettings, run_from_folder
 from billfold.queries.catalog import all_queries
 from billfold.session import build_session
-from billfold.sources.folders import scan_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,7 +37,7 @@ def _run_flow(settings: FlowSettings, every: str | None, database: str | None) -
 
 def _run_backfill(settings: FlowSettings) -> None:
     spark = build_session()
-    invoices = settings.flow(spark).backfill(scan_folder(spark, settings.volume_folder, settings.subfolder))
+    invoices = settings.flow(spark).backfill(settings.scan(spark))
     invoices.groupBy("error_message").count().show(truncate=False)
 
 
@@ -67,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--schema")
     settings.add_argument("--volume", help=f"by default {FlowSettings.volume}")
     settings.add_argument("--subfolder", help="read only this part of the volume")
+    settings.add_argument("--notices", help="folder of Parquet rows that name the files, instead of listing the volume")
     settings.add_argument("--output", help="folder for tables and saved progress")
     settings.add_argument("--parser", help=f"{', '.join(PARSERS)} or the URL of a layout model")
     settings.add_argument("--extractor", help=f"{', '.join(EXTRACTORS)} or URL#model of a language model")

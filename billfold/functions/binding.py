@@ -1,4 +1,4 @@
-"""Naming a costly value inside an expression."""
+"""Naming values inside an expression."""
 
 from collections.abc import Callable
 
@@ -13,3 +13,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     value is a JSON parse or a pass over a whole document.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def struct_of(**fields: Column) -> Column:
+    """A struct with these names and values."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -36,7 +36,7 @@ def html_blocks(html: Column) -> Column:
         content = _decode(_replace_tags(block, " "), HTML_ENTITIES)
         return F.struct(
             F.lower(F.regexp_extract(block, r"\A<(\w+)", 1)).alias("type"),
-            F.trim(F.regexp_replace(content, r"\s{2,}|[\t-\r]", " ")).alias("content"),
+            F.trim(F.regexp_replace(content, r"\s(?:\s+|(?<! ))", " ")).alias("content"),
         )
 
     pattern = rf"<(?i){_BLOCK}{_TAG_END}(?:[^<]++|<(?!/?{_BLOCK}{_TAG_END}))*+"
@@ -84,8 +84,8 @@ def inner_text(markup: Column) -> Column:
 
 
 def without_comments(markup: Column) -> Column:
-    """Markup without its closed comments."""
-    return F.regexp_replace(markup, "(?s)<!--.*?-->|(<!--.*)", "$1")
+    """Markup without its closed comments. An unclosed one is put back, with all that follows it."""
+    return F.regexp_replace(markup, "(?s)<!--(?:.*?-->|(?<=(<!--))(.*))", "$1$2")
 
 
 def _visible(html: Column) -> Column:
@@ -98,7 +98,7 @@ def _closed_elements(markup: Column, opening: str, closing: str) -> Column:
 
 
 def _replace_tags(markup: Column, replacement: str) -> Column:
-    return F.regexp_replace(markup, r"\G([^<]*+)<[^>]*+>", f"$1{replacement}")
+    return F.regexp_replace(markup, r"\G([^<]*)<[^>]*>", f"$1{replacement}")
 
 
 def _decode(text: Column, entities: Mapping[str, str]) -> Column:

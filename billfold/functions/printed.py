@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import let
-from billfold.functions.text import LINE_BREAKS, LINE_PADDING, clean_lines, trimmed
+from billfold.functions.text import LINE_BREAK, LINE_BREAKS, LINE_PADDING, clean_lines, trimmed
 from billfold.functions.values import printed_amount, printed_quantity
 
 # A line of seven cells that starts with a number, and the serial-number lines right below it.
@@ -19,7 +19,7 @@ def labeled_lines(text: Column, labels: Iterable[str]) -> Column:
 
     This is the one pass over a whole document; each field is then looked up in a few short lines.
     """
-    pattern = f"[{LINE_BREAKS}][{LINE_PADDING}]*+{_any_label(labels)}[^{LINE_BREAKS}]*+"
+    pattern = f"{LINE_BREAK}[{LINE_PADDING}]*+{_any_label(labels)}[^{LINE_BREAKS}]*"
     found = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(pattern), 0)
     return clean_lines(F.array_join(found, ""))
 

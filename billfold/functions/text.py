@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 LINE_PADDING = "".join(map(chr, (0x09, 0x1F, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)))
 
+# A pattern for one line break. Ruling out printable ASCII first nearly halves the time of a scan.
+LINE_BREAK = f"[^ -~](?<=[{LINE_BREAKS}])"
+
 
 def decode_utf8(content: Column) -> Column:
     """Bytes as text without a leading byte-order mark; malformed bytes become U+FFFD."""
@@ -21,7 +24,7 @@ def is_plain_text(content: Column) -> Column:
 
 def stripped_lines(text: Column) -> Column:
     """The lines of a text in order, each without its padding, and without the blank ones."""
-    lines = F.split(text, f"[{LINE_BREAKS}]")
+    lines = F.split(text, LINE_BREAK)
     return F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(LINE_PADDING))), "")
 
 

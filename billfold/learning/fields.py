@@ -14,7 +14,7 @@ from billfold.learning.classifier import feature, is_held_out
 from billfold.operators.columns import numbered
 from billfold.operators.groups import join_lookup
 from billfold.operators.invoices import key_fields
-from billfold.operators.quality import current_labels
+from billfold.operators.labels import current_labels
 from billfold.sources.versioned import VersionedTable
 
 

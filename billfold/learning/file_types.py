@@ -9,11 +9,14 @@ from billfold.learning.classifier import FeatureClassifier, feature, is_held_out
 from billfold.operators.ingest import per_content, readable_files
 from billfold.session import cut_lineage
 
+_TAG_OR_PUNCTUATION = r"\p{Punct}(?:(?<=<)/?\w+|[\p{Punct}&&[^<]]*\s?)"
+
 
 def byte_features(content: Column) -> Column:
-    """How a file starts and ends, its size, and for text the shapes of all its lines and tags."""
-    is_text = ~F.contains(content, F.lit(b"\x00")) & ~F.decode(content, "ISO-8859-1").rlike(r"[\x01-\x08]")
-    marks = F.regexp_extract_all(F.decode(content, "ISO-8859-1"), F.lit(r"</?\w+|[\p{Punct}&&[^<]]++\s?"), 0)
+    """How a file starts and ends, its size, and for text all the tags and runs of punctuation in it."""
+    characters = F.decode(content, "ISO-8859-1")
+    is_text = ~characters.rlike(r"[\x00-\x08]")
+    marks = F.regexp_extract_all(characters, F.lit(_TAG_OR_PUNCTUATION), 0)
     traits = F.array(
         *(feature("starts", F.hex(F.substring(content, 1, count))) for count in range(1, 9)),
         *(feature("ends", F.hex(F.substring(content, -count, count))) for count in (1, 2, 4, 6)),

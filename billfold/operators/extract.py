@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType
 
-from billfold.functions.binding import let
+from billfold.functions.binding import let, struct_of
 from billfold.functions.markup import with_printed_tables
 from billfold.functions.printed import address_below, labeled_lines, labeled_value, line_items
 from billfold.functions.python import try_call
@@ -118,7 +118,7 @@ class LabelRules(Extractor):
         """The typed fields of a text, as a struct."""
 
         def read(lines: Column) -> Column:
-            return _struct(**{name: rule.read(lines) for name, rule in self.rules.items()})
+            return struct_of(**{name: rule.read(lines) for name, rule in self.rules.items()})
 
         return let(labeled_lines(text, chain.from_iterable(rule.labels for rule in self.rules.values())), read)
 
@@ -181,23 +181,23 @@ class InvoiceRules(Extractor):
             return let(text(name), printed_amount)
 
         def party(name: str, **more: Column) -> Column:
-            return _struct(name=text(name), **more, address=address_below(cleaned, self.wordings[name]))
+            return struct_of(name=text(name), **more, address=address_below(cleaned, self.wordings[name]))
 
         def if_any(found: Column) -> Column:
             has_header = found["invoice"]["invoiceNumber"].isNotNull() | found["totals"]["total"].isNotNull()
             return F.when(has_header | (F.array_size(found["lineItems"]) > 0), found)
 
-        invoice = _struct(
-            invoice=_struct(
+        invoice = struct_of(
+            invoice=struct_of(
                 **{name: text(name) for name in ("invoiceNumber", "purchaseOrderNumber", "salesOrderNumber", "terms")},
                 **{name: date(name) for name in ("invoiceDate", "dueDate")},
-                amountDue=_struct(currency=text("currency"), value=amount("amountDue")),
+                amountDue=struct_of(currency=text("currency"), value=amount("amountDue")),
             ),
             seller=party("seller"),
             buyer=party("buyer"),
             shipTo=party("shipTo", attention=text("attention")),
             lineItems=line_items(cleaned),
-            totals=_struct(
+            totals=struct_of(
                 **{name: amount(name) for name in ("subtotal", "tax", "shipping", "total")},
                 currency=text("currency"),
             ),
@@ -246,7 +246,7 @@ def type_results(extracted: DataFrame, schema: StructType, keep: Sequence[str])
 
 def _apply_rules(texts: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     def outcome(result: Column) -> Column:
-        success = _struct(result=result, error_message=F.lit(None).cast("string"))
+        success = struct_of(result=result, error_message=F.lit(None).cast("string"))
         return F.when(result != "{}", success).otherwise(_failure(NO_FIELDS))
 
     text = F.col("text")
@@ -255,8 +255,4 @@ def _apply_rules(texts: DataFrame, fields: Callable[[Column], Column]) -> DataFr
 
 
 def _failure(message: str) -> Column:
-    return _struct(result=F.lit(None).cast("string"), error_message=F.lit(message))
-
-
-def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return struct_of(result=F.lit(None).cast("string"), error_message=F.lit(message))

@@ -6,8 +6,10 @@ shuffle, or spread over salts when each of them has to be kept.
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from billfold.functions.variants import quoted
 
@@ -27,6 +29,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return _one_per_key(rows, keys, F.min_by(_payload(rows, keys), F.struct(*order)), totals)
 
 
+def thin_repeats(rows: DataFrame, key: str, preference: Column) -> DataFrame:
+    """Drop most repeats of a key before a shuffle: each Arrow batch keeps only its most preferred row for it.
+
+    Streaming de-duplication has no partial step of its own, so every copy of a popular attachment would
+    otherwise travel to the same task. Only the key and the numeric preference go to Python.
+    """
+
+    def is_preferred(keys: pd.Series, ranks: pd.Series) -> pd.Series:
+        best_first = ranks.sort_values(ascending=False, kind="stable").index
+        return ~keys[best_first].duplicated().sort_index()
+
+    keep = F.pandas_udf(is_preferred, BooleanType()).asNondeterministic()
+    return rows.where(keep(key, preference))
+
+
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Rows with a salt for ``join_back``. It is a hash, so a task that is run again draws the same one."""
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("smallint"))

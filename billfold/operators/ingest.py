@@ -1,9 +1,7 @@
 """First stage: hash and type landed files, and keep one row for each distinct content."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from billfold.functions.files import (
     UNKNOWN_TYPE,
@@ -18,7 +16,7 @@ from billfold.functions.files import (
     starts_with,
 )
 from billfold.operators.columns import with_costly_column, with_looked_up
-from billfold.operators.groups import first_per_key
+from billfold.operators.groups import first_per_key, thin_repeats
 
 # Office documents are zip archives that only their names tell apart.
 OFFICE_EXTENSIONS = ("docx", "xlsx", "pptx")
@@ -99,21 +97,6 @@ def per_content(files: DataFrame, *derived: Column | str) -> DataFrame:
     return readable_files(files).select("content_hash", *derived).dropDuplicates(["content_hash"])
 
 
-def thin_copies(files: DataFrame, preference: Column) -> DataFrame:
-    """Drop most copies before a shuffle: each Arrow batch keeps its most preferred row per ``content_hash``.
-
-    Streaming de-duplication has no partial step of its own, so every copy of a popular attachment would
-    otherwise travel to the same task. Only the hash and the numeric preference go to Python.
-    """
-
-    def is_preferred(hashes: pd.Series, ranks: pd.Series) -> pd.Series:
-        best_first = ranks.sort_values(ascending=False, kind="stable").index
-        return ~hashes[best_first].duplicated().sort_index()
-
-    keep = F.pandas_udf(is_preferred, BooleanType()).asNondeterministic()
-    return files.where(keep("content_hash", preference))
-
-
 def one_per_content(files: DataFrame) -> DataFrame:
     """One row per ``content_hash``, null counting as a value.
 
@@ -122,7 +105,7 @@ def one_per_content(files: DataFrame) -> DataFrame:
     """
     if not files.isStreaming:
         return earliest_copies(files)
-    return thin_copies(files, -F.unix_micros("modification_time")).dropDuplicates(["content_hash"])
+    return thin_repeats(files, "content_hash", -F.unix_micros("modification_time")).dropDuplicates(["content_hash"])
 
 
 def ingest_files(files: DataFrame, extensions: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 Every merge writes only the rows that it changes, and can be repeated after a failure or by mistake.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.functions.binding import struct_of
 from billfold.operators.groups import first_per_key, last_per_key
 from billfold.operators.ingest import earliest_copies, readable_files, with_content_hash
 from billfold.operators.invoices import key_fields, typed_replies
-from billfold.operators.quality import labels_by_document
+from billfold.operators.labels import LABEL_TYPE, corrected_fields, labels_by_document
 from billfold.operators.replies import as_attempts, is_usable
 from billfold.session import cut_lineage
 from billfold.sources.versioned import VersionedTable
@@ -136,25 +137,22 @@ class BestReplies:
 class CorrectedInvoices:
     """The key fields of every reply, each overridden by the newest value that a person keyed in for it."""
 
-    _LABEL = "struct<labeled_at: timestamp, label_id: bigint, field_value: string>"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.table = VersionedTable(spark, folder, ["content_hash"])
 
     def load(self, replies: DataFrame) -> None:
         """Start from what was extracted; unusable replies have null fields."""
-        fields = key_fields()
         extracted = typed_replies(replies).select(
             "content_hash",
-            F.struct(*(value.alias(name) for name, value in fields.items())).alias("extracted"),
-            F.struct(*(F.lit(None).cast(self._LABEL).alias(name) for name in fields)).alias("labels"),
+            struct_of(**key_fields()).alias("extracted"),
+            struct_of(**dict.fromkeys(key_fields(), F.lit(None).cast(LABEL_TYPE))).alias("labels"),
         )
         self.table.replace(self._corrected(extracted))
 
     def merge(self, labels: DataFrame) -> None:
         """Apply labels to the stored rows. A null label clears its field; an outdated one changes nothing."""
         newest = labels_by_document(labels).withColumnRenamed("labels", "new")
-        merged = F.struct(*(F.greatest(f"new.{name}", f"labels.{name}").alias(name) for name in key_fields()))
+        merged = struct_of(**{name: F.greatest(f"new.{name}", f"labels.{name}") for name in key_fields()})
         labeled = self.table.read().select("content_hash", "extracted", "labels").join(newest, "content_hash")
         self.table.upsert(self._corrected(labeled.withColumn("labels", merged)))
 
@@ -164,16 +162,5 @@ class CorrectedInvoices:
 
     @staticmethod
     def _corrected(rows: DataFrame) -> DataFrame:
-        extracted, labels, names = F.col("extracted"), F.col("labels"), list(key_fields())
-
-        def value(name: str) -> Column:
-            return F.when(labels[name].isNull(), extracted[name]).otherwise(labels[name]["field_value"])
-
-        return rows.select(
-            "content_hash",
-            *(value(name).alias(name) for name in names),
-            sum(labels[name].isNotNull().cast("int") for name in names).alias("reviewed_fields"),
-            sum((~value(name).eqNullSafe(extracted[name])).cast("int") for name in names).alias("corrected_fields"),
-            extracted,
-            labels,
-        )
+        extracted, labels = F.col("extracted"), F.col("labels")
+        return rows.select("content_hash", *corrected_fields(extracted, labels), extracted, labels)

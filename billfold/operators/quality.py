@@ -12,10 +12,9 @@ from billfold.operators.columns import numbered
 from billfold.operators.extract import HEADER_RULES, LabelRules
 from billfold.operators.groups import last_per_key
 from billfold.operators.invoices import all_serials, key_fields, number_key, seller_key
+from billfold.operators.labels import current_labels
 from billfold.session import cut_lineage
 
-LABEL_ORDER = ("labeled_at", "label_id")
-
 TRACKED_FIELDS = (
     "invoice.invoiceNumber",
     "invoice.invoiceDate",
@@ -33,19 +32,6 @@ TRACKED_FIELDS = (
 )
 
 
-def current_labels(labels: DataFrame) -> DataFrame:
-    """The newest label for each document and key field."""
-    known = labels.where(F.col("field_name").isin(*key_fields()))
-    return last_per_key(known, ["content_hash", "field_name"], LABEL_ORDER)
-
-
-def labels_by_document(labels: DataFrame) -> DataFrame:
-    """For each labeled document, ``labels``: a struct with each key field's newest label, null if it has none."""
-    label = F.struct(*LABEL_ORDER, "field_value")
-    newest = (F.max(F.when(F.col("field_name") == name, label)).alias(name) for name in key_fields())
-    return labels.groupBy("content_hash").agg(F.struct(*newest).alias("labels"))
-
-
 def fill_rates(invoices: DataFrame) -> DataFrame:
     """How often each endpoint delivers each of the ``TRACKED_FIELDS``, by the ``month`` of its replies."""
     fields = invoices.select(*TRACKED_FIELDS).schema

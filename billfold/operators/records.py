@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billfold.functions.binding import struct_of
 from billfold.functions.variants import parse_object
 from billfold.operators.columns import with_costly_column
 from billfold.operators.extract import Extractor
 from billfold.operators.groups import last_per_key
 from billfold.operators.invoices import key_fields, typed_replies, with_sections
-from billfold.operators.quality import labels_by_document
+from billfold.operators.labels import corrected_fields, labels_by_document
 from billfold.operators.replies import RESULT, enclosed_object, with_result
 
 
@@ -24,20 +25,9 @@ def best_records(attempts: DataFrame, texts: DataFrame, labels: DataFrame, fallb
     read = typed_replies(fallback.extract(documents.withColumn("text", F.when(~answered, F.col("text")))))
     source = F.when(answered, F.col("source")).when(F.col("usable"), "fallback").otherwise("none")
     chosen = read.select("content_hash", source.alias("source"), F.coalesce("answer", _record()).alias("record"))
-
-    record, keyed_in = F.col("record"), F.col("labels")
-    final = {
-        name: F.when(keyed_in[name].isNull(), record[name]).otherwise(keyed_in[name]["field_value"])
-        for name in key_fields()
-    }
-    return chosen.join(labels_by_document(labels), "content_hash", "left").select(
-        "content_hash",
-        "source",
-        "record.seller_name",
-        "record.currency",
-        *(value.alias(name) for name, value in final.items()),
-        sum((~value.eqNullSafe(record[name])).cast("int") for name, value in final.items()).alias("corrected_fields"),
-    )
+    fields = corrected_fields(F.col("record"), F.col("labels"))
+    labeled = chosen.join(labels_by_document(labels), "content_hash", "left")
+    return labeled.select("content_hash", "source", "record.seller_name", "record.currency", *fields)
 
 
 def _best_answers(attempts: DataFrame) -> DataFrame:
@@ -51,5 +41,4 @@ def _best_answers(attempts: DataFrame) -> DataFrame:
 
 
 def _record() -> Column:
-    fields = {"seller_name": F.col("seller.name"), "currency": F.col("totals.currency"), **key_fields()}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return struct_of(seller_name=F.col("seller.name"), currency=F.col("totals.currency"), **key_fields())

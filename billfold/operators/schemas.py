@@ -1,14 +1,9 @@
-"""Schemas for free-form JSON replies: inferring them from every reply, applying them and watching them drift.
+"""Turning JSON replies into typed columns, by a declared schema or by one that was inferred from them."""
 
-A field path joins keys with dots and marks an array's entries with ``[]``, as in ``lineItems[].unitPrice``.
-Keys are case-sensitive, and those with characters besides ASCII letters, digits and ``_`` are backquoted.
-"""
-
-import json
 import re
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
-from typing import Any, Self
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,25 +20,19 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from billfold.functions.python import try_call
+from billfold.functions.shapes import PATH_STEP
 from billfold.functions.variants import quoted, typed_at
-from billfold.operators.replies import RESULT, usable_replies
-from billfold.session import cut_lineage
+from billfold.operators.replies import RESULT
 
 # A typed table cannot usefully be wider than this; more paths mean that the replies use keys as data.
 MAX_FIELDS = 10_000
 
-_STEP = r"\[\]|\.?`(?:[^`]|``)*+`|\.?[A-Za-z0-9_]+"
-_PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
-_KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", type(None): "null"}
-
 
 def declared_fields(schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
     """One typed column of a reply's ``RESULT`` for each field of a schema, named apart from ``taken``."""
     names = column_names(schema.names, taken)
     return [
-        typed_at(F.col(RESULT), f'$["{field.name}"]', field.dataType).alias(name)
-        for field, name in zip(schema, names)
+        typed_at(F.col(RESULT), f'$["{field.name}"]', field.dataType).alias(name) for field, name in zip(schema, names)
     ]
 
 
@@ -64,60 +53,6 @@ def column_names(keys: Iterable[str], taken: Sequence[str] = ()) -> list[str]:
     return names
 
 
-def observed_fields(replies: DataFrame, keys: Sequence[str] = (), totals: Sequence[Column] = ()) -> DataFrame:
-    """Each ``field_path`` and ``data_type`` in usable replies, once per group of ``keys`` and shape of reply.
-
-    Replies come in few shapes, so they are counted into ``replies`` and any further ``totals`` by shape, and only
-    the shapes are taken apart. Spark's own ``schema_of_variant_agg`` would be the obvious tool, but it merges
-    keys that differ in case, and hides nulls and mixed entries inside arrays.
-    """
-    shape = try_call(_FieldLister(), F.col("info.result"), StringType())["result"]
-    shapes = usable_replies(replies).withColumn("_shape", shape).groupBy(*keys, "_shape")
-    fields = F.from_json("_shape", "array<struct<field_path: string, data_type: string>>")
-    return shapes.agg(F.count("*").alias("replies"), *totals).select("*", F.inline(fields)).drop("_shape")
-
-
-def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The narrowest ``data_type`` for each ``field_path`` that fits all usable replies and any ``known`` types.
-
-    Mixed numbers give 'double'. Any other mix gives 'string', and paths below a string are left out. A
-    path without a value so far is 'null', so that later replies can still decide it.
-    """
-    seen = observed_fields(replies).select("field_path", "data_type")
-    kinds = F.array_remove(F.sort_array(F.collect_set("data_type")), "null")
-    widest = (
-        F.when(F.array_size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("null")))
-        .when(kinds == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
-    everything = seen if known is None else seen.union(known)
-    types = cut_lineage(everything.groupBy("field_path").agg(widest.alias("data_type")))
-
-    steps = F.regexp_extract_all("field_path", F.lit(_STEP), 0)
-    ancestors = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth), ""))
-    strings = types.where(F.col("data_type") == "string").select(F.col("field_path").alias("ancestor"))
-    hidden = types.select("field_path", F.explode(ancestors).alias("ancestor")).join(strings, "ancestor")
-    return types.join(hidden, "field_path", "left_anti")
-
-
-def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
-    """When and how often each endpoint sent each path with each JSON type, and whether the path is declared."""
-    kind = F.col("data_type")
-    json_type = F.when(kind == "struct", "object").when(kind.isin("bigint", "double"), "number").otherwise(kind)
-    period = [F.min("replied_at").alias("first_seen"), F.max("replied_at").alias("last_seen")]
-    return (
-        observed_fields(attempts, ["endpoint"], period)
-        .dropna(subset="data_type")
-        .groupBy("endpoint", "field_path", json_type.alias("json_type"))
-        .agg(
-            F.sum("replies").alias("replies"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .withColumn("declared", F.col("field_path").isin(list(_paths_of(declared))))
-    )
-
-
 class JsonSchema:
     """Inferred field types as the schema of a table: the ``keep`` columns, then one per top-level key.
 
@@ -130,7 +65,7 @@ class JsonSchema:
         self._scalars = {"boolean": BooleanType(), "bigint": LongType(), "double": fractions}
         self._members: dict[str, dict[str, str]] = defaultdict(dict)
         for path in self.types:
-            *above, step = re.findall(_STEP, path)
+            *above, step = re.findall(PATH_STEP, path)
             if step != "[]":
                 key = step.removeprefix(".")
                 self._members["".join(above)][key[1:-1].replace("``", "`") if key[0] == "`" else key] = path
@@ -182,7 +117,7 @@ class JsonSchema:
             name = self._names(at)[at + step]
             return below(F.col(quoted(name)) if value is None else value[name], at + step, rest)
 
-        return below(None, "", re.findall(_STEP, path))
+        return below(None, "", re.findall(PATH_STEP, path))
 
     def _names(self, path: str) -> dict[str, str]:
         members = self._members[path]
@@ -201,64 +136,3 @@ class JsonSchema:
         return StructType(
             [StructField(names[at] if renamed else key, self._type(at, renamed)) for key, at in members.items()]
         )
-
-
-class _FieldLister:
-    """Lists the distinct paths and kinds in a JSON object, as JSON, and remembers the answer for its shape.
-
-    A path with both kinds of number is listed once, as 'double'. An empty array lists its entry path without a kind.
-    """
-
-    _REMEMBERED_SHAPES = 10_000
-
-    def __init__(self) -> None:
-        self._listings: dict[Hashable, str] = {}
-
-    def __call__(self, result: str) -> str:
-        shape = _shape_of(json.loads(result))
-        if shape not in self._listings:
-            if len(self._listings) >= self._REMEMBERED_SHAPES:
-                self._listings.clear()
-            found = set(_fields_of(shape))
-            found -= {(path, "bigint") for path, kind in found if kind == "double"}
-            fields = [{"field_path": path, "data_type": kind} for path, kind in sorted(found, key=str) if path]
-            self._listings[shape] = json.dumps(fields)
-        return self._listings[shape]
-
-
-def _shape_of(value: Any) -> Hashable:
-    """A JSON value without its data: a tuple of members, a set of entries, or the kind of a scalar."""
-    if isinstance(value, dict):
-        return tuple(zip(value, map(_shape_of, value.values())))
-    if isinstance(value, list):
-        return frozenset(map(_shape_of, value))
-    kind = _KINDS[type(value)]
-    return "double" if kind == "bigint" and not -(2**63) <= value < 2**63 else kind
-
-
-def _fields_of(shape: Hashable, path: str = "") -> Iterator[tuple[str, str | None]]:
-    if isinstance(shape, tuple):
-        yield path, "struct"
-        for key, member in shape:
-            yield from _fields_of(member, _member_path(path, key))
-    elif isinstance(shape, frozenset):
-        yield path, "array"
-        for entry in shape or [None]:
-            yield from _fields_of(entry, path + "[]")
-    else:
-        yield path, shape
-
-
-def _paths_of(data_type: DataType, path: str = "") -> Iterator[str]:
-    if path:
-        yield path
-    if isinstance(data_type, ArrayType):
-        yield from _paths_of(data_type.elementType, path + "[]")
-    elif isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _paths_of(field.dataType, _member_path(path, field.name))
-
-
-def _member_path(path: str, key: str) -> str:
-    step = key if _PLAIN_KEY.fullmatch(key) else quoted(key)
-    return f"{path}.{step}" if path else step

@@ -12,7 +12,8 @@ from billfold.operators.extract import Extractor, InvoiceRules, LabelRules, Lang
 from billfold.operators.parse import BuiltinReaders, LayoutModel, Parser, PdfFallback, TextLayerLayout
 from billfold.plans.flow import InvoiceFlow
 from billfold.sources.endpoints import Endpoint, bearer_token
-from billfold.sources.folders import watch_folder
+from billfold.sources.folders import scan_folder, watch_folder
+from billfold.sources.notices import NOTICE_BYTES_PER_BATCH, NOTICE_SCHEMA, fetch_files
 
 PARSERS = {"builtin": BuiltinReaders(), "pdf": PdfFallback(), "text-layer": TextLayerLayout()}
 EXTRACTORS = {"labels": LabelRules(), "invoice": InvoiceRules(), "contacts": PatternRules()}
@@ -25,9 +26,10 @@ _URL_SCHEMES = ("http://", "https://")
 class FlowSettings:
     """Where a flow reads and writes, and how it parses and extracts.
 
-    Files are read from ``root/catalog/schema/volume``, or from ``subfolder`` within it. See ``parser_for`` and
-    ``extractor_for`` for those two settings. Models get the bearer token in ``token_file``, a path on the executors,
-    and are called by at most ``max_tasks`` tasks per stage. Incomplete settings are refused here, before any work.
+    Files are read from ``root/catalog/schema/volume``, or from ``subfolder`` within it. They are found by listing it,
+    unless ``notices`` is a folder of Parquet rows that name them. See ``parser_for`` and ``extractor_for`` for those
+    two settings. Models get the bearer token in ``token_file``, a path on the executors, and are called by at most
+    ``max_tasks`` tasks per stage. Incomplete settings are refused here, before any work.
     """
 
     root: str = ""
@@ -35,6 +37,7 @@ class FlowSettings:
     schema: str = ""
     volume: str = "files"
     subfolder: str = ""
+    notices: str | None = None
     output: str = ""
     parser: str | Parser = "builtin"
     extractor: str | Extractor = ""
@@ -55,6 +58,20 @@ class FlowSettings:
         """The folder to which the paths of files are relative."""
         return "/".join([self.root.rstrip("/"), self.catalog, self.schema, self.volume])
 
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The files that these settings describe, in batch."""
+        if not self.notices:
+            return scan_folder(spark, self.volume_folder, self.subfolder)
+        notices = spark.read.schema(NOTICE_SCHEMA).parquet(self.notices)
+        return fetch_files(notices, self.volume_folder, self.subfolder)
+
+    def watch(self, spark: SparkSession) -> DataFrame:
+        """The same files as a stream."""
+        if not self.notices:
+            return watch_folder(spark, self.volume_folder, self.subfolder)
+        notices = spark.readStream.schema(NOTICE_SCHEMA).option("maxBytesPerTrigger", NOTICE_BYTES_PER_BATCH)
+        return fetch_files(notices.parquet(self.notices), self.volume_folder, self.subfolder)
+
     def flow(self, spark: SparkSession, extensions: DataFrame | None = None) -> InvoiceFlow:
         """The flow that these settings describe."""
         extensions = common_extensions(spark) if extensions is None else extensions
@@ -71,7 +88,7 @@ def run_from_folder(
 ) -> InvoiceFlow:
     """Stream the files of a volume through all stages. A second start reads only what has landed since."""
     flow = settings.flow(spark, extensions)
-    flow.run(watch_folder(spark, settings.volume_folder, settings.subfolder), every)
+    flow.run(settings.watch(spark), every)
     return flow
 
 

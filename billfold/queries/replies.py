@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
 from billfold.operators.documents import reply_texts
+from billfold.operators.inference import field_history, infer_field_types
 from billfold.operators.invoices import INVOICE_SCHEMA, typed_invoices, typed_replies, with_sections
 from billfold.operators.merges import BestReplies
 from billfold.operators.quality import changed_fields
@@ -16,7 +17,7 @@ from billfold.operators.replies import (
     with_failure_reason,
     with_result,
 )
-from billfold.operators.schemas import JsonSchema, field_history, infer_field_types
+from billfold.operators.schemas import JsonSchema
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables
 from billfold.sources.versioned import TableSet, VersionedTable
@@ -79,5 +80,5 @@ def retry_queue(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def reextraction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields that changed when documents were extracted again, to judge a new endpoint."""
+    """List the fields that changed when documents were extracted again, to assess a new endpoint."""
     return changed_fields(*map(typed_invoices, read_tables(spark, data_dir, "extractor_replies", "extractor_retries")))

@@ -12,7 +12,8 @@
     shipping: TRY_CAST(j ->> '$.totals.shipping' AS DECIMAL(18, 2)),
     total: TRY_CAST(j ->> '$.totals.total' AS DECIMAL(18, 2)),
     currency: j ->> '$.totals.currency',
-    lines: CASE WHEN json_type(j, '$.lineItems') = 'ARRAY' THEN list_transform(j -> '$.lineItems[*]', lambda l: {
+    lines: CASE WHEN json_type(j, '$.lineItems') = 'ARRAY' THEN
+    list_transform(json_extract(j, '$.lineItems[*]'), lambda l: {
         line_number: l ->> '$.lineNumber',
         part_number: l ->> '$.manufacturerPartNumber',
         description: l ->> '$.description',

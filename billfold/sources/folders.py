@@ -6,7 +6,7 @@ Paths are relative to the folder. Empty files are not read, nor is anything unde
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.session import small_file_settings, unless_set
@@ -43,6 +43,11 @@ def watch_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataF
     return _relative_to(folder, reader.load(_source(folder, subfolder)))
 
 
+def is_visible() -> Column:
+    """Whether a file is to be read, going by its ``length`` and relative ``path``."""
+    return (F.col("length") > 0) & ~F.col("path").rlike(r"(\A|/)[_.]")
+
+
 def _source(folder: str, subfolder: str) -> str:
     subfolder = subfolder.strip("/")
     if ".." in subfolder.split("/"):
@@ -57,4 +62,4 @@ def _relative_to(folder: str, files: DataFrame) -> DataFrame:
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
-    ).where((F.col("length") > 0) & ~F.col("path").rlike(r"(\A|/)[_.]"))
+    ).where(is_visible())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.operators.documents import reply_texts
-from billfold.operators.groups import last_per_key
-from billfold.operators.ingest import one_per_content, readable_files, thin_copies
+from billfold.operators.groups import last_per_key, thin_repeats
+from billfold.operators.ingest import one_per_content, readable_files
 from billfold.operators.merges import NOTICE_ORDER
 from billfold.operators.parse import LINEAGE
 from billfold.streaming.events import follows_within, interval, once_each
@@ -20,7 +20,7 @@ def unread_files(notices: DataFrame, listed: DataFrame) -> DataFrame:
 
 def drop_recent_copies(notices: DataFrame, horizon: datetime.timedelta) -> DataFrame:
     """Pass each content once within the horizon and then forget it, so that state stops growing."""
-    thinned = thin_copies(readable_files(notices), F.unix_micros("noticed_at"))
+    thinned = thin_repeats(readable_files(notices), "content_hash", F.unix_micros("noticed_at"))
     return thinned.withWatermark("noticed_at", interval(horizon)).dropDuplicatesWithinWatermark(["content_hash"])
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billfold.functions.variants import quoted
+from billfold.operators.inference import infer_field_types
 from billfold.operators.replies import RESULT, with_result
-from billfold.operators.schemas import JsonSchema, infer_field_types
+from billfold.operators.schemas import JsonSchema
 from billfold.session import cut_lineage
 from billfold.sources.versioned import NumberedFolders
 from billfold.streaming.sinks import for_each_batch

@@ -14,7 +14,7 @@ from billfold.queries import flows
 from billfold.sources.tables import read_table, stream_table
 from billfold.sources.versioned import VersionedTable
 from tests import awkward, brute_force
-from tests.helpers import add_rows, file_row, keyed, land, load, rows, sha
+from tests.helpers import add_rows, at, file_row, keyed, land, load, rows, sha
 
 
 def fields_by_hash(data_dir):
@@ -106,6 +106,18 @@ def test_a_folder_of_real_files_gives_the_backfill_fields(spark, awkward_dir, tm
     assert invoices.read().count() == len(expected) + 1
 
 
+def test_a_flow_on_notices_reads_each_path_once_and_nothing_else(spark, tmp_path):
+    settings = settings_in(tmp_path, notices=f"{tmp_path}/volume_files.parquet")
+    land(settings.volume_folder, {"unnoticed": b"Total: 9"})
+    for files in ({"first": b"Total: 1", "placeholder": b""}, {"first": b"Total: 2", "placeholder": b"Total: 3"}):
+        land(settings.volume_folder, files)
+        add_rows(tmp_path, "volume_files", [(path, at(), len(content), None) for path, content in files.items()] * 2)
+        invoices = run_from_folder(spark, settings).table("info_parse").read()
+    assert keyed(invoices.select("path", "total"), "path") == {"first": (1,), "placeholder": (3,)}
+    current = settings.flow(spark).backfill(settings.scan(spark))
+    assert keyed(current.select("path", "total"), "path") == {"first": (2,), "placeholder": (3,)}
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from billfold.operators import schemas
+from billfold.operators.inference import infer_field_types
 from billfold.operators.replies import RESULT, with_result
-from billfold.operators.schemas import JsonSchema, column_names, infer_field_types
+from billfold.operators.schemas import JsonSchema, column_names
 from billfold.queries.replies import infer_json_schema, info_parse_declared, json_parse
 from billfold.sources.tables import SCHEMAS, read_table
 from billfold.sources.versioned import VersionedTable

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from billfold.operators.ingest import file_manifest
 from billfold.session import new_work_folder, shared_folder, unless_set
 from billfold.sources.folders import scan_folder
+from billfold.sources.notices import NOTICE_SCHEMA, fetch_files
 from billfold.sources.tables import read_table
 from billfold.sources.versioned import TableSet, VersionedTable
 from billfold.streaming.manifest import FolderManifest
@@ -45,6 +46,16 @@ def test_a_watched_folder_reads_each_path_once_however_old(spark, tmp_path):
     assert keyed(manifest.read().select("path", "run_no", "content_hash"), "path") == expected
 
 
+def test_noticed_files_are_fetched_like_scanned_ones(spark, tmp_path):
+    folder = tmp_path / "in [1]"
+    land(folder, READ | SKIPPED | {"../outside": b"1", "a/rows.gz": b"not unpacked"})
+    named = [*READ, *READ, *SKIPPED, "../outside", "a/rows.gz", "a/gone"]
+    notices = spark.createDataFrame([(path, at(), 9 * (path != "empty")) for path in named], NOTICE_SCHEMA)
+    scanned = keyed(scan_folder(spark, str(folder)).drop("modification_time"), "path")
+    assert keyed(fetch_files(notices, str(folder)).drop("modification_time"), "path") == scanned | {"a/gone": (0, None)}
+    assert set(keyed(fetch_files(notices, str(folder), "/a/b/"), "path")) == {"a/b/c/d e+f%20.txt"}
+
+
 def test_upserts_replace_by_key_and_compact(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/t [1]", ["id"], compact_after=4)
     assert not table.exists()
