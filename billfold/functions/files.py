@@ -94,7 +94,7 @@ def name_extension(path: Column) -> Column:
 
 def has_extension(path: Column) -> Column:
     """Whether the file name has a dot besides leading ones, unlike ``pdf`` or ``.pdf``."""
-    return F.ltrim(file_name(path), F.lit(".")).contains(".")
+    return file_name(path).rlike("[^.][.]")
 
 
 def top_folder(path: Column) -> Column:

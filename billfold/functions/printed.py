@@ -35,6 +35,13 @@ def address_below(cleaned: Column, labels: Iterable[str]) -> Column:
     return F.array_remove(F.split(lines, "\n"), "")
 
 
+def with_cell_borders(cleaned: Column) -> Column:
+    """A cleaned text with ``|`` put into the item rows whose cells are set off by spaces alone, as in HTML files."""
+    quantity, amount = r"(-?[0-9]++)", r"(-?[0-9,]++\.[0-9]{2})"
+    row = rf"(?md)^([0-9]++) ([^\s|]++) ([^|\n]+) {quantity} {quantity} {amount} {amount}$"
+    return F.regexp_replace(cleaned, row, "$1|$2|$3|$4|$5|$6|$7")
+
+
 def item_count(cleaned: Column) -> Column:
     """The number of item rows in a cleaned text."""
     return F.regexp_count(cleaned, F.lit(_ITEM))

@@ -68,7 +68,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     # Each match is such a word and the wording since the last one.
     stretches = F.regexp_extract_all(_spaced_words(F.col("text")), F.lit(r"\G\D*+[^ ]++"), 0)
     stretch, word = F.col("stretch"), F.col("word")
-    wording = F.rtrim(F.left(stretch, F.length(stretch) - F.length(word)), F.lit(" \n"))
+    wording = F.btrim(F.left(stretch, F.length(stretch) - F.length(word)), F.lit(" \n"))
     cues = F.array(
         feature("line", F.col("line")),
         *(feature(f"last{count}", F.substring_index("line", " ", -count)) for count in (1, 2)),

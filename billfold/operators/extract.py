@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructF
 
 from billfold.functions.binding import let, struct_of
 from billfold.functions.markup import with_printed_tables
-from billfold.functions.printed import address_below, labeled_lines, labeled_value, line_items
+from billfold.functions.printed import address_below, labeled_lines, labeled_value, line_items, with_cell_borders
 from billfold.functions.python import try_call
 from billfold.functions.text import clean_lines, has_lines, has_text
 from billfold.functions.values import MONEY, iso_date, local_date, printed_amount
@@ -158,14 +158,14 @@ class InvoiceRules(Extractor):
     def fields(self, text: Column) -> Column:
         """The invoice in a text, as a struct; null if it has no number, total or line.
 
-        Items may be printed rows or, as the layout model gives them, rows of HTML tables.
+        Items may be printed rows, with or without borders, or rows of HTML tables as the layout model gives them.
         """
 
         def read(cleaned: Column) -> Column:
             labeled = labeled_lines(cleaned, chain.from_iterable(self.wordings.values()))
             return let(labeled, partial(self._invoice, cleaned))
 
-        return let(clean_lines(with_printed_tables(text)), read)
+        return let(with_cell_borders(clean_lines(with_printed_tables(text))), read)
 
     def extract(self, texts: DataFrame) -> DataFrame:
         return _apply_rules(texts, self.fields)

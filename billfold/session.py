@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session suited to the library. Any other session gives the same results."""
     builder = SparkSession.builder.appName("billfold").config(map={**_SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _add_missing(spark, small_file_settings(spark))
+    _apply(spark, _unchosen(spark, small_file_settings(spark)))
     return spark
 
 
@@ -85,18 +85,28 @@ def through_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    added = _add_missing(spark, settings)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, and then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        _apply(spark, settings)
         yield
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        _apply(spark, before)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    return overridden(spark, _unchosen(spark, settings))
 
 
-def _add_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing
+def _unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

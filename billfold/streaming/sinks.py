@@ -1,5 +1,6 @@
 """Starting streams, and the tables that they write."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,16 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from billfold.functions.variants import quoted
-from billfold.session import is_single_machine, small_file_settings, unless_set
+from billfold.session import is_single_machine, overridden, small_file_settings, unless_set
 from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import VersionedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # State such as the set of seen contents outgrows the heap, so it is kept in RocksDB, and each micro-batch
 # uploads only its changes. Counting the rows in state would add a read to every write.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -27,6 +30,9 @@ _MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 def state_partitions(spark: SparkSession) -> int:
     """The number of tasks that a new stream's state is split over for good: the session's choice if it made one.
@@ -51,16 +57,11 @@ def run_stream(
     ``emits_on_timeout`` is for streams that produce rows when the watermark passes, and so need a
     micro-batch even without new input. The others release old state with their next input.
     """
-    settings = {
-        **small_file_settings(spark),
-        **_STATE_SETTINGS,
-        **(_MOUNTED_DISK_SETTINGS if Location(spark, checkpoint).qualified().startswith("file:") else {}),
-        "spark.sql.shuffle.partitions": str(state_partitions(spark)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_timeout).lower(),
-    }
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with unless_set(spark, settings):
-        query = triggered.option("checkpointLocation", checkpoint).start()
+    needed = {_NO_DATA_BATCHES: "true"} if emits_on_timeout else {}
+    with unless_set(spark, small_file_settings(spark)):
+        with _STARTING, unless_set(spark, _preferred_settings(spark, checkpoint)), overridden(spark, needed):
+            query = triggered.option("checkpointLocation", checkpoint).start()
         if not every:
             try:
                 query.awaitTermination()
@@ -126,3 +127,12 @@ class AppendTable:
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._description.read_json()["schema"])
+
+
+def _preferred_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions(spark)), _NO_DATA_BATCHES: "false"}
+    if spark.conf.get(_STATE_STORE, None) in (None, _STATE_SETTINGS[_STATE_STORE]):
+        settings |= _STATE_SETTINGS
+    if Location(spark, checkpoint).qualified().startswith("file:"):
+        settings |= _MOUNTED_DISK_SETTINGS
+    return settings

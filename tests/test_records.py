@@ -2,9 +2,14 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from billfold.operators.extract import InvoiceRules
+from billfold.operators.invoices import reconcile
+from billfold.plans.flow import InvoiceFlow
 from billfold.queries.invoices import invoice_best_record
 from billfold.queries.sql import statement
+from billfold.sources.tables import read_tables
 from tests import awkward, brute_force
 from tests.helpers import add_rows, at, keyed, reply_row, run_sql
 
@@ -67,6 +72,15 @@ def test_printed_rows_and_html_tables_give_the_same_invoice(spark):
     }
 
 
+def test_the_rules_read_items_that_add_up_from_every_kind_of_file(spark, sample_dir, tmp_path):
+    files, extensions = read_tables(spark, sample_dir, "volume_files", "mime_extensions")
+    invoices = InvoiceFlow(spark, str(tmp_path), extensions, extractor=InvoiceRules()).backfill(files)
+    checked = reconcile(invoices).dropna(subset="lines_ok").join(invoices, "content_hash")
+    shares = keyed(checked.groupBy("mime_type").agg(F.avg(F.col("lines_ok").cast("int"))), "mime_type")
+    assert shares.keys() >= {"application/pdf", "image/svg+xml", "text/html", "text/plain"}
+    assert all(share > 0.8 for (share,) in shares.values()), shares
+
+
 def test_each_record_comes_from_the_best_source(spark, tmp_path):
     def answer(number):
         return json.dumps({"invoice": {"invoiceNumber": number}, "totals": {"total": 5}})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from billfold.operators.parse import match_stages
 from billfold.queries import stages, streams
 from billfold.queries.sql import statement
+from billfold.session import overridden
 from billfold.sources import tables
 from billfold.sources.tables import read_table, stream_tables
 from billfold.streaming.arrivals import match_replies_within
@@ -186,6 +187,18 @@ def test_a_backlog_in_several_micro_batches_gives_the_same_rows(spark, awkward_d
     assert_same_table(getattr(streams, name)(spark, awkward_dir), run_sql(awkward_dir, statement(name)))
 
 
+def test_alerts_do_not_depend_on_the_streaming_settings_of_the_session(spark, awkward_dir):
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    chosen = {
+        "spark.sql.streaming.stateStore.providerClass": in_memory,
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with overridden(spark, chosen):
+        alerts = streams.stream_stalled_documents(spark, awkward_dir)
+        assert {name: spark.conf.get(name) for name in chosen} == chosen
+    assert_same_table(alerts, run_sql(awkward_dir, statement("stream_stalled_documents")))
+
+
 def test_a_replayed_micro_batch_is_not_typed_twice(spark, awkward_dir, tmp_path):
     streams.stream_schema_evolution(spark, awkward_dir, f"{tmp_path}/first")
     copy_as_if_crashed(tmp_path / "first", tmp_path / "crashed")
