@@ -63,7 +63,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, broadcast_limit: int = 32 << 20
 ) -> DataFrame:
-    """Inner-join rows with a stored table that has few rows per key.
+    """Inner-join rows with a table that is cheap to read and has few rows per key.
 
     The table is measured, and broadcast if it takes at most ``broadcast_limit`` bytes as JSON. A larger one
     is joined through salts, at the cost of a second pass over the rows.

@@ -1,13 +1,14 @@
 """Stored tables that are kept current by merging batches into them.
 
-Every merge writes only the rows that it changes, and can be repeated after a failure or by mistake.
+Every merge writes only the rows that it changes, and can be repeated after a failure or by mistake. The stored
+table is first narrowed to the keys of the batch, so a small batch scans it but does not shuffle it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import struct_of
-from billfold.operators.groups import first_per_key, last_per_key
+from billfold.operators.groups import first_per_key, join_lookup, last_per_key
 from billfold.operators.ingest import earliest_copies, readable_files, with_content_hash
 from billfold.operators.invoices import key_fields, typed_replies
 from billfold.operators.labels import LABEL_TYPE, corrected_fields, labels_by_document
@@ -39,12 +40,13 @@ class ContentCatalog:
         placed = cut_lineage(first_per_key(notices, self.places.keys, NOTICE_ORDER))
         self.places.upsert(placed.select(*self._PLACE))
 
-        stored = self.contents.read().select(
+        touched = placed.select("content_hash").distinct()
+        stored = self.contents.rows_for(touched).select(
             "content_hash",
             F.struct("path", "modification_time", "origin").alias("known"),
             F.col("path_count").alias("known_count"),
         )
-        counts = self.places.read().groupBy("content_hash").agg(F.count("*").alias("path_count"))
+        counts = _recount(self.places, touched, "path_count")
         arrived = F.struct("path", "modification_time", F.lit("arrival").alias("origin"))
         changed = (
             first_per_key(placed, ["content_hash"], NOTICE_ORDER)
@@ -82,7 +84,7 @@ class CurrentFiles:
     def merge(self, arrivals: DataFrame) -> None:
         """Apply each path's newest notice, unless a still newer one has been applied before."""
         notices = with_content_hash(arrivals).select(*self._FILE, F.struct(*NOTICE_ORDER).alias("notice"))
-        stored = self.table.read().select("path", "listed_hash", "status", F.col("notice").alias("applied"))
+        stored = self.table.rows_for(arrivals).select("path", "listed_hash", "status", F.col("notice").alias("applied"))
         status = (
             F.when(F.coalesce("status", F.lit("new")) == "new", "new")
             .when(F.col("content_hash").eqNullSafe(F.col("listed_hash")), "same")
@@ -118,11 +120,10 @@ class BestReplies:
         """Take in later replies. A good result is never replaced with a failure."""
         calls = retries.select("content_hash", F.col("request_id").cast("string").alias("call"))
         self.calls.upsert(calls.distinct())
-        attempts = self.calls.read().groupBy("content_hash").agg(F.count("*").alias("attempts"))
         retried = retries.select("content_hash").distinct()
-        rivals = self.best.read().drop("attempts").join(retried, "content_hash", "left_semi")
+        rivals = self.best.rows_for(retried).drop("attempts")
         winners = last_per_key(rivals.unionByName(self._candidates(retries)), ["content_hash"], self._RANK)
-        self.best.upsert(winners.join(attempts, "content_hash"))
+        self.best.upsert(winners.join(_recount(self.calls, retried, "attempts"), "content_hash"))
 
     def read(self) -> DataFrame:
         """The best replies, with the number of ``attempts`` made for each content."""
@@ -164,3 +165,9 @@ class CorrectedInvoices:
     def _corrected(rows: DataFrame) -> DataFrame:
         extracted, labels = F.col("extracted"), F.col("labels")
         return rows.select("content_hash", *corrected_fields(extracted, labels), extracted, labels)
+
+
+def _recount(table: VersionedTable, contents: DataFrame, name: str) -> DataFrame:
+    """The number of rows that a table, keyed by content and something else, holds for each of some contents."""
+    rows = join_lookup(table.read(), contents, ["content_hash"], spread_by=table.keys[-1])
+    return rows.groupBy("content_hash").agg(F.count("*").alias(name))

@@ -181,7 +181,7 @@ def match_stages(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Every stage carries the file's ``ingested_at`` and appends in that order. With it in the key, a
     stream forgets a row once both sides have moved past it, and so waits for a slow side however long
-    that takes without keeping matched rows. This relies on each micro-batch taking all that a table holds.
+    that takes without keeping matched rows. This relies on both sides being read in that order too.
     """
     left, right = (side.withWatermark("ingested_at", CLOCK_SLACK) for side in (left, right))
     return left.join(right, ["content_hash", "ingested_at"])

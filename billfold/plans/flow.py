@@ -19,6 +19,10 @@ STAGES = ("file_ingest", "file_convert", "file_parse", "text_extract", "info_ext
 
 STAGE_PROPERTIES = {"file_parse": {"quality": "silver"}}
 
+# The stages that are joined back to the ingest table. Unlike its files, theirs mix times of ingestion, so they are in
+# time order only if each micro-batch takes all that is new.
+_JOINED_BACK = ("file_convert", "file_parse")
+
 
 @dataclass(frozen=True)
 class InvoiceFlow:
@@ -98,7 +102,7 @@ class InvoiceFlow:
 
     def _rows_for(self, stage: str, files: DataFrame) -> DataFrame:
         def upstream(name: str) -> DataFrame:
-            return self.table(name).stream()
+            return self.table(name).stream(bounded=name not in _JOINED_BACK)
 
         match stage:
             case "file_ingest":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billfold.operators.groups import first_per_key
 from billfold.operators.replies import as_attempts, usable_replies
-from billfold.session import new_work_folder
+from billfold.session import new_work_folder, state_partitions
 from billfold.sources.tables import read_table, stream_table, stream_tables
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming.arrivals import drop_recent_copies, match_replies_within
@@ -20,7 +20,7 @@ from billfold.streaming.events import ANY_LATENESS
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.monitors import StallWatch, failure_rates, hourly_intake
 from billfold.streaming.register import InvoiceRegister
-from billfold.streaming.sinks import AppendTable, state_partitions, upsert_stream
+from billfold.streaming.sinks import AppendTable, upsert_stream
 
 
 def dedupe_bounded(

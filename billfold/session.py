@@ -1,4 +1,4 @@
-"""Spark sessions, and the shared folder in which jobs keep checkpoints and working tables."""
+"""Spark sessions, their settings, and the shared folder in which jobs keep checkpoints and working tables."""
 
 import tempfile
 import uuid
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billfold.sources.storage import literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_PER_TASK = 64 << 20
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,6 +47,22 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a new stream's state is split over for good: the session's choice if it made one.
+
+    Adaptive execution cannot correct this number later, and Spark's fixed 200 suits neither a laptop nor a large
+    cluster.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or (cores if is_single_machine(spark) else max(200, 2 * cores)))
+
+
+def bounded_batches(spark: SparkSession) -> dict[str, int]:
+    """Reader options that cut a backlog into micro-batches, so that a failure loses the work of only one."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_TASK * state_partitions(spark)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 

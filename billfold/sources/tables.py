@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.session import bounded_batches
 from billfold.sources.storage import Location, literal_glob
 
 _FILE = "path string, modification_time timestamp, length bigint, content binary"
@@ -21,9 +22,6 @@ SCHEMAS = {
     "type_labels": "path string, mime_type string",
 }
 
-# A backlog is streamed in micro-batches of this size, so that a failure loses no more than one of them.
-BYTES_PER_BATCH = 256 << 30
-
 # A file is dealt out to the cores if each gets a share between these sizes. Less is not worth a shuffle, and
 # more is enough for Spark to split the file itself.
 _SPREAD_BYTES_PER_CORE = range(48 << 10, 8 << 20)
@@ -47,7 +45,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool =
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """An input table as a stream, whether it is one file or a folder that keeps getting files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bounded_batches(spark))
     # The file source takes a plain path for a folder; written as a one-name glob, it may be a file too.
     rows = reader.parquet(f"{literal_glob(str(data_dir))}/{{{name}.parquet}}")
     return _spread_if_small(rows, f"{data_dir}/{name}.parquet") if spread else rows

@@ -87,6 +87,10 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.folder}")
         return self._newest_rows(saved["schema"], list(saved["sizes"]))
 
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in a batch."""
+        return self.read().join(batch.select(self.keys).distinct(), self.keys, "left_semi")
+
     def replace(self, rows: DataFrame, note: Any = None) -> Self:
         """Make these rows the whole table."""
         self._add_part(rows, {}, note)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billfold.operators.extract import Extractor
 from billfold.operators.pages import assemble_pages
+from billfold.session import bounded_batches
 from billfold.sources.storage import Location, literal_glob
 from billfold.streaming.sinks import AppendTable
 
@@ -26,7 +27,8 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(literal_glob(self.folder))
+        reader = self.spark.readStream.schema(self.schema).options(**bounded_batches(self.spark))
+        return reader.parquet(literal_glob(self.folder))
 
 
 def extract_from_pages(pages: DataFrame, extractor: Extractor, folder: str) -> DataFrame:

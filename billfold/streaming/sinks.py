@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from billfold.functions.variants import quoted
-from billfold.session import is_single_machine, overridden, small_file_settings, unless_set
+from billfold.session import bounded_batches, overridden, small_file_settings, state_partitions, unless_set
 from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import VersionedTable
 
@@ -34,17 +34,6 @@ _MOUNTED_DISK_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a new stream's state is split over for good: the session's choice if it made one.
-
-    Adaptive execution cannot correct this number later, and Spark's fixed 200 suits neither a laptop nor a large
-    cluster.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or (cores if is_single_machine(spark) else max(200, 2 * cores)))
-
-
 def run_stream(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -108,9 +97,10 @@ class AppendTable:
         """The rows of all finished micro-batches."""
         return self.spark.read.schema(self._schema()).parquet(literal_glob(self.folder))
 
-    def stream(self) -> DataFrame:
-        """The table as a stream; each micro-batch takes all that has been appended since the last."""
-        return self.spark.readStream.schema(self._schema()).parquet(literal_glob(self.folder))
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """The table as a stream, oldest files first. Unless ``bounded``, each micro-batch takes all that is new."""
+        options = bounded_batches(self.spark) if bounded else {}
+        return self.spark.readStream.schema(self._schema()).options(**options).parquet(literal_glob(self.folder))
 
     def properties(self) -> dict[str, str]:
         """The table's properties, such as a quality tier. Those of its first start are saved, and hold for good."""

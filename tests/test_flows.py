@@ -11,6 +11,7 @@ from billfold.operators.extract import Extractor, LabelRule, LabelRules
 from billfold.plans.flow import STAGES, InvoiceFlow
 from billfold.plans.settings import FlowSettings, common_extensions, run_from_folder
 from billfold.queries import flows
+from billfold.session import overridden
 from billfold.sources.tables import read_table, stream_table
 from billfold.sources.versioned import VersionedTable
 from tests import awkward, brute_force
@@ -44,6 +45,17 @@ def test_the_fused_stream_gives_the_same_fields(spark, data_dir):
     assert keyed(flows.invoice_flow_fused(spark, data_dir).drop("path")) == fields_by_hash(data_dir)
 
 
+def test_the_stages_give_the_same_fields_one_file_per_micro_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("billfold.session.BATCH_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("billfold.operators.parse.CLOCK_SLACK", "1 millisecond")
+    flow = InvoiceFlow(spark, str(tmp_path), read_table(spark, awkward_dir, "mime_extensions"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
+        queries = flow.run(stream_table(spark, awkward_dir, "volume_files"))
+    assert all(query.lastProgress["batchId"] > 0 for query in queries)
+    invoices = flow.table("info_parse").read()
+    assert keyed(invoices.drop("modification_time", "length", "path")) == fields_by_hash(awkward_dir)
+
+
 def test_pdf_fallback_flow(spark, data_dir):
     assert keyed(flows.invoice_flow_pdf_fallback(spark, data_dir).drop("path")) == {
         key: brute_force.header_fields(brute_force.pdf_text(file["content"]))

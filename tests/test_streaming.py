@@ -11,7 +11,6 @@ from billfold.operators.parse import match_stages
 from billfold.queries import stages, streams
 from billfold.queries.sql import statement
 from billfold.session import overridden
-from billfold.sources import tables
 from billfold.sources.tables import read_table, stream_tables
 from billfold.streaming.arrivals import match_replies_within
 from billfold.streaming.monitors import StallWatch
@@ -183,7 +182,7 @@ def test_after_a_restart_alerts_resume_once_both_feeds_deliver_again(spark, tmp_
 
 @pytest.mark.parametrize("name", ["stream_stalled_documents", "stream_bounded_join", "stream_error_rate"])
 def test_a_backlog_in_several_micro_batches_gives_the_same_rows(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr("billfold.session.BATCH_BYTES_PER_TASK", 1)
     assert_same_table(getattr(streams, name)(spark, awkward_dir), run_sql(awkward_dir, statement(name)))
 
 
