@@ -98,6 +98,8 @@ class Extractor(ABC):
 
     # The shape of the JSON results; None if it has to be inferred from them.
     result_schema: StructType | None = None
+    # Whether texts are sent to a service, which makes a lost micro-batch costly.
+    calls_model: bool = False
 
     @abstractmethod
     def extract(self, texts: DataFrame) -> DataFrame:
@@ -212,6 +214,7 @@ class LanguageModel(Extractor):
     endpoint: Endpoint
     model: str
     result_schema = INVOICE_SCHEMA
+    calls_model = True
 
     def extract(self, texts: DataFrame) -> DataFrame:
         instructions = (

@@ -42,6 +42,8 @@ class Parser(ABC):
 
     # Whether reading a copy again costs less than shuffling the bytes to drop copies first.
     is_cheap: ClassVar[bool] = True
+    # Whether files are sent to a service, which makes a lost micro-batch costly.
+    calls_model: ClassVar[bool] = False
     # The conversions that give this parser something it can read.
     converters: ClassVar[Sequence[Converter]] = (SVG_TEXT,)
 
@@ -142,6 +144,7 @@ class LayoutModel(Parser):
 
     endpoint: Endpoint
     is_cheap = False
+    calls_model = True
     converters = (SVG_PICTURE,)
 
     def read_originals(self, files: DataFrame) -> DataFrame:

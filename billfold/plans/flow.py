@@ -11,6 +11,7 @@ from billfold.operators.convert import Converter, convert_files, with_conversion
 from billfold.operators.extract import Extractor, LabelRules, type_results
 from billfold.operators.ingest import ingest_files, one_per_content, readable_files, with_file_type
 from billfold.operators.parse import LINEAGE, BuiltinReaders, Parser, extract_texts, parse_files
+from billfold.session import bounded_batches
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.sinks import AppendTable
@@ -19,10 +20,6 @@ STAGES = ("file_ingest", "file_convert", "file_parse", "text_extract", "info_ext
 
 STAGE_PROPERTIES = {"file_parse": {"quality": "silver"}}
 
-# The stages that are joined back to the ingest table. Unlike its files, theirs mix times of ingestion, so they are in
-# time order only if each micro-batch takes all that is new.
-_JOINED_BACK = ("file_convert", "file_parse")
-
 
 @dataclass(frozen=True)
 class InvoiceFlow:
@@ -101,8 +98,13 @@ class InvoiceFlow:
                 table.register(f"{database}.{stage}")
 
     def _rows_for(self, stage: str, files: DataFrame) -> DataFrame:
-        def upstream(name: str) -> DataFrame:
-            return self.table(name).stream(bounded=name not in _JOINED_BACK)
+        def upstream(name: str, calls_model: bool = False) -> DataFrame:
+            return self.table(name).stream(**bounded_batches(self.spark, calls_model))
+
+        # Unlike those of the ingest table, the files of the tables that are joined back to it mix times of
+        # ingestion. They are in time order only if each micro-batch takes all that is new.
+        def joined_back(name: str) -> DataFrame:
+            return self.table(name).stream()
 
         match stage:
             case "file_ingest":
@@ -110,11 +112,12 @@ class InvoiceFlow:
             case "file_convert":
                 return convert_files(upstream("file_ingest"), self._converters())
             case "file_parse":
-                return parse_files(upstream("file_ingest"), upstream("file_convert"), self.parser)
+                ingested = upstream("file_ingest", self.parser.calls_model)
+                return parse_files(ingested, joined_back("file_convert"), self.parser)
             case "text_extract":
-                return extract_texts(upstream("file_ingest"), upstream("file_parse"))
+                return extract_texts(upstream("file_ingest"), joined_back("file_parse"))
             case "info_extract":
-                return self.extractor.extract(upstream("text_extract"))
+                return self.extractor.extract(upstream("text_extract", self.extractor.calls_model))
             case _ if self.extractor.result_schema is None:
                 return upstream("info_extract").withColumn("error_message", F.col("info.error_message"))
             case _:

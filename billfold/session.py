@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from billfold.sources.storage import literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+# How much input a micro-batch takes. Calls to a model are slow and paid for, so their progress is saved far sooner.
 BATCH_BYTES_PER_TASK = 64 << 20
+MODEL_BATCH_BYTES_PER_TASK = 1 << 20
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,9 +61,10 @@ def state_partitions(spark: SparkSession) -> int:
     return int(chosen or (cores if is_single_machine(spark) else max(200, 2 * cores)))
 
 
-def bounded_batches(spark: SparkSession) -> dict[str, int]:
+def bounded_batches(spark: SparkSession, calls_model: bool = False) -> dict[str, int]:
     """Reader options that cut a backlog into micro-batches, so that a failure loses the work of only one."""
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_TASK * state_partitions(spark)}
+    per_task = MODEL_BATCH_BYTES_PER_TASK if calls_model else BATCH_BYTES_PER_TASK
+    return {"maxBytesPerTrigger": per_task * state_partitions(spark)}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -51,8 +51,8 @@ class Endpoint:
     transport: Transport = field(default=http_post, repr=False)
 
     def throttled(self, rows: DataFrame) -> DataFrame:
-        """Rows with a distinct ``content_hash``, split evenly over as many tasks as may call the service."""
-        return rows.repartition(self.max_tasks, "content_hash") if self.max_tasks else rows
+        """Rows dealt out evenly, however few bytes they have, to as many tasks as may call the service."""
+        return rows.repartition(self.max_tasks or rows.sparkSession.sparkContext.defaultParallelism)
 
     def post(self, body: bytes, content_type: str) -> str:
         """Send a request. Outages and rate limits are retried with growing pauses; other errors raise."""

@@ -25,9 +25,9 @@ class Inbox:
         fresh = rows.join(delivered.select(self.key), self.key, "left_anti")
         fresh.select(delivered.columns).write.mode("append").parquet(self.folder)
 
-    def stream(self) -> DataFrame:
-        """The delivered rows as a stream."""
-        reader = self.spark.readStream.schema(self.schema).options(**bounded_batches(self.spark))
+    def stream(self, calls_model: bool = False) -> DataFrame:
+        """The delivered rows as a stream, in smaller micro-batches if a model is called on them."""
+        reader = self.spark.readStream.schema(self.schema).options(**bounded_batches(self.spark, calls_model))
         return reader.parquet(literal_glob(self.folder))
 
 
@@ -40,5 +40,5 @@ def extract_from_pages(pages: DataFrame, extractor: Extractor, folder: str) -> D
     texts = Inbox(pages.sparkSession, f"{folder}/texts", "content_hash string, text string", "content_hash")
     texts.deliver(assemble_pages(pages))
     replies = AppendTable(pages.sparkSession, f"{folder}/info_extract")
-    replies.append(extractor.extract(texts.stream()))
+    replies.append(extractor.extract(texts.stream(extractor.calls_model)))
     return replies.read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from billfold.functions.variants import quoted
-from billfold.session import bounded_batches, overridden, small_file_settings, state_partitions, unless_set
+from billfold.session import overridden, small_file_settings, state_partitions, unless_set
 from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import VersionedTable
 
@@ -97,9 +97,8 @@ class AppendTable:
         """The rows of all finished micro-batches."""
         return self.spark.read.schema(self._schema()).parquet(literal_glob(self.folder))
 
-    def stream(self, bounded: bool = True) -> DataFrame:
-        """The table as a stream, oldest files first. Unless ``bounded``, each micro-batch takes all that is new."""
-        options = bounded_batches(self.spark) if bounded else {}
+    def stream(self, **options: int) -> DataFrame:
+        """The table as a stream. A micro-batch takes all new files, or the oldest of them if the options limit it."""
         return self.spark.readStream.schema(self._schema()).options(**options).parquet(literal_glob(self.folder))
 
     def properties(self) -> dict[str, str]:

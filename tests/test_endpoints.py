@@ -19,7 +19,7 @@ from billfold.queries.documents import scan_layout_parse
 from billfold.queries.extraction import kie_invoice, model_extract
 from billfold.queries.sql import statement
 from billfold.sources.endpoints import Endpoint
-from billfold.sources.tables import read_table
+from billfold.sources.tables import read_table, stream_table
 from tests import awkward, brute_force
 from tests.helpers import add_rows, file_row, keyed, rows, run_sql, sha
 
@@ -148,6 +148,29 @@ def test_each_scan_is_sent_once_and_drawings_go_as_pictures(spark, tmp_path):
     assert len(list(calls.iterdir())) == 3 + 4
 
 
+def test_the_staged_flow_asks_both_models_once_per_content(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def transport(url, body, headers, timeout):
+        (calls / uuid.uuid4().hex).write_text(url)
+        if url.endswith("layout"):
+            return json.dumps({"document": {"elements": [{"content": body[1:4].decode()}]}}).encode()
+        invoice = {"invoice": {"invoiceNumber": json.loads(body)["messages"][1]["content"]}}
+        return json.dumps({"choices": [{"message": {"content": json.dumps(invoice)}}]}).encode()
+
+    layout, chat = (Endpoint(f"{URL}/{name}", transport=transport) for name in ("layout", "chat"))
+    output, extensions = f"{tmp_path}/out", common_extensions(spark)
+    flow = InvoiceFlow(spark, output, extensions, LayoutModel(layout), LanguageModel(chat, "small"))
+    contents = {"scan": b"%PDF", "drawing": awkward.SVG.encode(), "note": b"plain"}
+    for copy in ("", "later "):
+        add_rows(tmp_path, "volume_files", [file_row(copy + path, content) for path, content in contents.items()])
+        flow.run(stream_table(spark, tmp_path, "volume_files"))
+    invoices = flow.table("info_parse").read().select("path", "invoice.invoiceNumber", "error_message")
+    assert keyed(invoices, "path") == {"scan": ("PDF", None), "drawing": ("PNG", None), "note": (None, "empty text")}
+    assert sorted(call.read_text() for call in calls.iterdir()) == [chat.url] * 2 + [layout.url] * 2
+
+
 def test_without_a_layout_model_pdfs_keep_all_their_text_and_scans_say_why_not(spark, data_dir):
     elements = defaultdict(list)
     for row in rows(scan_layout_parse(spark, data_dir).orderBy("position")):
