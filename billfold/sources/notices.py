@@ -28,8 +28,8 @@ _FILES_IN_MEMORY = 64
 def fetch_files(notices: DataFrame, folder: str, subfolder: str = "", reads_per_task: int = 16) -> DataFrame:
     """The files behind a batch or stream of notices, each path once, as ``scan_folder`` would give them.
 
-    A file that is gone or forbidden gets null ``content``. Any other failure to read it fails the task, so that
-    Spark tries again and an outage of the storage loses nothing.
+    A file that is gone gets null ``content``. Any other failure to read it fails the task, so that an outage of
+    the storage or an expired credential loses nothing.
     """
     prefix = f"{subfolder.strip('/')}/".lstrip("/")
     wanted = notices.where(is_visible() & F.col("path").startswith(prefix)).select("path", "modification_time")
@@ -52,7 +52,7 @@ def _with_contents(root: str, threads: int, batches: Iterator[pa.RecordBatch]) -
         try:
             with system.open_input_file(f"{base}/{path}") as file:
                 return file.read()
-        except (FileNotFoundError, PermissionError):
+        except FileNotFoundError:
             return None
 
     with ThreadPoolExecutor(threads) as pool:

@@ -56,6 +56,13 @@ def test_noticed_files_are_fetched_like_scanned_ones(spark, tmp_path):
     assert set(keyed(fetch_files(notices, str(folder), "/a/b/"), "path")) == {"a/b/c/d e+f%20.txt"}
 
 
+def test_a_noticed_path_that_cannot_be_read_fails_instead_of_being_skipped(spark, tmp_path):
+    (tmp_path / "not a file").mkdir()
+    notices = spark.createDataFrame([("not a file", at(), 1)], NOTICE_SCHEMA)
+    with pytest.raises(PySparkException, match="not a file"):
+        fetch_files(notices, str(tmp_path)).collect()
+
+
 def test_upserts_replace_by_key_and_compact(spark, tmp_path):
     table = VersionedTable(spark, f"{tmp_path}/t [1]", ["id"], compact_after=4)
     assert not table.exists()
