@@ -39,8 +39,9 @@ def html_blocks(html: Column) -> Column:
             F.trim(F.regexp_replace(content, r"\s(?:\s+|(?<! ))", " ")).alias("content"),
         )
 
-    pattern = rf"<(?i){_BLOCK}{_TAG_END}(?:[^<]++|<(?!/?{_BLOCK}{_TAG_END}))*+"
-    blocks = F.regexp_extract_all(_visible(html), F.lit(pattern), 0)
+    from_tag_to_tag = rf"<(?i)/?{_BLOCK}{_TAG_END}(?:[^<]++|<(?!/?{_BLOCK}{_TAG_END}))*+"
+    pieces = F.regexp_extract_all(_visible(html), F.lit(from_tag_to_tag), 0)
+    blocks = F.filter(pieces, lambda piece: ~piece.startswith("</"))
     return F.filter(F.transform(blocks, element), lambda found: found["content"] != "")
 
 

@@ -217,6 +217,7 @@ WEB_PAGES = [
     "",
     "<P class=a>one\n\t<b>two</b><p>three<li></li><LI>&amp;amp;&nbsp; x</h1>after<pre>no</pre><link><h1>end",
     "<style>p{}</style><p>same</p><p>same</p><!--<p>hidden-->",
+    "<h1>heading</h1 <p>after a damaged closing tag<p>kept",
 ]
 
 LABELS = [
