@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.operators.groups import join_back, salted, salts_seen
-from billfold.session import cut_lineage, through_table
+from billfold.session import cut_lineage, working_tables
 
 
 def link_by_shared_keys(memberships: DataFrame) -> DataFrame:
@@ -24,21 +24,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where(node != other).select(
         F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
-    while True:
-        edges = through_table(edges.distinct())
-        both_ways = salted(edges.union(edges.select(other, node)), "other")
-        neighbours = cut_lineage(_neighbourhoods(both_ways))
-        # The graph is a set of stars once every node with a smaller neighbour has no other.
-        if neighbours.where((smallest < node) & (F.col("degree") > 1)).isEmpty():
-            return edges.select(node, other.alias("component"))
-
-        large_star = join_back(both_ways.where(other > node), neighbours, ["node"]).select(
-            other.alias("node"), F.least(node, smallest).alias("other")
-        )
-        downward = salted(cut_lineage(large_star), "other")
-        edges = join_back(downward, _neighbourhoods(downward), ["node"]).select(
-            F.when(other == smallest, node).otherwise(other).alias("node"), smallest.alias("other")
-        )
+    with working_tables(edges.sparkSession, "components") as store:
+        while True:
+            edges = store(edges.distinct())
+            both_ways = salted(edges.union(edges.select(other, node)), "other")
+            neighbours = store(_neighbourhoods(both_ways))
+            # The graph is a set of stars once every node with a smaller neighbour has no other.
+            if neighbours.where((smallest < node) & (F.col("degree") > 1)).isEmpty():
+                return cut_lineage(edges.select(node, other.alias("component")))
+
+            large_star = join_back(both_ways.where(other > node), neighbours, ["node"]).select(
+                other.alias("node"), F.least(node, smallest).alias("other")
+            )
+            downward = salted(store(large_star), "other")
+            edges = join_back(downward, _neighbourhoods(downward), ["node"]).select(
+                F.when(other == smallest, node).otherwise(other).alias("node"), smallest.alias("other")
+            )
 
 
 def with_component(nodes: DataFrame, memberships: DataFrame) -> DataFrame:

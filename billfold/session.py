@@ -1,16 +1,19 @@
 """Spark sessions, their settings, and the shared folder in which jobs keep checkpoints and working tables."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.sources.storage import literal_glob
+from billfold.sources.storage import Location, literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 # How much input a micro-batch takes. Calls to a model are slow and paid for, so their progress is saved far sooner.
 BATCH_BYTES_PER_TASK = 64 << 20
 MODEL_BATCH_BYTES_PER_TASK = 1 << 20
@@ -94,15 +97,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def through_table(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but by way of a Parquet table, whose true size the optimizer then knows.
+@contextmanager
+def working_tables(spark: SparkSession, job: str) -> Iterator[Store]:
+    """Give a function that writes rows to a Parquet table in the shared folder and reads them back.
 
-    A checkpoint inherits the size estimate of its plan. In a loop of joins those estimates are multiplied with each
-    other, until after a dozen passes merely computing them takes longer than the job.
+    The tables last as long as the block, so a result has to leave it through ``cut_lineage``. Unlike a checkpoint,
+    a table is compressed and tells the optimizer its true size, and the shuffle files behind it are freed at once.
     """
-    folder = new_work_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder))
+    folder, numbers = new_work_folder(spark, job), itertools.count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        with unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(literal_glob(path))
+
+    try:
+        yield store
+    finally:
+        Location(spark, folder).delete()
 
 
 @contextmanager

@@ -42,6 +42,10 @@ class Location:
         """Make this folder unless it exists."""
         self._system.mkdirs(self._path)
 
+    def delete(self) -> None:
+        """Remove this folder with all that is in it. Only for working folders that the running job made."""
+        self._system.delete(self._path, True)
+
     def read_json(self) -> Any:
         """The value in this JSON file."""
         stream = self._system.open(self._path)
