@@ -13,6 +13,7 @@ from billfold.llm.language_id import identify_languages, train_languages
 from billfold.llm.mixing import mix
 from billfold.llm.near_dedup import Similarity, near_duplicate_classes
 from billfold.llm.packing import pack, token_pieces
+from billfold.llm.pii import find_personal_data, train_pii_model
 from billfold.llm.rows import text_or_empty
 from billfold.llm.sharding import assign_shards
 from billfold.llm.substring_dedup import Repeats, remove_repeats
@@ -113,6 +114,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the patterns find."""
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    by_pattern = F.filter("pii", lambda span: span.by_pattern)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(documents, train_pii_model(documents)).select(
+        "doc_id",
+        *map(counted, ["email", "ip", "card", "phone"]),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     marked = mark_exact_copies(read_corpus_table(spark, data_dir).select("doc_id", "text"), keep="largest")
