@@ -79,6 +79,8 @@ _LOOK_ALIKES = (
     "{WORD} #.#",
     "#.##.#",
     "##.#.1####.###",
+    "{octet}.{octet}.{octet}.{non_octet}",
+    "{non_octet}.{octet}.{octet}.{octet}",
     "978-#-##-######-#",
     "{WORD}-{digits}",
     "{word}#",
@@ -100,6 +102,7 @@ _FILLERS = {
     "title": lambda draw: draw.choice(TITLES),
     "street": lambda draw: draw.choice(STREETS),
     "octet": lambda draw: str(draw.randrange(draw.choice([10, 256, 256]))),
+    "non_octet": lambda draw: str(draw.randrange(256, 1000)),
     "number": lambda draw: str(draw.randrange(1, 10 ** draw.randint(1, 4))),
     "digits": lambda draw: _fill("#" * draw.randint(5, 13), draw),
     "hex": lambda draw: draw.randbytes(draw.choice([16, 20, 32])).hex(),
