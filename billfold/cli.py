@@ -1,14 +1,30 @@
-"""The command line: ``python -m billfold flow | backfill | query | list``."""
+"""The command line: ``python -m billfold flow | refresh | backfill | query | list``."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date, timedelta
+from types import UnionType
+from typing import Any, get_args
 
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from billfold.plans.flow import STAGES
 from billfold.plans.settings import EXTRACTORS, PARSERS, FlowSettings, run_from_folder
 from billfold.queries.catalog import all_queries
 from billfold.session import build_session
 
+# How a job's parameter of each type is read from the command line.
+_READERS = {
+    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+    date: date.fromisoformat,
+    int: int,
+    float: float,
+    str: str,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -17,10 +33,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     match options.command:
         case "flow":
             _run_flow(_settings(parser, options), options.every, options.database)
+        case "refresh":
+            _run_refresh(_settings(parser, options), options.stage, options.database)
         case "backfill":
             _run_backfill(_settings(parser, options))
         case "query":
-            _run_query(options.name, options.tables, options.output, options.save)
+            query = all_queries()[options.name]
+            _run_query(query, options.tables, _parameters(parser, query, options), options.save)
         case "list":
             for name, query in all_queries().items():
                 print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
@@ -35,24 +54,51 @@ def _run_flow(settings: FlowSettings, every: str | None, database: str | None) -
         spark.streams.awaitAnyTermination()
 
 
+def _run_refresh(settings: FlowSettings, stage: str, database: str | None) -> None:
+    flow = settings.flow(build_session())
+    flow.refresh(stage)
+    if database:
+        flow.register(database)
+
+
 def _run_backfill(settings: FlowSettings) -> None:
     spark = build_session()
     invoices = settings.flow(spark).backfill(settings.scan(spark))
     invoices.groupBy("error_message").count().show(truncate=False)
 
 
-def _run_query(name: str, tables: str, output: str | None, save: str | None) -> None:
-    query = all_queries()[name]
-    stores = {"output": output} if "output" in inspect.signature(query).parameters else {}
-    result = query(build_session(), tables, **stores)
+def _run_query(query: Callable[..., DataFrame], tables: str, parameters: dict[str, Any], save: str | None) -> None:
+    result = query(build_session(), tables, **parameters)
     if save:
         result.write.parquet(save)
     else:
         result.show()
 
 
+def _parameters(parser: argparse.ArgumentParser, query: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    accepted = dict(list(inspect.signature(query).parameters.items())[2:])
+    parameters = {"output": options.output} if "output" in accepted else {}
+    for name, text in options.set:
+        annotation = accepted[name].annotation if name in accepted else None
+        kinds = get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
+        readers = [_READERS[kind] for kind in kinds if kind in _READERS]
+        if not readers:
+            parser.error(f"{options.name} has no parameter {name} that can be set here")
+        try:
+            parameters[name] = readers[0](text)
+        except ValueError as error:
+            parser.error(f"{name}: {error}")
+    return parameters
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _settings(parser: argparse.ArgumentParser, options: argparse.Namespace) -> FlowSettings:
     given = {field.name: getattr(options, field.name) for field in fields(FlowSettings)}
+    given["parser_options"] = dict(options.parser_options)
     try:
         return FlowSettings(**{name: value for name, value in given.items() if value is not None})
     except ValueError as error:
@@ -60,6 +106,7 @@ def _settings(parser: argparse.ArgumentParser, options: argparse.Namespace) -> F
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--root", help="folder that holds CATALOG/SCHEMA/VOLUME")
     settings.add_argument("--catalog")
@@ -69,7 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--notices", help="folder of Parquet rows that name the files, instead of listing the volume")
     settings.add_argument("--output", help="folder for tables and saved progress")
     settings.add_argument("--parser", help=f"{', '.join(PARSERS)} or the URL of a layout model")
+    settings.add_argument("--parser-option", dest="parser_options", **pairs, help="sent to the layout model")
+    settings.add_argument("--all-files", dest="scans_only", action="store_false", help="send it more than scans")
     settings.add_argument("--extractor", help=f"{', '.join(EXTRACTORS)} or URL#model of a language model")
+    settings.add_argument("--prompt", help="instructions for the language model")
+    settings.add_argument("--infer-columns", action="store_true", help="take the columns from the model's answers")
+    settings.add_argument("--map", dest="maps", action="append", help="path of an inferred object to store as a map")
     settings.add_argument("--token-file", help="file on the executors that holds the models' bearer token")
     settings.add_argument("--max-tasks", type=int, help="most tasks that may call a model at the same time")
 
@@ -78,12 +130,16 @@ def _parser() -> argparse.ArgumentParser:
     flow = commands.add_parser("flow", parents=[settings], help="stream a volume of files through the six stages")
     flow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     flow.add_argument("--database", help="register the stage tables in this catalog database")
+    refresh = commands.add_parser("refresh", parents=[settings], help="rebuild a stage and those after it")
+    refresh.add_argument("stage", choices=STAGES[1:])
+    refresh.add_argument("--database", help="point the stage tables in this catalog database to the rebuilt ones")
     commands.add_parser("backfill", parents=[settings], help="process a volume of files in one batch")
 
     query = commands.add_parser("query", help="run a ready-made job over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables", help="folder of the input tables")
     query.add_argument("--output", help="folder for the tables, models or progress that the job stores")
+    query.add_argument("--set", **pairs, help="a parameter of the job, such as 'lateness=2 hours'")
     query.add_argument("--save", help="write the result to this new folder instead of showing its first rows")
     commands.add_parser("list", help="list the ready-made jobs")
     return parser

@@ -5,9 +5,7 @@ import io
 import zipfile
 
 from billfold.functions.files import GZIP_SIGNATURE
-
-# An archive that unpacks to more than this is taken for a compression bomb.
-MAX_UNPACKED_BYTES = 1 << 30
+from billfold.functions.python import LARGEST_VALUE_BYTES
 
 
 def unpack_archive(content: bytes) -> bytes:
@@ -21,6 +19,6 @@ def unpack_archive(content: bytes) -> bytes:
     with member:
         while chunk := member.read(1 << 20):
             unpacked += chunk
-            if len(unpacked) > MAX_UNPACKED_BYTES:
-                raise ValueError(f"the archive unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+            if len(unpacked) > LARGEST_VALUE_BYTES:
+                raise OverflowError("the archive unpacks to more than Spark can hold in one value")
     return bytes(unpacked)

@@ -1,8 +1,8 @@
 """Pictures of simple SVG drawings, legible enough for a parser that reads only pictures.
 
 Spark picks out the shapes and their attributes; a small helper paints them. It knows text, filled
-rectangles, circles and ellipses, and lines, in one font and without style sheets. Other shapes and transforms
-are an error on that row, and call for a full renderer registered with ``Converter.of_function``.
+rectangles, circles and ellipses, and lines, in one ASCII font that leaves accents off. Any other shape, attribute
+or character is an error on that row, and calls for a full renderer registered with ``Converter.of_function``.
 """
 
 import json
@@ -18,9 +18,19 @@ from pyspark.sql.types import BinaryType
 
 from billfold.functions.files import PNG_SIGNATURE
 from billfold.functions.markup import inner_text, without_comments
-from billfold.functions.python import try_call
-
-MAX_PIXELS = 100_000_000
+from billfold.functions.python import LARGEST_VALUE_BYTES, try_call
+
+# The elements that can be painted, each with the attributes that are honoured.
+_ATTRIBUTES = {
+    "svg": {"width", "height", "xmlns", "version"},
+    "/svg": set(),
+    "g": set(),
+    "text": {"x", "y", "fill", "font-size"},
+    "line": {"x1", "y1", "x2", "y2", "stroke"},
+    "rect": {"x", "y", "width", "height", "fill"},
+    "circle": {"cx", "cy", "r", "fill"},
+    "ellipse": {"cx", "cy", "rx", "ry", "fill"},
+}
 
 _COLOURS = {"black": "#000", "white": "#fff", "gray": "#808080", "red": "#f00", "green": "#008000", "blue": "#00f"}
 
@@ -53,8 +63,7 @@ def render_svg(svg: Column) -> Column:
             inner_text(markup).alias("text"),
         )
 
-    drawn = "/?svg|g|rect|circle|ellipse|line|path|polygon|polyline|image|use"
-    pattern = rf"(?s)<text\b[^>]*+(?<!/)>.*?</text\s*>|<(?:{drawn})\b[^>]*+>"
+    pattern = r"(?s)<text\b[^>]*+(?<!/)>.*?(?:</text\s*>|\z)|<(?:/svg|\w++)\b[^>]*+>"
     elements = F.regexp_extract_all(without_comments(svg), F.lit(pattern), 0)
     return try_call(_paint, F.to_json(F.transform(elements, shape)), BinaryType())
 
@@ -69,17 +78,15 @@ def _paint(shapes: str) -> bytes:
     root, *elements = [dict(zip(shape["names"], shape["values"])) | shape for shape in json.loads(shapes)]
     if root["tag"] != "svg" or not elements or elements[-1]["tag"] != "/svg":
         raise ValueError("the drawing is cut short")
+    for element in (root, *elements):
+        if element["tag"] not in _ATTRIBUTES or set(element["names"]) - _ATTRIBUTES[element["tag"]] - {"id"}:
+            raise ValueError(f"cannot paint {element['tag']} with the attributes {element['names']}")
     width, height = int(_number(root, "width", 300)), int(_number(root, "height", 150))
-    if "viewBox" in root:
-        left, top, across, down = map(float, root["viewBox"].replace(",", " ").split())
-        width, height = int(left + across), int(top + down)
-    if min(width, height) < 1 or width * height > MAX_PIXELS:
-        raise ValueError(f"cannot paint {width} x {height} pixels")
+    if min(width, height) < 1 or 3 * width * height > LARGEST_VALUE_BYTES:
+        raise ValueError(f"Spark cannot hold a picture of {width} x {height} pixels")
     coloured = any("fill" in element or "stroke" in element for element in elements)
     canvas = np.full((height, width, 3 if coloured else 1), 255, np.uint8)
     for element in elements:
-        if "transform" in element:
-            raise ValueError("transforms are not supported")
         colour = element.get("stroke", "none") if element["tag"] == "line" else element.get("fill", "black")
         if element["tag"] not in ("g", "/svg") and colour != "none":
             rows, columns = _dots(element, height, width)
@@ -93,8 +100,12 @@ def _dots(element: dict, height: int, width: int) -> tuple[np.ndarray, np.ndarra
     tag, left, top = element["tag"], _number(element, "x"), _number(element, "y")
     if tag == "text":
         letters = unicodedata.normalize("NFKD", " ".join(element["text"].split()))
-        columns = b"".join(_GLYPHS.get(sign, _GLYPHS["?"]) for sign in letters if not unicodedata.combining(sign))
-        scale = min(max(1, int(_number(element, "font-size", 16)) // 12), 16)
+        signs = [sign for sign in letters if not unicodedata.combining(sign)]
+        if missing := set(signs) - _GLYPHS.keys():
+            raise ValueError(f"the font lacks {''.join(sorted(missing))}")
+        columns, scale = b"".join(map(_GLYPHS.get, signs)), max(1, int(_number(element, "font-size", 16)) // 12)
+        if scale > height:
+            raise ValueError("a dot of the text is larger than the picture")
         dots = np.unpackbits(np.frombuffer(columns, np.uint8)[None], axis=0, bitorder="little")
         down, across = dots.repeat(scale, 0).repeat(scale, 1).nonzero()
         return down + int(top) - 7 * scale, across + int(left)
@@ -105,11 +116,9 @@ def _dots(element: dict, height: int, width: int) -> tuple[np.ndarray, np.ndarra
     if tag == "rect":
         right, bottom = left + _number(element, "width"), top + _number(element, "height")
         return ((x >= left) & (x < right) & (y >= top) & (y < bottom)).nonzero()
-    if tag in ("circle", "ellipse"):
-        rx, ry = (_number(element, "r" if tag == "circle" else name) for name in ("rx", "ry"))
-        x, y = x - _number(element, "cx"), y - _number(element, "cy")
-        return ((x * ry) ** 2 + (y * rx) ** 2 < (rx * ry) ** 2).nonzero()
-    raise ValueError(f"{tag} elements are not supported")
+    rx, ry = (_number(element, "r" if tag == "circle" else name) for name in ("rx", "ry"))
+    x, y = x - _number(element, "cx"), y - _number(element, "cy")
+    return ((x * ry) ** 2 + (y * rx) ** 2 < (rx * ry) ** 2).nonzero()
 
 
 def _number(element: dict, name: str, default: float = 0) -> float:

@@ -1,7 +1,7 @@
 """Text and structure out of HTML pages, HTML tables and SVG drawings.
 
-The searches for comments, rows, cells and drawn text end at the first one that is never closed, since no later one
-can be. Otherwise a table that leaves out its closing tags would be scanned to its end once for every cell.
+The searches for comments, scripts, rows, cells and drawn text end at the first that is never closed, since no later
+one can be. Otherwise a table that leaves out its closing tags would be scanned to its end once for every cell.
 """
 
 from collections.abc import Mapping
@@ -90,7 +90,12 @@ def without_comments(markup: Column) -> Column:
 
 
 def _visible(html: Column) -> Column:
-    return F.regexp_replace(without_comments(html), rf"<(?is)(script|style){_TAG_END}.*?</\1\s*>", "")
+    """A page without comments, scripts and styles. Past an unclosed script or style, each kind is sought alone."""
+    html = without_comments(html)
+    for kinds in ("script|style", "script", "style"):
+        closed, unclosed = rf"({kinds}){_TAG_END}.*?</\1\s*>", rf"(?=(?:{kinds})[\s/>])(?<=(<))(.*)"
+        html = F.regexp_replace(html, f"<(?is:{closed}|{unclosed})", "$2$3")
+    return html
 
 
 def _closed_elements(markup: Column, opening: str, closing: str) -> Column:

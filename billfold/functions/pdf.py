@@ -7,6 +7,7 @@ can be given to any parser in place of ``read_pages``.
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ from billfold.functions.python import try_call
 
 PageReader = Callable[[bytes], list[str]]
 
-# A page that unpacks to more than this is taken for a compression bomb.
-MAX_STREAM_BYTES = 1 << 28
-
 _OBJECT = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj\b")
 _OBJECT_END = re.compile(rb"endobj|(stream)\r?\n|\Z")
 _LINK = rb"(\d+)\s+\d+\s+R"
@@ -36,7 +34,8 @@ def read_pages(content: bytes) -> list[str]:
     if not content.rstrip(b"\x00\t\n\x0b\x0c\r ").endswith(b"%%EOF"):
         raise ValueError("the file is cut short")
     entries, streams = _objects(content)
-    pending = _links(entries[_links(content[content.rindex(b"/Root") :], b"Root")[0]], b"Pages")
+    links = partial(_links, entries)
+    pending = links(entries[links(content[content.rindex(b"/Root") :], b"Root")[0]], b"Pages")
     if not pending:
         raise ValueError("the file has no page tree")
     pages, branches = [], set()
@@ -46,9 +45,9 @@ def read_pages(content: bytes) -> list[str]:
             raise ValueError("the page tree has a loop")
         if b"/Kids" in entries[number]:
             branches.add(number)
-            pending += reversed(_links(entries[number], b"Kids"))
+            pending += reversed(links(entries[number], b"Kids"))
         else:
-            parts = (_unpacked(entries[part], streams[part]) for part in _links(entries[number], b"Contents"))
+            parts = (_unpacked(entries[part], streams[part]) for part in links(entries[number], b"Contents"))
             pages.append(b"\n".join(_shown_strings(b"\n".join(parts))).decode("cp1252", "replace"))
     return pages
 
@@ -58,9 +57,9 @@ def pdf_pages(content: Column, reader: PageReader = read_pages) -> Column:
     return try_call(reader, F.when(starts_with(content, PDF_SIGNATURE), content), ArrayType(StringType()))
 
 
-def pdf_text(content: Column, reader: PageReader = read_pages) -> Column:
-    """The pages of a PDF joined with line feeds; null for other files and for damaged ones."""
-    return F.array_join(pdf_pages(content, reader)["result"], "\n")
+def pages_text(pdf: Column) -> Column:
+    """The ``pdf_pages`` joined with line feeds; null for other files and for damaged ones."""
+    return F.array_join(pdf["result"], "\n")
 
 
 def _objects(content: bytes) -> tuple[dict[int, bytes], dict[int, bytes]]:
@@ -73,12 +72,26 @@ def _objects(content: bytes) -> tuple[dict[int, bytes], dict[int, bytes]]:
             length = re.search(rb"/Length\s+(\d+)\s*[/>]", entries[number])
             position = content.index(b"endstream", position + (int(length[1]) if length else 0))
             streams[number] = content[end.end() : position]
+            if re.search(rb"/Type\s*/ObjStm\b", entries[number]):
+                entries |= _packed_objects(entries[number], streams[number])
     return entries, streams
 
 
-def _links(entry: bytes, key: bytes) -> list[int]:
-    value = re.search(rb"/%s\b\s*(\[[^\]]*\]|%s)" % (key, _LINK), entry)
-    return [int(number) for number in re.findall(_LINK, value[1])] if value else []
+def _packed_objects(entry: bytes, stream: bytes) -> dict[int, bytes]:
+    """The objects in an object stream, which starts with their numbers and offsets."""
+    data, first = _unpacked(entry, stream), int(re.search(rb"/First\s+(\d+)", entry)[1])
+    index = list(map(int, data[:first].split()))
+    starts = [first + offset for offset in index[1::2]]
+    return {number: data[start:stop] for number, start, stop in zip(index[::2], starts, [*starts[1:], len(data)])}
+
+
+def _links(entries: dict[int, bytes], entry: bytes, key: bytes) -> list[int]:
+    """The objects that a key names: one, an array of them, or those in an array that is an object of its own."""
+    found = re.search(rb"/%s\b\s*(\[[^\]]*\]|%s)" % (key, _LINK), entry)
+    if not found:
+        return []
+    target = entries.get(int(found[2]), b"").lstrip() if found[2] else b""
+    return [int(number) for number in re.findall(_LINK, target if target.startswith(b"[") else found[1])]
 
 
 def _unpacked(entry: bytes, stream: bytes) -> bytes:
@@ -87,11 +100,7 @@ def _unpacked(entry: bytes, stream: bytes) -> bytes:
         return stream
     if filters != [b"/FlateDecode"]:
         raise ValueError("a page uses a filter other than Flate")
-    inflater = zlib.decompressobj()
-    data = inflater.decompress(stream, MAX_STREAM_BYTES)
-    if not inflater.eof:
-        raise ValueError("a page is cut short or too large")
-    return data
+    return zlib.decompress(stream)
 
 
 def _shown_strings(page: bytes) -> Iterator[bytes]:

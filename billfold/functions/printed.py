@@ -1,14 +1,14 @@
 """Reading printed invoices: ``Label: value`` lines, item rows and blocks."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import let
 from billfold.functions.text import LINE_BREAK, LINE_BREAKS, LINE_PADDING, clean_lines, trimmed
-from billfold.functions.values import printed_amount, printed_quantity
+from billfold.functions.values import CURRENCY, printed_amount, printed_quantity
 
 # A line of seven cells that starts with a number, and the serial-number lines right below it.
 _ITEM = r"(?md)^[0-9]++ *+(?:\|[^|\n]*+){6}$(?:\nS/N:.*+)*+"
@@ -37,7 +37,7 @@ def address_below(cleaned: Column, labels: Iterable[str]) -> Column:
 
 def with_cell_borders(cleaned: Column) -> Column:
     """A cleaned text with ``|`` put into the item rows whose cells are set off by spaces alone, as in HTML files."""
-    quantity, amount = r"(-?[0-9]++)", r"(-?[0-9,]++\.[0-9]{2})"
+    quantity, amount = r"(-?[0-9]++)", rf"(-?{CURRENCY}?-?[0-9.,]+[.,][0-9]{{2}}(?: ?{CURRENCY})?)"
     row = rf"(?md)^([0-9]++) ([^\s|]++) ([^|\n]+) {quantity} {quantity} {amount} {amount}$"
     return F.regexp_replace(cleaned, row, "$1|$2|$3|$4|$5|$6|$7")
 
@@ -52,7 +52,7 @@ def opening_serial_lines(cleaned: Column) -> Column:
     return F.regexp_extract(cleaned, r"(?d)\A(?:S/N:.*+\n?)*+", 0)
 
 
-def line_items(cleaned: Column) -> Column:
+def line_items(cleaned: Column, amount: Callable[[Column], Column] = printed_amount) -> Column:
     """The item rows of a cleaned text in order, shaped like an invoice's ``lineItems``."""
 
     def item(block: Column) -> Column:
@@ -65,8 +65,8 @@ def line_items(cleaned: Column) -> Column:
                 cells[2].alias("description"),
                 printed_quantity(cells[3]).alias("quantityOrdered"),
                 printed_quantity(cells[4]).alias("quantityShipped"),
-                printed_amount(cells[5]).alias("unitPrice"),
-                printed_amount(cells[6]).alias("extendedPrice"),
+                amount(cells[5]).alias("unitPrice"),
+                amount(cells[6]).alias("extendedPrice"),
                 F.array_compact(F.transform(F.split(serial_lines, ","), trimmed)).alias("serialNumbers"),
             ),
         )

@@ -8,12 +8,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructType
 
+# The length of the longest array in the JVM, and so of the longest text or binary value in Spark.
+LARGEST_VALUE_BYTES = 2**31 - 16
+
 
 def try_call(
     function: Callable[[Any], Any],
@@ -22,12 +26,13 @@ def try_call(
     *,
     threads: int = 1,
     repeatable: bool = True,
+    fatal: tuple[type[Exception], ...] = (),
 ) -> Column:
-    """Call a function on each non-null text or binary value; gives a struct of ``result`` and ``error_message``.
+    """Call a function on each non-null value; gives a struct of ``result`` and ``error_message``.
 
-    An exception is recorded on its row and affects no other. Equal values within an Arrow batch share
-    one call. ``threads`` overlaps calls that wait on the network, and ``repeatable=False`` stops the
-    optimizer from duplicating calls that cost money or may answer differently.
+    An exception is recorded on its row and affects no other, unless it is ``fatal`` and fails the task. Equal texts
+    or bytes within an Arrow batch share one call. ``threads`` overlaps calls that wait on the network, and
+    ``repeatable=False`` stops the optimizer from duplicating calls that cost money or may answer differently.
     """
     outcome_type = StructType().add("result", result_type).add("error_message", StringType())
     arrow_type = to_arrow_type(outcome_type)
@@ -35,23 +40,33 @@ def try_call(
     def attempt(value: Any) -> tuple[Any, str | None]:
         try:
             return function(value), None
+        except fatal:
+            raise
         except Exception as error:
             return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
 
     def over_batch(values: pa.Array) -> pa.Array:
-        encoded = values.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
+        distinct, indices = _calls_for(values)
         if threads > 1:
             with ThreadPoolExecutor(threads) as pool:
                 outcomes = list(pool.map(attempt, distinct))
         else:
             outcomes = [attempt(value) for value in distinct]
-        return _to_arrow(outcomes, arrow_type).take(encoded.indices)
+        return _to_arrow(outcomes, arrow_type).take(indices)
 
     udf = F.arrow_udf(over_batch, outcome_type)
     return (udf if repeatable else udf.asNondeterministic())(argument)
 
 
+def _calls_for(values: pa.Array) -> tuple[list[Any], pa.Array]:
+    """The arguments to call the function with, and which of them stands for each row."""
+    if pa.types.is_struct(values.type):
+        is_null = values.is_null().to_numpy(zero_copy_only=False)
+        return values.drop_null().to_pylist(), pa.array(np.cumsum(~is_null) - 1, mask=is_null)
+    encoded = values.dictionary_encode()
+    return encoded.dictionary.to_pylist(), encoded.indices
+
+
 def _to_arrow(outcomes: list[tuple[Any, str | None]], arrow_type: pa.DataType) -> pa.Array:
     """Outcomes as an Arrow array; a result of the wrong type becomes the error of its own row."""
     try:

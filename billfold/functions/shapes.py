@@ -4,40 +4,56 @@ A field path joins keys with dots and marks an array's entries with ``[]``, as i
 Keys are case-sensitive, and those with characters besides ASCII letters, digits and ``_`` are backquoted.
 """
 
-import json
 import re
-from collections.abc import Hashable, Iterator
-from typing import Any
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from billfold.functions.python import try_call
-from billfold.functions.variants import quoted
+from billfold.functions.binding import let, struct_of
+from billfold.functions.text import matches_entirely
+from billfold.functions.variants import array_at, quoted
 
 # One step of a field path: into an array, or to a backquoted or plain key.
 PATH_STEP = r"\[\]|\.?`(?:[^`]|``)*+`|\.?[A-Za-z0-9_]+"
 
-_PLAIN_KEY = re.compile("[A-Za-z0-9_]+")
-_KINDS = {str: "string", bool: "boolean", int: "bigint", float: "double", type(None): "null"}
+_PLAIN_KEY = "[A-Za-z0-9_]+"
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_INSIDE_STRING}"'
 
 
-def json_shape(json_object: Column) -> Column:
-    """A text that is equal for all objects with the same kinds of value at the same paths; see ``shape_fields``.
+def json_skeleton(text: Column) -> Column:
+    """Valid JSON without its data but with the same kinds of value at the same paths, so that few different ones remain.
 
-    Spark's own ``schema_of_variant`` would be the obvious tool, but inside arrays it merges keys that differ in
-    case and hides nulls and mixed entries.
+    Strings are emptied, digits become a 1 unless they may exceed 64 bits, and repeated array entries are left out.
     """
-    return try_call(_FieldLister(), json_object, StringType())["result"]
+    text = F.regexp_replace(text, rf'({_STRING})\s*+(:)|("){_INSIDE_STRING}(")|\s++', "$1$2$3$4")
+    text = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9]++|[0-9]{{19,}}+)*+)[0-9]++', r"$1\1")
+    for entry in ('""', rf'\{{(?:{_STRING}|[^{{}}"]++)*+\}}'):
+        text = F.regexp_replace(text, rf"({_STRING}:)|({entry})(?:,\2(?!:))++", "$1$2")
+    return text
 
 
-def shape_fields(shape: Column) -> Column:
-    """The distinct pairs of ``field_path`` and ``data_type`` in a shape.
+def fields_in(path: Column, value: Column) -> Column:
+    """What lies directly in a VARIANT: each ``field_path``, its ``data_type``, and its ``value`` if it is a container.
 
-    A path with both kinds of number has only 'double'. An empty array has its entry path, with a null type.
+    An empty array has its entry path, with a null type. Spark's ``schema_of_variant`` is asked only about scalars,
+    because inside arrays it merges keys that differ in case and hides nulls and mixed entries.
     """
-    return F.from_json(shape, "array<struct<field_path: string, data_type: string>>")
+
+    def member(entry: Column) -> Column:
+        key = entry["key"]
+        backquoted = F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
+        step = F.when(matches_entirely(key, _PLAIN_KEY), key).otherwise(backquoted)
+        return _field(F.concat_ws(".", F.when(path != "", path), step), entry["value"])
+
+    def of_array(entries: Column) -> Column:
+        inside = F.concat(path, F.lit("[]"))
+        nothing = F.array(struct_of(field_path=inside, data_type=F.lit(None), value=F.lit(None)))
+        return F.when(F.array_size(entries) == 0, nothing).otherwise(F.transform(entries, lambda e: _field(inside, e)))
+
+    return F.coalesce(F.transform(F.map_entries(_members(value)), member), let(array_at(value, "$"), of_array), F.array())
 
 
 def ancestor_paths(path: Column) -> Column:
@@ -54,52 +70,22 @@ def declared_paths(data_type: DataType, path: str = "") -> Iterator[str]:
         yield from declared_paths(data_type.elementType, path + "[]")
     elif isinstance(data_type, StructType):
         for field in data_type:
-            yield from declared_paths(field.dataType, _member_path(path, field.name))
-
-
-class _FieldLister:
-    """Lists the distinct paths and kinds in a JSON object, as JSON, and remembers the answer for its shape."""
-
-    _REMEMBERED_SHAPES = 10_000
-
-    def __init__(self) -> None:
-        self._listings: dict[Hashable, str] = {}
-
-    def __call__(self, result: str) -> str:
-        shape = _shape_of(json.loads(result))
-        if shape not in self._listings:
-            if len(self._listings) >= self._REMEMBERED_SHAPES:
-                self._listings.clear()
-            found = set(_fields_of(shape))
-            found -= {(path, "bigint") for path, kind in found if kind == "double"}
-            fields = [{"field_path": path, "data_type": kind} for path, kind in sorted(found, key=str) if path]
-            self._listings[shape] = json.dumps(fields)
-        return self._listings[shape]
-
-
-def _shape_of(value: Any) -> Hashable:
-    """A JSON value without its data: a tuple of members, a set of entries, or the kind of a scalar."""
-    if isinstance(value, dict):
-        return tuple(zip(value, map(_shape_of, value.values())))
-    if isinstance(value, list):
-        return frozenset(map(_shape_of, value))
-    kind = _KINDS[type(value)]
-    return "double" if kind == "bigint" and not -(2**63) <= value < 2**63 else kind
-
-
-def _fields_of(shape: Hashable, path: str = "") -> Iterator[tuple[str, str | None]]:
-    if isinstance(shape, tuple):
-        yield path, "struct"
-        for key, member in shape:
-            yield from _fields_of(member, _member_path(path, key))
-    elif isinstance(shape, frozenset):
-        yield path, "array"
-        for entry in shape or [None]:
-            yield from _fields_of(entry, path + "[]")
-    else:
-        yield path, shape
-
-
-def _member_path(path: str, key: str) -> str:
-    step = key if _PLAIN_KEY.fullmatch(key) else quoted(key)
-    return f"{path}.{step}" if path else step
+            step = field.name if re.fullmatch(_PLAIN_KEY, field.name) else quoted(field.name)
+            yield from declared_paths(field.dataType, f"{path}.{step}" if path else step)
+
+
+def _members(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def _field(path: Column, value: Column) -> Column:
+    def of_scalar(name: Column) -> Column:
+        is_null = name.isNull() | (name == "void")
+        return F.when(is_null, "null").when(name.isin("string", "boolean", "bigint"), name).otherwise("double")
+
+    kind = (
+        F.when(_members(value).isNotNull(), "struct")
+        .when(array_at(value, "$").isNotNull(), "array")
+        .otherwise(let(F.lower(F.schema_of_variant(value)), of_scalar))
+    )
+    return let(kind, lambda name: struct_of(field_path=path, data_type=name, value=F.when(name.isin("struct", "array"), value)))

@@ -1,34 +1,79 @@
-"""Document trees: VARIANT values shaped ``{"document": {"elements": [{"type", "content"}, ...]}}``."""
+"""Document trees: VARIANT values shaped ``{"document": {"elements": [{"type", "content"}, ...]}}``.
+
+Spark limits the size of a VARIANT, so a text becomes an ordered array of such trees, its parts. Nearly every document
+has just one. Where a part ends inside an element, the next one starts with an element of the type 'continuation'.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from billfold.functions.binding import let
-from billfold.functions.text import clean_lines, stripped_lines
-from billfold.functions.variants import array_at
+from billfold.functions.text import clean_lines
+from billfold.functions.variants import array_at, text_at
 
 ELEMENTS = "$.document.elements"
+CONTINUATION = "continuation"
+
+# What Spark allows a VARIANT, more than an element takes beside its content, and a length of text that always fits.
+_VARIANT_BYTES = 128 << 20
+_ELEMENT_BYTES = 64
+PART_CHARACTERS = 1_000_000
+
+
+def document_of(elements: Column) -> Column:
+    """A struct in the shape of a tree, around an array of element structs."""
+    return F.struct(F.struct(elements.alias("elements")).alias("document"))
+
+
+def text_element(content: Column, kind: Column | None = None) -> Column:
+    """An element struct, by default of the type 'text'."""
+    return F.struct(content.alias("content"), (F.lit("text") if kind is None else kind).alias("type"))
 
 
 def tree_of_elements(elements: Column) -> Column:
-    """The tree that holds an array of element structs; null for a null array."""
-    return let(
-        elements,
-        lambda entries: F.when(
-            entries.isNotNull(),
-            F.to_variant_object(F.struct(F.struct(entries.alias("elements")).alias("document"))),
-        ),
-    )
+    """The tree that holds an array of element structs, or one that says that Spark cannot hold them."""
+
+    def tree(entries: Column) -> Column:
+        size = F.octet_length(F.array_join(entries["content"], "")) + F.size(entries).cast("long") * _ELEMENT_BYTES
+        refusal = tree_of_error(F.lit("the elements are more than Spark can hold in one VARIANT"))
+        return F.when(size < _VARIANT_BYTES - 1024, F.to_variant_object(document_of(entries))).otherwise(refusal)
+
+    return let(elements, tree)
+
+
+def parts_of_lines(text: Column) -> Column:
+    """The parts of a tree with one text element for each cleaned line; null for null text."""
+    return _parts(clean_lines(text), lambda piece: F.array_remove(F.split(piece, "\n"), ""), r"[^\n]")
+
+
+def parts_of_text(text: Column) -> Column:
+    """The parts of a tree with the whole cleaned text as its only element; null for null text."""
+    return _parts(clean_lines(text), F.array, r"(?s).")
 
 
-def tree_of_lines(text: Column) -> Column:
-    """A tree with one text element for each cleaned line; null for null text."""
-    return tree_of_elements(F.transform(stripped_lines(text), _text_element))
+def as_parts(tree: Column) -> Column:
+    """A tree as its own only part; null for null."""
+    return let(tree, lambda whole: F.when(whole.isNotNull(), F.array(whole)))
 
 
-def tree_of_text(text: Column) -> Column:
-    """A tree with the whole cleaned text as its only element; null for null text."""
-    return tree_of_elements(F.when(text.isNotNull(), F.array(_text_element(clean_lines(text)))))
+def parts_text(parts: Column) -> Column:
+    """The ``tree_text`` of the whole tree."""
+
+    def joined(part: Column, index: Column) -> Column:
+        return F.concat(F.when((index == 0) | _continues(part), "").otherwise("\n"), tree_text(part))
+
+    return let(F.transform(parts, joined), lambda texts: F.when(texts[0].isNotNull(), F.array_join(texts, "")))
+
+
+def parts_element_count(parts: Column) -> Column:
+    """The number of elements of the whole tree; null if it has no array of them."""
+
+    def started(part: Column, index: Column) -> Column:
+        return F.array_size(tree_elements(part)) - ((index > 0) & _continues(part)).cast("int")
+
+    return F.aggregate(F.transform(parts, started), F.lit(0), lambda total, count: total + count)
 
 
 def tree_of_error(message: Column) -> Column:
@@ -54,5 +99,21 @@ def tree_text(tree: Column) -> Column:
     return F.array_join(F.try_variant_get(tree, ELEMENTS, "array<struct<content:string>>")["content"], "\n")
 
 
-def _text_element(content: Column) -> Column:
-    return F.struct(content.alias("content"), F.lit("text").alias("type"))
+def _parts(cleaned: Column, contents: Callable[[Column], Column], inside_element: str) -> Column:
+    """``contents`` splits a piece of the text into elements, and ``inside_element`` matches any of their characters."""
+
+    def part(piece: Column, index: Column) -> Column:
+        continues = (index > 0) & F.left(piece, F.lit(1)).rlike(inside_element)
+
+        def element(content: Column, place: Column) -> Column:
+            return text_element(content, F.when((place == 0) & continues, CONTINUATION).otherwise("text"))
+
+        return F.to_variant_object(document_of(F.transform(contents(piece), element)))
+
+    # No piece ends with a line feed, so the next one shows whether the cut fell inside a line.
+    pieces = F.regexp_extract_all(cleaned, F.lit(rf"(?s)\A\z|.{{1,{PART_CHARACTERS}}}+(?:(?<=\n).)?"), 0)
+    return F.transform(pieces, part)
+
+
+def _continues(part: Column) -> Column:
+    return text_at(part, f"{ELEMENTS}[0].type") == CONTINUATION

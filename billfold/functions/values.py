@@ -4,10 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from billfold.functions.binding import let
 from billfold.functions.text import matches_entirely
 
 MONEY = DecimalType(18, 2)
 
+# A pattern for a currency sign or code.
+CURRENCY = "(?:[$€£¥]|[A-Z]{3})"
+
 # Date layouts besides yyyy-MM-dd: the pattern of each, and its groups in year-month-day order.
 DATE_LAYOUTS = {
     "MM/dd/yyyy": (r"([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
@@ -60,6 +64,23 @@ def decorated_amount(text: Column) -> Column:
     return without_commas(bare).try_cast(MONEY)
 
 
+def local_amount(text: Column) -> Column:
+    """An amount with a decimal point or comma and perhaps a currency, such as ``$1,250.00`` or ``1.234,50 €``.
+
+    It is null where the form is ambiguous: ``1.234`` may be a thousand or have three decimals.
+    """
+
+    def read(bare: Column) -> Column:
+        def form(thousands: str, point: str) -> Column:
+            grouped = f"[0-9]{{1,3}}(?:[{thousands}][0-9]{{3}})"
+            fits = matches_entirely(bare, f"-?(?:[0-9]++|{grouped}{{2,}}+|(?:{grouped}++|[0-9]++)[{point}][0-9]{{1,2}})")
+            return F.when(fits, F.translate(bare, point + thousands, "."))
+
+        return F.coalesce(form(",", "."), form(".", ",")).try_cast(MONEY)
+
+    return let(F.regexp_replace(text, rf"\A(-?){CURRENCY} ?| ?{CURRENCY}\z", "$1"), read)
+
+
 def without_commas(text: Column) -> Column:
     """Text with its thousands separators removed."""
     return F.replace(text, F.lit(","))

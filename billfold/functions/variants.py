@@ -1,5 +1,7 @@
 """Strict JSON parsing into VARIANT values, and typed access to them."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -28,6 +30,21 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), parse_json(text))
 
 
+def is_strict_json(text: str) -> bool:
+    """Whether a Python string, of any size, is what ``parse_json`` is meant to accept."""
+    faults = []
+
+    def check_keys(members: list[tuple[str, object]]) -> None:
+        if len(dict(members)) < len(members):
+            faults.append("repeated key")
+
+    try:
+        json.loads(text, object_pairs_hook=check_keys, parse_constant=faults.append, parse_int=len)
+    except ValueError:
+        return False
+    return not faults
+
+
 def string_at(value: Column, path: str) -> Column:
     """The JSON string at a path; null for any other kind of value."""
     return _only(value, path, "string")

@@ -1,14 +1,12 @@
 """A classifier over sets of string features, and the split that keeps some documents out of training."""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.sources.versioned import NumberedFolders
 
-MAX_CLASSES = 1_000
-
 
 def is_held_out() -> Column:
     """Whether a ``content_hash`` is in the quarter kept for evaluation. Copies always fall on one side."""
@@ -37,12 +35,10 @@ class FeatureClassifier:
 
     def train(self, examples: DataFrame, width: int = 1 << 14, smoothing: float = 0.01) -> None:
         """Learn from rows of ``features`` (strings) and a non-null ``label``, replacing any earlier model."""
-        classes = sorted(row["label"] for row in examples.select("label").distinct().take(MAX_CLASSES + 1))
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"the examples have over {MAX_CLASSES} different labels")
-        version = self._versions.next_name()
+        indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(examples)
+        version, classes = self._versions.next_name(), indexer.labels
         if classes:
-            numbered = examples.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
+            numbered = indexer.transform(examples).select("features", F.col("_class").alias("label"))
             model = NaiveBayes(featuresCol="_vector", smoothing=smoothing).fit(_hashed(numbered, width))
             model.save(self._versions.path(version))
         self._versions.commit(version, {"version": version, "classes": classes, "width": width})

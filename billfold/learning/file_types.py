@@ -11,9 +11,12 @@ from billfold.session import cut_lineage
 
 _TAG_OR_PUNCTUATION = r"\p{Punct}(?:(?<=<)/?\w+|[\p{Punct}&&[^<]]*\s?)"
 
+# Kinds of byte whose shares tell text, pixels, padding and compressed data apart.
+_BYTE_CLASSES = (r"\x00", r"\x01-\x1f", r"\x20-\x7e", r"\x80-\xff")
+
 
 def byte_features(content: Column) -> Column:
-    """How a file starts and ends, its size, and for text all the tags and runs of punctuation in it."""
+    """How a file starts and ends, its size, its mix of bytes, and for text all its tags and punctuation."""
     characters = F.decode(content, "ISO-8859-1")
     is_text = ~characters.rlike(r"[\x00-\x08]")
     marks = F.regexp_extract_all(characters, F.lit(_TAG_OR_PUNCTUATION), 0)
@@ -21,6 +24,7 @@ def byte_features(content: Column) -> Column:
         *(feature("starts", F.hex(F.substring(content, 1, count))) for count in range(1, 9)),
         *(feature("ends", F.hex(F.substring(content, -count, count))) for count in (1, 2, 4, 6)),
         *(feature(f"byte{place}", F.hex(F.substring(content, place, 2))) for place in range(9, 41, 2)),
+        *(feature(f"share{kind}", _quarters(characters, kind)) for kind in _BYTE_CLASSES),
         feature("size", magnitude(F.length(content))),
         feature("utf8", is_plain_text(content)),
     )
@@ -43,3 +47,7 @@ def predict_file_types(classifier: FeatureClassifier, files: DataFrame) -> DataF
     content = F.col("content")
     described = files.where(has_bytes(content)).select(content, byte_features(content).alias("features"))
     return per_content(classifier.predict(described, "predicted_type"), "predicted_type")
+
+
+def _quarters(characters: Column, kind: str) -> Column:
+    return F.round(4 * F.length(F.regexp_replace(characters, f"[^{kind}]++", "")) / F.length(characters))

@@ -71,7 +71,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         copies = link_by_shared_keys(linkable.select(F.col("id").alias("node"), "key"))
         members = store(_groups(store(_shared_buckets(first_per_key(linkable, ["key"], ["id"]))), similarity))
-        classes = connected_components(copies.union(_verified(_blocks(members), texts, similarity)))
+        # The candidates grow with the corpus, so they are never broadcast. Their texts are fetched once for all steps.
+        texts = store(texts.join(members.select("id").hint("shuffle_hash"), "id", "semi"))
+        classes = connected_components(copies.union(store(_verified(_blocks(members), texts, similarity))))
 
         unsettled = store(_unsettled(members, classes))
         if not unsettled.isEmpty():

@@ -10,7 +10,7 @@ from billfold.llm import recipe
 from billfold.llm.embedding_dedup import Closeness, similar_vector_classes
 from billfold.llm.exact_dedup import mark_exact_copies
 from billfold.llm.language_id import identify_languages, train_languages
-from billfold.llm.mixing import mix
+from billfold.llm.mixing import mix, word_count
 from billfold.llm.near_dedup import Similarity, near_duplicate_classes
 from billfold.llm.packing import pack, token_pieces
 from billfold.llm.pii import find_personal_data, train_pii_model
@@ -18,6 +18,7 @@ from billfold.llm.rows import text_or_empty
 from billfold.llm.sharding import assign_shards
 from billfold.llm.substring_dedup import Repeats, remove_repeats
 from billfold.llm.token_counts import length_histogram
+from billfold.session import cut_lineage
 from billfold.sources.storage import literal_glob
 
 EXACT_COPIES_SQL = """
@@ -141,5 +142,6 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each use of a document in the training mixture."""
-    documents = read_corpus_table(spark, data_dir).select("doc_id", recipe.domain(), "lang", "source", "text")
-    return mix(documents, recipe.MIXTURE).drop("text")
+    n_tokens = word_count(text_or_empty()).alias("n_tokens")
+    entries = read_corpus_table(spark, data_dir).select("doc_id", recipe.domain(), "lang", "source", n_tokens)
+    return mix(cut_lineage(entries), recipe.MIXTURE, tokens=F.col("n_tokens"))

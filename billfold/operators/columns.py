@@ -5,9 +5,6 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table of up to this many entries is written into the plan, where Spark searches it entry by entry.
-MAX_INLINED_ENTRIES = 500
-
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a value that must be computed once per row even if rows are filtered on it.
@@ -18,16 +15,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_looked_up(rows: DataFrame, name: str, key: Column, lookup: DataFrame) -> DataFrame:
-    """Add the value that a table of two text columns, unique keys and their values, has for each row's key.
+def with_looked_up(rows: DataFrame, name: str, key: Column, registry: DataFrame) -> DataFrame:
+    """Add the value that a registry of two text columns, keys and values, has for each row's key.
 
-    A short table becomes a constant, so that wide rows with a few common keys are never shuffled by them. A
-    longer one is joined, which Spark does by broadcast if its measured size allows.
+    The registry is part of a job's settings and does not grow with its input. It becomes a constant, so that wide
+    rows with a few common keys are never shuffled by them. Of a repeated key the smallest value counts.
     """
-    entries = lookup.take(MAX_INLINED_ENTRIES + 1)
-    if len(entries) > MAX_INLINED_ENTRIES:
-        return rows.join(lookup.toDF("_key", name), key == F.col("_key"), "left").drop("_key")
-    return rows.withColumn(name, F.from_json(F.lit(json.dumps(dict(entries))), "map<string, string>")[key])
+    entries = dict(sorted(registry.dropna().collect(), reverse=True))
+    return rows.withColumn(name, F.from_json(F.lit(json.dumps(entries)), "map<string, string>")[key])
 
 
 def numbered(rows: DataFrame, entries: Column, number: str, entry: str, keep_empty: bool = False) -> DataFrame:

@@ -8,70 +8,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from billfold.functions.binding import let
+from billfold.functions.archives import unpack_archive
+from billfold.functions.binding import let, struct_of
 from billfold.functions.drawings import png_size, render_svg
 from billfold.functions.files import has_bytes, sniff_type, starts_with
 from billfold.functions.markup import html_text, svg_text
 from billfold.functions.python import try_call
 from billfold.functions.text import decode_utf8
+from billfold.operators.columns import numbered
 from billfold.operators.ingest import per_content
 
 BytesFunction = Callable[[bytes], bytes | None]
 
+_ATTEMPTS = "array<struct<converter: string, outcome: string, reason: string, output: binary>>"
+
 
 @dataclass(frozen=True)
 class Converter:
-    """Turns the bytes of files whose MIME type starts with ``prefix`` into other bytes, or null on failure."""
+    """Turns the bytes of files whose MIME type starts with ``prefix`` into other bytes.
+
+    ``convert`` gives a struct of the ``result`` and, if it fails, an ``error_message``.
+    """
 
     prefix: str
     name: str
     convert: Callable[[Column], Column]
 
     @classmethod
-    def of_text(cls, prefix: str, name: str, rewrite: Callable[[Column], Column]) -> Self:
-        """A converter that rewrites the content's UTF-8 text."""
-        return cls(prefix, name, lambda content: rewrite(decode_utf8(content)).cast("binary"))
+    def of_text(cls, prefix: str, name: str, rewrite: Callable[[Column], Column], strict: bool = False) -> Self:
+        """A converter that rewrites the content's UTF-8 text. A ``strict`` one fails on malformed bytes."""
+
+        def convert(content: Column) -> Column:
+            error = F.when(F.lit(strict) & ~F.is_valid_utf8(content.cast("string")), "the content is not valid UTF-8")
+            return struct_of(result=rewrite(decode_utf8(content)).cast("binary"), error_message=error)
+
+        return cls(prefix, name, convert)
 
     @classmethod
     def of_function(cls, prefix: str, name: str, function: BytesFunction) -> Self:
         """A converter that calls a Python function; an exception counts as a failure."""
-        return cls(prefix, name, lambda content: try_call(function, content, BinaryType())["result"])
-
-    def serves(self) -> Column:
-        """Whether a file has content and a ``mime_type`` that starts, literally, with the prefix."""
-        return has_bytes(F.col("content")) & F.col("mime_type").startswith(self.prefix).eqNullSafe(True)
+        return cls(prefix, name, lambda content: try_call(function, content, BinaryType()))
 
 
 def _unix_line_ends(content: Column) -> Column:
     unchanged_bytes = F.decode(content, "ISO-8859-1")
-    return F.encode(F.replace(unchanged_bytes, F.lit("\r\n"), F.lit("\n")), "ISO-8859-1")
+    result = F.encode(F.replace(unchanged_bytes, F.lit("\r\n"), F.lit("\n")), "ISO-8859-1")
+    return struct_of(result=result, error_message=F.lit(None).cast("string"))
 
 
 SVG_TEXT = Converter.of_text("image/svg", "svg_text", svg_text)
-SVG_PICTURE = Converter("image/svg", "svg_png", lambda content: render_svg(decode_utf8(content))["result"])
+SVG_STRICT = Converter.of_text("image/svg", "svg_strict", svg_text, strict=True)
+SVG_PICTURE = Converter("image/svg", "svg_png", lambda content: render_svg(decode_utf8(content)))
 HTML_TEXT = Converter.of_text("text/html", "html_text", html_text)
 UTF8_REPAIR = Converter.of_text("text/", "utf8_repair", lambda text: text)
 LINE_ENDS = Converter("text/", "line_ends", _unix_line_ends)
+GUNZIP = Converter.of_function("application/gzip", "gunzip", unpack_archive)
 
 TEXT_CONVERTERS = (SVG_TEXT, HTML_TEXT, UTF8_REPAIR, LINE_ENDS)
+INTAKE_CONVERTERS = (SVG_STRICT, SVG_TEXT, GUNZIP, UTF8_REPAIR)
 
 
-def served_by(converters: Sequence[Converter]) -> Column:
-    """Whether any of the converters serves a file; never null."""
-    served = F.lit(False)
+def has_converter(converters: Sequence[Converter]) -> Column:
+    """Whether a ``mime_type`` starts, literally, with the prefix of any of the converters; never null."""
+    found = F.lit(False)
     for converter in converters:
-        served |= converter.serves()
-    return served
+        found |= F.col("mime_type").startswith(converter.prefix).eqNullSafe(True)
+    return found
+
+
+def served_by(converters: Sequence[Converter]) -> Column:
+    """Whether a file has content and a converter for its type; never null."""
+    return has_bytes(F.col("content")) & has_converter(converters)
 
 
 def with_conversion(files: DataFrame, converters: Sequence[Converter]) -> DataFrame:
     """Add ``converter`` and ``converted``: the first serving converter that changes the bytes, and its output.
 
-    Converters are not chained, and one that fails leaves the file to the next. No row is dropped.
+    Converters are not chained, and one that fails leaves the file to the next. No row is dropped. ``attempts`` lists
+    each ``converter`` that was tried, its ``outcome`` ('converted', 'unchanged' or 'failed') and a failure's ``reason``.
     """
-    nothing = F.lit(None).cast("struct<converter: string, converted: binary>")
-    winner = F.coalesce(*map(_attempt, converters), nothing)
-    return files.withColumn("_winner", winner).select(*files.columns, "_winner.*")
+    attempts = F.col("attempts")
+    last = F.try_element_at(attempts, F.lit(-1))
+    is_converted = last["outcome"].eqNullSafe("converted")
+    tried = files.withColumn("attempts", F.array().cast(_ATTEMPTS))
+    for converter in converters:
+        one_more = F.when(served_by([converter]) & ~is_converted, F.concat(attempts, F.array(_attempt(converter))))
+        tried = tried.withColumn("attempts", one_more.otherwise(attempts))
+    return tried.withColumns(
+        {
+            "converter": F.when(is_converted, last["converter"]),
+            "converted": F.when(is_converted, last["output"]),
+            "attempts": F.transform(attempts, lambda attempt: attempt.dropFields("output")),
+        }
+    )
 
 
 def convert_files(ingested: DataFrame, converters: Sequence[Converter] = (SVG_TEXT,)) -> DataFrame:
@@ -80,7 +109,23 @@ def convert_files(ingested: DataFrame, converters: Sequence[Converter] = (SVG_TE
         "content_hash",
         F.current_timestamp().alias("event_timestamp"),
         F.col("converted").alias("content"),
-        F.col("event_timestamp").alias("ingested_at"),
+        "path",
+        "mime_type",
+        "attempts",
+    )
+
+
+def attempt_rows(converted: DataFrame) -> DataFrame:
+    """One row per ``attempt`` of the convert stage, from 1. A readable file without any has attempt 0."""
+    readable = converted.where(F.col("content_hash").isNotNull())
+    return numbered(readable, F.col("attempts"), "number", "attempt", keep_empty=True).select(
+        "content_hash",
+        F.zeroifnull("number").alias("attempt"),
+        "path",
+        "mime_type",
+        "attempt.converter",
+        F.coalesce("attempt.outcome", F.lit("no_converter")).alias("outcome"),
+        "attempt.reason",
     )
 
 
@@ -97,23 +142,23 @@ def run_converter(files: DataFrame, function: BytesFunction, signatures: Sequenc
     return called.select("content_hash", outcome.alias("outcome"), converted.alias("converted"), error)
 
 
-def rasterize_drawings(files: DataFrame) -> DataFrame:
-    """The ``png`` of each distinct SVG drawing with its size, or an ``error_message``."""
+def rasterize_drawings(files: DataFrame, renderer: Converter = SVG_PICTURE) -> DataFrame:
+    """The ``png`` that the renderer makes of each distinct SVG drawing with its size, or an ``error_message``."""
     content = F.col("content")
     drawings = per_content(files.where(sniff_type(content)["extension"] == "svg"), content)
     # Drawings are tiny but slow to paint, so they are dealt out by count, and not merged into few tasks by size.
     dealt = drawings.repartition(4 * files.sparkSession.sparkContext.defaultParallelism)
-    rendered = dealt.select("content_hash", render_svg(decode_utf8(content)).alias("picture"))
+    rendered = dealt.select("content_hash", renderer.convert(content).alias("picture"))
     png = F.col("picture.result")
     return rendered.select("content_hash", *png_size(png), png.alias("png"), "picture.error_message")
 
 
 def _attempt(converter: Converter) -> Column:
-    content, served = F.col("content"), converter.serves()
+    content = F.col("content")
 
-    def if_changed(output: Column) -> Column:
-        return F.when(
-            output != content, F.struct(F.lit(converter.name).alias("converter"), output.alias("converted"))
-        )
+    def described(call: Column) -> Column:
+        output, reason = call["result"], call["error_message"]
+        outcome = F.when(reason.isNotNull(), "failed").when(output != content, "converted").otherwise("unchanged")
+        return struct_of(converter=F.lit(converter.name), outcome=outcome, reason=reason, output=output)
 
-    return F.when(served, let(converter.convert(F.when(served, content)), if_changed))
+    return let(converter.convert(F.when(served_by([converter]), content)), described)

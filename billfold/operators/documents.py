@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from billfold.functions.binding import let
 from billfold.functions.markup import html_blocks, table_rows
+from billfold.functions.python import try_call
 from billfold.functions.text import clean_lines
 from billfold.functions.trees import ELEMENTS, tree_elements, tree_text
-from billfold.functions.variants import array_at, integer_at, parse_json, string_at, text_at
+from billfold.functions.variants import array_at, integer_at, is_strict_json, parse_json, string_at, text_at
 from billfold.operators.columns import numbered, with_costly_column
 
 # The statuses of layout replies that later stages can use.
@@ -15,8 +17,13 @@ USABLE_STATUSES = ("ok", "empty")
 
 
 def check_layouts(replies: DataFrame) -> DataFrame:
-    """Add each layout reply's ``tree`` and a ``status`` that names the first thing wrong with it."""
+    """Add each layout reply's ``tree`` and a ``status`` that names the first thing wrong with it.
+
+    Spark refuses valid JSON beyond some sizes, such as a string of 20 million characters. A second parser therefore
+    looks at the replies that Spark refused, and those that it accepts are 'too_large' instead of 'invalid'.
+    """
     tree = F.col("tree")
+    second_opinion = try_call(is_strict_json, F.when(tree.isNull(), F.col("parsed")), BooleanType())["result"]
     status = let(
         F.array_size(tree_elements(tree)),
         lambda elements: F.when(F.col("parsed").isNull(), "missing")
@@ -26,7 +33,9 @@ def check_layouts(replies: DataFrame) -> DataFrame:
         .when(text_at(tree, ELEMENTS).isNull(), "no_elements")
         .otherwise("not_array"),
     )
-    return with_costly_column(replies, "tree", parse_json(F.col("parsed"))).withColumn("status", status)
+    return with_costly_column(replies, "tree", parse_json(F.col("parsed"))).withColumn(
+        "status", F.when(second_opinion, "too_large").otherwise(status)
+    )
 
 
 def describe_layouts(checked: DataFrame) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructF
 from billfold.functions.binding import let, struct_of
 from billfold.functions.markup import with_printed_tables
 from billfold.functions.printed import address_below, labeled_lines, labeled_value, line_items, with_cell_borders
-from billfold.functions.python import try_call
 from billfold.functions.text import clean_lines, has_lines, has_text
-from billfold.functions.values import MONEY, iso_date, local_date, printed_amount
+from billfold.functions.values import MONEY, iso_date, local_amount, local_date, printed_amount
 from billfold.operators.invoices import INVOICE_SCHEMA
 from billfold.operators.replies import RESULT, with_result
 from billfold.operators.schemas import declared_fields
-from billfold.sources.endpoints import Endpoint
+from billfold.sources.endpoints import NO_REPLY, RECORDED, Chat, Service
 
 EMPTY_TEXT = "empty text"
 NO_FIELDS = "no fields"
@@ -180,7 +179,7 @@ class InvoiceRules(Extractor):
             return let(text(name), lambda value: local_date(value, "MM/dd/yyyy", "dd.MM.yyyy"))
 
         def amount(name: str) -> Column:
-            return let(text(name), printed_amount)
+            return let(text(name), local_amount)
 
         def party(name: str, **more: Column) -> Column:
             return struct_of(name=text(name), **more, address=address_below(cleaned, self.wordings[name]))
@@ -198,7 +197,7 @@ class InvoiceRules(Extractor):
             seller=party("seller"),
             buyer=party("buyer"),
             shipTo=party("shipTo", attention=text("attention")),
-            lineItems=line_items(cleaned),
+            lineItems=line_items(cleaned, local_amount),
             totals=struct_of(
                 **{name: amount(name) for name in ("subtotal", "tax", "shipping", "total")},
                 currency=text("currency"),
@@ -209,35 +208,41 @@ class InvoiceRules(Extractor):
 
 @dataclass(frozen=True)
 class LanguageModel(Extractor):
-    """Asks a chat-completions endpoint for each whole text's invoice. Blank texts are not sent."""
+    """Asks a chat-completions service about each whole text. Blank texts are not sent.
 
-    endpoint: Endpoint
-    model: str
-    result_schema = INVOICE_SCHEMA
+    Without a ``result_schema`` the columns are inferred from the answers. With one and no ``prompt``, the model is
+    told to fill in that schema.
+    """
+
+    service: Service
+    model: str = "default"
+    prompt: str | None = None
+    result_schema: StructType | None = field(default_factory=lambda: INVOICE_SCHEMA)
     calls_model = True
 
-    def extract(self, texts: DataFrame) -> DataFrame:
-        instructions = (
-            "Extract the invoice from the user's text. Answer with one JSON object of this shape, with dates "
-            f"as yyyy-MM-dd and null for anything that the text does not state: {INVOICE_SCHEMA.simpleString()}"
-        )
-        ask = partial(self.endpoint.chat, self.model, instructions)
+    def ask(self, texts: DataFrame) -> DataFrame:
+        """Add the service's ``answer`` to each text, null if there is none, and its ``origin``."""
         text = F.when(has_text(F.col("text")), F.col("text"))
-        reply = try_call(ask, text, StringType(), threads=self.endpoint.calls_per_task, repeatable=False)
-        return self.endpoint.throttled(texts).withColumn("info", F.coalesce(reply, _failure(EMPTY_TEXT)))
-
-
-@dataclass(frozen=True)
-class RecordedExtractions(Extractor):
-    """Looks results up in the language model's stored replies, for the texts that would have been sent."""
-
-    replies: DataFrame
-    result_schema = INVOICE_SCHEMA
+        answer = self.service.call(Chat(self.model, self.prompt or self._schema_prompt()), text)
+        asked = self.service.prepared(texts).withColumns({"answer": answer, "origin": self.service.origin()})
+        return asked.drop(RECORDED)
 
     def extract(self, texts: DataFrame) -> DataFrame:
-        replied = texts.join(self.replies.select("content_hash", "info"), "content_hash", "left")
-        reply = F.when(has_text(F.col("text")), F.coalesce("info", _failure("no reply")))
-        return replied.withColumn("info", reply.otherwise(_failure(EMPTY_TEXT)))
+        answer = F.col("answer").dropFields("request_id")
+        info = (
+            F.when(~has_text(F.col("text")), _failure(EMPTY_TEXT))
+            .when(F.coalesce(answer["result"], answer["error_message"]).isNull(), _failure(NO_REPLY))
+            .otherwise(answer)
+        )
+        return self.ask(texts).withColumn("info", info).drop("answer")
+
+    def _schema_prompt(self) -> str | None:
+        if self.result_schema is None:
+            return None
+        return (
+            "Extract the invoice from the user's text. Answer with one JSON object of this shape, with dates "
+            f"as yyyy-MM-dd and null for anything that the text does not state: {self.result_schema.simpleString()}"
+        )
 
 
 def type_results(extracted: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:

@@ -60,17 +60,8 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return rows.join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, broadcast_limit: int = 32 << 20
-) -> DataFrame:
-    """Inner-join rows with a table that is cheap to read and has few rows per key.
-
-    The table is measured, and broadcast if it takes at most ``broadcast_limit`` bytes as JSON. A larger one
-    is joined through salts, at the cost of a second pass over the rows.
-    """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(keys))
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join rows through salts with a table that has few rows per key. The rows are read twice."""
     spread = salted(rows, spread_by)
     return join_back(spread, spread.groupBy(*keys).agg(salts_seen()).join(lookup, list(keys)), keys)
 

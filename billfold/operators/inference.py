@@ -6,18 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from billfold.functions.shapes import ancestor_paths, declared_paths, json_shape, shape_fields
+from billfold.functions.binding import struct_of
+from billfold.functions.shapes import ancestor_paths, declared_paths, fields_in, json_skeleton
 from billfold.operators.replies import usable_replies
 from billfold.session import cut_lineage
 
+_LEVELS_PER_PASS = 5
 
-def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> DataFrame:
+
+def infer_field_types(replies: DataFrame, known: DataFrame | None = None, maps: Sequence[str] = ()) -> DataFrame:
     """The narrowest ``data_type`` for each ``field_path`` that fits all usable replies and any ``known`` types.
 
-    Mixed numbers give 'double'. Any other mix gives 'string', and paths below a string are left out. A
-    path without a value so far is 'null', so that later replies can still decide it.
+    Mixed numbers give 'double', and any other mix 'string'. Objects at the paths in ``maps``, whose keys are data,
+    give 'map'. Paths below a string or map are left out. A path without a value so far is 'null', so that later
+    replies can still decide it.
     """
-    seen = _observed_fields(replies).select("field_path", "data_type")
+    is_map = F.col("field_path").isin(list(maps)) & (F.col("data_type") == "struct")
+    kind = F.when(is_map, "map").otherwise(F.col("data_type"))
+    seen = _observed_fields(replies).select("field_path", kind.alias("data_type"))
     kinds = F.array_remove(F.sort_array(F.collect_set("data_type")), "null")
     widest = (
         F.when(F.array_size(kinds) <= 1, F.coalesce(F.get(kinds, 0), F.lit("null")))
@@ -27,9 +33,9 @@ def infer_field_types(replies: DataFrame, known: DataFrame | None = None) -> Dat
     everything = seen if known is None else seen.union(known)
     types = cut_lineage(everything.groupBy("field_path").agg(widest.alias("data_type")))
 
-    strings = types.where(F.col("data_type") == "string").select(F.col("field_path").alias("ancestor"))
+    leaves = types.where(F.col("data_type").isin("string", "map")).select(F.col("field_path").alias("ancestor"))
     ancestry = types.select("field_path", F.explode(ancestor_paths(F.col("field_path"))).alias("ancestor"))
-    return types.join(ancestry.join(strings, "ancestor"), "field_path", "left_anti")
+    return types.join(ancestry.join(leaves, "ancestor"), "field_path", "left_anti")
 
 
 def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
@@ -40,7 +46,9 @@ def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
     return (
         _observed_fields(attempts, ["endpoint"], period)
         .dropna(subset="data_type")
-        .groupBy("endpoint", "field_path", json_type.alias("json_type"))
+        .withColumn("json_type", json_type)
+        .dropDuplicates(["endpoint", "field_path", "json_type", "shape"])
+        .groupBy("endpoint", "field_path", "json_type")
         .agg(
             F.sum("replies").alias("replies"),
             F.min("first_seen").alias("first_seen"),
@@ -51,11 +59,23 @@ def field_history(attempts: DataFrame, declared: StructType) -> DataFrame:
 
 
 def _observed_fields(replies: DataFrame, keys: Sequence[str] = (), totals: Sequence[Column] = ()) -> DataFrame:
-    """Each ``field_path`` and ``data_type`` in usable replies, once per group of ``keys`` and shape of reply.
+    """Each ``field_path`` and ``data_type`` in usable replies, by group of ``keys`` and ``shape`` of reply.
 
-    Replies come in few shapes, so they are counted into ``replies`` and any further ``totals`` by shape, and only
-    the shapes are taken apart.
+    Replies come in few shapes, so they are counted into ``replies`` and any further ``totals`` by shape. Only the
+    shapes are taken apart, level by level until no container is left.
     """
-    shaped = usable_replies(replies).withColumn("shape", json_shape(F.col("info.result")))
-    shapes = shaped.groupBy(*keys, "shape").agg(F.count("*").alias("replies"), *totals)
-    return shapes.select("*", F.inline(shape_fields(F.col("shape")))).drop("shape")
+    skeleton, path, value = F.col("skeleton"), F.col("field_path"), F.col("value")
+    shapes = usable_replies(replies).groupBy(*keys, json_skeleton(F.col("info.result")).alias("skeleton"))
+    shapes = shapes.agg(F.count("*").alias("replies"), *totals).withColumn("shape", F.unhex(F.sha2(skeleton, 256)))
+    carried = shapes.drop(skeleton).columns
+    fields = shapes.select(*carried, F.lit("").alias("field_path"), F.parse_json(skeleton).alias("value"))
+    fields = fields.withColumn("data_type", F.lit("struct"))
+
+    opened = struct_of(field_path=path, data_type=F.col("data_type"), value=F.lit(None))
+    one_level_down = F.inline_outer(F.concat(F.array(opened), fields_in(path, value)))
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            fields = fields.select(*carried, one_level_down)
+        fields = cut_lineage(fields)
+        if fields.where(value.isNotNull()).isEmpty():
+            return fields.where(path != "").drop(value)

@@ -70,8 +70,9 @@ def typed_invoices(replies: DataFrame) -> DataFrame:
 def with_sections(results: DataFrame) -> DataFrame:
     """Replace ``RESULT`` with the sections of an invoice. A section that a query does not use costs nothing.
 
-    A number where text is declared becomes its text, and text that spells a plain number becomes that
-    number. Amounts go to the nearest cent. Anything else that does not fit, such as half a piece, is null.
+    Any value where text is declared becomes its JSON text, even an object or array, so that nothing the model said
+    is lost. Text that spells a plain number becomes that number, and amounts go to the nearest cent. Anything else
+    that does not fit, such as half a piece, is null.
     """
     return results.select("*", *declared_fields(INVOICE_SCHEMA)).drop(RESULT)
 

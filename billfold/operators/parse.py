@@ -1,25 +1,24 @@
 """Third and fourth stage: turn files into document trees, and trees into text with its lineage."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from billfold.functions.binding import let
 from billfold.functions.files import SCAN_SIGNATURES, has_bytes, starts_with
 from billfold.functions.markup import html_text
-from billfold.functions.pdf import PageReader, pdf_pages, pdf_text, read_pages
+from billfold.functions.pdf import PageReader, pages_text, pdf_pages, read_pages
 from billfold.functions.printed import page_blocks
-from billfold.functions.python import try_call
 from billfold.functions.text import clean_lines, decode_utf8
-from billfold.functions.trees import tree_of_elements, tree_of_error, tree_of_lines, tree_of_text, tree_text
-from billfold.functions.variants import parse_json
-from billfold.operators.convert import SVG_PICTURE, SVG_TEXT, Converter
-from billfold.sources.endpoints import Endpoint
+from billfold.functions.trees import as_parts, parts_of_lines, parts_of_text, parts_text, tree_of_elements, tree_of_error
+from billfold.functions.variants import parse_json, string_at
+from billfold.operators.convert import SVG_PICTURE, SVG_TEXT, Converter, has_converter
+from billfold.sources.endpoints import NO_REPLY, FileUpload, Service
+from billfold.streaming.matching import match_once
 
 LINEAGE = ("content_hash", "modification_time", "length", "path")
 
@@ -33,9 +32,6 @@ READERS = {
     "application/json": "text",
 }
 
-# How far the clock may step back between two runs of the ingest stage without a row being taken for late.
-CLOCK_SLACK = "1 hour"
-
 
 class Parser(ABC):
     """A way to make document trees. A file that it cannot read keeps its row and stops nothing."""
@@ -49,24 +45,20 @@ class Parser(ABC):
 
     @abstractmethod
     def read_originals(self, files: DataFrame) -> DataFrame:
-        """Add ``parser`` (a name) and ``parsed`` (a tree) to rows of hash, ``mime_type`` and ``content``."""
+        """Add ``parser`` (a name), the ``parts`` of a tree and any ``parse_error`` to hashed and typed files."""
 
     def read_conversion(self, converted: Column) -> Column:
-        """The tree of a file's converted bytes. Where there is one, it replaces the original's tree."""
-        return F.lit(None).cast("variant")
+        """The parts of the tree of a file's converted bytes. Where there are any, they replace the original's."""
+        return F.lit(None).cast("array<variant>")
 
-    def throttled(self, files: DataFrame) -> DataFrame:
-        """Files split over as many tasks as may read them at the same time."""
+    def prepared(self, files: DataFrame) -> DataFrame:
+        """Files made ready for ``read_conversion``, if they have not been through ``read_originals``."""
         return files
 
-    def with_tree(self, files: DataFrame) -> DataFrame:
-        """Add ``parser`` and ``parsed`` to files that carry their ``converted`` bytes, so that no join is needed."""
-        tree = F.coalesce(self.read_conversion(F.col("converted")), F.col("parsed"))
-        return self.read_originals(files).withColumn("parsed", tree)
-
     def with_text(self, files: DataFrame) -> DataFrame:
-        """Add to the same files the ``text`` that their trees hold."""
-        return self.with_tree(files).withColumn("text", tree_text(F.col("parsed"))).drop("parser", "parsed")
+        """Add the ``text`` of files that carry their ``converted`` bytes, so that no join is needed."""
+        parts = F.coalesce(self.read_conversion(F.col("converted")), F.col("parts"))
+        return self.read_originals(files).select(*files.columns, parts_text(parts).alias("text"))
 
 
 @dataclass(frozen=True)
@@ -76,20 +68,29 @@ class BuiltinReaders(Parser):
     page_reader: PageReader = read_pages
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        return files.withColumns({"parser": self._reader(), "parsed": tree_of_lines(self._original_text())})
+        pdf = pdf_pages(F.col("content"), self.page_reader)
+        return _with_reading(files, self.reader(), parts_of_lines(self._original_text(pdf)), pdf["error_message"])
 
     def read_conversion(self, converted: Column) -> Column:
-        return tree_of_lines(self._converted_text(converted))
+        return parts_of_lines(self._converted_text(converted))
 
     def with_text(self, files: DataFrame) -> DataFrame:
         """The same text without the detour through a tree, which would cost more than reading the file."""
-        text = F.coalesce(self._converted_text(F.col("converted")), self._original_text())
-        return files.withColumn("text", clean_lines(text))
+        original = self._original_text(pdf_pages(F.col("content"), self.page_reader))
+        return files.withColumn("text", clean_lines(F.coalesce(self._converted_text(F.col("converted")), original)))
+
+    @staticmethod
+    def reader() -> Column:
+        """The name of the reader for each file, or 'none'."""
+        name = F.when(~has_bytes(F.col("content")), "none")
+        for mime_type, reader in READERS.items():
+            name = name.when(F.col("mime_type") == mime_type, reader)
+        return name.otherwise("none")
 
-    def _original_text(self) -> Column:
-        content, reader = F.col("content"), self._reader()
+    def _original_text(self, pdf: Column) -> Column:
+        content, reader = F.col("content"), self.reader()
         return (
-            F.when(reader == "pdf", pdf_text(content, self.page_reader))
+            F.when(reader == "pdf", pages_text(pdf))
             .when(reader == "html", html_text(decode_utf8(content)))
             .when(reader == "text", decode_utf8(content))
         )
@@ -98,13 +99,6 @@ class BuiltinReaders(Parser):
     def _converted_text(converted: Column) -> Column:
         return F.try_validate_utf8(converted.cast("string"))
 
-    @staticmethod
-    def _reader() -> Column:
-        name = F.when(~has_bytes(F.col("content")), "none")
-        for mime_type, reader in READERS.items():
-            name = name.when(F.col("mime_type") == mime_type, reader)
-        return name.otherwise("none")
-
 
 @dataclass(frozen=True)
 class PdfFallback(Parser):
@@ -113,8 +107,8 @@ class PdfFallback(Parser):
     page_reader: PageReader = read_pages
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        tree = let(pdf_text(F.col("content"), self.page_reader), tree_of_text)
-        return files.withColumns({"parser": F.lit("pdf"), "parsed": tree})
+        pdf = pdf_pages(F.col("content"), self.page_reader)
+        return _with_reading(files, F.lit("pdf"), parts_of_text(pages_text(pdf)), pdf["error_message"])
 
 
 @dataclass(frozen=True)
@@ -124,7 +118,12 @@ class TextLayerLayout(Parser):
     page_reader: PageReader = read_pages
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        def tree(read: Column) -> Column:
+        return _with_reading(files, F.lit("text_layer"), as_parts(self.tree(F.col("content"))))
+
+    def tree(self, content: Column) -> Column:
+        """The tree of a scan or PDF; null for other files."""
+
+        def of_pages(read: Column) -> Column:
             error = F.coalesce(read["error_message"], F.lit("no text layer: the file needs a layout endpoint"))
             return let(
                 page_blocks(read["result"]),
@@ -133,81 +132,78 @@ class TextLayerLayout(Parser):
                 ),
             )
 
-        content = F.col("content")
-        parsed = F.when(starts_with(content, *SCAN_SIGNATURES), let(pdf_pages(content, self.page_reader), tree))
-        return files.withColumns({"parser": F.lit("text_layer"), "parsed": parsed})
+        return F.when(starts_with(content, *SCAN_SIGNATURES), let(pdf_pages(content, self.page_reader), of_pages))
 
 
 @dataclass(frozen=True)
 class LayoutModel(Parser):
-    """Posts each scan or PDF to an endpoint that answers with its tree as JSON. Drawings go as pictures."""
+    """Posts each scan or PDF, with the ``options``, to a service that answers with its tree. Drawings go as pictures.
+
+    Without ``scans_only`` every file is posted.
+    """
 
-    endpoint: Endpoint
+    service: Service
+    options: Mapping[str, str] = field(default_factory=dict)
+    scans_only: bool = True
     is_cheap = False
     calls_model = True
     converters = (SVG_PICTURE,)
 
     def read_originals(self, files: DataFrame) -> DataFrame:
-        tree = self._ask(F.col("content"))
-        return self.throttled(files).withColumns({"parser": F.lit("model"), "parsed": tree})
+        return _with_reading(self.prepared(files), self.service.origin(), self.read_conversion(F.col("content")))
 
     def read_conversion(self, converted: Column) -> Column:
-        return self._ask(converted)
+        def tree(answer: Column) -> Column:
+            error = F.when(answer.isNull(), NO_REPLY).otherwise("the answer is not JSON that Spark can read")
+            return F.coalesce(parse_json(answer["result"]), tree_of_error(F.coalesce(answer["error_message"], error)))
 
-    def throttled(self, files: DataFrame) -> DataFrame:
-        return self.endpoint.throttled(files)
+        sent = F.when(starts_with(converted, *SCAN_SIGNATURES), converted) if self.scans_only else converted
+        return F.when(sent.isNotNull(), F.array(let(self.service.call(FileUpload(self.options), sent), tree)))
 
-    def _ask(self, content: Column) -> Column:
-        def tree(reply: Column) -> Column:
-            error = F.coalesce(reply["error_message"], F.when(reply.isNotNull(), "the answer is not JSON"))
-            return F.coalesce(parse_json(reply["result"]), tree_of_error(error))
+    def prepared(self, files: DataFrame) -> DataFrame:
+        return self.service.prepared(files)
 
-        scan = F.when(starts_with(content, *SCAN_SIGNATURES), content)
-        send, threads = self.endpoint.send_file, self.endpoint.calls_per_task
-        return let(try_call(send, scan, StringType(), threads=threads, repeatable=False), tree)
 
+def tree_columns(parts: Column) -> list[Column]:
+    """How tables store a tree: its first part as ``parsed``, and any others as ``continued``."""
+    return [parts[0].alias("parsed"), F.slice(parts, 2, F.array_size(parts)).alias("continued")]
 
-@dataclass(frozen=True)
-class RecordedLayouts(Parser):
-    """Looks trees up in the layout model's stored replies, so that a replay costs no calls."""
 
-    replies: DataFrame
-    is_cheap = False
+def stored_parts() -> Column:
+    """The parts that ``tree_columns`` stored."""
+    return F.array_prepend("continued", F.col("parsed"))
 
-    def read_originals(self, files: DataFrame) -> DataFrame:
-        replied = files.join(self.replies.select("content_hash", "parsed"), "content_hash", "left")
-        return replied.withColumns({"parser": F.lit("recorded"), "parsed": parse_json(F.col("parsed"))})
 
+def parse_files(ingested: DataFrame, converted: DataFrame, parser: Parser, converters: Sequence[Converter]) -> DataFrame:
+    """The parse stage: the lineage and tree of every readable file, in batch or as a stream.
 
-def match_stages(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two stage tables on ``content_hash``, in batch or as streams; a null hash matches nothing.
-
-    Every stage carries the file's ``ingested_at`` and appends in that order. With it in the key, a
-    stream forgets a row once both sides have moved past it, and so waits for a slow side however long
-    that takes without keeping matched rows. This relies on both sides being read in that order too.
+    Only a file of a type that one of the ``converters`` takes has to meet its row of the convert stage; any other
+    has a null conversion, and passes without a shuffle. Each side is parsed first, so bytes are never kept waiting.
     """
-    left, right = (side.withWatermark("ingested_at", CLOCK_SLACK) for side in (left, right))
-    return left.join(right, ["content_hash", "ingested_at"])
-
+    ingested, converted = (side.where(F.col("content_hash").isNotNull()) for side in (ingested, converted))
+    waiting, passing = (
+        parser.read_originals(ingested.where(which)).select(*LINEAGE, "parser", "parts", "parse_error")
+        for which in (has_converter(converters), ~has_converter(converters))
+    )
+    conversions = parser.prepared(converted.where(has_converter(converters))).select(
+        "content_hash", parser.read_conversion(F.col("content")).alias("conversion")
+    )
+    conversion = F.col("conversion")
+    error = F.when(conversion.isNull(), F.col("parse_error")).otherwise(_reported_error(conversion))
+    matched = match_once(waiting, conversions).withColumns({"parts": F.coalesce(conversion, "parts"), "parse_error": error})
+    parsed = passing.unionByName(matched.drop(conversion))
+    return parsed.select(*LINEAGE, "parser", *tree_columns(F.col("parts")), "parse_error")
 
-def parse_files(ingested: DataFrame, converted: DataFrame, parser: Parser) -> DataFrame:
-    """The parse stage: a tree for every file that both earlier stages have passed.
 
-    Each side is parsed before the join, so trees are shuffled and kept as state, never file bytes.
-    """
-    originals = parser.read_originals(ingested).select("content_hash", _ingested_at(), "parser", "parsed")
-    tree = parser.read_conversion(F.col("content"))
-    conversions = parser.throttled(converted).select("content_hash", "ingested_at", tree.alias("parsed_conversion"))
-    return match_stages(originals, conversions).select(
-        "content_hash", F.coalesce("parsed_conversion", "parsed").alias("parsed"), "parser", "ingested_at"
-    )
+def extract_texts(parsed: DataFrame) -> DataFrame:
+    """The text stage: each tree flattened into one text, beside the lineage that the parse table carries."""
+    return parsed.select(*LINEAGE, parts_text(stored_parts()).alias("text"))
 
 
-def extract_texts(ingested: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The text stage: each tree flattened into one text, beside the file that it came from."""
-    texts = parsed.select("content_hash", "ingested_at", tree_text(F.col("parsed")).alias("text"))
-    return match_stages(ingested.select(*LINEAGE, _ingested_at()), texts).select(*LINEAGE, "text")
+def _with_reading(files: DataFrame, parser: Column, parts: Column, error: Column | None = None) -> DataFrame:
+    read = files.withColumns({"parser": parser, "parts": parts})
+    return read.withColumn("parse_error", _reported_error(F.col("parts")) if error is None else error)
 
 
-def _ingested_at() -> Column:
-    return F.col("event_timestamp").alias("ingested_at")
+def _reported_error(parts: Column) -> Column:
+    return string_at(parts[0], "$.error_status")

@@ -21,12 +21,9 @@ from pyspark.sql.types import (
 )
 
 from billfold.functions.shapes import PATH_STEP
-from billfold.functions.variants import quoted, typed_at
+from billfold.functions.variants import ddl_of, quoted, typed_at
 from billfold.operators.replies import RESULT
 
-# A typed table cannot usefully be wider than this; more paths mean that the replies use keys as data.
-MAX_FIELDS = 10_000
-
 
 def declared_fields(schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
     """One typed column of a reply's ``RESULT`` for each field of a schema, named apart from ``taken``."""
@@ -69,14 +66,16 @@ class JsonSchema:
             if step != "[]":
                 key = step.removeprefix(".")
                 self._members["".join(above)][key[1:-1].replace("``", "`") if key[0] == "`" else key] = path
+        self._names = {
+            at: name
+            for path, members in self._members.items()
+            for at, name in zip(members.values(), column_names(members, () if path else self.keep))
+        }
 
     @classmethod
     def of(cls, field_types: DataFrame, keep: Sequence[str] = (), fractions: DataType = DoubleType()) -> Self:
         """The schema in a result of ``infer_field_types``, fresh or read back from a table."""
-        rows = field_types.select("field_path", "data_type").take(MAX_FIELDS + 1)
-        if len(rows) > MAX_FIELDS:
-            raise ValueError(f"the replies have over {MAX_FIELDS} field paths; declare a schema instead")
-        return cls(dict(rows), keep, fractions)
+        return cls(dict(field_types.select("field_path", "data_type").collect()), keep, fractions)
 
     def field_types(self, spark: SparkSession) -> DataFrame:
         """The schema as rows again, to be widened by ``infer_field_types``."""
@@ -90,16 +89,20 @@ class JsonSchema:
         typed = value.try_cast(self._type("", renamed=False)).cast(self._type("", renamed=True))
         return rows.select(*self.keep, typed.alias("_typed")).select(*self.keep, "_typed.*")
 
-    def as_variant(self) -> Column:
-        """The fields of rows that ``apply`` made, as a VARIANT again, for a wider schema to take over."""
-        if not self._members[""]:
-            return F.lit(None).cast("variant")
-        fields = F.struct(*map(quoted, self.columns())).cast(self._type("", renamed=False))
-        return F.parse_json(F.to_json(fields, {"ignoreNullFields": "true"}))
+    def widening_sql(self, older: Self, source: str) -> str:
+        """A statement that reads, in this schema, a source of rows that ``apply`` made with an older one."""
+        keep = ", ".join(map(quoted, self.keep))
+        if older.types == self.types:
+            return f"SELECT * FROM {source}"
+        fields = f"CAST(struct({', '.join(map(quoted, older.columns()))}) AS {ddl_of(older._type('', renamed=False))})"
+        value = f"parse_json(to_json({fields}, map('ignoreNullFields', 'true')))" if older.types else "NULL"
+        as_sent, as_stored = (ddl_of(self._type("", renamed)) for renamed in (False, True))
+        typed = f"CAST(TRY_CAST({value} AS {as_sent}) AS {as_stored})"
+        return f"SELECT {keep}, _typed.* FROM (SELECT {keep}, {typed} AS _typed FROM {source})"
 
     def columns(self) -> dict[str, str]:
         """The name and type of each top-level column."""
-        return {name: self.type_at(path) for path, name in self._names("").items()}
+        return {self._names[path]: self.type_at(path) for path in self._members[""].values()}
 
     def type_at(self, path: str) -> str:
         """The type in which a path is stored."""
@@ -114,24 +117,20 @@ class JsonSchema:
             step, *rest = steps
             if step == "[]":
                 return F.exists(value, lambda entry: below(entry, at + step, rest))
-            name = self._names(at)[at + step]
+            name = self._names[at + step]
             return below(F.col(quoted(name)) if value is None else value[name], at + step, rest)
 
         return below(None, "", re.findall(PATH_STEP, path))
 
-    def _names(self, path: str) -> dict[str, str]:
-        members = self._members[path]
-        return dict(zip(members.values(), column_names(members, () if path else self.keep)))
-
     def _type(self, path: str, renamed: bool) -> DataType:
         kind = self.types.get(path, "struct")
         if kind == "array":
             return ArrayType(self._type(path + "[]", renamed))
-        if kind != "struct":
+        if kind not in ("struct", "map"):
             return self._scalars.get(kind, StringType())
-        members, names = self._members[path], self._names(path)
+        members, names = self._members[path], self._names
         if not members:
-            # Parquet cannot store a struct without fields.
+            # Parquet cannot store a struct without fields, so that is a map too.
             return MapType(StringType(), StringType())
         return StructType(
             [StructField(names[at] if renamed else key, self._type(at, renamed)) for key, at in members.items()]

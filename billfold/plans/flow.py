@@ -7,26 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.operators.convert import Converter, convert_files, with_conversion
+from billfold.operators.convert import Converter, attempt_rows, convert_files, with_conversion
 from billfold.operators.extract import Extractor, LabelRules, type_results
 from billfold.operators.ingest import ingest_files, one_per_content, readable_files, with_file_type
 from billfold.operators.parse import LINEAGE, BuiltinReaders, Parser, extract_texts, parse_files
 from billfold.session import bounded_batches
-from billfold.sources.versioned import VersionedTable
+from billfold.sources.versioned import NumberedFolders, VersionedTable
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.sinks import AppendTable
 
 STAGES = ("file_ingest", "file_convert", "file_parse", "text_extract", "info_extract", "info_parse")
 
-STAGE_PROPERTIES = {"file_parse": {"quality": "silver"}}
-
 
 @dataclass(frozen=True)
 class InvoiceFlow:
     """The rules of a flow and the ``output`` folder for its tables and saved progress.
 
     ``extensions`` maps file extensions to MIME types. ``converters`` defaults to those that suit the parser;
-    with none, only original bytes are parsed.
+    with none, only original bytes are parsed. Among inferred columns, the objects at the paths in ``maps`` are maps.
     """
 
     spark: SparkSession
@@ -35,13 +33,17 @@ class InvoiceFlow:
     parser: Parser = BuiltinReaders()
     extractor: Extractor = LabelRules()
     converters: Sequence[Converter] | None = None
+    maps: Sequence[str] = ()
 
     def table(self, stage: str) -> AppendTable | EvolvingTable:
         """The table of one of the ``STAGES``. The last infers its columns if the extractor declares none."""
-        folder = f"{self.output}/{STAGES[STAGES.index(stage)]}"
+        refresh = self._refreshes().description().get(STAGES[STAGES.index(stage)])
+        folder = f"{self.output}/{stage}-{refresh}" if refresh else f"{self.output}/{stage}"
         if stage == "info_parse" and self.extractor.result_schema is None:
-            return EvolvingTable(self.spark, folder, [*LINEAGE, "error_message"])
-        return AppendTable(self.spark, folder, STAGE_PROPERTIES.get(stage))
+            return EvolvingTable(self.spark, folder, ["content_hash", "path"], self.maps)
+        if stage == "file_parse":
+            return AppendTable(self.spark, folder, {"quality": "silver", "converted_types": self._converted_types()})
+        return AppendTable(self.spark, folder)
 
     def run(self, files: DataFrame, every: str | None = None, through: str = STAGES[-1]) -> list[StreamingQuery]:
         """Stream files through the stages, each into its own table and from its own saved progress.
@@ -49,15 +51,32 @@ class InvoiceFlow:
         By default the stages catch up one after another and stop. With an interval such as '1 minute' they
         all keep running, and the caller awaits or stops the returned queries.
         """
-        queries = []
-        try:
-            for stage in STAGES[: STAGES.index(through) + 1]:
-                queries.append(self.table(stage).append(self._rows_for(stage, files), every))
-        except BaseException:
-            for query in queries:
-                query.stop()
-            raise
-        return queries
+        return self._start(STAGES[: STAGES.index(through) + 1], files, every)
+
+    def refresh(self, first: str) -> None:
+        """Rebuild a stage and all later ones from the stored tables before it, as after a change of settings.
+
+        The flow must be stopped. Those stages move to new folders and start without progress; the old folders are
+        left for a retention job. If the refresh is interrupted, the next ordinary start finishes it.
+        """
+        rebuilt = STAGES[STAGES.index(first) :]
+        if rebuilt == STAGES:
+            raise ValueError("the ingest stage has no table before it; run the flow into a new output instead")
+        refreshes = self._refreshes()
+        number = refreshes.next_name()
+        refreshes.commit(number, refreshes.description() | dict.fromkeys(rebuilt, int(number)))
+        self._start(rebuilt, None, None)
+
+    def has_been_refreshed(self) -> bool:
+        """Whether any stage has ever been rebuilt."""
+        return bool(self._refreshes().description())
+
+    def log_conversions(self, every: str | None = None) -> AppendTable:
+        """Stream the attempts of the convert stage into a table with a row for each, and return that table."""
+        converted = self.table("file_convert")
+        log = AppendTable(self.spark, f"{converted.folder}_log")
+        log.append(attempt_rows(converted.stream(**bounded_batches(self.spark))), every)
+        return log
 
     def run_fused(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Stream files straight into ``fused_table``: no stage tables, no joins, and one set of seen hashes."""
@@ -91,37 +110,49 @@ class InvoiceFlow:
         return type_results(self.extractor.extract(texts), self.extractor.result_schema, keep)
 
     def register(self, database: str) -> None:
-        """Make the append-only stage tables of a flow that has run known to the catalog under their names."""
+        """Make the stage tables of a flow that has run known to the catalog under their names."""
         for stage in STAGES:
-            table = self.table(stage)
-            if isinstance(table, AppendTable):
-                table.register(f"{database}.{stage}")
+            self.table(stage).register(f"{database}.{stage}")
 
-    def _rows_for(self, stage: str, files: DataFrame) -> DataFrame:
+    def _start(self, stages: Sequence[str], files: DataFrame | None, every: str | None) -> list[StreamingQuery]:
+        if self.table("file_parse").properties()["converted_types"] != self._converted_types():
+            raise ValueError("the converters now take other types; refresh the flow from file_convert")
+        queries = []
+        try:
+            for stage in stages:
+                queries.append(self.table(stage).append(self._rows_for(stage, files), every))
+        except BaseException:
+            for query in queries:
+                query.stop()
+            raise
+        return queries
+
+    def _rows_for(self, stage: str, files: DataFrame | None) -> DataFrame:
         def upstream(name: str, calls_model: bool = False) -> DataFrame:
             return self.table(name).stream(**bounded_batches(self.spark, calls_model))
 
-        # Unlike those of the ingest table, the files of the tables that are joined back to it mix times of
-        # ingestion. They are in time order only if each micro-batch takes all that is new.
-        def joined_back(name: str) -> DataFrame:
-            return self.table(name).stream()
-
         match stage:
             case "file_ingest":
                 return ingest_files(files, self.extensions)
             case "file_convert":
                 return convert_files(upstream("file_ingest"), self._converters())
             case "file_parse":
-                ingested = upstream("file_ingest", self.parser.calls_model)
-                return parse_files(ingested, joined_back("file_convert"), self.parser)
+                sides = (upstream(name, self.parser.calls_model) for name in ("file_ingest", "file_convert"))
+                return parse_files(*sides, self.parser, self._converters())
             case "text_extract":
-                return extract_texts(upstream("file_ingest"), joined_back("file_parse"))
+                return extract_texts(upstream("file_parse"))
             case "info_extract":
                 return self.extractor.extract(upstream("text_extract", self.extractor.calls_model))
             case _ if self.extractor.result_schema is None:
-                return upstream("info_extract").withColumn("error_message", F.col("info.error_message"))
+                return upstream("info_extract")
             case _:
                 return type_results(upstream("info_extract"), self.extractor.result_schema, LINEAGE)
 
     def _converters(self) -> Sequence[Converter]:
         return self.parser.converters if self.converters is None else self.converters
+
+    def _converted_types(self) -> str:
+        return ",".join(sorted({f"{converter.prefix}*" for converter in self._converters()}))
+
+    def _refreshes(self) -> NumberedFolders:
+        return NumberedFolders(self.spark, f"{self.output}/_refreshes")

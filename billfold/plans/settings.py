@@ -1,9 +1,10 @@
 """Starting the flow on a folder from plain settings, such as those of a command line or a scheduler."""
 
 import mimetypes
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,85 @@ from pyspark.sql import DataFrame, SparkSession
 from billfold.operators.extract import Extractor, InvoiceRules, LabelRules, LanguageModel, PatternRules
 from billfold.operators.parse import BuiltinReaders, LayoutModel, Parser, PdfFallback, TextLayerLayout
 from billfold.plans.flow import InvoiceFlow
-from billfold.sources.endpoints import Endpoint, bearer_token
+from billfold.sources.endpoints import Endpoint, Service, bearer_token
 from billfold.sources.folders import scan_folder, watch_folder
 from billfold.sources.notices import NOTICE_BYTES_PER_BATCH, NOTICE_SCHEMA, fetch_files
 
 PARSERS = {"builtin": BuiltinReaders(), "pdf": PdfFallback(), "text-layer": TextLayerLayout()}
 EXTRACTORS = {"labels": LabelRules(), "invoice": InvoiceRules(), "contacts": PatternRules()}
 
+# Settings of the session that name the models for the ready-made jobs.
+LAYOUT_MODEL_SETTING = "spark.billfold.layoutModel"
+LANGUAGE_MODEL_SETTING = "spark.billfold.languageModel"
+TOKEN_FILE_SETTING = "spark.billfold.tokenFile"
+
 _REQUIRED = ("root", "catalog", "schema", "volume", "output", "parser", "extractor")
 _URL_SCHEMES = ("http://", "https://")
 
 
 @dataclass(frozen=True, kw_only=True)
-class FlowSettings:
-    """Where a flow reads and writes, and how it parses and extracts.
+class ModelSettings:
+    """How a flow parses and extracts.
+
+    ``parser`` is a name in ``PARSERS``, or the URL of a layout model that gets the ``parser_options`` with every
+    scan, or with every file unless ``scans_only``. ``extractor`` is a name in ``EXTRACTORS``, or ``URL#model`` of a
+    language model that gets the ``prompt``. With ``infer_columns`` its answers decide the columns, the objects at
+    the paths in ``maps`` being maps. Models get the bearer token in ``token_file``, a path on the executors, and are
+    called by at most ``max_tasks`` tasks per stage.
+    """
+
+    parser: str | Parser | Service = "builtin"
+    parser_options: Mapping[str, str] = field(default_factory=dict)
+    scans_only: bool = True
+    extractor: str | Extractor | Service = ""
+    prompt: str | None = None
+    infer_columns: bool = False
+    maps: Sequence[str] = ()
+    token_file: str | None = None
+    max_tasks: int | None = None
+
+    def chosen_parser(self) -> Parser:
+        """The parser that these settings describe."""
+        match self.parser:
+            case Parser():
+                return self.parser
+            case Service():
+                return LayoutModel(self.parser, self.parser_options, self.scans_only)
+            case url if url.startswith(_URL_SCHEMES):
+                return LayoutModel(self._endpoint(url), self.parser_options, self.scans_only)
+            case name if name in PARSERS:
+                return PARSERS[name]
+        raise ValueError(f"the parser must be a URL or one of: {', '.join(PARSERS)}")
+
+    def chosen_extractor(self) -> Extractor:
+        """The extractor that these settings describe."""
+        match self.extractor:
+            case Service():
+                model = LanguageModel(self.extractor, prompt=self.prompt)
+            case str(setting) if setting.startswith(_URL_SCHEMES) and setting.partition("#")[2]:
+                url, name = setting.split("#", 1)
+                model = LanguageModel(self._endpoint(url), name, self.prompt)
+            case _ if self.infer_columns or self.prompt:
+                raise ValueError("a prompt and inferred columns need a language model, written as URL#model")
+            case Extractor():
+                return self.extractor
+            case name if name in EXTRACTORS:
+                return EXTRACTORS[name]
+            case _:
+                raise ValueError(f"the extractor must be URL#model or one of: {', '.join(EXTRACTORS)}")
+        return replace(model, result_schema=None) if self.infer_columns else model
+
+    def _endpoint(self, url: str) -> Endpoint:
+        headers = partial(bearer_token, self.token_file) if self.token_file else dict
+        return Endpoint(url, headers, max_tasks=self.max_tasks)
+
+
+@dataclass(frozen=True, kw_only=True)
+class FlowSettings(ModelSettings):
+    """Where a flow reads and writes, beside how it parses and extracts.
 
     Files are read from ``root/catalog/schema/volume``, or from ``subfolder`` within it. They are found by listing it,
-    unless ``notices`` is a folder of Parquet rows that name them. See ``parser_for`` and ``extractor_for`` for those
-    two settings. Models get the bearer token in ``token_file``, a path on the executors, and are called by at most
-    ``max_tasks`` tasks per stage. Incomplete settings are refused here, before any work.
+    unless ``notices`` is a folder of Parquet rows that name them. Incomplete settings are refused before any work.
     """
 
     root: str = ""
@@ -39,10 +100,6 @@ class FlowSettings:
     subfolder: str = ""
     notices: str | None = None
     output: str = ""
-    parser: str | Parser = "builtin"
-    extractor: str | Extractor = ""
-    token_file: str | None = None
-    max_tasks: int | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in _REQUIRED if not str(getattr(self, name) or "").strip()]
@@ -50,8 +107,8 @@ class FlowSettings:
             raise ValueError(f"missing settings: {', '.join(missing)}")
         if f"{self.output.rstrip('/')}/".startswith(f"{self.volume_folder}/"):
             raise ValueError("the output must lie outside the volume, or the flow would ingest its own tables")
-        parser_for(self.parser)
-        extractor_for(self.extractor)
+        self.chosen_parser()
+        self.chosen_extractor()
 
     @property
     def volume_folder(self) -> str:
@@ -75,12 +132,7 @@ class FlowSettings:
     def flow(self, spark: SparkSession, extensions: DataFrame | None = None) -> InvoiceFlow:
         """The flow that these settings describe."""
         extensions = common_extensions(spark) if extensions is None else extensions
-        parser, extractor = parser_for(self.parser, self._endpoint), extractor_for(self.extractor, self._endpoint)
-        return InvoiceFlow(spark, self.output, extensions, parser, extractor)
-
-    def _endpoint(self, url: str) -> Endpoint:
-        headers = partial(bearer_token, self.token_file) if self.token_file else dict
-        return Endpoint(url, headers, max_tasks=self.max_tasks)
+        return InvoiceFlow(spark, self.output, extensions, self.chosen_parser(), self.chosen_extractor(), maps=self.maps)
 
 
 def run_from_folder(
@@ -92,27 +144,11 @@ def run_from_folder(
     return flow
 
 
-def parser_for(setting: str | Parser, endpoint_at: Callable[[str], Endpoint] = Endpoint) -> Parser:
-    """The parser for a name in ``PARSERS`` or for the URL of a layout model."""
-    if isinstance(setting, Parser):
-        return setting
-    if setting.startswith(_URL_SCHEMES):
-        return LayoutModel(endpoint_at(setting))
-    if setting not in PARSERS:
-        raise ValueError(f"the parser must be a URL or one of: {', '.join(PARSERS)}")
-    return PARSERS[setting]
-
-
-def extractor_for(setting: str | Extractor, endpoint_at: Callable[[str], Endpoint] = Endpoint) -> Extractor:
-    """The extractor for a name in ``EXTRACTORS`` or for a language model, written as ``URL#model``."""
-    if isinstance(setting, Extractor):
-        return setting
-    url, _, model = setting.partition("#")
-    if url.startswith(_URL_SCHEMES) and model:
-        return LanguageModel(endpoint_at(url), model)
-    if setting not in EXTRACTORS:
-        raise ValueError(f"the extractor must be URL#model or one of: {', '.join(EXTRACTORS)}")
-    return EXTRACTORS[setting]
+def session_models(spark: SparkSession, **chosen: Any) -> ModelSettings:
+    """The models and token file that the session's settings name, overridden by whatever is ``chosen`` and not None."""
+    names = {"parser": LAYOUT_MODEL_SETTING, "extractor": LANGUAGE_MODEL_SETTING, "token_file": TOKEN_FILE_SETTING}
+    of_session = {name: spark.conf.get(setting, "") for name, setting in names.items()}
+    return ModelSettings(**of_session | {name: value for name, value in chosen.items() if value is not None})
 
 
 def common_extensions(spark: SparkSession) -> DataFrame:

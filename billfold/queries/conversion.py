@@ -10,6 +10,8 @@ from billfold.functions.files import GZIP_SIGNATURE, ZIP_SIGNATURE, content_hash
 from billfold.functions.markup import html_text
 from billfold.functions.text import decode_utf8, line_count
 from billfold.operators.convert import (
+    INTAKE_CONVERTERS,
+    SVG_PICTURE,
     SVG_TEXT,
     TEXT_CONVERTERS,
     BytesFunction,
@@ -20,7 +22,9 @@ from billfold.operators.convert import (
     with_conversion,
 )
 from billfold.operators.ingest import per_content, with_file_type
-from billfold.sources.tables import read_table, read_tables
+from billfold.plans.flow import InvoiceFlow
+from billfold.session import new_work_folder
+from billfold.sources.tables import read_table, read_tables, stream_table
 
 
 def mime_prefix_filter(spark: SparkSession, data_dir: str, converters: Sequence[Converter] = (SVG_TEXT,)) -> DataFrame:
@@ -58,9 +62,19 @@ def convert_user_function(
     )
 
 
-def svg_rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, converters: Sequence[Converter] = INTAKE_CONVERTERS
+) -> DataFrame:
+    """Stream files through the convert stage, and log every attempt with its outcome and the reason for a failure."""
+    extensions = read_table(spark, data_dir, "mime_extensions")
+    flow = InvoiceFlow(spark, output or new_work_folder(spark, "flow"), extensions, converters=converters)
+    flow.run(stream_table(spark, data_dir, "volume_files"), through="file_convert")
+    return flow.log_conversions().read()
+
+
+def svg_rasterize(spark: SparkSession, data_dir: str, renderer: Converter = SVG_PICTURE) -> DataFrame:
     """Render each distinct SVG drawing as a PNG, or say why it cannot be rendered."""
-    return rasterize_drawings(read_table(spark, data_dir, "volume_files", spread=False))
+    return rasterize_drawings(read_table(spark, data_dir, "volume_files"), renderer)
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

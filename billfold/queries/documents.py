@@ -1,12 +1,13 @@
 """From files, pages and layout replies to text and elements."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions import text as text_functions
 from billfold.functions.files import SCAN_SIGNATURES, starts_with
-from billfold.functions.trees import tree_elements, tree_of_text, tree_text
-from billfold.functions.variants import string_at
+from billfold.functions.trees import document_of, text_element, tree_elements, tree_text
 from billfold.operators.convert import with_conversion
 from billfold.operators.documents import (
     USABLE_STATUSES,
@@ -20,15 +21,14 @@ from billfold.operators.documents import (
 )
 from billfold.operators.ingest import ingest_files, per_content, readable_files, with_file_type
 from billfold.operators.pages import assemble_pages
-from billfold.operators.parse import BuiltinReaders, Parser
-from billfold.plans.settings import parser_for
+from billfold.operators.parse import BuiltinReaders, Parser, tree_columns
+from billfold.operators.replays import stored_layouts_or_text_layer
+from billfold.plans.settings import session_models
 from billfold.session import new_work_folder
 from billfold.sources.tables import read_table, read_tables, stream_table
 from billfold.sources.versioned import TableSet
 from billfold.streaming.sinks import AppendTable
 
-LAYOUT_MODEL_SETTING = "spark.billfold.layoutModel"
-
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the lines of each decoded page and drop the blank ones."""
@@ -39,12 +39,12 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put decoded pages together into one text per document, and count the pages that are missing."""
-    return assemble_pages(read_table(spark, data_dir, "page_texts", spread=False))
+    return assemble_pages(read_table(spark, data_dir, "page_texts"))
 
 
 def json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap each archived document's cleaned text in the JSON tree that the layout model would have sent."""
-    envelope = F.to_json(tree_of_text(F.col("text")))
+    envelope = F.to_json(document_of(F.array(text_element(text_functions.clean_lines(F.col("text"))))))
     return pages_to_text(spark, data_dir).select("content_hash", envelope.alias("parsed"))
 
 
@@ -82,8 +82,10 @@ def table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each distinct content with the built-in readers, in batch, into a document tree shown as JSON."""
-    trees = BuiltinReaders().with_tree(_converted_files(spark, data_dir))
-    return per_content(trees, "parser", F.to_json("parsed").alias("parsed"))
+    readers, text = BuiltinReaders(), F.col("text")
+    texts = per_content(readers.with_text(_converted_files(spark, data_dir)), readers.reader().alias("parser"), text)
+    tree = document_of(F.transform(F.array_remove(F.split(text, "\n"), ""), lambda line: text_element(line)))
+    return texts.select("content_hash", "parser", F.when(text.isNotNull(), F.to_json(tree)).alias("parsed"))
 
 
 def parse_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,16 +101,18 @@ def scan_layout_parse(
 ) -> DataFrame:
     """Send each distinct scan and PDF to a layout model once, and store its typed elements or its error.
 
-    The model is the argument or else the URL in ``spark.billfold.layoutModel``. Without either, PDFs are laid
-    out from their text layer, and pictures get an error that says so. A file without elements has one row.
+    The model is the argument or else the URL in ``spark.billfold.layoutModel``. Without either, a request is
+    answered by the stored reply or else from the PDF's text layer; ``parser`` tells which. A file without elements
+    has one row.
     """
-    parser = parser_for(model or spark.conf.get(LAYOUT_MODEL_SETTING, "text-layer"))
-    files = stream_table(spark, data_dir, "volume_files", spread=False)
+    models, replies = session_models(spark, parser=model), read_table(spark, data_dir, "parser_replies")
+    parser = replace(models, parser=models.parser or stored_layouts_or_text_layer(replies)).chosen_parser()
+    files = stream_table(spark, data_dir, "volume_files")
     scans = files.where(starts_with(F.col("content"), *SCAN_SIGNATURES))
     parsed = parser.read_originals(ingest_files(scans, read_table(spark, data_dir, "mime_extensions")))
     layouts = AppendTable(spark, output or new_work_folder(spark, "scan-layouts"))
-    layouts.append(parsed.select("content_hash", "path", "parser", "parsed"))
-    stored = layouts.read().withColumn("error_message", string_at(F.col("parsed"), "$.error_status"))
+    layouts.append(parsed.select("content_hash", "path", "parser", *tree_columns(F.col("parts")), "parse_error"))
+    stored = layouts.read().withColumnRenamed("parse_error", "error_message")
     return element_rows(stored, "parser", "error_message", keep_empty=True)
 
 

@@ -1,6 +1,7 @@
 """Pulling fields out of document text."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from billfold.operators.extract import (
     Extractor,
     InvoiceRules,
     LabelRules,
+    LanguageModel,
     PatternRules,
     type_results,
 )
@@ -22,13 +24,13 @@ from billfold.operators.ingest import per_content
 from billfold.operators.invoices import all_serials, header_rows
 from billfold.operators.pages import item_rows
 from billfold.operators.quality import unlisted_labels
-from billfold.plans.settings import extractor_for
+from billfold.operators.replays import invoice_rules, stored_retries
+from billfold.plans.resending import Resender
+from billfold.plans.settings import session_models
 from billfold.session import new_work_folder
-from billfold.sources.tables import read_table
+from billfold.sources.tables import read_table, read_tables
 from billfold.streaming.inbox import extract_from_pages
 
-LANGUAGE_MODEL_SETTING = "spark.billfold.languageModel"
-
 
 def kie_contacts(spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = CONTACT_PATTERNS) -> DataFrame:
     """Collect all matches of each pattern, by default e-mail and IPv4 addresses, from each distinct text file."""
@@ -41,7 +43,7 @@ def kie_contacts(spark: SparkSession, data_dir: str, patterns: Mapping[str, str]
 
 def kie_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the item rows and their serial numbers from each archived document, across page breaks."""
-    return item_rows(read_table(spark, data_dir, "page_texts", spread=False))
+    return item_rows(read_table(spark, data_dir, "page_texts"))
 
 
 def kie_extract(spark: SparkSession, data_dir: str, extractor: Extractor = LabelRules()) -> DataFrame:
@@ -71,14 +73,34 @@ def unknown_labels(
 
 
 def model_extract(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | Extractor | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | LanguageModel | None = None
 ) -> DataFrame:
     """Ask a language model for the invoice in each archived document once, and store its JSON or its error.
 
     The model is the argument or else ``spark.billfold.languageModel``, written as ``URL#model``. Without
-    either, the built-in invoice rules answer in the same format; ``extractor`` tells which did.
+    either, each request is answered by the built-in invoice rules; ``origin`` tells which did.
     """
-    extractor = extractor_for(model or spark.conf.get(LANGUAGE_MODEL_SETTING, "invoice"))
-    pages = read_table(spark, data_dir, "page_texts", spread=False)
+    models = session_models(spark, extractor=model)
+    extractor = replace(models, extractor=models.extractor or invoice_rules()).chosen_extractor()
+    pages = read_table(spark, data_dir, "page_texts")
     replies = extract_from_pages(pages, extractor, output or new_work_folder(spark, "model-replies"))
-    return replies.select("content_hash", F.lit(type(extractor).__name__).alias("extractor"), "info.*")
+    return replies.select("content_hash", "origin", "info.*")
+
+
+def extraction_resend(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | LanguageModel | None = None, calls: int = 5
+) -> DataFrame:
+    """Send documents without a usable extraction to the language model again, and never one that has its answer.
+
+    The model is chosen as in ``model_extract``, and gets a document up to ``calls`` times in a run. Without one, the
+    stored retries answer in turn until none is left.
+    """
+    layouts, firsts, retries = read_tables(spark, data_dir, "parser_replies", "extractor_replies", "extractor_retries")
+    models = session_models(spark, extractor=model)
+    resender = Resender(spark, output or new_work_folder(spark, "resent-replies"))
+    if models.extractor:
+        live = models.chosen_extractor()
+        resender.run(reply_texts(layouts), firsts, replace(live, service=replace(live.service, reports_outages=True)), calls)
+    else:
+        resender.run(reply_texts(layouts), firsts, LanguageModel(stored_retries(retries)), calls=None)
+    return resender.report().withColumn("request_id", F.col("request_id").try_cast("bigint"))

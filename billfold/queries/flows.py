@@ -1,18 +1,27 @@
 """The whole flow from landed files to typed invoice fields."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.operators.extract import HEADER_RULES, Extractor, RecordedExtractions
+from billfold.functions.variants import quoted
+from billfold.operators.convert import SVG_TEXT
+from billfold.operators.extract import HEADER_RULES, Extractor, LabelRules
 from billfold.operators.invoices import INVOICE_SCHEMA
-from billfold.operators.parse import Parser, RecordedLayouts
+from billfold.operators.replays import stored_extractions, stored_layouts
 from billfold.plans.flow import InvoiceFlow
-from billfold.plans.settings import extractor_for, parser_for
+from billfold.plans.settings import ModelSettings, session_models
 from billfold.session import new_work_folder
+from billfold.sources.names import short_hash
 from billfold.sources.tables import SCHEMAS, read_table, read_tables, stream_table
 from billfold.streaming.arrivals import unread_files
 from billfold.streaming.inbox import Inbox
 
+# The version of the tree format that the later stages read.
+TREE_FORMAT = {"version": "2.0"}
+
 _FIELDS = (*HEADER_RULES, "error_message")
 
 
@@ -31,15 +40,15 @@ def invoice_flow_fused(spark: SparkSession, data_dir: str, output: str | None =
 
 def invoice_flow_pdf_fallback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream files through all six stages where there is no layout model, reading text from PDF bytes."""
-    flow = _flow(spark, data_dir, output, parser="pdf")
-    flow.run(stream_table(spark, data_dir, "volume_files", spread=False))
+    flow = _flow(spark, data_dir, output, ModelSettings(parser="pdf", extractor="labels"))
+    flow.run(stream_table(spark, data_dir, "volume_files"))
     return flow.table("info_parse").read().select("content_hash", "path", *_FIELDS)
 
 
 def invoice_flow_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream files through all six stages into nested invoices, with both models' stored replies."""
     flow = _replaying_flow(spark, data_dir, output)
-    flow.run(stream_table(spark, data_dir, "volume_files", spread=False))
+    flow.run(stream_table(spark, data_dir, "volume_files"))
     return flow.table("info_parse").read().select("content_hash", "path", *INVOICE_SCHEMA.names, "error_message")
 
 
@@ -47,9 +56,9 @@ def invoice_flow_restart(spark: SparkSession, data_dir: str, output: str | None
     """Stream the listed files, stop, take in the later arrivals and resume; ``run_no`` tells which run read what."""
     flow = _replaying_flow(spark, data_dir, output)
     inbox = Inbox(spark, f"{flow.output}/inbox", SCHEMAS["volume_files"], "path")
-    files = stream_table(spark, data_dir, "volume_files", spread=False).union(inbox.stream())
+    files = stream_table(spark, data_dir, "volume_files").union(inbox.stream())
     flow.run(files.withColumn("run_no", F.lit(1)))
-    inbox.deliver(unread_files(*read_tables(spark, data_dir, "volume_arrivals", "volume_files", spread=False)))
+    inbox.deliver(unread_files(*read_tables(spark, data_dir, "volume_arrivals", "volume_files")))
     flow.run(files.withColumn("run_no", F.lit(2)))
 
     invoices, ingested = flow.table("info_parse").read(), flow.table("file_ingest").read()
@@ -63,17 +72,74 @@ def invoice_flow_restart(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def _replaying_flow(spark: SparkSession, data_dir: str, output: str | None) -> InvoiceFlow:
-    layouts, extractions = read_tables(spark, data_dir, "parser_replies", "extractor_replies")
-    return _flow(spark, data_dir, output, RecordedLayouts(layouts), RecordedExtractions(extractions))
+def invoice_flow_inferred(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    parser: str | None = None,
+    extractor: str | None = None,
+    prompt: str | None = None,
+    parser_options: Mapping[str, str] = TREE_FORMAT,
+    table_name: str | None = None,
+) -> DataFrame:
+    """Stream files through both models into a named table whose columns are inferred; returns each row in outline.
+
+    The models are the arguments or those that the session names. One that is not configured answers with its stored
+    replies.
+    """
+    chosen = {"parser": parser, "parser_options": parser_options, "extractor": extractor, "prompt": prompt}
+    flow = _replaying_flow(spark, data_dir, output, session_models(spark, **chosen, infer_columns=True))
+    flow.run(stream_table(spark, data_dir, "volume_files"))
+    name = table_name or f"info_parse_{short_hash(flow.output)}"
+    flow.table("info_parse").register(name)
+
+    typed = spark.table(name)
+    inferred = sorted(typed.columns[2:], key=str.encode)
+    filled = F.array(*(F.when(F.col(quoted(column)).isNotNull(), column) for column in inferred))
+    records = typed.select(
+        "content_hash",
+        "path",
+        F.array_compact(filled).cast("array<string>").alias("filled_columns"),
+        F.to_json(F.struct(*map(quoted, inferred))).alias("record_json"),
+    )
+    known = F.from_json("record_json", "confidence double, payment struct<method: string>, seller struct<name: string>")
+    return records.select(
+        "*",
+        known["confidence"].alias("confidence"),
+        known["payment"]["method"].alias("payment_method"),
+        known["seller"]["name"].alias("seller_name"),
+    )
 
 
-def _flow(
+def stage_refresh(
     spark: SparkSession,
     data_dir: str,
-    output: str | None,
-    parser: str | Parser = "builtin",
-    extractor: str | Extractor = "labels",
+    output: str | None = None,
+    first_stage: str = "info_extract",
+    extractor: Extractor = LabelRules(),
+) -> DataFrame:
+    """Run the flow on stored replies, change its extractor, and rebuild from a stage on without reading a file again."""
+    flow = _replaying_flow(spark, data_dir, output)
+    changed = replace(flow, extractor=extractor)
+    (changed if flow.has_been_refreshed() else flow).run(stream_table(spark, data_dir, "volume_files"))
+    changed.refresh(first_stage)
+    return changed.table("info_parse").read().drop("modification_time", "length")
+
+
+def _replaying_flow(
+    spark: SparkSession, data_dir: str, output: str | None, models: ModelSettings = ModelSettings(parser="")
+) -> InvoiceFlow:
+    """A flow in which stored replies stand in for each model that the settings do not name."""
+    layouts, extractions = read_tables(spark, data_dir, "parser_replies", "extractor_replies")
+    models = replace(models, extractor=models.extractor or stored_extractions(extractions))
+    if models.parser:
+        return _flow(spark, data_dir, output, models)
+    flow = _flow(spark, data_dir, output, replace(models, parser=stored_layouts(layouts), scans_only=False))
+    return replace(flow, converters=[SVG_TEXT])
+
+
+def _flow(
+    spark: SparkSession, data_dir: str, output: str | None, models: ModelSettings = ModelSettings(extractor="labels")
 ) -> InvoiceFlow:
     output, extensions = output or new_work_folder(spark, "flow"), read_table(spark, data_dir, "mime_extensions")
-    return InvoiceFlow(spark, output, extensions, parser_for(parser), extractor_for(extractor))
+    return InvoiceFlow(spark, output, extensions, models.chosen_parser(), models.chosen_extractor())

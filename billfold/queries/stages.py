@@ -1,21 +1,20 @@
 """The stages of the flow one at a time, each returning what its table holds."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.functions.trees import ELEMENTS, tree_elements, tree_text
+from billfold.functions.trees import ELEMENTS, parts_element_count, parts_text
 from billfold.functions.variants import text_at
 from billfold.operators.convert import convert_files
 from billfold.operators.extract import Extractor, type_results
 from billfold.operators.ingest import ingest_files, one_per_content, readable_files
-from billfold.operators.parse import BuiltinReaders, PdfFallback, extract_texts, match_stages, parse_files
+from billfold.operators.parse import BuiltinReaders, PdfFallback, extract_texts, parse_files, stored_parts, tree_columns
 from billfold.plans.flow import InvoiceFlow
-from billfold.plans.settings import extractor_for
+from billfold.plans.settings import session_models
 from billfold.session import cut_lineage, new_work_folder
+from billfold.sources.names import short_hash
 from billfold.sources.tables import read_table, read_tables, stream_table, stream_tables
-from billfold.streaming.arrivals import texts_with_lineage
+from billfold.streaming.arrivals import replies_with_path, texts_with_lineage
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.inbox import extract_from_pages
 from billfold.streaming.sinks import AppendTable
@@ -37,28 +36,26 @@ def file_convert(spark: SparkSession, data_dir: str, output: str | None = None)
 def file_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the ingest and convert streams, and store a tree per file in a catalog table of silver quality."""
     table = _run_through("file_parse", spark, data_dir, output)
-    table.register(f"file_parse_{hashlib.sha256(table.folder.encode()).hexdigest()[:12]}")
-    tree = F.col("parsed")
+    table.register(f"file_parse_{short_hash(table.folder)}")
     return table.read().select(
         "content_hash",
         "parser",
-        F.array_size(tree_elements(tree)).alias("element_count"),
-        tree_text(tree).alias("text"),
+        parts_element_count(stored_parts()).alias("element_count"),
+        parts_text(stored_parts()).alias("text"),
     )
 
 
 def file_parse_pdf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream files into a table of one-element trees with the text of each PDF; other files get no tree."""
     parsed = PdfFallback().read_originals(readable_files(stream_table(spark, data_dir, "volume_files")))
-    distinct = one_per_content(parsed.select("content_hash", "modification_time", "parsed"))
+    distinct = one_per_content(parsed.select("content_hash", "modification_time", "parts", "parse_error"))
     table = AppendTable(spark, output or new_work_folder(spark, "pdf-trees"))
-    table.append(distinct.select("content_hash", "parsed"))
-    tree = F.col("parsed")
+    table.append(distinct.select("content_hash", *tree_columns(F.col("parts")), "parse_error"))
     return table.read().select(
         "content_hash",
-        F.array_size(tree_elements(tree)).alias("element_count"),
-        text_at(tree, f"{ELEMENTS}[0].type").alias("element_type"),
-        text_at(tree, f"{ELEMENTS}[0].content").alias("element_content"),
+        parts_element_count(stored_parts()).alias("element_count"),
+        text_at(F.col("parsed"), f"{ELEMENTS}[0].type").alias("element_type"),
+        parts_text(stored_parts()).alias("element_content"),
     )
 
 
@@ -73,40 +70,31 @@ def info_extract(
     spark: SparkSession, data_dir: str, output: str | None = None, extractor: str | Extractor = "labels"
 ) -> DataFrame:
     """Stream archived texts through an extractor that stores a JSON result or an error on each row."""
-    extractor, pages = extractor_for(extractor), read_table(spark, data_dir, "page_texts", spread=False)
+    extractor = session_models(spark, extractor=extractor).chosen_extractor()
+    pages = read_table(spark, data_dir, "page_texts")
     replies = extract_from_pages(pages, extractor, output or new_work_folder(spark, "extracted"))
     return type_results(replies, extractor.result_schema, ["content_hash"])
 
 
 def info_parse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the replies for landed files into a table whose columns are inferred; returns it in long form."""
-    files = readable_files(read_table(spark, data_dir, "volume_files", spread=False))
-    paths = files.groupBy("content_hash").agg(F.min("path").alias("path"))
     table = EvolvingTable(spark, output or new_work_folder(spark, "typed-replies"), ["content_hash", "path"])
-    table.append(stream_table(spark, data_dir, "extractor_replies").join(paths, "content_hash"))
+    table.append(replies_with_path(*stream_tables(spark, data_dir, "volume_files", "extractor_replies")))
     return table.cells()
 
 
 def join_ingest_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each ingested file beside its conversion in batch, to see how conversion changes its size."""
     ingested = _ingested(spark, data_dir)
-    originals = ingested.select(
-        "content_hash",
-        F.col("event_timestamp").alias("ingested_at"),
-        "path",
-        "mime_type",
-        F.length("content").alias("original_bytes"),
-    )
-    conversions = convert_files(ingested).select(
-        "content_hash", "ingested_at", F.length("content").alias("converted_bytes")
-    )
-    return match_stages(originals, conversions).drop("ingested_at")
+    originals = ingested.select("content_hash", "path", "mime_type", F.length("content").alias("original_bytes"))
+    conversions = convert_files(ingested).select("content_hash", F.length("content").alias("converted_bytes"))
+    return originals.join(conversions, "content_hash")
 
 
 def join_ingest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first four stages in batch through their joins: each file's lineage beside its text."""
-    ingested = _ingested(spark, data_dir)
-    return extract_texts(ingested, parse_files(ingested, convert_files(ingested), BuiltinReaders()))
+    ingested, parser = _ingested(spark, data_dir), BuiltinReaders()
+    return extract_texts(parse_files(ingested, convert_files(ingested, parser.converters), parser, parser.converters))
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +103,5 @@ def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_through(stage: str, spark: SparkSession, data_dir: str, output: str | None) -> AppendTable:
     flow = InvoiceFlow(spark, output or new_work_folder(spark, "flow"), read_table(spark, data_dir, "mime_extensions"))
-    flow.run(stream_table(spark, data_dir, "volume_files", spread=False), through=stage)
+    flow.run(stream_table(spark, data_dir, "volume_files"), through=stage)
     return flow.table(stage)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from billfold.operators.groups import first_per_key
 from billfold.operators.replies import as_attempts, usable_replies
 from billfold.session import new_work_folder, state_partitions
-from billfold.sources.tables import read_table, stream_table, stream_tables
+from billfold.sources.tables import read_tables, stream_table, stream_tables
 from billfold.sources.versioned import VersionedTable
 from billfold.streaming.arrivals import drop_recent_copies, match_replies_within
 from billfold.streaming.events import ANY_LATENESS
@@ -28,7 +28,7 @@ def dedupe_bounded(
 ) -> DataFrame:
     """Drop copies from an endless stream of files, remembering contents only for a horizon."""
     table = AppendTable(spark, output or new_work_folder(spark, "recent-contents"))
-    table.append(drop_recent_copies(stream_table(spark, data_dir, "volume_arrivals", spread=False), horizon))
+    table.append(drop_recent_copies(stream_table(spark, data_dir, "volume_arrivals"), horizon))
     size = F.length("content").cast("bigint").alias("content_bytes")
     passed = table.read().select("content_hash", "notice_id", "path", size)
     firsts = first_per_key(passed, ["content_hash"], ["notice_id"], F.count("*").alias("times_passed"))
@@ -43,7 +43,7 @@ def stream_bounded_join(
     lateness: timedelta = ANY_LATENESS,
 ) -> DataFrame:
     """Match arriving files with their layout replies, waiting only so long that state stays bounded."""
-    notices, layouts = stream_tables(spark, data_dir, "volume_arrivals", "parser_replies", spread=False)
+    notices, layouts = stream_tables(spark, data_dir, "volume_arrivals", "parser_replies")
     # More salts spread a popular content's notices but copy every reply; the square root balances the two.
     salts = math.isqrt(2 * state_partitions(spark))
     table = AppendTable(spark, output or new_work_folder(spark, "matches"), {"salts": str(salts)})
@@ -60,11 +60,8 @@ def stream_stalled_documents(
 ) -> DataFrame:
     """Raise an alert for each parsed document without an extraction reply in time, taking the tables as final."""
     watch = StallWatch(spark, output or new_work_folder(spark, "stalled"), patience, lateness)
-    feeds = stream_tables(spark, data_dir, "parser_replies", "extractor_replies", spread=False)
-    watch.watch(*feeds)
-    watch.settle(read_table(spark, data_dir, "parser_replies", spread=False))
-    watch.watch(*feeds)
-    return watch.alerts.read()
+    watch.watch(*stream_tables(spark, data_dir, "parser_replies", "extractor_replies"))
+    return watch.settle(*read_tables(spark, data_dir, "parser_replies", "extractor_replies"))
 
 
 def stream_intake_windows(
@@ -72,7 +69,7 @@ def stream_intake_windows(
 ) -> DataFrame:
     """Keep a table of arrivals per hour and folder current from the stream of notices."""
     table = VersionedTable(spark, output or new_work_folder(spark, "intake"), ["window_start", "folder"])
-    upsert_stream(hourly_intake(stream_table(spark, data_dir, "volume_arrivals", spread=False), lateness), table)
+    upsert_stream(hourly_intake(stream_table(spark, data_dir, "volume_arrivals"), lateness), table)
     return table.read()
 
 

@@ -1,24 +1,109 @@
-"""HTTP clients for the two models that a flow may call: a layout model and a language model."""
+"""Clients for the two models that a flow may call, a layout model and a language model, over HTTP or replayed."""
 
+import itertools
 import json
 import random
 import time
 import urllib.request
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from pathlib import Path
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
+from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from billfold.functions.binding import let
+from billfold.functions.python import try_call
 
 Transport = Callable[[str, bytes, Mapping[str, str], float], bytes]
 
-# HTTP statuses that mean "try again later".
-RETRY_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+# HTTP statuses that mean "try again later", and those that refuse the caller or the address whatever is sent.
+OUTAGE_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+ACCESS_STATUSES = frozenset({401, 402, 403, 404, 405, 407})
+
+NO_REPLY = "no reply"
+
+# The column in which a replay finds each row's answer, with the fields of ``Answer`` and its ``origin``.
+RECORDED = "_recorded"
+
+
+class Answer(NamedTuple):
+    """What a model says about one document."""
+
+    result: str | None
+    error_message: str | None = None
+    request_id: str | None = None
+
+
+_ANSWER = StructType([StructField(name, StringType()) for name in Answer._fields])
+
+
+class ServiceFailure(Exception):
+    """A failure that is no document's fault. It fails the micro-batch, so that a later start sends it again."""
+
+
+class Outage(ServiceFailure):
+    """The service stayed unreachable or busy through all attempts."""
+
+
+@dataclass(frozen=True)
+class FileUpload:
+    """The protocol of a model that takes a file's bytes, with ``options`` as query parameters."""
+
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def send(self, endpoint: "Endpoint", content: bytes) -> Answer:
+        """Make the request and read its response."""
+        return Answer(endpoint.post(content, "application/octet-stream", self.options))
+
+    def response(self, answer: Answer) -> bytes:
+        """The response that carries an answer."""
+        return (answer.result or "").encode()
+
+
+@dataclass(frozen=True)
+class Chat:
+    """The chat-completions protocol. Without a ``prompt`` only the text is sent, for a model that knows its task."""
+
+    model: str
+    prompt: str | None = None
+
+    def send(self, endpoint: "Endpoint", text: str) -> Answer:
+        """Make the request and read its response."""
+        request = {"model": self.model, "temperature": 0, "messages": [{"role": "user", "content": text}]}
+        if self.prompt:
+            request["messages"].insert(0, {"role": "system", "content": self.prompt})
+            request["response_format"] = {"type": "json_object"}
+        response = json.loads(endpoint.post(json.dumps(request).encode(), "application/json"))
+        content = response["choices"][0]["message"]["content"] if response.get("choices") else None
+        return Answer(content, (response.get("error") or {}).get("message"), response.get("id"))
 
-# The longest pause that a service can ask for with a Retry-After header.
-MAX_REQUESTED_PAUSE_SECONDS = 300
+    def response(self, answer: Answer) -> bytes:
+        """The response that carries an answer."""
+        choices, error = [{"message": {"content": answer.result}}], {"message": answer.error_message}
+        return json.dumps({"id": answer.request_id, "choices": choices, "error": error}).encode()
+
+
+class Service(ABC):
+    """Where requests go."""
+
+    @abstractmethod
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """The rows, made ready for ``call``."""
+
+    @abstractmethod
+    def call(self, protocol: FileUpload | Chat, payload: Column) -> Column:
+        """Send each non-null payload, and give its ``Answer`` as a struct; null if there is none."""
+
+    @abstractmethod
+    def origin(self) -> Column:
+        """Who answers for each prepared row."""
 
 
 def bearer_token(token_file: str) -> dict[str, str]:
@@ -33,12 +118,13 @@ def http_post(url: str, body: bytes, headers: Mapping[str, str], timeout: float)
 
 
 @dataclass(frozen=True)
-class Endpoint:
+class Endpoint(Service):
     """A model behind a URL, and how hard each task may press it.
 
     ``headers`` is called on the executor for every request, so it can fetch a fresh credential there
     instead of carrying one in the query plan. The load on the service is at most ``calls_per_task``
     times the number of running tasks, which ``max_tasks`` holds down on a cluster that could overrun it.
+    With ``reports_outages`` an outage is an answer that starts with ``UNAVAILABLE:``, for a caller that asks again.
     """
 
     url: str
@@ -48,47 +134,79 @@ class Endpoint:
     attempts: int = 4
     backoff_seconds: float = 1.0
     timeout_seconds: float = 120.0
+    reports_outages: bool = False
     transport: Transport = field(default=http_post, repr=False)
 
-    def throttled(self, rows: DataFrame) -> DataFrame:
+    def prepared(self, rows: DataFrame) -> DataFrame:
         """Rows dealt out evenly, however few bytes they have, to as many tasks as may call the service."""
         return rows.repartition(self.max_tasks or rows.sparkSession.sparkContext.defaultParallelism)
 
-    def post(self, body: bytes, content_type: str) -> str:
-        """Send a request. Outages and rate limits are retried with growing pauses; other errors raise."""
-        for attempt in range(self.attempts - 1):
+    def call(self, protocol: FileUpload | Chat, payload: Column) -> Column:
+        def ask(value: Any) -> Answer:
+            try:
+                return protocol.send(self, value)
+            except Outage as outage:
+                if not self.reports_outages:
+                    raise
+                return Answer(None, f"UNAVAILABLE: {outage}")
+
+        return _answers(ask, payload, self.calls_per_task)
+
+    def origin(self) -> Column:
+        return F.lit("model")
+
+    def post(self, body: bytes, content_type: str, options: Mapping[str, str] | None = None) -> str:
+        """Send a request. Outages and rate limits are retried with growing pauses, or as the service asks."""
+        url = f"{self.url}{'&' if '?' in self.url else '?'}{urlencode(options)}" if options else self.url
+        for attempt in itertools.count(1):
             try:
-                return self._post_once(body, content_type)
+                headers = {"Content-Type": content_type, **self.headers()}
+                return self.transport(url, body, headers, self.timeout_seconds).decode()
             except (OSError, HTTPException) as error:
-                if isinstance(error, HTTPError) and error.code not in RETRY_STATUSES:
+                if isinstance(error, HTTPError) and error.code in ACCESS_STATUSES:
+                    raise ServiceFailure(f"the service refuses access: {error}") from error
+                if isinstance(error, HTTPError) and error.code not in OUTAGE_STATUSES:
                     raise
-                pause = self.backoff_seconds * 2**attempt * random.uniform(0.5, 1.5)
+                if attempt >= self.attempts:
+                    raise Outage(f"no answer in {attempt} attempts: {error}") from error
+                pause = self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)
                 time.sleep(max(pause, _requested_pause(error)))
-        return self._post_once(body, content_type)
-
-    def send_file(self, content: bytes) -> str:
-        """The answer of a model that takes a file's bytes."""
-        return self.post(content, "application/octet-stream")
-
-    def chat(self, model: str, instructions: str, text: str) -> str:
-        """The JSON answer of a model that speaks the chat-completions protocol."""
-        request = {
-            "model": model,
-            "temperature": 0,
-            "response_format": {"type": "json_object"},
-            "messages": [{"role": "system", "content": instructions}, {"role": "user", "content": text}],
-        }
-        answer = json.loads(self.post(json.dumps(request).encode(), "application/json"))
-        content = answer["choices"][0]["message"]["content"]
-        if not content:
-            raise ValueError("the model gave an empty answer")
-        return content
-
-    def _post_once(self, body: bytes, content_type: str) -> str:
-        headers = {"Content-Type": content_type, **self.headers()}
-        return self.transport(self.url, body, headers, self.timeout_seconds).decode()
+
+
+@dataclass(frozen=True)
+class Replay(Service):
+    """Takes requests through the same client as far as the wire, where a ready answer awaits each. It costs no calls.
+
+    ``with_answers`` adds the ``RECORDED`` column to rows.
+    """
+
+    with_answers: Callable[[DataFrame], DataFrame]
+
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        return self.with_answers(rows.drop(RECORDED))
+
+    def call(self, protocol: FileUpload | Chat, payload: Column) -> Column:
+        def ask(row: dict[str, Any]) -> Answer:
+            response = protocol.response(Answer(**row["answer"]))
+            return protocol.send(Endpoint("replay:", transport=lambda *_: response), row["payload"])
+
+        answer = F.col(RECORDED).dropFields("origin")
+        request = F.struct(payload.alias("payload"), answer.alias("answer"))
+        return _answers(ask, F.when(payload.isNotNull() & answer.isNotNull(), request), threads=1)
+
+    def origin(self) -> Column:
+        return F.col(RECORDED)["origin"]
+
+
+def _answers(ask: Callable[[Any], Answer], argument: Column, threads: int) -> Column:
+    def with_own_error(call: Column) -> Column:
+        failure = F.struct(F.lit(None), call["error_message"], F.lit(None)).cast(_ANSWER)
+        return F.when(call["error_message"].isNull(), call["result"]).otherwise(failure)
+
+    calls = try_call(ask, argument, _ANSWER, threads=threads, repeatable=False, fatal=(ServiceFailure,))
+    return let(calls, with_own_error)
 
 
 def _requested_pause(error: Exception) -> int:
     seconds = (error.headers or {}).get("Retry-After", "") if isinstance(error, HTTPError) else ""
-    return min(int(seconds), MAX_REQUESTED_PAUSE_SECONDS) if seconds.isdecimal() else 0
+    return int(seconds) if seconds.isdecimal() else 0

@@ -4,8 +4,6 @@ Paths are relative to the folder. Empty files are not read, nor is anything unde
 ``_`` or ``.``, which is how tools mark their own bookkeeping and unfinished uploads.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +18,15 @@ FILES_PER_BATCH = 1_000_000
 # files keep their old dates.
 _ANY_AGE = "3650000d"
 
+# On a mounted disk Hadoop looks for a checksum file beside each file, and fails to name it if the name has a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def scan_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
     """Every file under a folder, or under one of its subfolders, at any depth."""
-    return scan_paths(spark, folder, [subfolder])
-
-
-def scan_paths(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
-    """The files at or under some paths within a folder, without listing the rest of it."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
     with unless_set(spark, small_file_settings(spark)):
-        return _relative_to(folder, reader.load([_source(folder, path) for path in paths]))
+        return _relative_to(folder, reader.load(_source(folder, subfolder)))
 
 
 def watch_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
@@ -39,6 +35,7 @@ def watch_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataF
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
+        .options(**_WITHOUT_CHECKSUMS)
     )
     return _relative_to(folder, reader.load(_source(folder, subfolder)))
 

@@ -28,21 +28,22 @@ _FILES_IN_MEMORY = 64
 def fetch_files(notices: DataFrame, folder: str, subfolder: str = "", reads_per_task: int = 16) -> DataFrame:
     """The files behind a batch or stream of notices, each path once, as ``scan_folder`` would give them.
 
-    A file that is gone gets null ``content``. Any other failure to read it fails the task, so that an outage of
-    the storage or an expired credential loses nothing.
+    A notice whose file is not there, or is empty, gives no row and leaves the path to a later notice. Any other
+    failure to read it fails the task, so that an outage of the storage or an expired credential loses nothing.
     """
-    prefix = f"{subfolder.strip('/')}/".lstrip("/")
+    prefix, newest = f"{subfolder.strip('/')}/".lstrip("/"), F.unix_micros("modification_time")
     wanted = notices.where(is_visible() & F.col("path").startswith(prefix)).select("path", "modification_time")
     if notices.isStreaming:
-        once = thin_repeats(wanted, "path", F.unix_micros("modification_time")).dropDuplicates(["path"])
+        wanted = thin_repeats(wanted, "path", newest)
     else:
-        # A notice is far smaller than its file, so the tasks must not be sized by the bytes of the notices.
-        tasks = 4 * notices.sparkSession.sparkContext.defaultParallelism
-        once = last_per_key(wanted, ["path"], ["modification_time"]).repartition(tasks)
+        wanted = last_per_key(wanted, ["path"], ["modification_time"])
+    # A notice is far smaller than its file, so the tasks must not be sized by the bytes of the notices.
+    dealt = wanted.repartition(4 * notices.sparkSession.sparkContext.defaultParallelism)
     fetch = partial(_with_contents, Location(notices.sparkSession, folder).qualified(), reads_per_task)
-    fetched = once.mapInArrow(fetch, "path string, modification_time timestamp, content binary")
-    size = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
-    return fetched.select("path", "modification_time", size.alias("length"), "content")
+    fetched = dealt.mapInArrow(fetch, "path string, modification_time timestamp, content binary")
+    size = F.length("content").cast("bigint")
+    found = fetched.where(size > 0).select("path", "modification_time", size.alias("length"), "content")
+    return found.dropDuplicates(["path"]) if notices.isStreaming else found
 
 
 def _with_contents(root: str, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.session import bounded_batches
-from billfold.sources.storage import Location, literal_glob
+from billfold.sources.storage import literal_glob
 
 _FILE = "path string, modification_time timestamp, length bigint, content binary"
 _INFO = "struct<result: string, error_message: string>"
@@ -22,41 +22,24 @@ SCHEMAS = {
     "type_labels": "path string, mime_type string",
 }
 
-# A file is dealt out to the cores if each gets a share between these sizes. Less is not worth a shuffle, and
-# more is enough for Spark to split the file itself.
-_SPREAD_BYTES_PER_CORE = range(48 << 10, 8 << 20)
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table in batch."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_glob(f"{data_dir}/{name}.parquet"))
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """An input table in batch.
 
-    One small file would be read, and so parsed, by a single task; its rows are dealt out to all cores unless a
-    job that does little per row turns ``spread`` off. Large files and folders are never shuffled here.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(literal_glob(path))
-    return _spread_if_small(rows, path) if spread else rows
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = True) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables in batch, in the order of their names."""
-    return [read_table(spark, data_dir, name, spread) for name in names]
+    return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, whether it is one file or a folder that keeps getting files."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**bounded_batches(spark))
     # The file source takes a plain path for a folder; written as a one-name glob, it may be a file too.
-    rows = reader.parquet(f"{literal_glob(str(data_dir))}/{{{name}.parquet}}")
-    return _spread_if_small(rows, f"{data_dir}/{name}.parquet") if spread else rows
+    return reader.parquet(f"{literal_glob(str(data_dir))}/{{{name}.parquet}}")
 
 
-def stream_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = True) -> list[DataFrame]:
+def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables as streams, in the order of their names."""
-    return [stream_table(spark, data_dir, name, spread) for name in names]
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    location, cores = Location(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
-    is_small = location.is_file() and location.size() // cores in _SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small and cores > 1 else rows
+    return [stream_table(spark, data_dir, name) for name in names]

@@ -26,10 +26,11 @@ class NumberedFolders:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._newest: int | None = None
 
     def next_name(self) -> str:
         """The name for a new folder. Nobody reads what is written there until it is committed."""
-        return f"{max(map(int, self.names()), default=0) + 1:010d}"
+        return _name(self._newest_number() + 1)
 
     def write(self, rows: DataFrame) -> str:
         """Write rows to a new folder and return its name."""
@@ -43,7 +44,8 @@ class NumberedFolders:
 
     def description(self) -> dict[str, Any]:
         """What the last commit saved; empty before the first."""
-        markers = (Location(self.spark, f"{self.path(name)}/{_MARKER}") for name in reversed(self.names()))
+        names = map(_name, range(self._newest_number(), 0, -1))
+        markers = (Location(self.spark, f"{self.path(name)}/{_MARKER}") for name in names)
         return next((marker.read_json() for marker in markers if marker.exists()), {})
 
     def read(self, schema: dict[str, Any], *names: str) -> DataFrame:
@@ -59,11 +61,19 @@ class NumberedFolders:
         """The full path of a folder."""
         return f"{self.folder}/{name}"
 
+    def _newest_number(self) -> int:
+        """The folder is listed once. Later writes are found by counting on, however many came before."""
+        if self._newest is None:
+            self._newest = max(map(int, self.names()), default=0)
+        while Location(self.spark, self.path(_name(self._newest + 1))).exists():
+            self._newest += 1
+        return self._newest
+
 
 class VersionedTable:
     """A table made of one full write and the upserts since, in which the newest row for each key counts.
 
-    An upsert writes only the rows that it is given. Beyond ``compact_after`` parts, the newest ones are merged.
+    An upsert writes only the rows that it is given. After ``compact_after`` of them the table is written anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_after: int = 30):
@@ -85,7 +95,7 @@ class VersionedTable:
         saved = self._folders.description()
         if not saved:
             raise FileNotFoundError(f"no table has been written at {self.folder}")
-        return self._newest_rows(saved["schema"], list(saved["sizes"]))
+        return self._newest_rows(saved["schema"], saved["parts"])
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The current rows whose keys occur in a batch."""
@@ -93,40 +103,28 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, note: Any = None) -> Self:
         """Make these rows the whole table."""
-        self._add_part(rows, {}, note)
+        self._add_part(rows, [], note)
         return self
 
     def upsert(self, rows: DataFrame, note: Any = None) -> Self:
         """Insert these rows, each replacing a stored row with its keys. Keys must be unique and non-null."""
         if not self.keys:
             raise ValueError("a table needs keys to be upserted")
-        earlier = self._folders.description().get("sizes", {})
+        earlier = self._folders.description().get("parts", [])
         self._add_part(rows, earlier, note)
         if len(earlier) >= self.compact_after:
-            self._merge_newest_parts()
+            self.replace(self.read(), note)
         return self
 
     def obsolete_folders(self) -> list[str]:
-        """Replaced and merged parts, which a retention job may remove once their readers have finished."""
-        live = self._folders.description().get("sizes", {})
+        """Replaced parts, which a retention job may remove once their readers have finished."""
+        live = self._folders.description().get("parts", [])
         older = (name for name in self._folders.names() if name < max(live, default=""))
         return [self._folders.path(name) for name in older if name not in live]
 
-    def _add_part(self, rows: DataFrame, earlier: dict[str, int], note: Any) -> None:
+    def _add_part(self, rows: DataFrame, earlier: list[str], note: Any) -> None:
         name = self._folders.write(rows)
-        sizes = {**earlier, name: Location(rows.sparkSession, self._folders.path(name)).size()}
-        self._folders.commit(name, {"schema": rows.schema.jsonValue(), "sizes": sizes, "note": note})
-
-    def _merge_newest_parts(self) -> None:
-        """Merge from the oldest part that its successors outweigh.
-
-        A large table is therefore rewritten only when its changes have grown as large as it is.
-        """
-        saved = self._folders.description()
-        names, sizes = list(saved["sizes"]), list(saved["sizes"].values())
-        start = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
-        merged = self._newest_rows(saved["schema"], names[start:])
-        self._add_part(merged, dict(zip(names[:start], sizes)), saved["note"])
+        self._folders.commit(name, {"schema": rows.schema.jsonValue(), "parts": [*earlier, name], "note": note})
 
     def _newest_rows(self, schema: dict[str, Any], names: Sequence[str]) -> DataFrame:
         oldest, *changes = [self._folders.read(schema, name) for name in names]
@@ -176,3 +174,7 @@ class TableSet:
         saved = {table: schema.jsonValue() for table, schema in schemas.items()}
         self._folders.commit(version, {"version": version, "schemas": saved})
         return self
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}"

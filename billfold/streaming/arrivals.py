@@ -11,6 +11,7 @@ from billfold.operators.ingest import one_per_content, readable_files
 from billfold.operators.merges import NOTICE_ORDER
 from billfold.operators.parse import LINEAGE
 from billfold.streaming.events import follows_within, interval, once_each
+from billfold.streaming.matching import match_once
 
 
 def unread_files(notices: DataFrame, listed: DataFrame) -> DataFrame:
@@ -27,10 +28,15 @@ def drop_recent_copies(notices: DataFrame, horizon: datetime.timedelta) -> DataF
 def texts_with_lineage(files: DataFrame, layouts: DataFrame) -> DataFrame:
     """The text of each layout reply beside one copy of its file, whichever comes first and however late.
 
-    Neither file bytes nor trees are kept while waiting, only lineage and text.
+    A text is kept only until its file comes. Neither file bytes nor trees are ever kept.
     """
-    lineage = one_per_content(readable_files(files).select(*LINEAGE))
-    return lineage.join(reply_texts(layouts), "content_hash")
+    return match_once(one_per_content(readable_files(files).select(*LINEAGE)), reply_texts(layouts))
+
+
+def replies_with_path(files: DataFrame, replies: DataFrame) -> DataFrame:
+    """The ``info`` of each extraction reply beside the path of one copy of its file, which is hashed once."""
+    paths = one_per_content(readable_files(files).select(*LINEAGE)).select("content_hash", "path")
+    return match_once(paths, replies.select("content_hash", "info"))
 
 
 def match_replies_within(

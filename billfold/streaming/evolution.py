@@ -1,7 +1,6 @@
 """A typed table for streamed replies whose schema is inferred, and widened as new fields and types appear."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +11,35 @@ from billfold.functions.variants import quoted
 from billfold.operators.inference import infer_field_types
 from billfold.operators.replies import RESULT, with_result
 from billfold.operators.schemas import JsonSchema
-from billfold.session import cut_lineage
+from billfold.session import cut_lineage, overridden
+from billfold.sources.names import CatalogName, short_hash
+from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import NumberedFolders
 from billfold.streaming.sinks import for_each_batch
 
+# Keys and paths stand in the statements as quoted names, in which ``${...}`` must mean nothing.
+_LITERAL_SQL = {"spark.sql.variable.substitute": "false"}
+
 
 class EvolvingTable:
     """An append-only table of the ``keep`` columns of each reply, and a typed column per top-level key of its result.
 
     Each batch is typed with the schema of all replies so far, which is saved in the same commit as its rows.
     The batches that share a schema form a generation. Earlier generations are not rewritten when the schema
-    changes; they are widened as they are read.
+    changes; they are widened as they are read. Objects whose keys are data can be named by path, to become ``maps`` of texts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keep: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keep: Sequence[str], maps: Sequence[str] = ()):
+        self.spark = spark
         self.folder = folder
         self.keep = list(keep)
+        self.maps = list(maps)
         self._folders = NumberedFolders(spark, folder)
 
     def append(self, replies: DataFrame, every: str | None = None, feed: str = "replies") -> StreamingQuery:
         """Run a stream of replies into the table, each exactly once. Feeds may take turns, each with its progress."""
         checkpoint = f"{self.folder}/_checkpoint/{feed}"
-        return for_each_batch(replies, lambda batch, number: self.add(batch, {feed: number}), checkpoint, every)
+        return for_each_batch(replies, lambda rows, number: self.add(rows, {feed: number}), checkpoint, every, "append")
 
     def add(self, replies: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Widen the schema to fit a batch of replies, and store them. Unusable ones get null fields.
@@ -43,11 +49,12 @@ class EvolvingTable:
         # Even a replayed micro-batch is read, because that is what saves the state of the operators upstream.
         replies = cut_lineage(with_result(replies).select(*self.keep, "info", RESULT))
         saved = self._saved()
-        if progress and progress.items() <= saved["progress"].items():
-            return
-        schema = JsonSchema.of(infer_field_types(replies, self.schema().field_types(replies.sparkSession)), self.keep)
-        saved["progress"].update(progress or {})
-        self._store(schema.apply(replies, F.col(RESULT)), schema, saved)
+        if not progress or not progress.items() <= saved["progress"].items():
+            known = self.schema().field_types(replies.sparkSession)
+            schema = JsonSchema.of(infer_field_types(replies, known, self.maps), self.keep)
+            saved["progress"].update(progress or {})
+            self._store(schema.apply(replies, F.col(RESULT)), schema, saved)
+        self._update_views()
 
     def schema(self) -> JsonSchema:
         """The saved schema, which fits every stored row."""
@@ -56,17 +63,20 @@ class EvolvingTable:
 
     def read(self) -> DataFrame:
         """All rows in the newest schema, without a shuffle."""
-        generations = self._saved()["generations"]
-        if not generations:
-            raise FileNotFoundError(f"no table has been written at {self.folder}")
-        *older, newest = [JsonSchema(generation["types"], self.keep) for generation in generations]
-        *stored, current = [self._folders.read(entry["schema"], *entry["names"]) for entry in generations]
-        widened = [newest.apply(rows, schema.as_variant()) for rows, schema in zip(stored, older)]
-        return reduce(DataFrame.union, widened, current)
+        with overridden(self.spark, _LITERAL_SQL):
+            return self.spark.sql(self._statement())
+
+    def register(self, name: str) -> None:
+        """Make the table known to the session's catalog, as a view that every later write brings up to date."""
+        note = Location(self.spark, f"{self.folder}/_names/{short_hash(name)}.json")
+        self._define_view(name)
+        if not note.exists():
+            note.create_json(name)
 
     def compact(self) -> None:
         """Rewrite the table in its newest schema, so that reading it no longer has to widen anything."""
         self._store(self.read(), self.schema(), {**self._saved(), "generations": []})
+        self._update_views()
 
     def filled_fields(self) -> DataFrame:
         """Each path of the schema with its type and the number of rows that have a value there."""
@@ -88,6 +98,29 @@ class EvolvingTable:
         shape = "array<struct<column_name: string, column_kind: string, is_filled: boolean, value_json: string>>"
         return self.read().select(*self.keep, F.inline(F.array(*cells).cast(shape)))
 
+    def _statement(self) -> str:
+        generations, newest = self._saved()["generations"], self.schema()
+        if not generations:
+            raise FileNotFoundError(f"no table has been written at {self.folder}")
+        folder = literal_glob(Location(self.spark, self.folder).qualified())
+        return " UNION ALL ".join(
+            newest.widening_sql(
+                JsonSchema(generation["types"], self.keep),
+                "parquet." + quoted(f"{folder}/{{{','.join(generation['names'])}}}"),
+            )
+            for generation in generations
+        )
+
+    def _update_views(self) -> None:
+        for note in Location(self.spark, f"{self.folder}/_names").children():
+            if note.endswith(".json"):
+                self._define_view(Location(self.spark, f"{self.folder}/_names/{note}").read_json())
+
+    def _define_view(self, name: str) -> None:
+        if self._saved()["generations"]:
+            with overridden(self.spark, _LITERAL_SQL):
+                CatalogName(self.spark, name, self.folder).define_view(self._statement())
+
     def _saved(self) -> dict[str, Any]:
         return self._folders.description() or {"generations": [], "progress": {}}
 

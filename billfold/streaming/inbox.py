@@ -1,10 +1,11 @@
 """Handing rows from batch jobs to streams, each key once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billfold.operators.extract import Extractor
 from billfold.operators.pages import assemble_pages
-from billfold.session import bounded_batches
+from billfold.session import bounded_batches, cut_lineage
 from billfold.sources.storage import Location, literal_glob
 from billfold.streaming.sinks import AppendTable
 
@@ -32,13 +33,15 @@ class Inbox:
 
 
 def extract_from_pages(pages: DataFrame, extractor: Extractor, folder: str) -> DataFrame:
-    """Stream each document of an archive of decoded pages through an extractor, and return all stored replies.
+    """Stream each document of an archive of decoded pages through an extractor, and return its current reply.
 
-    Pages are put together in batch, because a stream cannot know when a document is complete. A later run
-    on the same folder extracts only the documents that are new.
+    Pages are put together in batch, because a stream cannot know when a document is complete. A later run on the
+    same folder extracts only the documents that are new or whose text has changed, each as another ``version``.
     """
-    texts = Inbox(pages.sparkSession, f"{folder}/texts", "content_hash string, text string", "content_hash")
-    texts.deliver(assemble_pages(pages))
-    replies = AppendTable(pages.sparkSession, f"{folder}/info_extract")
+    spark, version = pages.sparkSession, F.sha2(F.concat("content_hash", F.sha2("text", 256)), 256).alias("version")
+    current = cut_lineage(assemble_pages(pages).select("content_hash", "text", version))
+    texts = Inbox(spark, f"{folder}/texts", "content_hash string, text string, version string", "version")
+    texts.deliver(current)
+    replies = AppendTable(spark, f"{folder}/info_extract")
     replies.append(extractor.extract(texts.stream(extractor.calls_model)))
-    return replies.read()
+    return replies.read().join(current.select("version"), "version", "left_semi")

@@ -1,12 +1,11 @@
 """A table of the files that have been read from a folder, each path once."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.ingest import file_manifest
-from billfold.sources.folders import FILES_PER_BATCH, scan_folder, scan_paths, watch_folder
+from billfold.sources.folders import scan_folder, watch_folder
+from billfold.sources.notices import fetch_files
 from billfold.streaming.inbox import Inbox
 from billfold.streaming.sinks import AppendTable
 
@@ -25,7 +24,8 @@ class FolderManifest:
         """Append the files that no earlier run has read, however old their dates.
 
         Spark's file source never returns to a path, not even one that it saw as the empty placeholder of an
-        upload. Such a file is found by comparing names with the table, and joins the stream through an inbox.
+        upload. Such a file is found by comparing names with the table, fetched by the executors, and handed to the
+        stream through an inbox.
         """
         entries = file_manifest(watch_folder(self.spark, folder, subfolder)).union(self._filled_later.stream())
         numbered = entries.withColumn("run_no", F.lit(run_no))
@@ -33,12 +33,11 @@ class FolderManifest:
             self.table.append(numbered)
             return
         # Listed before the stream starts, so that a file which lands in between is not taken for a placeholder.
-        listed = scan_folder(self.spark, folder, subfolder).select("path")
+        listed = scan_folder(self.spark, folder, subfolder).drop("content")
         self.table.append(numbered)
         passed_over = listed.join(self.read().select("path"), "path", "left_anti")
-        for files in batched(passed_over.repartition("path").toLocalIterator(), FILES_PER_BATCH):
-            self._filled_later.deliver(file_manifest(scan_paths(self.spark, folder, (file.path for file in files))))
-            self.table.append(numbered)
+        self._filled_later.deliver(file_manifest(fetch_files(passed_over, folder)))
+        self.table.append(numbered)
 
     def read(self) -> DataFrame:
         """The files of all finished runs."""

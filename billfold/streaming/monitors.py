@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billfold.functions.files import has_bytes, top_folder
 from billfold.operators.replies import is_usable
+from billfold.sources.versioned import VersionedTable
 from billfold.streaming.events import elapsed, follows_within, interval, once_each
-from billfold.streaming.inbox import Inbox
 from billfold.streaming.sinks import AppendTable
 
 # A file dated longer than this before its notice was restored or copied rather than newly made.
@@ -75,38 +75,39 @@ class StallWatch:
     only the slower feed's clock, so after a restart alerts resume once both feeds have delivered again.
     """
 
-    _HEARTBEAT = "content_hash string, replied_at timestamp"
-
     def __init__(self, spark: SparkSession, folder: str, patience: datetime.timedelta, lateness: datetime.timedelta):
         self.patience = patience
         self.lateness = lateness
         self.alerts = AppendTable(spark, f"{folder}/alerts")
-        self._heartbeats = Inbox(spark, f"{folder}/heartbeats", self._HEARTBEAT, "replied_at")
+        self._open_alerts = VersionedTable(spark, f"{folder}/open_alerts")
 
     def watch(self, layouts: DataFrame, extractions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run over the two streams of replies."""
+        return self.alerts.append(self._unanswered(layouts, extractions), every, emits_on_timeout=True)
+
+    def settle(self, layouts: DataFrame, extractions: DataFrame) -> DataFrame:
+        """All alerts if the two tables are taken as final: those raised so far, and those that the stream holds back.
+
+        The latter are stored apart and worked out anew each time. The stream's clock is left alone, so rows that
+        come after all still count, as they would in a fresh run.
+        """
+        raised = self.alerts.read()
+        newest = raised.agg(F.max(F.unix_micros("parsed_at"))).first()[0]
+        is_open = F.lit(True) if newest is None else F.col("replied_at") > F.timestamp_micros(F.lit(newest))
+        held_back = self._unanswered(layouts.where(is_open), extractions.where(is_open))
+        return raised.union(self._open_alerts.replace(held_back).read())
+
+    def _unanswered(self, layouts: DataFrame, extractions: DataFrame) -> DataFrame:
         parsed = self._feed(layouts, "content_hash", "parsed_at")
         answers = self._feed(extractions, "answered_hash", "answered_at")
         deadline = F.col("parsed_at") + elapsed(self.patience)
         same_content = F.col("content_hash") == F.col("answered_hash")
         in_time = follows_within(F.col("answered_at"), F.col("parsed_at"), self.patience)
         stalled = parsed.join(answers, same_content & in_time, "left").where(F.col("answered_hash").isNull())
-        alerts = stalled.select("content_hash", "parsed_at", deadline.alias("deadline"))
-        return self.alerts.append(alerts, every, emits_on_timeout=True)
-
-    def settle(self, layouts: DataFrame) -> None:
-        """Declare that every answer that these documents will get has been watched, as at the end of a replay.
-
-        A quiet feed would hold its newest documents back for good. This puts a heartbeat on both feeds that
-        moves their clocks past the last deadline on the next ``watch``; it answers itself, so it raises no alert.
-        """
-        past_everything = self.patience + self.lateness + datetime.timedelta(seconds=1)
-        heartbeat = layouts.agg((F.max("replied_at") + elapsed(past_everything)).alias("replied_at")).dropna()
-        self._heartbeats.deliver(heartbeat.withColumn("content_hash", F.lit("heartbeat")))
+        return stalled.select("content_hash", "parsed_at", deadline.alias("deadline"))
 
     def _feed(self, replies: DataFrame, key: str, event_time: str) -> DataFrame:
-        heartbeats = self._heartbeats.stream()
-        events = replies.select(heartbeats.columns).union(heartbeats).toDF(key, event_time)
+        events = replies.select("content_hash", "replied_at").toDF(key, event_time)
         return events.withWatermark(event_time, interval(self.lateness))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from billfold.functions.variants import quoted
 from billfold.session import overridden, small_file_settings, state_partitions, unless_set
+from billfold.sources.names import CatalogName
 from billfold.sources.storage import Location, literal_glob
 from billfold.sources.versioned import VersionedTable
 
@@ -60,10 +60,14 @@ def run_stream(
 
 
 def for_each_batch(
-    updates: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: str | None = None
+    updates: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Hand the new or changed rows of each micro-batch, and its number, to a function that must tolerate a repeat."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(handle)
+    writer = updates.writeStream.outputMode(mode).foreachBatch(handle)
     return run_stream(updates.sparkSession, writer, checkpoint, every)
 
 
@@ -106,13 +110,8 @@ class AppendTable:
         return self._description.read_json()["properties"] if self.exists() else self._properties
 
     def register(self, name: str) -> None:
-        """Make the table and its properties known to the session's catalog, unless the name is taken."""
-        identifier = ".".join(map(quoted, name.split(".")))
-        if not self.spark.catalog.tableExists(identifier):
-            location = Location(self.spark, self.folder).qualified()
-            self.spark.catalog.createTable(identifier, location, "parquet", self._schema())
-            for key, value in self.properties().items():
-                self.spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES (? = ?)", [key, value])
+        """Make the table and its properties known to the session's catalog."""
+        CatalogName(self.spark, name, self.folder).define_table(self._schema(), self.properties())
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._description.read_json()["schema"])

@@ -1,6 +1,7 @@
 import gzip
 import io
 import struct
+import unicodedata
 import zipfile
 import zlib
 
@@ -83,6 +84,35 @@ def test_archives_are_unpacked_and_damaged_ones_fail_alone(spark, data_dir):
     }
 
 
+def test_every_attempt_is_logged_once_with_the_reason_for_a_failure(spark, data_dir, tmp_path):
+    registry = [
+        ("image/svg", "svg_strict", lambda content: brute_force.svg_text(content.decode().encode()).encode()),
+        ("image/svg", "svg_text", lambda content: brute_force.svg_text(content).encode()),
+        ("application/gzip", "gunzip", gzip.decompress),
+        ("text/", "utf8_repair", lambda content: brute_force.decoded(content).encode()),
+    ]
+
+    def attempts(mime_type, content):
+        serving = [(name, convert) for prefix, name, convert in registry if content and mime_type.startswith(prefix)]
+        if not serving:
+            yield 0, mime_type, None, "no_converter", False
+        for number, (name, convert) in enumerate(serving, 1):
+            try:
+                outcome = "unchanged" if convert(content) == content else "converted"
+            except (ValueError, EOFError, OSError, zlib.error):
+                outcome = "failed"
+            yield number, mime_type, name, outcome, outcome == "failed"
+            if outcome == "converted":
+                return
+
+    files = brute_force.contents(data_dir).items()
+    expected = sorted((key, *row) for key, file in files for row in attempts(file["mime_type"], file["content"]))
+    assert {row[4] for row in expected} == {"no_converter", "unchanged", "converted", "failed"}
+    for _ in range(2):
+        log = conversion.conversion_log(spark, data_dir, str(tmp_path)).drop("path").collect()
+        assert sorted((*row[:-1], bool(row.reason)) for row in log) == expected
+
+
 def pixels(png):
     chunks, position = {}, 8
     while position < len(png):
@@ -95,16 +125,24 @@ def pixels(png):
     return scanlines[:, 1:].reshape(height, width, -1)
 
 
-def test_every_whole_drawing_becomes_a_picture_with_ink(spark, data_dir):
+def test_every_whole_drawing_in_latin_letters_becomes_a_picture_with_ink(spark, data_dir):
     files = brute_force.contents(data_dir)
     drawings = {key: file["content"] for key, file in files.items() if file["mime_type"] == "image/svg+xml"}
     found = keyed(conversion.svg_rasterize(spark, data_dir))
     assert found.keys() == {key for key, content in drawings.items() if content}
     for key, (width, height, png, error) in found.items():
-        if drawings[key].endswith(b"</svg>"):
+        letters = unicodedata.normalize("NFKD", "".join(brute_force.svg_text(drawings[key]).split()))
+        if not drawings[key].endswith(b"</svg>"):
+            assert png is None and "cut short" in error
+        elif all(letter.isascii() or unicodedata.combining(letter) for letter in letters):
             assert error is None and pixels(png).shape[:2] == (height, width) and pixels(png).min() < 255
         else:
-            assert png is None and "cut short" in error
+            assert png is None and "font lacks" in error
+
+
+def test_another_renderer_can_be_plugged_in(spark, awkward_dir):
+    renderer = Converter.of_function("image/svg", "own", lambda _: bytes(16) + struct.pack(">II", 3, 2))
+    assert {row[:2] for row in keyed(conversion.svg_rasterize(spark, awkward_dir, renderer)).values()} == {(3, 2)}
 
 
 def test_shapes_land_where_they_are_drawn(spark):
@@ -123,7 +161,17 @@ def test_shapes_land_where_they_are_drawn(spark):
 
 @pytest.mark.parametrize(
     "svg",
-    ['<svg><path d="M0 0"/></svg>', '<svg><g transform="scale(2)"></g></svg>', '<svg width="1e6" height="1e6"></svg>'],
+    [
+        '<svg><path d="M0 0"/></svg>',
+        '<svg><g transform="scale(2)"></g></svg>',
+        '<svg width="1e6" height="1e6"></svg>',
+        '<svg><rect width="9" height="9" style="fill:white"/></svg>',
+        '<svg><g fill="white"><rect width="9" height="9"/></g></svg>',
+        '<svg><rect width="9" height="9" fill="none" stroke="black"/></svg>',
+        '<svg><style>rect {fill: white}</style><rect width="9" height="9"/></svg>',
+        '<svg width="800" height="400" viewBox="0 0 80 40"></svg>',
+        '<svg><text y="20">5 €</text></svg>',
+    ],
 )
 def test_what_cannot_be_painted_is_an_error_and_not_a_wrong_picture(spark, svg):
     [outcome] = evaluate(spark, render_svg, [svg])

@@ -10,18 +10,19 @@ from urllib.error import HTTPError
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 
 from billfold.operators.extract import LanguageModel
 from billfold.operators.parse import LayoutModel
 from billfold.plans.flow import InvoiceFlow
-from billfold.plans.settings import FlowSettings, common_extensions, extractor_for, parser_for
+from billfold.plans.settings import FlowSettings, ModelSettings, common_extensions, run_from_folder
 from billfold.queries.documents import scan_layout_parse
-from billfold.queries.extraction import kie_invoice, model_extract
+from billfold.queries.extraction import extraction_resend, kie_invoice, model_extract
 from billfold.queries.sql import statement
-from billfold.sources.endpoints import Endpoint
+from billfold.sources.endpoints import Chat, Endpoint, Outage
 from billfold.sources.tables import read_table, stream_table
 from tests import awkward, brute_force
-from tests.helpers import add_rows, file_row, keyed, rows, run_sql, sha
+from tests.helpers import add_rows, assert_same_table, at, file_row, keyed, land, load, reply_row, rows, run_sql, sha
 
 URL = "https://model.example/v1"
 
@@ -41,15 +42,15 @@ def test_outages_are_retried_with_growing_pauses_and_refusals_are_not(monkeypatc
         return Endpoint(URL, transport=transport)
 
     busy, refused = (HTTPError(URL, status, "no", None, None) for status in (429, 400))
-    assert endpoint(busy, TimeoutError(), ConnectionResetError()).send_file(b"x") == "fine"
+    assert endpoint(busy, TimeoutError(), ConnectionResetError()).post(b"x", "text/plain") == "fine"
     assert len(pauses) == 3 and pauses[0] < pauses[2]
-    for failures in ([refused], [busy] * 4):
-        with pytest.raises(HTTPError):
-            endpoint(*failures).send_file(b"x")
+    for failures, raised in (([refused], HTTPError), ([busy] * 4, Outage)):
+        with pytest.raises(raised):
+            endpoint(*failures).post(b"x", "text/plain")
     assert len(pauses) == 6
 
 
-@pytest.mark.parametrize(("header", "pause"), [("7", 7), ("86400", 300), ("tomorrow", 0)])
+@pytest.mark.parametrize(("header", "pause"), [("7", 7), ("86400", 86_400), ("tomorrow", 0)])
 def test_a_service_may_ask_for_a_longer_pause(monkeypatch, header, pause):
     pauses = []
     monkeypatch.setattr(time, "sleep", pauses.append)
@@ -57,8 +58,8 @@ def test_a_service_may_ask_for_a_longer_pause(monkeypatch, header, pause):
     def transport(*_):
         raise HTTPError(URL, 429, "busy", {"Retry-After": header}, None)
 
-    with pytest.raises(HTTPError):
-        Endpoint(URL, attempts=2, backoff_seconds=0, transport=transport).send_file(b"x")
+    with pytest.raises(Outage):
+        Endpoint(URL, attempts=2, backoff_seconds=0, transport=transport).post(b"x", "text/plain")
     assert pauses == [pause]
 
 
@@ -85,15 +86,16 @@ def test_the_request_that_goes_over_the_wire(monkeypatch):
         return io.BytesIO(b'{"choices": [{"message": {"content": "{}"}}]}')
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    assert Endpoint(URL, headers=lambda: {"Authorization": "Bearer made-up"}).chat("m", "rules", "it's text") == "{}"
+    endpoint = Endpoint(URL, headers=lambda: {"Authorization": "Bearer made-up"})
+    assert Chat("m", "rules").send(endpoint, "it's text").result == "{}"
     [(method, url, headers, body, timeout)] = sent
     assert (method, url, timeout, body["model"], body["messages"][1]["content"]) == ("POST", URL, 120, "m", "it's text")
     assert headers == {"Content-type": "application/json", "Authorization": "Bearer made-up"}
 
 
 def test_urls_in_settings_choose_the_models():
-    assert parser_for(URL) == LayoutModel(Endpoint(URL))
-    assert extractor_for(f"{URL}#small") == LanguageModel(Endpoint(URL), "small")
+    assert ModelSettings(parser=URL).chosen_parser() == LayoutModel(Endpoint(URL))
+    assert ModelSettings(extractor=f"{URL}#small").chosen_extractor() == LanguageModel(Endpoint(URL), "small")
 
 
 def test_each_text_is_sent_once_and_errors_stay_on_their_rows(spark, tmp_path):
@@ -111,7 +113,7 @@ def test_each_text_is_sent_once_and_errors_stay_on_their_rows(spark, tmp_path):
     add_rows(tmp_path, "page_texts", [("a", 2, "two"), ("a", 1, "one"), ("b", 1, "too long"), ("c", 1, " ")])
     model_extract(spark, tmp_path, f"{tmp_path}/out", model)
     add_rows(tmp_path, "page_texts", [("d", 1, "later")])
-    assert keyed(model_extract(spark, tmp_path, f"{tmp_path}/out", model).drop("extractor")) == {
+    assert keyed(model_extract(spark, tmp_path, f"{tmp_path}/out", model).drop("origin")) == {
         "a": ('{"echo": "one\\ntwo"}', None),
         "b": (None, "HTTPError: HTTP Error 413: Too Large"),
         "c": (None, "empty text"),
@@ -138,7 +140,7 @@ def test_each_scan_is_sent_once_and_drawings_go_as_pictures(spark, tmp_path):
     assert keyed(scan_layout_parse(spark, tmp_path, model=model).drop("parser")) == {
         sha(contents[0]): (1, "title", 0, "PDF", None),
         sha(contents[2]): (None, None, None, None, "HTTPError: HTTP Error 422: Locked"),
-        sha(contents[3]): (None, None, None, None, "the answer is not JSON"),
+        sha(contents[3]): (None, None, None, None, "the answer is not JSON that Spark can read"),
     }
     assert len(list(calls.iterdir())) == 3
 
@@ -173,7 +175,7 @@ def test_the_staged_flow_asks_both_models_once_per_content(spark, tmp_path):
 
 def test_without_a_layout_model_pdfs_keep_all_their_text_and_scans_say_why_not(spark, data_dir):
     elements = defaultdict(list)
-    for row in rows(scan_layout_parse(spark, data_dir).orderBy("position")):
+    for row in rows(scan_layout_parse(spark, data_dir, model="text-layer").orderBy("position")):
         elements[row["content_hash"]].append(row)
     for key, file in brute_force.contents(data_dir).items():
         if text := brute_force.pdf_text(file["content"]):
@@ -185,11 +187,100 @@ def test_without_a_layout_model_pdfs_keep_all_their_text_and_scans_say_why_not(s
             assert key not in elements
 
 
+def test_stored_replies_stand_in_for_the_layout_model_before_the_text_layer_does(spark, sample_dir):
+    found = scan_layout_parse(spark, sample_dir).where("position is not null")
+    recorded = {row["content_hash"] for row in load(sample_dir, "parser_replies")} & set(brute_force.contents(sample_dir))
+    elements = run_sql(sample_dir, statement("document_elements"))
+    expected = elements.filter([key in recorded for key in elements["content_hash"].to_pylist()])
+    assert_same_table(found.where("parser = 'recorded'").drop("parser", "error_message"), expected)
+    assert {row["content_hash"] for row in rows(found.where("parser = 'text_layer'"))} == {
+        key for key, file in brute_force.contents(sample_dir).items() if brute_force.pdf_text(file["content"])
+    } - recorded
+
+
+@pytest.mark.parametrize("status", [401, 503])
+def test_an_outage_is_no_documents_error_and_a_rerun_answers_them_all(spark, tmp_path, status):
+    def transport(url, body, headers, timeout):
+        if not (tmp_path / "mended").exists():
+            raise HTTPError(url, status, "no", None, None)
+        return b'{"choices": [{"message": {"content": "{}"}}]}'
+
+    model = LanguageModel(Endpoint(URL, backoff_seconds=0, transport=transport))
+    add_rows(tmp_path, "page_texts", [("a", 1, "one"), ("b", 1, "two")])
+    with pytest.raises(StreamingQueryException, match=f"HTTP Error {status}"):
+        model_extract(spark, tmp_path, f"{tmp_path}/out", model)
+    (tmp_path / "mended").touch()
+    assert keyed(model_extract(spark, tmp_path, f"{tmp_path}/out", model)) == dict.fromkeys("ab", ("model", "{}", None))
+
+
+def test_settings_choose_the_parser_options_the_prompt_and_inferred_columns(spark, tmp_path):
+    def transport(url, body, headers, timeout):
+        if body.startswith(b"%PDF"):
+            return json.dumps({"document": {"elements": [{"content": url}]}}).encode()
+        said = {message["role"]: message["content"] for message in json.loads(body)["messages"]}
+        return json.dumps({"choices": [{"message": {"content": json.dumps(said)}}]}).encode()
+
+    endpoint = Endpoint(URL, transport=transport)
+    models = {"parser": endpoint, "parser_options": {"version": "2.0"}, "extractor": endpoint, "prompt": "Be brief."}
+    places = {"root": f"{tmp_path}/root", "catalog": "c", "schema": "s", "output": f"{tmp_path}/out"}
+    settings = FlowSettings(**places, **models, infer_columns=True)
+    land(settings.volume_folder, {"scan": b"%PDF"})
+    spark.sql("CREATE DATABASE inferred")
+    run_from_folder(spark, settings).register("inferred")
+    found = spark.sql("SELECT path, system, `user` FROM inferred.info_parse")
+    assert keyed(found, "path") == {"scan": ("Be brief.", f"{URL}?version=2.0")}
+
+
+def test_resending_follows_the_stored_retries_and_a_second_run_changes_nothing(spark, data_dir, tmp_path):
+    def is_usable(reply):
+        return brute_force.json_object((reply["info"] or {}).get("result")) is not None
+
+    texts = {row["content_hash"] for row in brute_force.sql_part(data_dir, "layouts") if (row["text"] or "").encode().strip()}
+    answered = {reply["content_hash"] for reply in load(data_dir, "extractor_replies") if is_usable(reply)}
+    expected = dict.fromkeys(texts - answered, ("waiting", 0, None, None, None))
+    retries = {(retry["replied_at"], retry["request_id"]): retry for retry in load(data_dir, "extractor_retries")}
+    for (_, request_id), retry in sorted(retries.items()):
+        status, answers, *stored = expected.get(retry["content_hash"], ("recovered", 0))
+        result, error = retry["info"].values() if retry["info"] else (None, None)
+        if status != "recovered":
+            if is_usable(retry) or not (error or "").startswith(("RATE_LIMITED:", "UNAVAILABLE:")):
+                status, *stored = "recovered" if is_usable(retry) else "failed", request_id, result, error
+            expected[retry["content_hash"]] = status, answers + 1, *stored
+    for _ in range(2):
+        assert keyed(extraction_resend(spark, data_dir, str(tmp_path))) == expected
+
+
+def test_resending_rides_out_an_outage_and_never_pays_twice_for_an_answer(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def transport(url, body, headers, timeout):
+        if not (tmp_path / "mended").exists():
+            raise HTTPError(url, 503, "no", None, None)
+        text = json.loads(body)["messages"][-1]["content"]
+        (calls / uuid.uuid4().hex).write_text(text)
+        return json.dumps({"choices": [{"message": {"content": "{}" if text == "easy" else "no idea"}}]}).encode()
+
+    def statuses():
+        model = LanguageModel(Endpoint(URL, backoff_seconds=0, transport=transport))
+        return keyed(extraction_resend(spark, tmp_path, f"{tmp_path}/out", model, calls=2).drop("request_id"))
+
+    names = ["done", "easy", "hard"]
+    add_rows(tmp_path, "parser_replies", [(name, at(), awkward.tree({"content": name})) for name in names])
+    add_rows(tmp_path, "extractor_replies", [reply_row("done", "{}"), reply_row("hard", None, "failed")])
+    add_rows(tmp_path, "extractor_retries", [])
+    assert statuses() == dict.fromkeys(["easy", "hard"], ("waiting", 2, None, None))
+    (tmp_path / "mended").touch()
+    for answers in (4, 6):
+        assert statuses() == {"easy": ("recovered", 3, "{}", None), "hard": ("failed", answers, "no idea", None)}
+    assert sorted(call.read_text() for call in calls.iterdir()) == ["easy"] + ["hard"] * 4
+
+
 def test_without_a_language_model_the_rules_answer_with_whole_invoices(spark, sample_dir):
     replies = keyed(model_extract(spark, sample_dir))
     assert replies.keys() == {row["content_hash"] for row in brute_force.sql_part(sample_dir, "archived_texts")}
     for name, result, error in replies.values():
-        assert name == "InvoiceRules" and (result is None) != (error is None)
+        assert name == "rules" and (result is None) != (error is None)
     for item in run_sql(sample_dir, statement("kie_line_items")).to_pylist():
         line = json.loads(replies[item["content_hash"]][1])["lineItems"][item["position"] - 1]
         assert (line["lineNumber"], line["serialNumbers"]) == (item["line_number"], item["serial_numbers"])

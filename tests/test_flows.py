@@ -1,6 +1,8 @@
 """The flow from end to end. The invoices that these tests write are made up."""
 
+import json
 import os
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -47,7 +49,6 @@ def test_the_fused_stream_gives_the_same_fields(spark, data_dir):
 
 def test_the_stages_give_the_same_fields_one_file_per_micro_batch(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("billfold.session.BATCH_BYTES_PER_TASK", 1)
-    monkeypatch.setattr("billfold.operators.parse.CLOCK_SLACK", "1 millisecond")
     flow = InvoiceFlow(spark, str(tmp_path), read_table(spark, awkward_dir, "mime_extensions"))
     with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
         queries = flow.run(stream_table(spark, awkward_dir, "volume_files"))
@@ -111,10 +112,10 @@ def test_a_folder_of_real_files_gives_the_backfill_fields(spark, awkward_dir, tm
     }
     assert keyed(invoices.read().drop("modification_time")) == expected
 
-    land(settings.volume_folder, {"late/copy.txt": awkward.PRINTED.encode(), "late/old.txt": b"Total: 8"})
-    os.utime(f"{settings.volume_folder}/late/old.txt", (86_400, 86_400))
+    land(settings.volume_folder, {"late/copy.txt": awkward.PRINTED.encode(), "late/old 1:00": b"Total: 8"})
+    os.utime(f"{settings.volume_folder}/late/old 1:00", (86_400, 86_400))
     run_from_folder(spark, settings)
-    assert keyed(invoices.read().where("path like 'late/%'").select("path", "total"), "path") == {"late/old.txt": (8,)}
+    assert keyed(invoices.read().where("path like 'late/%'").select("path", "total"), "path") == {"late/old 1:00": (8,)}
     assert invoices.read().count() == len(expected) + 1
 
 
@@ -130,6 +131,58 @@ def test_a_flow_on_notices_reads_each_path_once_and_nothing_else(spark, tmp_path
     assert keyed(current.select("path", "total"), "path") == {"first": (2,), "placeholder": (3,)}
 
 
+def test_a_notice_that_comes_before_its_file_does_not_use_up_the_path(spark, tmp_path):
+    settings = settings_in(tmp_path, notices=f"{tmp_path}/volume_files.parquet")
+    for files in ({}, {"slow": b"Total: 1"}):
+        land(settings.volume_folder, files)
+        add_rows(tmp_path, "volume_files", [("slow", at(), 8, None)])
+        invoices = run_from_folder(spark, settings).table("info_parse").read()
+    assert keyed(invoices.select("path", "total"), "path") == {"slow": (1,)}
+
+
+def test_inferred_columns_hold_every_key_of_the_replies(spark, data_dir):
+    layouts = brute_force.sql_part(data_dir, "layouts")
+    sent = {row["content_hash"] for row in layouts if (row["text"] or "").encode().strip()}
+    replies = {row["content_hash"]: (row["info"] or {}).get("result") for row in load(data_dir, "extractor_replies")}
+    found = keyed(flows.invoice_flow_inferred(spark, data_dir))
+    assert found.keys() == brute_force.contents(data_dir).keys()
+    for key, (_, filled, record, confidence, method, seller) in found.items():
+        result = key in sent and brute_force.json_object(replies.get(key)) or {}
+        names = [f"info_{name}" if name in ("path", "content_hash") else name for name in result if result[name] is not None]
+        assert filled == sorted(names) == sorted(json.loads(record))
+        if data_dir.endswith("sf0.01"):
+            assert confidence == result.get("confidence")
+            assert (method, seller) == ((result.get("payment") or {}).get("method"), (result.get("seller") or {}).get("name"))
+
+
+def test_a_refresh_gives_the_fields_of_the_new_extractor(spark, data_dir, tmp_path):
+    texts = {row["content_hash"]: row["text"] for row in brute_force.sql_part(data_dir, "layouts")}
+    expected = {key: brute_force.header_fields(texts.get(key)) for key in brute_force.contents(data_dir)}
+    for _ in range(2):
+        assert keyed(flows.stage_refresh(spark, data_dir, str(tmp_path)).drop("path")) == expected
+
+
+def test_a_refreshed_flow_keeps_its_earlier_tables_and_names_and_resumes(spark, tmp_path):
+    def earlier_files():
+        return {file: file.stat().st_mtime_ns for stage in STAGES[:4] for file in (tmp_path / "out" / stage).rglob("*")}
+
+    spark.sql("CREATE DATABASE refreshed")
+    add_rows(tmp_path, "volume_files", [file_row("a", b"Total: 1\nSumme: 2")])
+    flow = InvoiceFlow(spark, f"{tmp_path}/out", common_extensions(spark))
+    flow.run(stream_table(spark, tmp_path, "volume_files"))
+    flow.register("refreshed")
+    before, flow = earlier_files(), replace(flow, extractor=LabelRules({"sum": LabelRule(["Summe"], "amount")}))
+    flow.refresh("info_extract")
+    assert earlier_files() == before
+
+    add_rows(tmp_path, "volume_files", [file_row("b", b"Summe: 3")])
+    flow.run(stream_table(spark, tmp_path, "volume_files"))
+    flow.register("refreshed")
+    assert keyed(spark.table("refreshed.info_parse").select("path", "sum"), "path") == {"a": (2,), "b": (3,)}
+    with pytest.raises(ValueError, match="refresh the flow from file_convert"):
+        replace(flow, converters=[]).run(stream_table(spark, tmp_path, "volume_files"))
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
@@ -137,6 +190,7 @@ def test_a_flow_on_notices_reads_each_path_once_and_nothing_else(spark, tmp_path
         ({"extractor": None}, "extractor"),
         ({"extractor": "https://model.example/chat"}, "URL#model"),
         ({"parser": "guess"}, "parser"),
+        ({"infer_columns": True}, "language model"),
         ({"root": "/data", "output": "/data/c/s/files/tables"}, "outside the volume"),
     ],
 )
@@ -194,10 +248,18 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
     cli.main(["flow", *common, "--extractor", "labels", "--subfolder", "in", "--database", "invoices"])
     assert keyed(spark.table("invoices.info_parse").select("path", "total"), "path") == {"in/a.txt": (1,)}
 
+    cli.main(["refresh", "info_extract", *common, "--extractor", "invoice", "--database", "invoices"])
+    assert keyed(spark.table("invoices.info_parse").select("path", "totals.total"), "path") == {"in/a.txt": (1,)}
+
     cli.main(["backfill", *common, "--extractor", "invoice"])
     assert VersionedTable(spark, f"{tmp_path}/out/backfill/invoices").read().agg(F.sum("totals.total")).first()[0] == 3
 
     cli.main(["query", "content_hash", awkward_dir, "--save", f"{tmp_path}/hashes"])
     assert spark.read.parquet(f"{tmp_path}/hashes").count() == len(awkward.FILES)
+    cli.main(["query", "stream_stalled_documents", awkward_dir, "--set", "patience=2 days", "--save", f"{tmp_path}/late"])
+    waits = spark.read.parquet(f"{tmp_path}/late").selectExpr("unix_seconds(deadline) - unix_seconds(parsed_at)")
+    assert set(waits.collect()) == {(2 * 86_400,)}
+    with pytest.raises(SystemExit):
+        cli.main(["query", "content_hash", awkward_dir, "--set", "patience=2 days"])
     cli.main(["list"])
     assert "payables_aging" in capsys.readouterr().out

@@ -15,10 +15,10 @@ from billfold.functions.files import content_hash, file_name, name_extension
 from billfold.functions.markup import html_text, svg_text, table_rows
 from billfold.functions.python import try_call
 from billfold.functions.text import LINE_BREAKS, LINE_PADDING, clean_lines, decode_utf8
-from billfold.functions.trees import tree_of_lines, tree_of_text, tree_text
-from billfold.functions.values import decorated_amount, local_date, printed_amount, utc_month
+from billfold.functions.trees import parts_element_count, parts_of_lines, parts_of_text, parts_text, tree_text
+from billfold.functions.values import decorated_amount, local_amount, local_date, printed_amount, utc_month
 from billfold.functions.variants import parse_json, typed_at
-from billfold.operators.extract import LabelRules, PatternRules
+from billfold.operators.extract import InvoiceRules, LabelRules, PatternRules
 from billfold.operators.invoices import INVOICE_SCHEMA
 from tests import brute_force
 from tests.helpers import evaluate, sha
@@ -55,6 +55,9 @@ def test_long_runs_of_padding_take_linear_time(spark):
     [
         (lambda html: F.length(html_text(html)), "<", 300_000),
         (lambda html: F.length(html_text(html)), "<!--", 1_200_000),
+        (html_text, "<script>", ""),
+        (html_text, "<style><script>hidden</script>", ""),
+        (lambda html: F.length(html_text(html)), "<style/", 2_100_000),
         (svg_text, "<text>", ""),
         (table_rows, "<tr><td>", []),
         (lambda cells: table_rows(F.concat(F.lit("<tr>"), cells, F.lit("</tr>"))), "<td>", [[]]),
@@ -111,9 +114,17 @@ def test_tree_text(spark):
     check(spark, lambda text: tree_text(parse_json(text)), cases)
 
 
-@pytest.mark.parametrize("build", [tree_of_lines, tree_of_text])
+@pytest.mark.parametrize("build", [parts_of_lines, parts_of_text])
 def test_text_survives_a_trip_through_a_tree(spark, build):
-    check(spark, lambda text: tree_text(build(text)), {' a "\\\n\n\x00é ': 'a "\\\n\x00é', " ": "", None: None})
+    check(spark, lambda text: parts_text(build(text)), {' a "\\\n\n\x00é ': 'a "\\\n\x00é', " ": "", None: None})
+
+
+@pytest.mark.parametrize(("build", "elements"), [(parts_of_lines, 5), (parts_of_text, 1)])
+def test_a_tree_in_parts_holds_the_same_wherever_it_is_cut(spark, monkeypatch, build, elements):
+    monkeypatch.setattr("billfold.functions.trees.PART_CHARACTERS", 3)
+    texts = ["x" * shift + "a\nb c  d\n😀\ne\nlast line" for shift in range(4)]
+    assert evaluate(spark, lambda text: parts_text(build(text)), texts) == texts
+    assert evaluate(spark, lambda text: parts_element_count(build(text)), texts) == [elements] * 4
 
 
 def test_amounts(spark):
@@ -122,6 +133,25 @@ def test_amounts(spark):
     check(spark, decorated_amount, cases)
 
 
+def test_amounts_with_a_decimal_comma_or_a_currency(spark):
+    cases = {"123,45": "123.45", "1.234,50": "1234.5", "1,234.50": "1234.5", "$1,250.00": "1250", "-7,50 €": "-7.5"}
+    cases = {printed: Decimal(value) for printed, value in cases.items()}
+    unclear = dict.fromkeys(["1.234", "1,234", "1,23,4.50", "1.234.50", "1,234,50", "EUR", "9" * 17])
+    check(spark, local_amount, cases | unclear | {"1.234.567": 1_234_567, "USD 12": 12})
+
+    forms = ["Gesamt: {0}\n1 | P-1 | Kabel | 1 | 1 | {0} | {0}", "Total: {0}\n1 P-1 Kabel, lang 1 1 {0} {0}"]
+    for form in forms:
+        for invoice, value in zip(evaluate(spark, InvoiceRules().fields, list(map(form.format, cases))), cases.values()):
+            [line] = invoice["lineItems"]
+            assert invoice["totals"]["total"] == line["unitPrice"] == line["extendedPrice"] == value
+
+
+def test_a_container_where_text_is_declared_keeps_its_json(spark):
+    seller = INVOICE_SCHEMA["seller"].dataType
+    cases = {'{"name": {"first": "A"}, "address": [[]]}': {"name": '{"first":"A"}', "address": ["[]"]}}
+    check(spark, lambda text: typed_at(parse_json(text), "$", seller), cases)
+
+
 def test_dates(spark):
     leap_day = datetime.date(2024, 2, 29)
     cases = dict.fromkeys(["2024-02-29", "02/29/2024", "29.02.2024"], leap_day)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billfold.operators.audits import lower_medians
-from billfold.operators.columns import MAX_INLINED_ENTRIES, with_looked_up
+from billfold.operators.columns import with_looked_up
 from billfold.operators.components import connected_components, link_by_shared_keys, with_component
 from billfold.operators.groups import join_back, join_lookup, salted, salts_seen
 from billfold.queries.invoices import duplicate_invoice_clusters, seller_identity_clusters
@@ -80,18 +80,17 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert sum(loads) == 20_000 and max(loads) < 1.2 * 20_000 / 8
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
-def test_a_lookup_gives_the_same_rows_on_either_side_of_the_size_limit(spark, broadcast_limit):
+def test_a_lookup_gives_a_hot_key_all_its_values(spark):
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (-1, "unused")], "key long, value string")
-    joined = join_lookup(skewed(spark, 300), lookup, ["key"], "id", broadcast_limit)
+    joined = join_lookup(skewed(spark, 300), lookup, ["key"], "id")
     assert keyed(joined.groupBy("value").count(), "value") == {"a": (100,), "b": (100,), "c": (1,)}
 
 
-@pytest.mark.parametrize("entries", [0, 3, MAX_INLINED_ENTRIES + 1])
-def test_a_looked_up_column_is_the_same_inlined_or_joined(spark, entries):
+@pytest.mark.parametrize("entries", [0, 3, 5000])
+def test_a_registry_of_any_size_never_multiplies_rows(spark, entries):
     lookup = spark.range(entries).select(F.col("id").cast("string"), F.concat(F.lit('"v'), "id"))
     rows = spark.createDataFrame([(1, "2"), (2, "x"), (3, None)], "id int, key string")
-    found = keyed(with_looked_up(rows, "value", F.col("key"), lookup), "id")
+    found = keyed(with_looked_up(rows, "value", F.col("key"), lookup.union(lookup)), "id")
     assert found == {1: ("2", '"v2' if entries else None), 2: ("x", None), 3: (None, None)}
 
 

@@ -3,7 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
-from billfold.functions.trees import tree_of_lines
+from billfold.functions.trees import parts_of_lines
+from billfold.learning.classifier import FeatureClassifier
 from billfold.learning.layouts import cluster_layouts
 from billfold.queries import models
 from tests import awkward, brute_force
@@ -114,7 +115,7 @@ def test_templates_are_recovered_despite_optional_and_misread_lines(spark):
             documents.append((f"{name} {number}", "\n".join(f"{wording} X{number}" for wording in lines)))
     members = defaultdict(Counter)
     texts = spark.createDataFrame(documents, "content_hash string, text string")
-    for row in rows(cluster_layouts(texts.select("content_hash", tree_of_lines(texts["text"]).alias("parsed")))):
+    for row in rows(cluster_layouts(texts.select("content_hash", parts_of_lines(texts.text)[0].alias("parsed")))):
         members[row["cluster_id"], row["cluster_size"]][row["content_hash"].split()[0]] += 1
     assert sorted((size, *names.items()) for (_, size), names in members.items()) == [
         (2, ("blank", 2)),
@@ -163,3 +164,10 @@ def test_a_few_templates_cover_most_documents(spark, sample_dir):
     assert clusters.keys() == {row["content_hash"] for row in load(sample_dir, "parser_replies")}
     sizes = [size for _, size in Counter(clusters.values()).most_common(8)]
     assert sum(sizes) > 0.95 * len(clusters) and sizes[0] < 0.6 * len(clusters)
+
+
+def test_a_classifier_takes_any_number_of_labels(spark, tmp_path):
+    examples = spark.range(1500).selectExpr("array(concat('a', id), concat('b', id)) AS features", "string(id) AS label")
+    classifier = FeatureClassifier(spark, str(tmp_path))
+    classifier.train(examples, width=1 << 11)
+    assert classifier.predict(examples, "predicted").where("predicted = label").count() > 1490

@@ -6,10 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from billfold.functions.pdf import pdf_text, read_pages
+from billfold.functions.pdf import pages_text, pdf_pages, read_pages
 from tests.helpers import evaluate, make_pdf
 
 
+def pdf_text(content, reader=read_pages):
+    return pages_text(pdf_pages(content, reader))
+
+
 @settings(database=None)
 @given(st.lists(st.lists(st.binary(), max_size=4), max_size=4), st.booleans())
 def test_any_strings_come_back_in_page_tree_order(pages, compress):
@@ -39,6 +43,29 @@ def test_nested_page_trees_and_later_revisions():
     assert read_pages(make_pdf(b"(one) Tj", b"(two) Tj") + revision) == ["two", "one"]
 
 
+@pytest.mark.parametrize(
+    "revision",
+    [
+        b"2 0 obj\n<< /Kids 9 0 R >>\nendobj\n9 0 obj\n[3 0 R 5 0 R]\nendobj\n",
+        b"5 0 obj\n<< /Contents 9 0 R >>\nendobj\n9 0 obj [6 0 R] endobj\n",
+    ],
+)
+def test_arrays_may_be_objects_of_their_own(revision):
+    assert read_pages(make_pdf(b"(one) Tj", b"(two) Tj") + revision + b"%%EOF") == ["one", "two"]
+
+
+def test_the_page_tree_may_lie_in_an_object_stream():
+    tree, page = b"<< /Kids [9 0 R 3 0 R] >> ", b"<< /Contents 6 0 R >>"
+    index = b"2 0 9 %d " % len(tree)
+    packed = b"8 0 obj\n<< /Type /ObjStm /N 2 /First %d /Filter /FlateDecode >>\nstream\n%s\nendstream\nendobj\n"
+    revision = packed % (len(index), zlib.compress(index + tree + page))
+    assert read_pages(make_pdf(b"(one) Tj", b"(two) Tj") + revision + b"%%EOF") == ["two", "one"]
+
+
+def test_a_page_may_unpack_to_any_size():
+    assert read_pages(make_pdf(b"%" * 270_000_000 + b"\n(end) Tj", compress=True)) == ["end"]
+
+
 def test_damaged_files_give_null_and_stop_nothing(spark):
     good = make_pdf(b"(fine) Tj", compress=True)
     damaged = [

@@ -25,6 +25,10 @@ def shuffled_columns(formatted_plan):
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def test_reading_a_table_never_adds_a_shuffle(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(read_table(spark, sample_dir, "volume_files"))
+
+
 def test_names_are_typed_without_reading_bytes(plan_of):
     assert "ReadSchema: struct<path:string>" in plan_of("file_name_type")
 

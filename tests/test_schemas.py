@@ -4,10 +4,11 @@ import json
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from billfold.operators import schemas
 from billfold.operators.inference import infer_field_types
 from billfold.operators.replies import RESULT, with_result
 from billfold.operators.schemas import JsonSchema, column_names
@@ -18,6 +19,10 @@ from billfold.streaming.evolution import EvolvingTable
 from tests import brute_force
 from tests.helpers import add_rows, assert_same_table, keyed, reply_row, rows
 
+KEYS = st.sampled_from(["a", "A", "", "1", "x y", '":', "{a},{a}", '"",""', "\\", "`"])
+SCALARS = st.sampled_from([None, True, 0, -12, 1.0, 1e300, 2**63 - 1, 2**63, "", "7", 'a": [1, "\\'])
+VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner).map(lambda some: some * 2) | st.dictionaries(KEYS, inner))
+
 
 def replies_of(spark, **results):
     return spark.createDataFrame([reply_row(*entry) for entry in results.items()], SCHEMAS["extractor_replies"])
@@ -102,10 +107,51 @@ def test_fractions_can_be_kept_exact(spark, tmp_path):
     assert keyed(json_parse(spark, tmp_path, DecimalType(38, 6))) == {"a": (Decimal("90071992547409.93"),), "b": (2,)}
 
 
-def test_keys_used_as_data_are_refused_instead_of_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(schemas, "MAX_FIELDS", 2)
-    with pytest.raises(ValueError, match="declare a schema"):
-        JsonSchema.of(infer_field_types(replies_of(spark, a={"x": 1, "y": 2, "z": 3})))
+def test_a_very_wide_reply_is_stored_beside_the_others(spark, tmp_path):
+    serials = {f"s{number}": number for number in range(10_001)}
+    replies = replies_of(spark, narrow={"total": 1}, wide={"serials": serials})
+    for maps, kind, last in (([], "struct", 10_000), (["serials"], "map", "10000")):
+        table = EvolvingTable(spark, f"{tmp_path}/{kind}", ["content_hash"], maps)
+        table.add(replies.coalesce(1))
+        assert table.schema().columns() == {"serials": kind, "total": "bigint"}
+        found = keyed(table.read().select("content_hash", "total", "serials.s10000"))
+        assert found == {"narrow": (1, None), "wide": (None, last)}
+
+
+def plain_types(values, path=""):
+    """The inferred type of a path and of all below it, from the values at that path."""
+    values = [value for value in values if value is not None]
+    names = {dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double", str: "string"}
+    kinds = {"double" if value == 2**63 else names[type(value)] for value in values} or {"null"}
+    kind = "double" if kinds == {"bigint", "double"} else "string" if len(kinds) > 1 else kinds.pop()
+    types = {path: kind} if path else {}
+    if kind == "array":
+        types |= plain_types(sum(values, []), f"{path}[]")
+    for key in set().union(*values) if kind == "struct" else ():
+        step = key if key.isalnum() else f"`{key.replace('`', '``')}`"
+        types |= plain_types([value.get(key) for value in values], f"{path}.{step}" if path else step)
+    return types
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(VALUES, min_size=25, max_size=25))
+def test_inference_equals_a_walk_through_the_values(spark, values):
+    deep = json.loads("[" * 20 + '{"k": 1}' + "]" * 20)
+    results = {f"r{number}": {f"r{number}": value, "all": value} for number, value in enumerate([*values, deep])}
+    assert dict(infer_field_types(replies_of(spark, **results)).collect()) == plain_types(results.values())
+
+
+def test_a_named_table_follows_its_schema_and_takes_no_other_name(spark, tmp_path):
+    table = EvolvingTable(spark, f"{tmp_path}/mine [1]/table", ["content_hash"])
+    table.register("evolving")
+    for batch in ({"a": {"n": 1}}, {"b": {"n": 1.5, "${late}": True}}):
+        table.add(replies_of(spark, **batch))
+    assert keyed(spark.newSession().table("evolving")) == {"a": (None, 1.0), "b": (True, 1.5)}
+
+    other = EvolvingTable(spark, f"{tmp_path}/theirs/table", ["content_hash"])
+    other.add(replies_of(spark, c={"n": 3}))
+    with pytest.raises(ValueError, match="another table"):
+        other.register("evolving")
 
 
 def test_the_declared_schema_keeps_every_reply(spark, data_dir):

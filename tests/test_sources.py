@@ -1,7 +1,6 @@
 """Folders of files, stored tables and the shared folder. The files are made up for the tests."""
 
 import os
-import random
 from types import SimpleNamespace
 
 import pytest
@@ -12,12 +11,11 @@ from billfold.operators.ingest import file_manifest
 from billfold.session import new_work_folder, shared_folder, unless_set
 from billfold.sources.folders import scan_folder
 from billfold.sources.notices import NOTICE_SCHEMA, fetch_files
-from billfold.sources.tables import read_table
 from billfold.sources.versioned import TableSet, VersionedTable
 from billfold.streaming.manifest import FolderManifest
-from tests.helpers import add_rows, at, file_row, keyed, land, sha
+from tests.helpers import at, keyed, land, sha
 
-READ = {"top": b"1", "a/b/c/d e+f%20.txt": b"2", "a/[x]{y}*.pdf": b"2", "k=v/é#?.bin": b"\x00"}
+READ = {"top": b"1", "a/b/c/d e+f%20.txt": b"2", "a/[x]{y}*.pdf": b"2", "k=v/é#?.bin": b"\x00", "x:y/at 10:30": b"3"}
 SKIPPED = {"empty": b"", "_a": b"1", "a/.b": b"1", "_k=v/x": b"1", ".git/x": b"1", "_metadata": b"1"}
 
 
@@ -52,7 +50,7 @@ def test_noticed_files_are_fetched_like_scanned_ones(spark, tmp_path):
     named = [*READ, *READ, *SKIPPED, "../outside", "a/rows.gz", "a/gone"]
     notices = spark.createDataFrame([(path, at(), 9 * (path != "empty")) for path in named], NOTICE_SCHEMA)
     scanned = keyed(scan_folder(spark, str(folder)).drop("modification_time"), "path")
-    assert keyed(fetch_files(notices, str(folder)).drop("modification_time"), "path") == scanned | {"a/gone": (0, None)}
+    assert keyed(fetch_files(notices, str(folder)).drop("modification_time"), "path") == scanned
     assert set(keyed(fetch_files(notices, str(folder), "/a/b/"), "path")) == {"a/b/c/d e+f%20.txt"}
 
 
@@ -75,14 +73,14 @@ def test_upserts_replace_by_key_and_compact(spark, tmp_path):
     assert len(table.obsolete_folders()) == 5
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["id"], compact_after=2)
+def test_upserts_neither_rewrite_the_table_nor_list_its_folder_again(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(100_000).withColumn("step", F.lit(0)))
-    [first_write] = tmp_path.iterdir()
-    for step in range(1, 6):
-        table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
-    assert str(first_write) not in table.obsolete_folders()
-    assert len(list(tmp_path.iterdir())) - len(table.obsolete_folders()) == 2
+    with monkeypatch.context() as patch:
+        patch.delattr("billfold.sources.storage.Location.children")
+        for step in range(1, 6):
+            table.upsert(spark.range(step, step + 2).withColumn("step", F.lit(step)))
+    assert not table.obsolete_folders()
     assert keyed(table.read().where("step > 0"), "id") == {1: (1,), 2: (2,), 3: (3,), 4: (4,), 5: (5,), 6: (5,)}
     assert table.read().count() == 100_000
 
@@ -101,17 +99,6 @@ def test_a_set_of_tables_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert (tables.read("first").count(), tables.read("second").count()) == (1, 2)
 
 
-def test_only_a_table_that_is_one_small_file_is_dealt_out_to_all_cores(spark, tmp_path):
-    cores, draw = spark.sparkContext.defaultParallelism, random.Random(0)
-    files = [file_row(str(number), draw.randbytes(1000)) for number in range(100 * cores)]
-    add_rows(tmp_path / "folder", "volume_files", files)
-    [part] = (tmp_path / "folder/volume_files.parquet").iterdir()
-    land(tmp_path / "file", {"volume_files.parquet": part.read_bytes()})
-    for form, tasks in (("folder", 1), ("file", cores)):
-        loads = read_table(spark, tmp_path / form, "volume_files").groupBy(F.spark_partition_id()).count()
-        assert [load["count"] for load in loads.collect()] == [len(files) // tasks] * tasks
-
-
 def test_a_failed_write_leaves_the_table_and_its_readers_as_they_were(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path)).replace(spark.range(3))
     before = table.read()

@@ -5,14 +5,13 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from billfold.operators.parse import match_stages
 from billfold.queries import stages, streams
 from billfold.queries.sql import statement
 from billfold.session import overridden
-from billfold.sources.tables import read_table, stream_tables
+from billfold.sources.tables import read_tables, stream_tables
 from billfold.streaming.arrivals import match_replies_within
+from billfold.streaming.matching import match_once
 from billfold.streaming.monitors import StallWatch
 from billfold.streaming.register import InvoiceRegister
 from billfold.streaming.sinks import AppendTable
@@ -48,6 +47,7 @@ def copy_as_if_crashed(source, target):
     "name",
     [
         "stream_bounded_join",
+        "stream_stalled_documents",
         "stream_intake_windows",
         "stream_error_rate",
         "stream_invoice_register",
@@ -103,37 +103,53 @@ def test_unmatched_files_and_trees_wait_across_restarts(spark, tmp_path):
 
 
 def add_stage_rows(folder, left_days, right_days):
-    add_rows(folder, "parser_replies", [(str(day), at(days=day), None) for day in left_days])
+    add_rows(folder, "parser_replies", [(str(day), at(days=day, microseconds=1), None) for day in left_days])
     add_rows(folder, "extractor_replies", [reply_row(str(day), None, days=day) for day in right_days])
 
 
 def matched_stages(spark, folder):
-    sides = stream_tables(spark, folder, "parser_replies", "extractor_replies")
-    return match_stages(*(side.select("content_hash", F.col("replied_at").alias("ingested_at")) for side in sides))
+    left, right = stream_tables(spark, folder, "parser_replies", "extractor_replies")
+    return match_once(left, right.select("content_hash", "endpoint"))
 
 
 def test_stage_joins_wait_for_a_slow_side_and_then_let_go(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/out")
     add_stage_rows(tmp_path, [0, 100, 200], [0])
     with running(table.append(matched_stages(spark, tmp_path), every=OFTEN)) as query:
-        for left, right in (([300], []), ([], [100, 200, 300]), ([400], [])):
+        for left, right, waiting in (([300], [], 3), ([], [100, 200, 300], 0), ([400], [], 1), ([], [400], 0)):
             add_stage_rows(tmp_path, left, right)
             query.processAllAvailable()
-        add_stage_rows(tmp_path, [], [400])
-        query.processAllAvailable()
-        assert rows_in_state(query) == 4
-    assert set(keyed(table.read())) == {"0", "100", "200", "300", "400"}
+            assert rows_in_state(query) == waiting
+    assert keyed(table.read()) == {str(day): (at(days=day, microseconds=1), None, "model-a") for day in range(0, 401, 100)}
 
 
-def test_stage_joins_wait_across_restarts_and_let_go_once_both_sides_deliver_again(spark, tmp_path):
+def test_stage_joins_wait_across_restarts_in_any_order_of_time(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/out")
-    for left, right in (([0, 100, 200], [0]), ([300], []), ([], [100, 200, 300]), ([400], [400]), ([500], [500])):
+    for left, right in (([500, 100, 200], [500]), ([300], [0]), ([], [100, 200, 300]), ([400], [400]), ([0], [])):
         add_stage_rows(tmp_path, left, right)
         query = table.append(matched_stages(spark, tmp_path))
-    assert rows_in_state(query) == 4
+    assert rows_in_state(query) == 0
     assert set(keyed(table.read())) == {"0", "100", "200", "300", "400", "500"}
 
 
+def test_a_reply_waits_for_its_file_and_no_file_is_read_twice(spark, tmp_path):
+    for file, reply in ((b"a", b"b"), (b"b", b"c"), (b"c", b"a")):
+        for delivered in tmp_path.glob("volume_files.parquet/*"):
+            delivered.write_bytes(b"no longer Parquet")
+        add_rows(tmp_path, "volume_files", [file_row(file.decode(), file)])
+        add_rows(tmp_path, "extractor_replies", [reply_row(sha(reply), {"for": reply.decode()})])
+        cells = stages.info_parse(spark, tmp_path, f"{tmp_path}/out")
+    assert keyed(cells.select("path", "value_json"), "path") == {name: (f'"{name}"',) for name in "abc"}
+
+
+def test_a_page_that_comes_later_is_extracted_with_its_document(spark, tmp_path):
+    for pages in ([("a", 2, "Total: 4"), ("b", 1, "Total: 1")], [("a", 1, "Total: 5")], [("a", 1, "Total: 5")]):
+        add_rows(tmp_path, "page_texts", pages)
+        fields = stages.info_extract(spark, tmp_path, f"{tmp_path}/out")
+    assert keyed(fields.select("content_hash", "total")) == {"a": (5,), "b": (1,)}
+    assert spark.read.parquet(f"{tmp_path}/out/info_extract").count() == 3
+
+
 def test_the_bounded_join_releases_rows_that_can_no_longer_match(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/out")
     sizes = []
@@ -162,9 +178,17 @@ def test_an_alert_waits_until_both_feeds_have_passed_the_deadline(spark, tmp_pat
         add_replies(tmp_path, {}, {"answered": 1, "stalled": 5})
         query.processAllAvailable()
         assert (set(keyed(watch.alerts.read())), rows_in_state(query)) == ({"stalled"}, 2)
-    watch.settle(read_table(spark, tmp_path, "parser_replies"))
-    watch.watch(*feeds)
-    assert set(keyed(watch.alerts.read())) == {"stalled", "newest"}
+    settled = watch.settle(*read_tables(spark, tmp_path, "parser_replies", "extractor_replies"))
+    assert set(keyed(settled)) == {"stalled", "newest"}
+
+
+def test_settling_neither_loses_later_documents_nor_outlasts_a_late_answer(spark, tmp_path):
+    def alerts_after(parsed, answered):
+        add_replies(tmp_path, parsed, answered)
+        return set(keyed(streams.stream_stalled_documents(spark, tmp_path, f"{tmp_path}/out")))
+
+    assert alerts_after({"ten": 10, "answered": 10}, {}) == {"ten", "answered"}
+    assert alerts_after({"nine": 9, "half": 10.5, "eight": 20}, {"answered": 10.5}) == {"ten", "nine", "half", "eight"}
 
 
 def test_after_a_restart_alerts_resume_once_both_feeds_deliver_again(spark, tmp_path):
