@@ -122,7 +122,8 @@ def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) ->
         parts = text_slices(texts, STRETCH_BYTES * _STRETCHES_AT_ONCE // 2)
         return pa.concat_arrays([predict(part.to_pylist()) for part in parts])
 
-    rows = boxed(documents, found=predictions(text_or_empty()))
+    # Otherwise the optimizer would copy the call into a filter on its result, and parse every text twice.
+    rows = boxed(documents, found=predictions.asNondeterministic()(text_or_empty()))
     return unboxed(rows, lang_pred=F.col("found.lang"), score=F.col("found.score"))
 
 

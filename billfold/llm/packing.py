@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.batches import concatenated_ranges
+from billfold.llm.batches import concatenated_ranges, to_batches
 from billfold.llm.rows import boxed, row_checksum, unboxed, uniform
 from billfold.llm.running import bucket_of, with_rank
 from billfold.llm.tokens import Encoder
@@ -38,6 +38,9 @@ class Placement(NamedTuple):
     offset: int
 
 
+_PLAN = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+
+
 def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only the documents that exceed the capacity.
 
@@ -68,8 +71,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(rows.groupBy(F.when(F.col("group").between(1, capacity), F.col("group"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    schema = ", ".join(f"{name} long" for name in Placement._fields)
-    plan = spark.createDataFrame(plan_sequences(counts, capacity), schema)
+    plan = spark.createDataFrame(pa.Table.from_batches(to_batches(plan_sequences(counts, capacity), _PLAN), _PLAN))
 
     ranked = with_rank(rows.withColumn("bucket", bucket_of(spark, uniform(0, "tie"))), ["tie"])
     index = F.col("rank") - F.col("first_rank")

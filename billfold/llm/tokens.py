@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import functools
 import itertools
 import os
 from collections.abc import Callable, Iterator
@@ -13,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billfold.llm.batches import slices_by_size, text_slices
+from billfold.llm.batches import text_slices
 
 _IDS = pa.list_(pa.uint32())
-_SHARED_WORDS_BYTES = 32 << 20
-_RESULT_WORDS = 1 << 18
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 32 << 20
 _CALL_BYTES = 4 << 10
 _PROBE = "It's 12 o'clock,\n\tsaid  Zoë ... twice"
 
@@ -26,8 +27,8 @@ _PROBE = "It's 12 o'clock,\n\tsaid  Zoë ... twice"
 class Encoder:
     """A tokenizer that travels with the task, so only the submitting machine needs its file.
 
-    With ``by_word``, each distinct word of a batch is encoded once, which is several times faster. That gives the
-    same ids only for a tokenizer that drops white space and never looks across it.
+    With ``by_word``, a task remembers the ids of the words that it has met, which is several times faster. That gives
+    the same ids only for a tokenizer that drops white space and never looks across it.
     """
 
     definition: str = field(repr=False)
@@ -56,16 +57,8 @@ class Encoder:
     def start(self) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
         """For use inside a task: a function from texts to their ids, which come in order, some texts at a time."""
         tokenizer = self._tokenizer()
-
-        def encode(texts: pa.Array) -> Iterator[pa.ListArray]:
-            if self.by_word:
-                for part in text_slices(texts.fill_null(""), _SHARED_WORDS_BYTES):
-                    yield from _encode_by_word(tokenizer, part)
-            else:
-                for part in text_slices(texts.fill_null(""), _RESULT_WORDS):
-                    yield _encode_texts(tokenizer, part)
-
-        return encode
+        encode = _WordEncoder(tokenizer).encode if self.by_word else functools.partial(_encode_texts, tokenizer)
+        return lambda texts: map(encode, text_slices(texts.fill_null(""), _SLICE_BYTES))
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -74,29 +67,38 @@ class Encoder:
         return tokenizer
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
+class _WordEncoder:
+    """Encodes texts word by word. It remembers words until its memory is full; the frequent ones come early."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._known = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    words, distinct = _numbered_words(texts)
-    calls = [_encode_words(tokenizer, part) for part in text_slices(distinct, _CALL_BYTES)]
-    word_ids = pa.chunked_array(calls, _IDS).combine_chunks()
-    for part in slices_by_size(words.value_lengths().to_numpy(), _RESULT_WORDS):
-        ids, first_words = word_ids.take(words[part].flatten()), words[part].offsets.to_numpy()
-        yield pa.ListArray.from_arrays(ids.offsets.take(first_words - first_words[0]), ids.values)
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of non-null texts."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        numbered = words.flatten().dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._known["word"], distinct)
+        recalled, recalled_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(distinct)), recalled)
+        new_words = distinct.take(new)
+        calls = [self._encode_words(part) for part in text_slices(new_words, _CALL_BYTES)]
+        new_ids = pa.chunked_array(calls, _IDS).combine_chunks()
+        if len(new) and self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], self._known.schema)])
+        return pa.concat_arrays([*recalled_ids.chunks, new_ids]).take(np.concatenate([recalled, new]).argsort())
 
-def _numbered_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-    """Each text as a list of indices into the distinct words, and these words."""
-    words = pc.ascii_split_whitespace(texts)
-    encoded = words.flatten().dictionary_encode()
-    return pa.ListArray.from_arrays(words.offsets, encoded.indices), encoded.dictionary
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words in one call, and tell their tokens apart by where they start."""
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        word_starts = np.cumulative_sum(pc.utf8_length(words).to_numpy() + 1, include_initial=True)
+        first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return pa.ListArray.from_arrays(pa.array(first_tokens, pa.int32()), pa.array(encoding.ids, pa.uint32()))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Encode many words in one call, and tell their tokens apart by where they start."""
-    encoding = tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
-    word_starts = np.cumulative_sum(pc.utf8_length(words).to_numpy() + 1, include_initial=True)
-    first_tokens = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-    return pa.ListArray.from_arrays(pa.array(first_tokens, pa.int32()), pa.array(encoding.ids, pa.uint32()))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
