@@ -1,13 +1,15 @@
 """Near-duplicate documents by similarity sketches, banding and exact verification.
 
-Documents whose sketches agree in a whole band share a bucket, and the buckets with the same smallest member form a
+Documents whose sketches agree in a whole band share a bucket, and the buckets with the same shortest member form a
 group. A task gets a group's texts, compares their full shingle sets, and returns only links that span what it found.
 
-A crowded group is first verified in blocks that each include its leader, which connects a mass of near copies in
-linear time. If that leaves the group in several components, its documents go through an exact prefix filter
-(Bayardo, Ma and Srikant, 2007), and whatever may still join two components is verified in tiles.
+A crowded group is first verified in small blocks. Each block also gets the two members that are likeliest to link:
+the shortest, which is closest to a shared template, and the one in the fullest buckets, which is closest to the
+original of many copies. That connects a mass of near copies in linear time. If the group is still in several
+components, its documents go through an exact prefix filter, and whatever may yet join two is verified in tiles.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm.batches import text_slices
 from billfold.llm.hashing import row_hashes
+from billfold.llm.prefix_filter import is_divided, prefixes, suspect_groups
 from billfold.llm.rows import text_or_empty
 from billfold.llm.shingles import hashed_shingles, numbered_shingles, similarity_sketch
 from billfold.llm.tiles import block_count, map_tiles, spanning_links, with_tiles
@@ -30,16 +33,16 @@ from billfold.session import Store, cut_lineage, working_tables
 _SLICE_BYTES = 1 << 20
 _LINK = pa.schema({"node": pa.int64(), "other": pa.int64()})
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "key": pa.binary(), "buckets": pa.list_(pa.int64())})
-# Comparing grows with the square of a block's members, so each weighs this many shingles more than it has.
-_MEMBER_WEIGHT = 1000
+# Comparing grows with the square of a tile's members, so each weighs this many shingles more than it has.
+_MEMBER_WEIGHT = 2000
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``percent`` or more.
 
-    There are as many bands as it takes to miss a pair at the threshold with at most ``miss_probability``.
-    ``block_shingles`` bounds what a task holds at once.
+    There are as many bands as it takes to miss a pair at the threshold with at most ``miss_probability``. A group
+    beyond ``block_shingles`` or ``block_documents`` is crowded; these two bound a task's work and drop no candidate.
     """
 
     percent: int = 80
@@ -47,6 +50,7 @@ class Similarity:
     band_rows: int = 5
     miss_probability: float = 1e-6
     block_shingles: int = 1_000_000
+    block_documents: int = 64
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.miss_probability < 1):
@@ -62,25 +66,15 @@ class Similarity:
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
 
-    Texts of any length are compared whole. A null or wordless text has no shingles and is linked with nothing. Rows
-    that repeat a ``doc_id`` are one node and share its result. A row without an id is linked with nothing and kept.
+    Texts of any length are compared whole, and a pair exactly at the threshold is linked. A null or wordless text has
+    no shingles and is linked with nothing. Rows that repeat a ``doc_id`` are one node and share its result. A row
+    without an id is linked with nothing and kept. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
     with working_tables(documents.sparkSession, "near-dedup") as store:
         sketches = store(_sketches(texts, similarity))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-        copies = link_by_shared_keys(linkable.select(F.col("id").alias("node"), "key"))
-        members = store(_groups(store(_shared_buckets(first_per_key(linkable, ["key"], ["id"]))), similarity))
-        # The candidates grow with the corpus, so they are never broadcast. Their texts are fetched once for all steps.
-        texts = store(texts.join(members.select("id").hint("shuffle_hash"), "id", "semi"))
-        classes = connected_components(copies.union(store(_verified(_blocks(members), texts, similarity))))
-
-        unsettled = store(_unsettled(members, classes))
-        if not unsettled.isEmpty():
-            suspects = store(_suspects(_prefixes(unsettled, texts, similarity, store)))
-            links = _verified(with_tiles(suspects, similarity.block_shingles), texts, similarity)
-            classes = connected_components(links.union(classes))
-
+        classes = _classes(linkable, texts, similarity, store)
         component = F.coalesce("component", "id")
         return cut_lineage(
             sketches.join(classes, F.col("id") == F.col("node"), "left").select(
@@ -98,6 +92,24 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "anti")
 
 
+def _classes(sketches: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The ``component`` of each linked ``node``. Of documents with the same set, one takes part in the search."""
+    copies = link_by_shared_keys(sketches.select(F.col("id").alias("node"), "key"))
+    members = store(_in_blocks(store(_in_groups(first_per_key(sketches, ["key"], ["id"]))), similarity))
+    # The candidates grow with the corpus, so they are never broadcast. Their texts are fetched once for all steps.
+    texts = store(texts.join(members.select("id").hint("shuffle_hash"), "id", "semi"))
+    classes = connected_components(copies.union(store(_verified(_block_tiles(members), texts, similarity))))
+
+    unsettled = store(_unsettled(members, classes))
+    (batches,) = unsettled.agg(F.ceil(F.sum("weight") / similarity.block_shingles)).first()
+    if not batches:
+        return classes
+    prefix_rows = prefixes(texts.join(unsettled, "id"), batches, similarity.shingle_words, similarity.percent, store)
+    suspects = suspect_groups(prefix_rows, store).withColumn("weight", F.col("size") + _MEMBER_WEIGHT)
+    links = store(_verified(with_tiles(suspects, similarity.block_shingles), texts, similarity))
+    return classes if links.isEmpty() else connected_components(links.union(classes))
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's ``n_shingles``, a 128-bit ``key`` of its whole set, and its ``buckets``, one per band."""
     bands, rows = similarity.bands, similarity.band_rows
@@ -119,104 +131,68 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(over_task, "id long, n_shingles long, key binary, buckets array<long>")
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each document (``id``, ``weight``) once for every ``group``: the smallest id in one of its shared buckets."""
-    weight = F.col("n_shingles") + _MEMBER_WEIGHT
-    entries = salted(sketches.select("id", weight.alias("weight"), F.explode("buckets").alias("bucket")), "id")
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("size"), salts_seen())
-    return join_back(entries, buckets.where(F.col("size") > 1), ["bucket"]).select("group", "id", "weight").distinct()
+def _in_groups(sketches: DataFrame) -> DataFrame:
+    """Each document once for every ``group``: the id of the shortest member of a bucket that it shares.
 
+    Its ``weight`` counts its shingles, and its ``company`` the members of all its shared buckets.
+    """
+    weight = F.col("n_shingles").alias("weight")
+    entries = salted(sketches.select("id", weight, F.explode("buckets").alias("bucket")), "id")
+    buckets = entries.groupBy("bucket").agg(
+        F.min_by("id", F.struct("weight", "id")).alias("group"), F.count("*").alias("size"), salts_seen()
+    )
+    return (
+        join_back(entries, buckets.where(F.col("size") > 1), ["bucket"])
+        .groupBy("id")
+        .agg(F.max("weight").alias("weight"), F.sum("size").alias("company"), F.collect_set("group").alias("groups"))
+        .select("id", "weight", "company", F.explode("groups").alias("group"))
+    )
 
-def _groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add to each member the number of ``blocks`` that its group needs."""
+
+def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add to each member the ``hub`` and the number of ``blocks`` of its group, and its own ``block``."""
     members = salted(members, "id")
-    blocks = block_count(F.lit(True), similarity.block_shingles).alias("blocks")
-    return join_back(members, members.groupBy("group").agg(blocks, salts_seen()), ["group"])
+    by_number = F.ceil(F.count("*") / similarity.block_documents)
+    groups = members.groupBy("group").agg(
+        F.max_by("id", F.struct("company", "id")).alias("hub"),
+        F.greatest(by_number, block_count(F.lit(True), similarity.block_shingles)).alias("blocks"),
+        salts_seen(),
+    )
+    return join_back(members, groups, ["group"]).withColumn("block", F.pmod(F.xxhash64("id", "group"), "blocks"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """One ``tile`` for each block of a group, with the group's leader in all of them."""
-    own = F.pmod(F.xxhash64("id", "group"), F.col("blocks"))
-    blocks = F.when(F.col("id") == F.col("group"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+def _block_tiles(members: DataFrame) -> DataFrame:
+    """One ``tile`` for each block of a group, with the group's shortest member and its hub in all of them."""
+    everywhere = F.col("id").isin(F.col("group"), F.col("hub"))
+    blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     return members.withColumn("block", F.explode(blocks)).select("id", F.struct("group", "block").alias("tile"))
 
 
-def _verified(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``node``, ``other``) that connect exactly what the similar pairs within each tile connect."""
-
-    def links(tile: pa.Table) -> list[tuple[int, int]]:
-        sets = numbered_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
-        sizes, elements, ids = np.array([len(own) for own in sets]), np.concatenate(sets), tile["id"].to_pylist()
-        holders = np.repeat(np.arange(len(sets)), sizes)
-        held = np.zeros(elements.max() + 1, bool)
-
-        def linked(member: int) -> np.ndarray:
-            held[sets[member]] = True
-            common = np.bincount(holders[held.take(elements)], minlength=len(sets))
-            held[sets[member]] = False
-            return (common > 0) & (100 * common >= similarity.percent * (sizes + sizes[member] - common))
-
-        return [(ids[member], ids[first]) for member, first in spanning_links(len(sets), linked)]
-
-    tiles = placed.groupBy("id").agg(F.collect_list("tile").alias("tiles"))
-    rows = texts.join(tiles, "id").select("id", "text", F.explode("tiles").alias("tile"))
-    return map_tiles(rows, lambda tile: links(tile.sort_by("id")), _LINK)
-
-
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents (``id``, ``component``) of the groups that have several blocks and several components."""
+    """The documents (``id``, ``weight``, ``component``) of the groups with several blocks and several components."""
     crowded = members.where(F.col("blocks") > 1).join(classes, F.col("id") == F.col("node"), "left")
-    crowded = salted(crowded.select("group", "id", F.coalesce("component", "id").alias("component")), "id")
-    groups = crowded.groupBy("group").agg((F.min("component") < F.max("component")).alias("divided"), salts_seen())
-    return join_back(crowded, groups.where("divided"), ["group"]).select("id", "component").distinct()
+    crowded = salted(crowded.withColumn("component", F.coalesce("component", "id")), "id")
+    divided = crowded.groupBy("group").agg(is_divided(), salts_seen()).where("divided")
+    return join_back(crowded, divided, ["group"]).select("id", "weight", "component").distinct()
 
 
-def _prefixes(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The shingles of each document that can be the rarest one that it shares with a similar document.
+def _verified(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (``node``, ``other``) that connect exactly what the similar pairs within each tile connect."""
+    rows = placed.select("id", "tile").join(texts, "id")
+    return map_tiles(rows, functools.partial(_tile_links, similarity=similarity), _LINK)
 
-    If a shingle is the rarest that two documents share, they have at most the shingles from there on in common.
-    That bounds the partner's size from above, by ``largest_partner``.
-    """
 
-    @F.arrow_udf("array<long>")
-    def shingles(batch: pa.Array) -> pa.Array:
-        sets = (hashed_shingles(part, similarity.shingle_words) for part in text_slices(batch, _SLICE_BYTES))
-        return pa.array([elements.view(np.int64) for part in sets for elements in part], pa.list_(pa.int64()))
-
-    document = ["id", "component", "version", "size"]
-    sets = texts.join(unsettled, "id").withColumns({"version": F.xxhash64("text"), "set": shingles("text")})
-    sets = store(sets.withColumn("size", F.size("set").cast("long")).select(*document, "set"))
-    entries = salted(sets.select(*document, F.explode("set").alias("shingle")), "id")
-    frequencies = entries.groupBy("shingle").agg(F.count("*").alias("frequency"), salts_seen())
-    shared = join_back(entries, frequencies.where(F.col("frequency") > 1), ["shingle"])
-    commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")), asc=False)["shingle"]
-    ordered = shared.groupBy(*document).agg(commonest_first.alias("shingles"))
-
-    percent = similarity.percent
-    placed = ordered.select(*document, F.posexplode("shingles").alias("commoner", "shingle"))
-    bounded = placed.withColumn("largest_partner", F.expr(f"(commoner + 1L) * {100 + percent:d} div {percent:d} - size"))
-    return store(bounded.where(100 * F.col("largest_partner") >= percent * F.col("size")))
-
-
-def _suspects(prefixes: DataFrame) -> DataFrame:
-    """Members for ``with_tiles``: groups that hold every pair from different components that may be similar."""
-    entries = salted(prefixes, "id")
-    limits = entries.groupBy("shingle").agg(
-        F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"), salts_seen()
-    )
-    possible = (F.col("largest_partner") >= F.col("smallest")) & (F.col("size") <= F.col("largest"))
-    entries = salted(join_back(entries, limits, ["shingle"]).where(possible), "id")
-    shingles = entries.groupBy("shingle").agg(
-        F.min("id").alias("group"), (F.min("component") < F.max("component")).alias("divided"), salts_seen()
-    )
-    members = join_back(entries, shingles.where("divided"), ["shingle"]).select(
-        "group", "id", "component", (F.col("size") + _MEMBER_WEIGHT).alias("weight")
-    )
-    members = salted(members.distinct(), "id")
-    # The members of a group's largest component need not be compared with each other.
-    sizes = members.groupBy("group", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("group").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
-    groups = members.groupBy("group").agg(salts_seen()).join(largest, "group")
-    return join_back(members, groups, ["group"]).select(
-        "group", "id", "weight", (F.col("component") != F.col("largest")).alias("active")
-    )
+def _tile_links(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]:
+    tile = tile.sort_by("id")
+    sets = numbered_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
+    sizes, elements, ids = np.array([len(own) for own in sets]), np.concatenate(sets), tile["id"].to_pylist()
+    holders = np.repeat(np.arange(len(sets)), sizes)
+    held = np.zeros(elements.max() + 1, bool)
+
+    def linked(member: int) -> np.ndarray:
+        held[sets[member]] = True
+        common = np.bincount(holders[held.take(elements)], minlength=len(sets))
+        held[sets[member]] = False
+        return (common > 0) & (100 * common >= similarity.percent * (sizes + sizes[member] - common))
+
+    return [(ids[member], ids[first]) for member, first in spanning_links(len(sets), linked)]

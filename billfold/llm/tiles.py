@@ -25,9 +25,11 @@ def with_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """
     active = F.col("active")
     members = salted(members, "id")
+    # A few active members are cheap to copy, so the others then come in smaller blocks, which spread the work.
+    passive_weight = F.least(F.greatest(2 * _weight(active), F.lit(block_weight / 8)), F.lit(block_weight))
     sizes = members.groupBy("group").agg(
         block_count(active, block_weight).alias("active_blocks"),
-        block_count(~active, block_weight).alias("passive_blocks"),
+        block_count(~active, passive_weight).alias("passive_blocks"),
         salts_seen(),
     )
     actives, passives, draw = F.col("active_blocks"), F.col("passive_blocks"), F.hash("id")
@@ -40,10 +42,9 @@ def with_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return paired.drop("group", "active_blocks", "passive_blocks", "partner")
 
 
-def block_count(counted: Column, block_weight: int) -> Column:
+def block_count(counted: Column, block_weight: Column | int) -> Column:
     """The aggregate that gives the blocks needed for a group's ``counted`` members; at most one each."""
-    weight = F.sum(F.when(counted, F.col("weight")).otherwise(0))
-    return F.least(F.ceil(weight / block_weight), F.count_if(counted))
+    return F.least(F.ceil(_weight(counted) / block_weight), F.count_if(counted))
 
 
 def map_tiles(rows: DataFrame, function: Callable[[pa.Table], list[tuple]], schema: pa.Schema) -> DataFrame:
@@ -68,3 +69,7 @@ def spanning_links(count: int, linked: Callable[[int], np.ndarray]) -> Iterator[
             unseen[reached] = False
             frontier += reached
             yield from ((member, first) for member in reached)
+
+
+def _weight(counted: Column) -> Column:
+    return F.sum(F.when(counted, F.col("weight")).otherwise(0))

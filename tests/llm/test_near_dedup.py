@@ -1,3 +1,4 @@
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from billfold.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from billfold.llm.prefix_filter import prefixes, suspect_groups
 from billfold.llm.queries import near_duplicates
 from billfold.llm.shingles import hashed_shingles, numbered_shingles, similarity_sketch
+from billfold.session import working_tables
 from tests.llm import brute_force
 from tests.llm.corpora import ODD, edited, frame, many_partitions, numbered, prose, tuples
 
@@ -62,6 +65,30 @@ def test_crowded_groups_lose_no_link_between_their_blocks(spark):
     forms = [f"{template} {prose(seed, 30)}" for seed in range(100, 160)]
     twins = [f"{text} again" for text in family[3::8] + forms[::6]]
     documents = numbered(family + forms + twins + [base] * 40)
+    small_blocks = Similarity(85, block_shingles=10_000, block_documents=8)
     with many_partitions(spark, 8):
-        found = near_duplicate_classes(frame(spark, documents), Similarity(85, block_shingles=10_000))
+        found = near_duplicate_classes(frame(spark, documents), small_blocks)
     assert Counter(tuples(found)) == brute_force.near_duplicate_rows(documents, 85)
+
+
+def test_copies_that_resemble_only_their_original_are_connected_without_comparing_them_all(spark, monkeypatch):
+    original = prose(1, 300)
+    documents = numbered([*(edited(original, seed, 4) for seed in range(300)), original])
+    monkeypatch.delattr("billfold.llm.near_dedup.prefixes")
+    assert set(tuples(near_duplicate_classes(frame(spark, documents), Similarity(85)), "component_id")) == {(0,)}
+
+
+@pytest.mark.parametrize("batches", [1, 7])
+def test_the_prefix_filter_keeps_every_similar_pair_and_clears_mere_templates(spark, batches):
+    base, template = prose(1, 150), prose(2, 100)
+    family = [edited(base, seed, 1 + seed % 4)[: len(base) - 9 * (seed % 7)] for seed in range(60)]
+    texts = family + [f"{template} {prose(seed, 30)}" for seed in range(100, 160)]
+    rows = frame(spark, numbered(texts)).selectExpr("doc_id AS id", "doc_id AS component", "text")
+    with working_tables(spark, "test") as store:
+        members = tuples(suspect_groups(prefixes(rows, batches, 5, 80, store), store), "group", "id")
+
+    together = {(left, right) for group, left in members for other, right in members if group == other}
+    sets = list(enumerate(map(brute_force.shingles, texts)))
+    similar = {(i, j) for (i, a), (j, b) in itertools.combinations(sets, 2) if 100 * len(a & b) >= 80 * len(a | b)}
+    assert len(similar) > 50 and similar <= together
+    assert max(doc_id for _, doc_id in members) < len(family)
