@@ -1,10 +1,11 @@
 """Exact de-duplication by sorting the texts themselves, so that no hash ever decides that two are equal.
 
-Sampled splitters cut the texts into ranges, Spark's external sort puts equal texts next to each other, and each
-row is compared in full with its neighbour. A text with more copies than fit a range shows up as several equal
-splitters; its rows are dealt over as many ranges, and only one row from each of these meets the others.
+Sampled splitters cut the texts into one range per task, Spark's external sort puts equal texts next to each other,
+and each row is compared in full with its neighbour. A text with more copies than fit a range shows up as several
+equal splitters; its rows are dealt over as many ranges, and only one row from each of these meets the others.
 """
 
+import itertools
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from typing import Literal
@@ -13,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from billfold.llm.batches import row_tuples
 from billfold.llm.rows import boxed, row_checksum, shuffle_partitions, text_or_empty, unboxed, uniform
 
+Splitter = tuple[bytes, int]
+"""A text's leading bytes, and a checksum that parts the texts which begin alike. Its size is thus bounded."""
+
 _HEAD_BYTES = 32
-_RANGES_PER_TASK = 4
-_SAMPLES_PER_RANGE = 16
+_SAMPLES_PER_RANGE = 24
 
 
 def fold_case_and_space(text: Column) -> Column:
@@ -34,19 +38,21 @@ def mark_exact_copies(
 
     Exactly one row of each group is kept: the one with the smallest or largest ``doc_id``. That also holds for
     repeated rows and ids. A null id is kept only if the group has no other, and a null text equals the empty one.
-    Texts of any length are compared whole.
+    Texts of any length are compared whole. Other columns are carried along unless a result has their name, and an
+    empty table gives an empty result.
     """
     preferred = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("id")
     content = normalize(text_or_empty()) if normalize else text_or_empty()
     # The text as given travels through the sort only where it differs from its normal form.
     original = F.when(~content.eqNullSafe(F.col("text")), F.struct("text"))
     rows = boxed(documents, id=F.col("doc_id"), content=content, original=original, tie=row_checksum(documents))
-    rows = _with_range(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    splitters = _sampled_splitters(rows)
+    rows = _in_ranges(rows.withColumn("row", F.col("row").withField("text", F.lit(""))), splitters)
 
-    # One row per range, and the number of ranges is a setting of the session.
-    merged = _merged(_with_runs(rows.where(F.col("range") < 0), preferred), preferred)
+    # One row per range at most, and the number of ranges is a setting of the session.
+    merged = _merged(_with_runs(rows.where("frequent"), preferred), preferred)
     return unboxed(
-        _with_runs(rows, preferred).join(F.broadcast(merged), ["range", "run"], "left"),
+        _with_runs(rows, preferred).join(F.broadcast(merged), ["range", "frequent", "run"], "left"),
         text=F.when(F.isnull("original"), F.col("content")).otherwise(F.col("original.text")),
         keep_id=F.coalesce("merged_id", "run_id"),
         group_size=F.coalesce("merged_size", "run_size"),
@@ -54,29 +60,38 @@ def mark_exact_copies(
     )
 
 
-def _with_range(rows: DataFrame) -> DataFrame:
-    """Add each row's ``range``. The ranges over which a frequent text is dealt have negative numbers."""
-    # A splitter has a bounded size: leading bytes, and a checksum that parts the texts which begin alike.
-    key = F.substring(F.col("content").cast("binary"), 1, _HEAD_BYTES), F.xxhash64("content")
-    wanted = _SAMPLES_PER_RANGE * _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sample = rows.where(uniform(0, "tie") * rows.count() < wanted).select(*key, "tie").distinct().collect()
-    splitters = sorted((bytes(head), checksum) for head, checksum, _ in sample)[::_SAMPLES_PER_RANGE]
+def _as_splitter() -> tuple[Column, Column]:
+    return F.substring(F.col("content").cast("binary"), 1, _HEAD_BYTES), F.xxhash64("content")
+
+
+def _sampled_splitters(rows: DataFrame) -> list[Splitter]:
+    """Evenly spaced values of a seeded sample, whose size depends on the number of tasks and not on the corpus."""
+    wanted = _SAMPLES_PER_RANGE * shuffle_partitions(rows.sparkSession)
+    sample = rows.where(uniform(0, "tie") * rows.count() < wanted).select(*_as_splitter(), "tie").distinct()
+    return sorted(row_tuples(sample.drop("tie").toArrow().to_batches()))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+
+def _in_ranges(rows: DataFrame, splitters: list[Splitter]) -> DataFrame:
+    """Partition the rows by their ``range``, and say whether their text is so ``frequent`` that it has several."""
 
     def range_of(head: bytes, checksum: int, tie: int) -> int:
         first, last = bisect_left(splitters, (head, checksum)), bisect_right(splitters, (head, checksum))
-        return first if last - first < 2 else -1 - (first + tie % (last - first))
+        return first + tie % max(1, last - first)
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("int")
     def ranges(heads: pa.Array, checksums: pa.Array, ties: pa.Array) -> pa.Array:
-        return pa.array(map(range_of, heads.to_pylist(), checksums.to_pylist(), ties.to_pylist()), pa.int64())
+        return pa.array(map(range_of, heads.to_pylist(), checksums.to_pylist(), ties.to_pylist()), pa.int32())
 
-    return rows.withColumn("range", ranges(*key, "tie"))
+    head, checksum = _as_splitter()
+    repeated = {splitter[1] for splitter, following in itertools.pairwise(splitters) if splitter == following}
+    placed = rows.withColumns({"range": ranges(head, checksum, "tie"), "frequent": checksum.isin(repeated)})
+    return placed.repartitionById(len(splitters) + 1, "range")
 
 
 def _with_runs(rows: DataFrame, preferred: Column) -> DataFrame:
     """Sort each range, and describe on every row the run of equal neighbours that it belongs to."""
-    in_order = Window.partitionBy("range").orderBy("content", preferred, "tie")
-    run = _whole(Window.partitionBy("range", "content").orderBy(preferred, "tie"))
+    in_order = Window.partitionBy("range", "frequent").orderBy("content", preferred, "tie")
+    run = _whole(Window.partitionBy("range", "frequent", "content").orderBy(preferred, "tie"))
     compared = rows.withColumns(
         {
             "place": F.row_number().over(in_order),
@@ -93,6 +108,7 @@ def _merged(runs: DataFrame, preferred: Column) -> DataFrame:
     same_text = _whole(Window.partitionBy("content").orderBy(preferred, "range"))
     return runs.where("opens_run").select(
         "range",
+        "frequent",
         "run",
         F.first("id").over(same_text).alias("merged_id"),
         F.sum("run_size").over(same_text).alias("merged_size"),
