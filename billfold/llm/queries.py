@@ -103,7 +103,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    sharded = assign_shards(entries, recipe.SHARDS)
+    sharded = assign_shards(cut_lineage(entries), recipe.SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 

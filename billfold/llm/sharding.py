@@ -15,7 +15,8 @@ def assign_shards(documents: DataFrame, shards: int, strata: tuple[str, ...] = (
     """Add each document's ``shard``, from 0, and its ``slot`` there, gapless from 0.
 
     The shards' row counts are at most one apart, and the result depends on the rows and the seed alone. Null is a
-    stratum like any other. Texts play no part; repeated rows and repeated or null ids each get their own slot.
+    stratum like any other. Texts, null or long, do not count; repeated rows and repeated or null ids each get their
+    own slot. Other columns are carried along unless a result has their name, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
