@@ -7,18 +7,21 @@ titled names and street addresses.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from billfold.llm.batches import text_slices
 from billfold.llm.pii_examples import training_examples
-from billfold.llm.pii_spans import CUE, CUE_PATTERN, KINDS, Line, Span, pattern_spans
+from billfold.llm.pii_spans import CUE, KINDS, Lines, Span, pattern_spans
 from billfold.llm.rows import text_or_empty, uniform
 from billfold.llm.semi_crf import SemiCrf
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
+_SLICE_BYTES = 1 << 20
 
 
 def train_pii_model(
@@ -46,8 +49,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans(texts: pa.Array) -> pa.Array:
-        local, cued = SemiCrf(*shared.value), pc.match_substring_regex(texts, CUE).to_pylist()
-        return pa.array([list(spans_in(text.as_py(), local)) if cue else [] for text, cue in zip(texts, cued)], _SPANS)
+        found = (spans_in(part, SemiCrf(*shared.value)) for part in text_slices(texts, _SLICE_BYTES))
+        return pa.concat_arrays([pa.array(part, _SPANS) for part in found])
 
     return documents.withColumn("pii", spans(text_or_empty()))
 
@@ -71,22 +74,30 @@ def redact(text: Column, spans: Column) -> Column:
     return over_batch(text, spans)
 
 
-def spans_in(text: str, model: SemiCrf) -> Iterator[tuple[str, int, int, bool]]:
-    """The spans of one text, as ``find_personal_data`` gives them."""
-    offset = 0
-    for line in text.split("\n"):
-        if CUE_PATTERN.search(line):
-            for span, by_pattern in sorted(_line_spans(line, model)):
-                yield KINDS[span.kind], offset + span.start, offset + span.end, by_pattern
-        offset += len(line) + 1
-
-
-def _line_spans(text: str, model: SemiCrf) -> Iterator[tuple[Span, bool]]:
-    line, matched = Line(text), bytearray(len(text))
-    for span in pattern_spans(text):
-        matched[span.start : span.end] = b"\1" * (span.end - span.start)
+def spans_in(texts: pa.Array, model: SemiCrf) -> list[list[tuple[str, int, int, bool]]]:
+    """The spans of each non-null text, as ``find_personal_data`` gives them."""
+    by_text = pc.split_pattern(texts, "\n")
+    all_lines = by_text.flatten()
+    cued = np.flatnonzero(pc.match_substring_regex(all_lines, CUE))
+    owners = by_text.value_parent_indices().to_numpy()[cued]
+    positions = np.cumulative_sum(pc.utf8_length(all_lines).to_numpy() + 1, include_initial=True)
+    starts_in_text = positions[cued] - positions[by_text.offsets.to_numpy()[owners]]
+
+    lines, found = Lines(all_lines.take(cued).to_numpy(zero_copy_only=False)), [[] for _ in range(len(texts))]
+    for span, by_pattern in sorted(_spans(lines, model)):
+        line = lines.line_starts.searchsorted(span.start, "right") - 1
+        shift = int(starts_in_text[line] - lines.line_starts[line])
+        found[owners[line]].append((KINDS[span.kind], span.start + shift, span.end + shift, by_pattern))
+    return found
+
+
+def _spans(lines: Lines, model: SemiCrf) -> Iterator[tuple[Span, bool]]:
+    """The pattern matches and the model's other entities, each with whether a pattern found it."""
+    matched = np.zeros(len(lines.text), bool)
+    for span in pattern_spans(lines.text):
+        matched[span.start : span.end] = True
         yield span, True
-    for first, stop, kind in model.decode(line.candidates()):
-        span = Span(int(line.starts[first]), kind, int(line.ends[stop - 1]))
-        if not all(matched[span.start : span.end]):
+    for first, stop, kind in model.decode(lines.candidates()):
+        span = Span(int(lines.starts[first]), kind, int(lines.ends[stop - 1]))
+        if not matched[span.start : span.end].all():
             yield span, False

@@ -17,7 +17,7 @@ from billfold.llm.pii_spans import (
     STREETS,
     TITLES,
     TOP_LEVEL_DOMAINS,
-    Line,
+    Lines,
     Span,
     luhn_sum,
 )
@@ -138,9 +138,10 @@ def planted_lines(passages: Sequence[str], count: int, seed: int) -> Iterator[tu
 def training_examples(passages: Sequence[str], count: int, seed: int) -> Iterator[Example]:
     """``planted_lines`` in the terms of the model."""
     for text, spans in planted_lines(passages, count, seed):
-        line = Line(text)
-        segments = [(*np.searchsorted(line.starts, [span.start, span.end]).tolist(), span.kind) for span in spans]
-        yield Example(len(line.starts), next(line.candidates()), segments)
+        line = Lines([text])
+        starts = line.starts - line.line_starts[0]
+        segments = [(*np.searchsorted(starts, [span.start, span.end]).tolist(), span.kind) for span in spans]
+        yield Example(len(starts), next(line.candidates()), segments)
 
 
 def _invent(draw: random.Random) -> tuple[str | None, str, str]:

@@ -1,11 +1,13 @@
 """What personal data looks like: patterns for its plain forms, and whole-span features for a model of the rest."""
 
 import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from billfold.llm.hashing import GOLDEN, mixed
 from billfold.llm.semi_crf import FEATURE_BITS, Candidates
@@ -28,14 +30,18 @@ _ROLES = {
 # Every entity lies within a line and contains one of these, so other lines need no decoding.
 CUE = rf"(?i)[0-9@]|\b(?:dot|{'|'.join(TITLES)})\b"
 CUE_PATTERN = re.compile(CUE, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_TOKENS_AT_ONCE = 1024
-
-# The plain forms. The first two are written so that a long run of their characters is scanned only once.
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
+_TOKEN = re.compile(r"([^\W_]+|\S|\n)")
+# Features look two tokens beyond a span, so two breaks keep them from seeing another line.
+_BETWEEN_LINES = "\n\n"
+_STOPS_AT_ONCE = 512
+
+# The plain forms, written so that a long run of their characters is scanned only once.
+_MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+_MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9]){13,}+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_NOT_DIGITS = re.compile(r"[^0-9]+")
 
 
 class Span(NamedTuple):
@@ -48,18 +54,17 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each plain form that pass its check, by start and then kind."""
-    checks = (
-        (_EMAIL, lambda found: "@" in found),
-        (_IP, lambda found: all(map(_is_octet, found.split(".")))),
-        (_CARD, lambda found: 14 <= len(digits := _digits(found)) <= 19 and luhn_sum(digits) % 10 == 0),
-        (_PHONE, lambda found: 10 <= len(_digits(found)) <= 15),
-    )
-    return sorted(
-        Span(match.start(), kind, match.end())
-        for kind, (pattern, passes) in enumerate(checks)
-        for match in pattern.finditer(text)
-        if passes(match[0])
+
+    def passing(pattern: re.Pattern, check: Callable[[str], bool]) -> Iterator[tuple[int, int]]:
+        return (match.span() for match in pattern.finditer(text) if check(match[0]))
+
+    by_kind = (
+        _mail_addresses(text),
+        passing(_IP, lambda found: all(map(_is_octet, found.split(".")))),
+        passing(_CARD, lambda found: len(_digits(found)) <= 19 and luhn_sum(_digits(found)) % 10 == 0),
+        passing(_PHONE, lambda found: 10 <= len(_digits(found)) <= 15),
     )
+    return sorted(Span(start, kind, end) for kind, matches in enumerate(by_kind) for start, end in matches)
 
 
 def luhn_sum(digits: str) -> int:
@@ -67,95 +72,154 @@ def luhn_sum(digits: str) -> int:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
 
 
-class Line:
-    """The tokens of a non-blank line: runs of letters and digits, and single signs."""
+class _Token(NamedTuple):
+    """What the features know of a token. Its ``category`` is a coarser ``shape``; both are hashes."""
+
+    shape: int
+    category: int
+    is_cue: bool = False
+    is_break: bool = False
+    is_sign: bool = False
+    is_plain_word: bool = False
+    exceeds_octet: bool = False
+    digits: int = 0
+    # What its digits add to a Luhn sum if an even, or an odd, number of digits follows.
+    luhn_even: int = 0
+    luhn_odd: int = 0
+
+    @classmethod
+    def of(cls, token: str) -> "_Token":
+        if not token.isalnum():
+            return cls(_code(token), _code(token), is_cue=token == "@", is_break=token == "\n", is_sign=True)
+        if digits := _digits(token):
+            is_number = token == digits
+            category = "digits" if is_number else "code" if len(token) > 16 else "mixed"
+            return cls(
+                _code(f"digits {min(len(token), 20)}" if is_number else category),
+                _code(category),
+                is_cue=True,
+                exceeds_octet=is_number and not _is_octet(digits),
+                digits=len(digits),
+                luhn_even=luhn_sum(digits),
+                luhn_odd=luhn_sum(digits + "0"),
+            )
+        role = _ROLES.get(token.lower(), "")
+        code = _code(role + ("lower" if token.islower() else "title" if token.istitle() else "upper"))
+        return cls(code, code, is_cue=bool(role and CUE_PATTERN.match(token)), is_plain_word=not role)
+
+
+class Lines:
+    """Many lines as one ``text``, so that they are scored together. Each line begins at its ``line_starts`` entry.
+
+    Tokens are runs of letters and digits, and single signs; they lie from their ``starts`` up to their ``ends``.
+    """
+
+    def __init__(self, lines: Sequence[str]):
+        self.text = _BETWEEN_LINES.join(["", *lines, ""])
+        self.line_starts = np.cumsum([len(line) + len(_BETWEEN_LINES) for line in ["", *lines]])[:-1]
+        gaps_and_tokens = _TOKEN.split(self.text)
+        edges = np.fromiter(map(len, gaps_and_tokens), np.int64).cumsum()
+        self.starts, self.ends = edges[:-1:2], edges[1::2]
+
+        numbered = pa.array(gaps_and_tokens[1::2], pa.string()).dictionary_encode()
+        described = np.array([_Token.of(token) for token in numbered.dictionary.to_numpy(False)], np.uint32)
+        # One array for each property, over all tokens; and the sums of these properties before each token.
+        self._tokens = _Token(*described.T.take(numbered.indices.to_numpy(), axis=1))
+        self._sums = _Token(*np.cumulative_sum(self._tokens, axis=1, dtype=np.uint32, include_initial=True))
+        self._spaced = np.append(False, self.starts[1:] > self.ends[:-1])
+
+    def candidates(self) -> Iterator[Candidates]:
+        """All spans of bounded length within a line that hold a cue and end with no sign, by rising stop."""
+        after = np.arange(1, len(self.starts) + 1)
+        earliest = np.maximum(np.maximum.accumulate(after * self._tokens.is_break), after - MAX_ENTITY_TOKENS)
+        last_cue = np.maximum.accumulate(after * self._tokens.is_cue) - 1
+        last_tokens = np.flatnonzero((last_cue >= earliest) & (self._tokens.is_sign == 0))
+        for done in range(0, len(last_tokens), _STOPS_AT_ONCE):
+            # A row of spans for each last token, which grow to the left by a token at a time.
+            lasts = last_tokens[done : done + _STOPS_AT_ONCE, None]
+            firsts = lasts - np.arange(MAX_ENTITY_TOKENS)
+            possible = (firsts >= earliest[lasts]) & (firsts <= last_cue[lasts])
+            sequences = [sequence[possible] for sequence in self._sequences(firsts.clip(0))]
+            first, last = firsts[possible], np.broadcast_to(lasts, firsts.shape)[possible]
+            values = np.stack(self._features(first, last, *sequences))
+            hashes = mixed(values + mixed(np.arange(len(values), dtype=np.uint64))[:, None])
+            yield Candidates(first, last + 1, (hashes >> (64 - FEATURE_BITS)).view(np.int64).T)
+
+    def _sequences(self, firsts: np.ndarray) -> list[np.ndarray]:
+        """For rows of growing spans, hashes of the sequence of shapes and of categories, and the set of categories."""
+        length = np.arange(1, MAX_ENTITY_TOKENS + 1, dtype=np.uint64)
+        place = 2 * length + (self._spaced[firsts + 1] & (length > 1))
+        shapes, categories = self._tokens.shape[firsts], self._tokens.category[firsts]
+        return [
+            mixed(shapes + place).cumsum(axis=1),
+            mixed(categories + place).cumsum(axis=1),
+            np.bitwise_or.accumulate(np.uint64(1) << (categories & 63), axis=1),
+        ]
 
-    def __init__(self, text: str):
-        self.starts, self.ends = np.fromiter((token.span() for token in _TOKEN.finditer(text)), (np.int64, 2)).T
-        described = {token: _describe(token) for token in set(_TOKEN.findall(text))}
-        columns = np.fromiter(map(described.get, _TOKEN.findall(text)), (np.uint64, 7)).T
-        shapes, classes, is_word, digits, large_numbers, luhn_last, luhn_shifted = columns
-        spaced = np.append(True, self.starts[1:] > self.ends[:-1]).astype(np.uint64)
-        cued = np.searchsorted(self.ends, [cue.start() for cue in CUE_PATTERN.finditer(text)], "right")
+    def _features(
+        self, first: np.ndarray, last: np.ndarray, shapes: np.ndarray, categories: np.ndarray, category_set: np.ndarray
+    ) -> list[np.ndarray]:
+        """The values of all features, for spans with these first and last tokens and these ``_sequences``."""
+        category, spaced, sums = self._tokens.category, self._spaced, self._sums
 
-        self._is_word = is_word.astype(bool)
-        self._shapes, self._classes, self._spaced = np.pad(shapes, 2), np.pad(classes, 2), np.pad(spaced, 2, "maximum")
-        self._cues, self._digits, self._large = map(_sums, (np.bincount(cued, None, len(shapes)), digits, large_numbers))
-        odd = self._digits[1:] % 2 == 1
-        self._luhn = np.stack([_sums(np.where(odd == last_odd, luhn_last, luhn_shifted)) for last_odd in (0, 1)])
+        def within(running: np.ndarray) -> np.ndarray:
+            return running[last + 1] - running[first]
 
-    def candidates(self) -> Iterator[Candidates]:
-        """All spans of bounded length that hold a cue and end with a word, by rising stop, some at a time."""
-        for first in range(0, len(self.starts), _TOKENS_AT_ONCE):
-            stops = first + 1 + np.flatnonzero(self._is_word[first : first + _TOKENS_AT_ONCE])
-            stops = stops[self._cues[stops] > self._cues[np.maximum(stops - MAX_ENTITY_TOKENS, 0)]][:, None]
-            starts = stops - np.arange(1, MAX_ENTITY_TOKENS + 1)
-            possible = (starts >= 0) & (self._cues[stops] > self._cues[starts.clip(0)])
-            columns = [np.broadcast_to(part, starts.shape)[possible] for part in self._features(starts.clip(0), stops)]
-            hashes = mixed(np.stack(columns, axis=1) + np.arange(len(columns), dtype=np.uint64) * GOLDEN)
-            features = (hashes >> (64 - FEATURE_BITS)).astype(np.intp)
-            yield Candidates(starts[possible], np.broadcast_to(stops, starts.shape)[possible], features)
-
-    def _features(self, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-        """The values of all features, for a row of spans per stop that grow to the left by a token at a time."""
-        first, last = starts + 2, stops + 1
-        shapes, classes, spaced = self._shapes, self._classes, self._spaced
-        length = (stops - starts).astype(np.uint64)
-        inner_space = np.where(length > 1, spaced[first + 1], 0)
-        shape_sequence = mixed(shapes[first] + 2 * length + inner_space).cumsum(axis=1)
-        class_sequence = mixed(classes[first] + 2 * length + inner_space).cumsum(axis=1)
-        class_set = np.bitwise_or.accumulate(np.uint64(1) << classes[first] % 64, axis=1)
-        digits = np.minimum(self._digits[stops] - self._digits[starts], 20)
-        parity = self._digits[stops] % 2
-        passes_luhn = (self._luhn[parity, stops] - self._luhn[parity, starts]) % 10 == 0
-        before, after = _both(classes[first - 1], spaced[first]), _both(classes[last + 1], spaced[last + 1])
+        digits, opening, closing = within(sums.digits).clip(max=20), category[first], category[last]
+        before, after = _both(category[first - 1], spaced[first]), _both(category[last + 1], spaced[last + 1])
         return [
-            np.uint64(0),
-            length,
-            shape_sequence,
-            class_sequence,
-            class_set,
-            _both(class_sequence, self._large[stops] > self._large[starts]),
-            _both(digits, passes_luhn & (digits >= 14)),
-            _both(digits, class_set),
-            _both(classes[first], classes[last]),
-            _both(classes[first], _both(classes[first + 1], spaced[first + 1])),
-            _both(classes[last], _both(classes[last - 1], spaced[last])),
-            _both(before, classes[first]),
+            np.zeros_like(shapes),
+            (last - first).astype(np.uint64),
+            within(sums.is_plain_word).clip(max=3),
+            shapes,
+            categories,
+            category_set,
+            _both(categories, within(sums.exceeds_octet) > 0),
+            _both(digits, self._pass_luhn(first, last, digits)),
+            _both(digits, category_set),
+            _both(opening, closing),
+            _both(opening, _both(category[first + 1], spaced[first + 1])),
+            _both(closing, _both(category[last - 1], spaced[last])),
+            _both(before, opening),
             _both(before, digits),
-            _both(before, _both(classes[first - 2], spaced[first - 1])),
-            _both(after, classes[last]),
-            _both(after, _both(classes[last + 2], spaced[last + 2])),
+            _both(before, _both(category[first - 2], spaced[first - 1])),
+            _both(after, closing),
+            _both(after, _both(category[last + 2], spaced[last + 2])),
         ]
 
+    def _pass_luhn(self, first: np.ndarray, last: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Whether each span's digits are as many as a card's, and have its checksum."""
+        passing = (digits >= 14) & (digits <= 19)
+        first, last = first[passing, None], last[passing, None]
+        tokens = first + np.arange(MAX_ENTITY_TOKENS)
+        inside, tokens = tokens <= last, np.minimum(tokens, last)
+        following = self._sums.digits[last + 1] - self._sums.digits[tokens + 1]
+        added = np.where(following % 2, self._tokens.luhn_odd[tokens], self._tokens.luhn_even[tokens])
+        passing[passing] = added.sum(axis=1, where=inside) % 10 == 0
+        return passing
 
-def _describe(token: str) -> tuple[int, ...]:
-    """A token's shape, its coarser class, whether it is a word, and what its digits add to a span."""
-    digits = _digits(token)
-    if not token.isalnum():
-        shape = kind = token
-    elif token == digits:
-        shape, kind = f"digits {min(len(token), 20)}", "digits"
-    elif digits:
-        shape = kind = "code" if len(token) > 16 else "mixed"
-    else:
-        case = "lower" if token.islower() else "title" if token.istitle() else "upper"
-        shape = kind = _ROLES.get(token.lower(), "") + case
-    is_large = token == digits and not _is_octet(digits)
-    codes = zlib.crc32(shape.encode()), zlib.crc32(kind.encode())
-    return *codes, token.isalnum(), len(digits), is_large, luhn_sum(digits), luhn_sum(digits and digits + "0")
 
+def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Find each domain first, and take the mailbox before it as far back as the previous address allows."""
+    done = 0
+    for domain in _MAIL_DOMAIN.finditer(text):
+        start = done + len(text[done : domain.start()].rstrip(_MAILBOX_CHARACTERS))
+        done = domain.start()
+        if start < domain.start():
+            done = domain.end()
+            yield start, done
 
-def _both(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left * GOLDEN + right * (GOLDEN >> 1 | 1)
 
+def _code(name: str) -> int:
+    return zlib.crc32(name.encode())
 
-def _sums(values: np.ndarray) -> np.ndarray:
-    return np.cumulative_sum(values, dtype=np.uint64, include_initial=True)
+
+def _both(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left * GOLDEN + right * (GOLDEN >> 1 | 1)
 
 
 def _digits(text: str) -> str:
-    return "" if text.isalpha() else re.sub(r"[^0-9]", "", text)
+    return "" if text.isalpha() else _NOT_DIGITS.sub("", text)
 
 
 def _is_octet(digits: str) -> bool:

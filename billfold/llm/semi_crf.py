@@ -62,7 +62,7 @@ class SemiCrf(NamedTuple):
 
     def scores(self, candidates: Candidates) -> np.ndarray:
         """The score of each candidate as each kind."""
-        return self.weights[candidates.features].sum(axis=1, dtype=np.float64)
+        return self.weights.take(candidates.features.T, axis=0).sum(axis=0).astype(np.float64)
 
     def gradients(self, example: Example) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts of each typed candidate and of each transition, by forward and backward."""

@@ -5,6 +5,7 @@ import itertools
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from billfold.llm.semi_crf import Candidates, Example, SemiCrf
 from tests.llm import brute_force
 from tests.llm.corpora import ODD, frame, numbered, prose, tuples
 
-FRAGMENTS = [*"a.@-+ ()\n0٣é", "1", "255", "256", "x@y.z", "1.2.3", "4111 1111 1111 1111", "+49 30 1234567"]
+FRAGMENTS = [*"a_.@-+ ()\n0٣é", "1", "255", "256", "x@y.z", "@y.z", "1.2.3", "4111 1111 1111 1111", "+49 30 1234567"]
 
 
 @pytest.fixture(scope="module")
@@ -58,16 +59,18 @@ def test_decoding_and_gradients_against_all_labellings(seed):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
-def test_the_plain_forms_always_stay(model, text):
-    assert [span[:3] for span in spans_in(text, model) if span[3]] == brute_force.plain_personal_data(text)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_the_plain_forms_always_stay_and_no_text_affects_another(model, texts):
+    for text, spans in zip(texts, spans_in(pa.array(["1.2.3.4", *texts])[1:], model), strict=True):
+        assert [span[:3] for span in spans if span[3]] == brute_force.plain_personal_data(text)
+        assert [spans] == spans_in(pa.array([text]), model)
 
 
 def test_held_out_precision_and_recall(model):
     found, added, planted = set(), set(), set()
     for line, spans in planted_lines([prose(99, 2000, "de")], 500, seed=99):
         planted |= {(line, KINDS[span.kind], span.start, span.end) for span in spans}
-        for *span, by_pattern in spans_in(line, model):
+        for *span, by_pattern in spans_in(pa.array([line]), model)[0]:
             (found if by_pattern else added).add((line, *span))
     assert len(planted & (found | added)) > 0.97 * len(planted) and len(added & planted) > 0.97 * len(added)
 
