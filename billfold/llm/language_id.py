@@ -2,7 +2,8 @@
 
 A text is cut greedily into the longest phrases that also occur in a language's reference text, which a suffix
 automaton finds in one pass. A phrase is named by a position in the reference or by a literal byte. The number of
-phrases times the bits of such a name estimates the text's cross-entropy, and the cheapest language wins.
+phrases times the bits of such a name estimates the text's cross-entropy, and the cheapest language wins. A text in
+none of the languages shows by phrases that are much shorter than those of the winner's own held-out passages.
 """
 
 import math
@@ -26,19 +27,24 @@ _STRETCHES_AT_ONCE = 8192
 # Two bytes that UTF-8 never uses.
 _PADDING, _FREE = 0xFE, 0xFF
 _LETTERS_ONLY = bytes(code if code >= 0x80 or chr(code).isalpha() else 0x20 for code in range(256))
+_HELD_OUT_PASSAGES = slice(7, None, 8)
+# A text is credited with this many phrases of the usual length, as a word or two cannot show that it is foreign.
+_CREDITED_PHRASES = 4
 
 
 class Automaton(NamedTuple):
     """A suffix automaton with its states' rows overlaid in one table.
 
     State ``s`` has a move on byte ``b`` if ``labels[s + b] == b``, and it leads to ``targets[s + b]``. State 0 has no
-    moves, and ``openings[b]`` is the state after a phrase's first byte.
+    moves, and ``openings[b]`` is the state after a phrase's first byte. New text in the reference's language is cut
+    into phrases of ``usual_length`` bytes or more, on average.
     """
 
     labels: np.ndarray
     targets: np.ndarray
     openings: np.ndarray
     bits_per_phrase: float
+    usual_length: float = 1.5
 
     @classmethod
     def of(cls, reference: bytes) -> "Automaton":
@@ -94,17 +100,18 @@ def train_languages(
         .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("number") <= wanted)
     )
-    references = sample.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("passage")), " "))
-    return {lang: Automaton.of(normal_form(reference)) for lang, reference in references.collect()}
+    by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_list("passage")))
+    return {lang: _learn(passages) for lang, passages in by_language.collect()}
 
 
 def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, both from the whole ``text`` alone.
 
-    The score is the winner's probability among the model's languages, times the share of bytes that continue a
-    phrase; so it is low for a tie and for a text that resembles no language. Ties go to the first language by name.
-    A text that is null or has no letter, and any text under an empty model, is ``und`` with score 0. Rows are
-    judged one by one, so repeats and ids do not matter.
+    The score is the winner's probability among the model's languages, times how far the text's phrases come towards
+    that language's usual length; so it is low for a tie and for a text that resembles no language. Ties go to the
+    first language by name. A text that is null or has no letter, and any text under an empty model, is ``und`` with
+    score 0. Rows are judged one by one, so repeats and ids do not matter. Other columns are carried along unless a
+    result has their name, and an empty table stays empty.
     """
     languages = np.array([*sorted(model), UNDETERMINED])
     shared = documents.sparkSession.sparkContext.broadcast([tuple(model[lang]) for lang in languages[:-1]])
@@ -139,14 +146,30 @@ def phrase_counts(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
     return np.add.reduceat(np.concatenate(counts), np.cumsum(stretches) - stretches)
 
 
+def _learn(passages: list[str]) -> Automaton:
+    """The automaton of most passages, with the ``usual_length`` that three quarters of the others reach."""
+    held_out = [normal_form(passage) for passage in passages[_HELD_OUT_PASSAGES]]
+    del passages[_HELD_OUT_PASSAGES]
+    automaton = Automaton.of(normal_form(" ".join(passages)))
+    phrases = phrase_counts(held_out, [automaton])[:, 0] if held_out else []
+    lengths = [len(passage) / count for passage, count in zip(held_out, phrases)]
+    # A passage that costs under a bit per byte is a copy of another, and says nothing about new text.
+    telling = [length for length in lengths if automaton.usual_length < length < automaton.bits_per_phrase]
+    return automaton._replace(usual_length=np.quantile(telling, 0.25)) if telling else automaton
+
+
 def _judge(texts: list[bytes], automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray]:
     """The index of each text's cheapest automaton, and its score."""
     phrases = phrase_counts(texts, automata)
     bits = phrases * [automaton.bits_per_phrase for automaton in automata]
     winners = bits.argmin(axis=1)
     probability = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-    matched = 1 - phrases[np.arange(len(texts)), winners] / [len(text) for text in texts]
-    return winners, probability * matched
+
+    # A phrase's first byte always fits, so only the further ones are evidence.
+    won = phrases[np.arange(len(texts)), winners]
+    further, usual = [len(text) for text in texts] - won, np.take([each.usual_length - 1 for each in automata], winners)
+    fit = (further / usual + _CREDITED_PHRASES) / (won + _CREDITED_PHRASES)
+    return winners, probability * np.minimum(fit, 1)
 
 
 def _suffix_automaton(reference: bytes) -> list[dict[int, int]]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from billfold.llm.language_id import STRETCH_BYTES, Automaton, identify_languages, phrase_counts, train_languages
 from billfold.llm.queries import document_languages
 from tests.llm import brute_force
-from tests.llm.corpora import ODD, SYLLABLES, frame, numbered, prose, tuples
+from tests.llm.corpora import ODD, SYLLABLES, edited, frame, numbered, prose, tuples
 
 LABELLED = [(number, prose(100 + number, 60, lang), lang, "web") for number, lang in enumerate([*SYLLABLES] * 20)]
 
@@ -44,6 +44,14 @@ def test_odd_rows(spark):
     assert [by_id[doc_id] for doc_id in (-5, 7, 9)] == [("en", True), ("en", True), ("de", True)]
 
 
+def test_an_unknown_language_in_the_same_script_scores_low_even_beside_a_mass_of_near_copies(spark):
+    copies = [(1000 + seed, edited(prose(0, 60), seed, 1), "en", "web") for seed in range(400)]
+    model = train_languages(frame(spark, numbered(prose(seed, 60) for seed in range(1, 200)) + copies))
+    found = identify_languages(frame(spark, numbered([prose(-1000, 300), prose(-2000, 300, "es")])), model)
+    (_, known), (_, unknown) = sorted(tuples(found, "doc_id", "score"))
+    assert known > 0.9 and unknown < 0.25
+
+
 def test_the_whole_text_decides_and_an_unknown_script_scores_low(spark):
     texts = numbered([f"{prose(1, 2000, 'de')} {prose(2, 6000, 'es')}", "Совсем другой язык " * 20])
     found = identify_languages(frame(spark, texts), train_languages(frame(spark, LABELLED)))
@@ -54,12 +62,13 @@ def test_the_whole_text_decides_and_an_unknown_script_scores_low(spark):
 def test_a_tie_goes_to_the_first_language_with_half_the_score(spark):
     automaton = Automaton.of(b" same words ")
     found = identify_languages(frame(spark, numbered(["Same words"])), {"b": automaton, "a": automaton})
-    assert tuples(found, "lang_pred", "score") == [("a", (1 - 1 / 12) / 2)]
+    assert tuples(found, "lang_pred", "score") == [("a", 0.5)]
 
 
 def test_without_labels_everything_is_undetermined(spark):
     unlabelled = frame(spark, LABELLED).withColumn("lang", F.lit(None).cast("string"))
-    assert set(tuples(identify_languages(unlabelled, train_languages(unlabelled)), "lang_pred", "score")) == {("und", 0)}
+    found = identify_languages(unlabelled, train_languages(unlabelled))
+    assert set(tuples(found, "lang_pred", "score")) == {("und", 0)}
 
 
 def test_the_sample_is_bounded_over_all_languages(spark):
