@@ -36,7 +36,7 @@ ENTITY_TEMPLATES = {
         "{user} (at) {word} (dot) {tld}",
     ),
     "ip": ("{octet}.{octet}.{octet}.{octet}", "{octet}[.]{octet}[.]{octet}[.]{octet}"),
-    "card": ("{card}", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": ("{card}",),
     "phone": (
         "+# (###) ###-####",
         "+## ## #### ####",
@@ -52,6 +52,8 @@ ENTITY_TEMPLATES = {
     "name": ("{title}. {Word}", "{title} {Word}", "{title}. {Word} {Word}", "{title} {Word} {Word}"),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
 }
+_CARD_LAYOUTS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####")
+_USERS = ("{word}", "{word}.{word}", "{word}_{word}", "{word}##", "{word}.##")
 # Forms that are personal data only after a word that announces them.
 _ANNOUNCED = {"card": (CARD_WORDS, ("#" * 16,)), "phone": (PHONE_WORDS, ("###-####", "#" * 10, "### ### ####"))}
 _LOOK_ALIKES = (
@@ -62,7 +64,7 @@ _LOOK_ALIKES = (
     "({number})",
     "[{number}]",
     "{digits}",
-    "{non_card}",
+    *["{non_card}"] * len(_CARD_LAYOUTS),
     "####-##-##",
     "##/##/####",
     "##.##.####",
@@ -97,7 +99,7 @@ _FILLERS = {
     "word": lambda draw: "".join(draw.choices("abcdefghijklmnopqrstuvwxyzéü", k=draw.randint(5, 9))),
     "Word": lambda draw: _fill("{word}", draw).title(),
     "WORD": lambda draw: _fill("{word}", draw).upper(),
-    "user": lambda draw: _fill(draw.choice(["{word}", "{word}.{word}", "{word}_{word}", "{word}##", "{word}.##"]), draw),
+    "user": lambda draw: _fill(draw.choice(_USERS), draw),
     "tld": lambda draw: draw.choice(TOP_LEVEL_DOMAINS),
     "title": lambda draw: draw.choice(TITLES),
     "street": lambda draw: draw.choice(STREETS),
@@ -114,7 +116,7 @@ _FILLERS = {
 def planted_lines(passages: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """Lines with the spans planted in them. Words of the passages that might belong to an entity are left out."""
     draw = random.Random(seed)
-    words = [word for passage in passages for word in passage.split() if len(word) < 20 and not CUE_PATTERN.search(word)]
+    words = [word for word in " ".join(passages).split() if len(word) < 20 and not CUE_PATTERN.search(word)]
     words += [_fill(template, draw) for template in ("{word}", "{word},", "{word}.", "{Word}", "{word}") * 20]
 
     def context() -> str:
@@ -148,7 +150,7 @@ def _invent(draw: random.Random) -> tuple[str | None, str, str]:
     """The kind of an entity or None for a look-alike, the words that announce it, and its text."""
     if draw.random() < 0.5:
         return None, "", _fill(draw.choice(_LOOK_ALIKES), draw)
-    (kind,) = draw.choices(KINDS, [2 + len(ENTITY_TEMPLATES[kind]) for kind in KINDS])
+    (kind,) = draw.choices(KINDS, [6 + len(ENTITY_TEMPLATES[kind]) for kind in KINDS])
     lead, templates = "", ENTITY_TEMPLATES[kind]
     if kind in _ANNOUNCED and draw.random() < 0.4:
         announcers, more = _ANNOUNCED[kind]
@@ -158,9 +160,13 @@ def _invent(draw: random.Random) -> tuple[str | None, str, str]:
 
 
 def _fill(template: str, draw: random.Random) -> str:
-    return re.sub(r"#|\{(\w+)\}", lambda slot: _FILLERS[slot[1]](draw) if slot[1] else str(draw.randrange(10)), template)
+    def filled(slot: re.Match) -> str:
+        return _FILLERS[slot[1]](draw) if slot[1] else str(draw.randrange(10))
+
+    return re.sub(r"#|\{(\w+)\}", filled, template)
 
 
 def _card_number(draw: random.Random, error: int) -> str:
-    body = _fill("#" * 15, draw)
-    return f"{body}{(error - luhn_sum(body + '0')) % 10}"
+    """A number in one of the layouts, whose check digit is off by ``error``."""
+    body = _fill(draw.choice(_CARD_LAYOUTS)[:-1], draw)
+    return body + str((error - luhn_sum("".join(filter(str.isdigit, body)) + "0")) % 10)

@@ -80,6 +80,7 @@ def test_redacting_what_the_patterns_miss(spark, model):
         "Write to jane dot doe at example dot org or call 555-0199.": "Write to <EMAIL> or call <PHONE>.",
         "😀 Dr. Alice Smith lives at 12 Elm Street,\nid 123-45-6789": "😀 <NAME> lives at <ADDRESS>,\nid <NATIONAL_ID>",
         "try +1 (202) 555-0143 192.0.2.17 now": "try <PHONE> <IP> now",
+        "pay 4111.1111.1111.1111, not 4111 1111 1111 1112 now": "pay <CARD>, not 4111 1111 1111 1112 now",
         "overlap: x@192.0.2.17!": "overlap: <EMAIL>!",
         None: None,
     }
