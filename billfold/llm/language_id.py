@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.llm.batches import text_slices
-from billfold.llm.rows import boxed, text_or_empty, unboxed, uniform
+from billfold.llm.rows import boxed, decodable, unboxed, uniform
 from billfold.session import cut_lineage
 
 UNDETERMINED = "und"
@@ -130,7 +130,7 @@ def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) ->
         return pa.concat_arrays([predict(part.to_pylist()) for part in parts])
 
     # Otherwise the optimizer would copy the call into a filter on its result, and parse every text twice.
-    rows = boxed(documents, found=predictions.asNondeterministic()(text_or_empty()))
+    rows = boxed(documents, found=predictions.asNondeterministic()(decodable(F.col("text"))))
     return unboxed(rows, lang_pred=F.col("found.lang"), score=F.col("found.score"))
 
 

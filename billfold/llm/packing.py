@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm.batches import concatenated_ranges, to_batches
-from billfold.llm.rows import boxed, row_checksum, unboxed, uniform
+from billfold.llm.rows import boxed, decodable, row_checksum, unboxed, uniform
 from billfold.llm.running import bucket_of, with_rank
 from billfold.llm.tokens import Encoder
 from billfold.session import cut_lineage
@@ -57,7 +57,8 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id:
                 yield _cut(batch["doc_id"].slice(done, len(ids)), ids, capacity, end_id)
                 done += len(ids)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE)
+    texts = documents.select(F.col("doc_id").cast("long"), decodable(F.col("text")).alias("text"))
+    return texts.mapInArrow(cut, _PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from billfold.llm.batches import text_slices
 from billfold.llm.pii_examples import training_examples
 from billfold.llm.pii_spans import CUE, KINDS, Lines, Span, pattern_spans
-from billfold.llm.rows import text_or_empty, uniform
+from billfold.llm.rows import decodable, text_or_empty, uniform
 from billfold.llm.semi_crf import SemiCrf
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
@@ -52,7 +52,7 @@ def find_personal_data(documents: DataFrame, model: SemiCrf) -> DataFrame:
         found = (spans_in(part, SemiCrf(*shared.value)) for part in text_slices(texts, _SLICE_BYTES))
         return pa.concat_arrays([pa.array(part, _SPANS) for part in found])
 
-    return documents.withColumn("pii", spans(text_or_empty()))
+    return documents.withColumn("pii", spans(decodable(F.col("text"))))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -71,7 +71,7 @@ def redact(text: Column, spans: Column) -> Column:
         pairs = zip(texts.to_pylist(), found.to_pylist())
         return pa.array([redacted(text, own) if own else text for text, own in pairs], pa.string())
 
-    return over_batch(text, spans)
+    return over_batch(F.make_valid_utf8(text), spans)
 
 
 def spans_in(texts: pa.Array, model: SemiCrf) -> list[list[tuple[str, int, int, bool]]]:

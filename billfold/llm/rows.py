@@ -23,6 +23,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable(text: Column) -> Column:
+    """A text that Python can read: empty for null, and with U+FFFD for the malformed bytes that Spark lets pass."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def uniform(seed: int, *values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the seed and the values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / F.lit(float(1 << 53))

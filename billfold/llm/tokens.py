@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from billfold.llm.batches import text_slices
+from billfold.llm.rows import decodable
 
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 2 << 20
@@ -52,7 +53,7 @@ class Encoder:
             for texts in batches:
                 yield pa.concat_arrays([ids.value_lengths() for ids in encode(texts)]).cast(pa.int64())
 
-        return F.arrow_udf(lengths, "long")(text)
+        return F.arrow_udf(lengths, "long")(decodable(text))
 
     def start(self) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
         """For use inside a task: a function from texts to their ids, which come in order, some texts at a time."""

@@ -88,9 +88,10 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", DOCUMENT_JOBS)
-def test_clashing_columns_change_no_report(spark, tmp_path, job):
-    frame(spark, FEW).write.parquet(str(tmp_path / "plain/documents.parquet"))
-    with_clashing_columns(frame(spark, FEW)).write.parquet(str(tmp_path / "wide/documents.parquet"))
+def test_malformed_bytes_stop_no_report_and_clashing_columns_change_none(spark, tmp_path, job):
+    documents = frame(spark, FEW).withColumn("text", F.concat("text", F.lit(b" 1 \xff\xc3").cast("string")))
+    documents.write.parquet(str(tmp_path / "plain/documents.parquet"))
+    with_clashing_columns(documents).write.parquet(str(tmp_path / "wide/documents.parquet"))
     assert Counter(tuples(job(spark, str(tmp_path / "wide")))) == Counter(tuples(job(spark, str(tmp_path / "plain"))))
 
 
