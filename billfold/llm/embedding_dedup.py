@@ -50,6 +50,7 @@ def similar_vector_classes(embeddings: DataFrame, closeness: Closeness, within:
     Vectors are compared in double precision, and only with those of the same length and the same value of ``within``.
     A row is linked with nothing, and kept, if that value or its id is null, or if its vector is null, empty, zero or
     has a null or non-finite component. Repeated rows link with each other, and rows that share an id are one node.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = salted(_in_spaces(embeddings, F.lit("") if within is None else within), "vec_id")
     with working_tables(embeddings.sparkSession, "embedding-dedup") as store:
@@ -100,7 +101,10 @@ def _with_cells(vectors: DataFrame, closeness: Closeness) -> DataFrame:
     chunks = F.ceil(size / closeness.block_rows)
     is_pivot = draw < F.least(F.lit(1 / closeness.cell_rows), closeness.max_pivots / size)
     own = F.pmod("version", chunks)
-    dealt = sized.withColumn("chunk", F.explode(F.when(is_pivot, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own))))
+    visited = F.when(is_pivot, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own))
+    dealt = sized.withColumn("chunk", F.explode(visited)).withColumns(
+        {"tile": F.struct("space", "chunk"), "is_pivot": is_pivot, "is_own": F.col("chunk") == own}
+    )
     radius = math.sqrt(2 - 2 * closeness.cosine)
     names = vectors.columns
 
@@ -110,8 +114,7 @@ def _with_cells(vectors: DataFrame, closeness: Closeness) -> DataFrame:
         cells = _cells(_unit_vectors(chunk), _unit_vectors(pivots), radius) if len(pivots) and len(chunk) else None
         return list(zip(*(chunk[name].to_numpy() for name in names), cells or [[0]] * len(chunk)))
 
-    tiled = dealt.withColumns({"tile": F.struct("space", "chunk"), "is_pivot": is_pivot, "is_own": F.col("chunk") == own})
-    return map_tiles(tiled, place, to_arrow_schema(vectors.schema).append(pa.field("cells", pa.list_(pa.int64()))))
+    return map_tiles(dealt, place, to_arrow_schema(vectors.schema).append(pa.field("cells", pa.list_(pa.int64()))))
 
 
 def _cells(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> list[list[int]]:

@@ -53,7 +53,9 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     budget. If the corpus cannot supply the whole budget, every document is used ``max_epochs`` times.
 
     ``tokens`` defaults to the text's ``word_count``. Null and empty texts count no tokens, and are used if the prefix
-    passes over them. Null is a branch like any other, and repeated rows or ids are documents of their own.
+    passes over them; a leaf without any token gets no budget. A long document is never cut, so a leaf can overshoot
+    by its last one. Null is a branch like any other, and repeated rows or ids are documents of their own. Other
+    columns are carried along unless a result has their name, and an empty table stays empty.
     """
     counted = word_count(text_or_empty()) if tokens is None else F.greatest(tokens, F.lit(0))
     rows = boxed(

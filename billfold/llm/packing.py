@@ -46,7 +46,8 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id:
 
     A row has ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text gives one piece with the end id alone. Repeated
-    rows and repeated or null ids each give their own pieces, and other columns are left out.
+    rows and repeated or null ids each give their own pieces. Other columns are left out, and an empty table gives
+    no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +66,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there; both are gapless from 0.
 
     Every row needs a ``length`` from 1 to the capacity. Pieces of equal length are dealt out in the order of a hash,
-    and repeated rows each get their own place.
+    and repeated rows each get their own place. Other columns are carried along unless a result has their name, and
+    no pieces give no sequences.
     """
     spark = pieces.sparkSession
     rows = cut_lineage(boxed(pieces, group=F.col("length").cast("long"), tie=row_checksum(pieces)))
@@ -74,6 +76,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     plan = spark.createDataFrame(pa.Table.from_batches(to_batches(plan_sequences(counts, capacity), _PLAN), _PLAN))
 
+    # The plan's size depends only on the capacity, so it can be broadcast for a corpus of any size.
     ranked = with_rank(rows.withColumn("bucket", bucket_of(spark, uniform(0, "tie"))), ["tie"])
     index = F.col("rank") - F.col("first_rank")
     fits = (F.col("group") == F.col("length")) & (index >= 0) & (index < F.col("pieces"))

@@ -43,7 +43,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf) -> DataFrame:
 
     Spans count code points, exclude their end, and are ordered by start and then by kind as in ``KINDS``. Every
     pattern match stays, and the model adds each entity that is not inside one. A null or empty text has no spans.
-    Rows are judged one by one, so repeats and ids do not matter.
+    Rows are judged one by one, so repeats and ids do not matter. Other columns are carried along unless named
+    ``pii``, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -34,8 +34,8 @@ def numbered_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as small numbers that are equal, among these texts, only if the words are."""
 
     def shingle_numbers(shingles: np.ndarray) -> np.ndarray:
-        spelled = [None, pa.py_buffer(shingles.tobytes())]
-        return pa.Array.from_buffers(pa.binary(4 * width), len(shingles), spelled).dictionary_encode().indices.to_numpy()
+        spelled = pa.Array.from_buffers(pa.binary(4 * width), len(shingles), [None, pa.py_buffer(shingles.tobytes())])
+        return spelled.dictionary_encode().indices.to_numpy()
 
     return _shingle_sets(texts, width, lambda words: np.arange(1, len(words) + 1, dtype=np.int32), shingle_numbers)
 

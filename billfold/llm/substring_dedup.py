@@ -68,7 +68,8 @@ def remove_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
 
     Adds the maximal ``removed_spans`` (``start`` and ``stop`` in bytes), the ``kept_bytes``, and these as
     ``kept_text``, in which a character that was cut through is U+FFFD. No occurrence is spared, and one in the same
-    document or in a repeated row counts. Null texts are empty, and ids may be null or repeated.
+    document or in a repeated row counts. Null texts are empty, long ones are searched whole, and ids may be null or
+    repeated. Other columns are carried along unless a result has their name, and an empty table stays empty.
     """
     content = text_or_empty().cast("binary")
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))

@@ -23,7 +23,8 @@ def length_histogram(documents: DataFrame, encoder: Encoder) -> DataFrame:
     length or more, ``quantile`` is the share of documents that are no longer, and ``truncated_tokens`` is what the
     corpus holds if each document is cut to that length. ``total_documents`` and ``total_tokens`` are on every row.
 
-    Null and empty texts have length 0, long texts are encoded whole, and every row counts, repeated or not.
+    Null and empty texts have length 0, long texts are encoded whole, and every row counts, repeated or not. Other
+    columns are ignored, and an empty table gives no rows.
     """
     length = F.col("length")
     counts = documents.select(encoder.count(F.col("text")).alias("length")).groupBy(length).count()

@@ -61,4 +61,5 @@ def test_odd_vectors(spark):
 def test_empty_tables_and_clashing_columns(spark, count):
     rows = frame(spark, [(number, [1.0], 0) for number in range(count)], EMBEDDING)
     clashing = rows.withColumns(dict.fromkeys(["id", "vector", "space", "kept", "n_links", "_salt"], F.lit("x")))
-    assert sorted(tuples(similar_vector_classes(clashing, Closeness(0.9)))) == [(0, 1, 0, True), (1, 1, 0, False)][:count]
+    found = similar_vector_classes(clashing, Closeness(0.9))
+    assert sorted(tuples(found)) == [(0, 1, 0, True), (1, 1, 0, False)][:count]

@@ -13,6 +13,8 @@ from billfold.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm import brute_force
 from tests.llm.corpora import ODD, frame, many_partitions, numbered, prose, tuples
 
+REPETITION = st.tuples(st.text("ab\0é", min_size=1, max_size=4), st.integers(1, 90))
+
 
 def assert_as_brute_force(spark, documents, repeats):
     found = tuples(remove_repeats(frame(spark, documents), repeats), "doc_id", "removed_spans", "kept_bytes")
@@ -27,7 +29,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.text("ab\0é", min_size=1, max_size=4), st.integers(1, 90)), max_size=5), st.integers(3, 99))
+@given(st.lists(REPETITION, max_size=5), st.integers(3, 99))
 def test_the_buckets_make_up_the_suffix_array(repetitions, bucket_size):
     text = "".join(part * times for part, times in repetitions).encode() * 2
     buckets = SuffixSorter(text).sorted_buckets(np.arange(len(text)), bucket_size)
