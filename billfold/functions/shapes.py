@@ -24,7 +24,7 @@ _STRING = f'"{_INSIDE_STRING}"'
 
 
 def json_skeleton(text: Column) -> Column:
-    """Valid JSON without its data but with the same kinds of value at the same paths, so that few different ones remain.
+    """Valid JSON without its data but with the same kinds of value at the same paths, so that few shapes remain.
 
     Strings are emptied, digits become a 1 unless they may exceed 64 bits, and repeated array entries are left out.
     """
@@ -53,7 +53,8 @@ def fields_in(path: Column, value: Column) -> Column:
         nothing = F.array(struct_of(field_path=inside, data_type=F.lit(None), value=F.lit(None)))
         return F.when(F.array_size(entries) == 0, nothing).otherwise(F.transform(entries, lambda e: _field(inside, e)))
 
-    return F.coalesce(F.transform(F.map_entries(_members(value)), member), let(array_at(value, "$"), of_array), F.array())
+    members = F.transform(F.map_entries(_members(value)), member)
+    return F.coalesce(members, let(array_at(value, "$"), of_array), F.array())
 
 
 def ancestor_paths(path: Column) -> Column:
@@ -83,9 +84,12 @@ def _field(path: Column, value: Column) -> Column:
         is_null = name.isNull() | (name == "void")
         return F.when(is_null, "null").when(name.isin("string", "boolean", "bigint"), name).otherwise("double")
 
+    def described(kind: Column) -> Column:
+        return struct_of(field_path=path, data_type=kind, value=F.when(kind.isin("struct", "array"), value))
+
     kind = (
         F.when(_members(value).isNotNull(), "struct")
         .when(array_at(value, "$").isNotNull(), "array")
         .otherwise(let(F.lower(F.schema_of_variant(value)), of_scalar))
     )
-    return let(kind, lambda name: struct_of(field_path=path, data_type=name, value=F.when(name.isin("struct", "array"), value)))
+    return let(kind, described)

@@ -73,7 +73,8 @@ def local_amount(text: Column) -> Column:
     def read(bare: Column) -> Column:
         def form(thousands: str, point: str) -> Column:
             grouped = f"[0-9]{{1,3}}(?:[{thousands}][0-9]{{3}})"
-            fits = matches_entirely(bare, f"-?(?:[0-9]++|{grouped}{{2,}}+|(?:{grouped}++|[0-9]++)[{point}][0-9]{{1,2}})")
+            whole, fraction = f"[0-9]++|{grouped}{{2,}}+", f"(?:{grouped}++|[0-9]++)[{point}][0-9]{{1,2}}"
+            fits = matches_entirely(bare, f"-?(?:{whole}|{fraction})")
             return F.when(fits, F.translate(bare, point + thousands, "."))
 
         return F.coalesce(form(",", "."), form(".", ",")).try_cast(MONEY)

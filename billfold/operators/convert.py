@@ -85,7 +85,7 @@ def with_conversion(files: DataFrame, converters: Sequence[Converter]) -> DataFr
     """Add ``converter`` and ``converted``: the first serving converter that changes the bytes, and its output.
 
     Converters are not chained, and one that fails leaves the file to the next. No row is dropped. ``attempts`` lists
-    each ``converter`` that was tried, its ``outcome`` ('converted', 'unchanged' or 'failed') and a failure's ``reason``.
+    each ``converter`` that was tried, its ``outcome`` ('converted', 'unchanged' or 'failed') and any ``reason``.
     """
     attempts = F.col("attempts")
     last = F.try_element_at(attempts, F.lit(-1))

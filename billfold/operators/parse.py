@@ -14,7 +14,14 @@ from billfold.functions.markup import html_text
 from billfold.functions.pdf import PageReader, pages_text, pdf_pages, read_pages
 from billfold.functions.printed import page_blocks
 from billfold.functions.text import clean_lines, decode_utf8
-from billfold.functions.trees import as_parts, parts_of_lines, parts_of_text, parts_text, tree_of_elements, tree_of_error
+from billfold.functions.trees import (
+    as_parts,
+    parts_of_lines,
+    parts_of_text,
+    parts_text,
+    tree_of_elements,
+    tree_of_error,
+)
 from billfold.functions.variants import parse_json, string_at
 from billfold.operators.convert import SVG_PICTURE, SVG_TEXT, Converter, has_converter
 from billfold.sources.endpoints import NO_REPLY, FileUpload, Service
@@ -174,7 +181,9 @@ def stored_parts() -> Column:
     return F.array_prepend("continued", F.col("parsed"))
 
 
-def parse_files(ingested: DataFrame, converted: DataFrame, parser: Parser, converters: Sequence[Converter]) -> DataFrame:
+def parse_files(
+    ingested: DataFrame, converted: DataFrame, parser: Parser, converters: Sequence[Converter]
+) -> DataFrame:
     """The parse stage: the lineage and tree of every readable file, in batch or as a stream.
 
     Only a file of a type that one of the ``converters`` takes has to meet its row of the convert stage; any other
@@ -190,8 +199,8 @@ def parse_files(ingested: DataFrame, converted: DataFrame, parser: Parser, conve
     )
     conversion = F.col("conversion")
     error = F.when(conversion.isNull(), F.col("parse_error")).otherwise(_reported_error(conversion))
-    matched = match_once(waiting, conversions).withColumns({"parts": F.coalesce(conversion, "parts"), "parse_error": error})
-    parsed = passing.unionByName(matched.drop(conversion))
+    replaced = {"parts": F.coalesce(conversion, "parts"), "parse_error": error}
+    parsed = passing.unionByName(match_once(waiting, conversions).withColumns(replaced).drop(conversion))
     return parsed.select(*LINEAGE, "parser", *tree_columns(F.col("parts")), "parse_error")
 
 

@@ -132,7 +132,8 @@ class FlowSettings(ModelSettings):
     def flow(self, spark: SparkSession, extensions: DataFrame | None = None) -> InvoiceFlow:
         """The flow that these settings describe."""
         extensions = common_extensions(spark) if extensions is None else extensions
-        return InvoiceFlow(spark, self.output, extensions, self.chosen_parser(), self.chosen_extractor(), maps=self.maps)
+        parser, extractor = self.chosen_parser(), self.chosen_extractor()
+        return InvoiceFlow(spark, self.output, extensions, parser, extractor, maps=self.maps)
 
 
 def run_from_folder(

@@ -118,7 +118,7 @@ def stage_refresh(
     first_stage: str = "info_extract",
     extractor: Extractor = LabelRules(),
 ) -> DataFrame:
-    """Run the flow on stored replies, change its extractor, and rebuild from a stage on without reading a file again."""
+    """Run the flow on stored replies, change its extractor, and rebuild from a stage on, reading no file again."""
     flow = _replaying_flow(spark, data_dir, output)
     changed = replace(flow, extractor=extractor)
     (changed if flow.has_been_refreshed() else flow).run(stream_table(spark, data_dir, "volume_files"))

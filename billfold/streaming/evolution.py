@@ -26,7 +26,8 @@ class EvolvingTable:
 
     Each batch is typed with the schema of all replies so far, which is saved in the same commit as its rows.
     The batches that share a schema form a generation. Earlier generations are not rewritten when the schema
-    changes; they are widened as they are read. Objects whose keys are data can be named by path, to become ``maps`` of texts.
+    changes; they are widened as they are read. Objects whose keys are data can be named by path, to become
+    ``maps`` of texts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep: Sequence[str], maps: Sequence[str] = ()):

@@ -153,3 +153,8 @@ def _date(text):
         return datetime.date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None
     except ValueError:
         return None
+
+
+def hashes_with_text(folder):
+    """The contents whose layout reply holds more than white space."""
+    return {row["content_hash"] for row in sql_part(folder, "layouts") if (row["text"] or "").encode().strip()}

@@ -189,12 +189,13 @@ def test_without_a_layout_model_pdfs_keep_all_their_text_and_scans_say_why_not(s
 
 def test_stored_replies_stand_in_for_the_layout_model_before_the_text_layer_does(spark, sample_dir):
     found = scan_layout_parse(spark, sample_dir).where("position is not null")
-    recorded = {row["content_hash"] for row in load(sample_dir, "parser_replies")} & set(brute_force.contents(sample_dir))
+    contents = brute_force.contents(sample_dir)
+    recorded = {row["content_hash"] for row in load(sample_dir, "parser_replies")} & contents.keys()
     elements = run_sql(sample_dir, statement("document_elements"))
     expected = elements.filter([key in recorded for key in elements["content_hash"].to_pylist()])
     assert_same_table(found.where("parser = 'recorded'").drop("parser", "error_message"), expected)
     assert {row["content_hash"] for row in rows(found.where("parser = 'text_layer'"))} == {
-        key for key, file in brute_force.contents(sample_dir).items() if brute_force.pdf_text(file["content"])
+        key for key, file in contents.items() if brute_force.pdf_text(file["content"])
     } - recorded
 
 
@@ -235,7 +236,7 @@ def test_resending_follows_the_stored_retries_and_a_second_run_changes_nothing(s
     def is_usable(reply):
         return brute_force.json_object((reply["info"] or {}).get("result")) is not None
 
-    texts = {row["content_hash"] for row in brute_force.sql_part(data_dir, "layouts") if (row["text"] or "").encode().strip()}
+    texts = brute_force.hashes_with_text(data_dir)
     answered = {reply["content_hash"] for reply in load(data_dir, "extractor_replies") if is_usable(reply)}
     expected = dict.fromkeys(texts - answered, ("waiting", 0, None, None, None))
     retries = {(retry["replied_at"], retry["request_id"]): retry for retry in load(data_dir, "extractor_retries")}

@@ -65,8 +65,7 @@ def test_pdf_fallback_flow(spark, data_dir):
 
 
 def replayed_fields(data_dir):
-    layouts = brute_force.sql_part(data_dir, "layouts")
-    sent = {row["content_hash"] for row in layouts if (row["text"] or "").encode().strip()}
+    sent = brute_force.hashes_with_text(data_dir)
     invoices = brute_force.sql_part(data_dir, "invoices")
     fields = {row["content_hash"]: (row["number"], row["seller"], row["total"]) for row in invoices}
     return {key: fields[key] for key in fields.keys() & sent}
@@ -141,18 +140,19 @@ def test_a_notice_that_comes_before_its_file_does_not_use_up_the_path(spark, tmp
 
 
 def test_inferred_columns_hold_every_key_of_the_replies(spark, data_dir):
-    layouts = brute_force.sql_part(data_dir, "layouts")
-    sent = {row["content_hash"] for row in layouts if (row["text"] or "").encode().strip()}
+    sent = brute_force.hashes_with_text(data_dir)
     replies = {row["content_hash"]: (row["info"] or {}).get("result") for row in load(data_dir, "extractor_replies")}
     found = keyed(flows.invoice_flow_inferred(spark, data_dir))
     assert found.keys() == brute_force.contents(data_dir).keys()
     for key, (_, filled, record, confidence, method, seller) in found.items():
         result = key in sent and brute_force.json_object(replies.get(key)) or {}
-        names = [f"info_{name}" if name in ("path", "content_hash") else name for name in result if result[name] is not None]
+        keys = [name for name, value in result.items() if value is not None]
+        names = [f"info_{name}" if name in ("path", "content_hash") else name for name in keys]
         assert filled == sorted(names) == sorted(json.loads(record))
         if data_dir.endswith("sf0.01"):
             assert confidence == result.get("confidence")
-            assert (method, seller) == ((result.get("payment") or {}).get("method"), (result.get("seller") or {}).get("name"))
+            assert method == (result.get("payment") or {}).get("method")
+            assert seller == (result.get("seller") or {}).get("name")
 
 
 def test_a_refresh_gives_the_fields_of_the_new_extractor(spark, data_dir, tmp_path):
@@ -256,10 +256,11 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
 
     cli.main(["query", "content_hash", awkward_dir, "--save", f"{tmp_path}/hashes"])
     assert spark.read.parquet(f"{tmp_path}/hashes").count() == len(awkward.FILES)
-    cli.main(["query", "stream_stalled_documents", awkward_dir, "--set", "patience=2 days", "--save", f"{tmp_path}/late"])
+    patience = ["--set", "patience=2 days"]
+    cli.main(["query", "stream_stalled_documents", awkward_dir, *patience, "--save", f"{tmp_path}/late"])
     waits = spark.read.parquet(f"{tmp_path}/late").selectExpr("unix_seconds(deadline) - unix_seconds(parsed_at)")
     assert set(waits.collect()) == {(2 * 86_400,)}
     with pytest.raises(SystemExit):
-        cli.main(["query", "content_hash", awkward_dir, "--set", "patience=2 days"])
+        cli.main(["query", "content_hash", awkward_dir, *patience])
     cli.main(["list"])
     assert "payables_aging" in capsys.readouterr().out

@@ -141,7 +141,8 @@ def test_amounts_with_a_decimal_comma_or_a_currency(spark):
 
     forms = ["Gesamt: {0}\n1 | P-1 | Kabel | 1 | 1 | {0} | {0}", "Total: {0}\n1 P-1 Kabel, lang 1 1 {0} {0}"]
     for form in forms:
-        for invoice, value in zip(evaluate(spark, InvoiceRules().fields, list(map(form.format, cases))), cases.values()):
+        invoices = evaluate(spark, InvoiceRules().fields, list(map(form.format, cases)))
+        for invoice, value in zip(invoices, cases.values()):
             [line] = invoice["lineItems"]
             assert invoice["totals"]["total"] == line["unitPrice"] == line["extendedPrice"] == value
 

@@ -167,7 +167,7 @@ def test_a_few_templates_cover_most_documents(spark, sample_dir):
 
 
 def test_a_classifier_takes_any_number_of_labels(spark, tmp_path):
-    examples = spark.range(1500).selectExpr("array(concat('a', id), concat('b', id)) AS features", "string(id) AS label")
+    examples = spark.range(1500).selectExpr("array('a' || id, 'b' || id) AS features", "string(id) AS label")
     classifier = FeatureClassifier(spark, str(tmp_path))
     classifier.train(examples, width=1 << 11)
     assert classifier.predict(examples, "predicted").where("predicted = label").count() > 1490

@@ -120,7 +120,8 @@ def test_stage_joins_wait_for_a_slow_side_and_then_let_go(spark, tmp_path):
             add_stage_rows(tmp_path, left, right)
             query.processAllAvailable()
             assert rows_in_state(query) == waiting
-    assert keyed(table.read()) == {str(day): (at(days=day, microseconds=1), None, "model-a") for day in range(0, 401, 100)}
+    days = range(0, 401, 100)
+    assert keyed(table.read()) == {str(day): (at(days=day, microseconds=1), None, "model-a") for day in days}
 
 
 def test_stage_joins_wait_across_restarts_in_any_order_of_time(spark, tmp_path):
