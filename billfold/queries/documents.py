@@ -105,9 +105,10 @@ def scan_layout_parse(
     answered by the stored reply or else from the PDF's text layer; ``parser`` tells which. A file without elements
     has one row.
     """
-    models, replies = session_models(spark, parser=model), read_table(spark, data_dir, "parser_replies")
-    parser = replace(models, parser=models.parser or stored_layouts_or_text_layer(replies)).chosen_parser()
-    files = stream_table(spark, data_dir, "volume_files")
+    models = session_models(spark, parser=model)
+    if not models.parser:
+        models = replace(models, parser=stored_layouts_or_text_layer(read_table(spark, data_dir, "parser_replies")))
+    parser, files = models.chosen_parser(), stream_table(spark, data_dir, "volume_files")
     scans = files.where(starts_with(F.col("content"), *SCAN_SIGNATURES))
     parsed = parser.read_originals(ingest_files(scans, read_table(spark, data_dir, "mime_extensions")))
     layouts = AppendTable(spark, output or new_work_folder(spark, "scan-layouts"))

@@ -88,19 +88,25 @@ def model_extract(
 
 
 def extraction_resend(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | LanguageModel | None = None, calls: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | LanguageModel | None = None,
+    calls: int = 5,
 ) -> DataFrame:
     """Send documents without a usable extraction to the language model again, and never one that has its answer.
 
     The model is chosen as in ``model_extract``, and gets a document up to ``calls`` times in a run. Without one, the
     stored retries answer in turn until none is left.
     """
-    layouts, firsts, retries = read_tables(spark, data_dir, "parser_replies", "extractor_replies", "extractor_retries")
+    layouts, firsts = read_tables(spark, data_dir, "parser_replies", "extractor_replies")
     models = session_models(spark, extractor=model)
     resender = Resender(spark, output or new_work_folder(spark, "resent-replies"))
     if models.extractor:
         live = models.chosen_extractor()
-        resender.run(reply_texts(layouts), firsts, replace(live, service=replace(live.service, reports_outages=True)), calls)
+        patient = replace(live, service=replace(live.service, reports_outages=True))
+        resender.run(reply_texts(layouts), firsts, patient, calls)
     else:
-        resender.run(reply_texts(layouts), firsts, LanguageModel(stored_retries(retries)), calls=None)
+        replayed = LanguageModel(stored_retries(read_table(spark, data_dir, "extractor_retries")))
+        resender.run(reply_texts(layouts), firsts, replayed, calls=None)
     return resender.report().withColumn("request_id", F.col("request_id").try_cast("bigint"))

@@ -130,11 +130,12 @@ def _replaying_flow(
     spark: SparkSession, data_dir: str, output: str | None, models: ModelSettings = ModelSettings(parser="")
 ) -> InvoiceFlow:
     """A flow in which stored replies stand in for each model that the settings do not name."""
-    layouts, extractions = read_tables(spark, data_dir, "parser_replies", "extractor_replies")
-    models = replace(models, extractor=models.extractor or stored_extractions(extractions))
+    if not models.extractor:
+        models = replace(models, extractor=stored_extractions(read_table(spark, data_dir, "extractor_replies")))
     if models.parser:
         return _flow(spark, data_dir, output, models)
-    flow = _flow(spark, data_dir, output, replace(models, parser=stored_layouts(layouts), scans_only=False))
+    layouts = stored_layouts(read_table(spark, data_dir, "parser_replies"))
+    flow = _flow(spark, data_dir, output, replace(models, parser=layouts, scans_only=False))
     return replace(flow, converters=[SVG_TEXT])
 
 

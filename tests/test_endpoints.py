@@ -72,7 +72,7 @@ def test_settings_give_a_model_its_token_and_limit_its_callers(spark, tmp_path):
     places = {"root": "/in", "catalog": "c", "schema": "s", "output": "/out"}
     settings = FlowSettings(**places, extractor=f"{URL}#small", token_file=f"{tmp_path}/token", max_tasks=2)
     model = settings.flow(spark).extractor
-    model = replace(model, endpoint=replace(model.endpoint, transport=transport))
+    model = replace(model, service=replace(model.service, transport=transport))
     texts = spark.range(0, 100, 1, 8).selectExpr("string(id) AS content_hash", "string(id) AS text")
     answers = {row["result"] for row in rows(model.extract(texts).select("info.result"))}
     assert answers == {"Bearer made-up from task 0", "Bearer made-up from task 1"}
@@ -269,7 +269,6 @@ def test_resending_rides_out_an_outage_and_never_pays_twice_for_an_answer(spark,
     names = ["done", "easy", "hard"]
     add_rows(tmp_path, "parser_replies", [(name, at(), awkward.tree({"content": name})) for name in names])
     add_rows(tmp_path, "extractor_replies", [reply_row("done", "{}"), reply_row("hard", None, "failed")])
-    add_rows(tmp_path, "extractor_retries", [])
     assert statuses() == dict.fromkeys(["easy", "hard"], ("waiting", 2, None, None))
     (tmp_path / "mended").touch()
     for answers in (4, 6):
