@@ -3,8 +3,11 @@
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given, whatever their names. Null, empty and repeated values are treated as the operators in
 ``billfold.llm`` state, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
 import functools
 from collections.abc import Callable
 
@@ -18,13 +21,13 @@ from billfold.llm.mixing import mix
 from billfold.llm.near_dedup import Similarity, drop_near_duplicates
 from billfold.llm.packing import pack, token_pieces
 from billfold.llm.queries import read_corpus_table
-from billfold.session import new_work_folder
-from billfold.sources.storage import literal_glob
+from billfold.session import build_session, new_work_folder, unless_set
+from billfold.sources.versioned import VersionedTable
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-# Text in a known language scores about 0.8, a tie between two languages half of that, and an unknown script 0.
-MIN_LANGUAGE_SCORE = 0.25
+# Text in a known language scores about 1 and a tie between two of them 0.5; an unknown language about 0.2.
+MIN_LANGUAGE_SCORE = 0.35
 _COLUMNS_READ = ("doc_id", "text", "lang", "source")
 
 
@@ -41,8 +44,14 @@ def _same_columns(stage: Stage) -> Stage:
 
 @_same_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or unlike every labelled language, and fill in a missing ``lang``."""
-    identified = identify_languages(docs, train_languages(docs))
+    """Drop texts without a letter or unlike every labelled language, and fill in a missing ``lang``.
+
+    If no text is labelled there is nothing to be unlike, and all texts with a letter stay.
+    """
+    model = train_languages(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs, model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).withColumn("lang", F.coalesce("lang", "lang_pred"))
 
 
@@ -80,10 +89,29 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Their tables go to ``output``, by default a new shared folder."""
+    """Apply the stages to ``documents``. Their tables go to ``output``, by default a new shared folder.
+
+    A stage whose table is already finished there is not run again, so a run that was stopped can be resumed.
+    """
     output = output or new_work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}", compression="zstd")
-        docs = spark.read.parquet(literal_glob(f"{output}/{name}"))
+    with unless_set(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        for name, stage in STAGES:
+            table = VersionedTable(spark, f"{output}/{name}")
+            if not table.exists():
+                table.replace(stage(spark, docs, sf_dir))
+            docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
