@@ -5,6 +5,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -81,6 +84,42 @@ def test_odd_rows_with_clashing_columns_pass_through_every_stage(spark, tmp_path
     assert known - distinct == Counter([7, None]) and distinct - unlike == Counter([6, 9])
 
 
+def test_without_any_label_only_texts_without_a_letter_go(spark):
+    unlabelled = frame(spark, [(doc_id, text, None, None) for doc_id, text, *_ in ODD[:6]])
+    assert sorted(tuples(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id")) == [(5,), (6,)]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("a failure made up for the test").cast("string"))
+
+    frame(spark, FEW).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", corpus_pipeline.drop_exact_copies), ("two", failing)])
+    with pytest.raises(PySparkException, match="made up"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", failing), ("two", corpus_pipeline.pack_sequences)])
+    assert sorted(tuples(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path)), "doc_id")) == [(0,), (2,)]
+
+
+@pytest.mark.parametrize("job", [queries.repeated_passages, queries.shard_manifest, corpus_pipeline.run])
+def test_tasks_that_die_after_their_work_and_are_retried_change_nothing(spark, tmp_path, monkeypatch, job):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("a failure made up for the test")
+
+    def failing(reader, path):
+        rows = read(reader, path)
+        return rows.mapInArrow(fail_first_attempt, rows.schema) if "text" in rows.columns else rows
+
+    documents = numbered(f"{prose(seed % 20, 200)} {prose(seed % 30, 3)}" for seed in range(90))
+    frame(spark, documents).write.parquet(str(tmp_path / "documents.parquet"))
+    expected, read = Counter(tuples(job(spark, str(tmp_path)))), DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", failing)
+    assert Counter(tuples(job(spark, str(tmp_path)))) == expected and (tmp_path / "failed").exists()
+
+
 @pytest.mark.parametrize("job", [*DOCUMENT_JOBS, corpus_pipeline.run])
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, job):
     with_clashing_columns(frame(spark, [])).write.parquet(str(tmp_path / "documents.parquet"))
