@@ -8,17 +8,23 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from billfold.functions.binding import let
 
+# Options for ``from_json``: strings beyond the 20 million characters that Spark takes by default, and no dialects.
+LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(text: Column) -> Column:
     """The text as a VARIANT; null unless it is exactly one JSON value without repeated keys.
 
     ``try_parse_json`` stops after the first value and so accepts ``{"a": 1} and some prose``. The text is
-    therefore parsed as the first entry of an array whose second entry must be the text's own hash.
+    therefore parsed as the first entry of an array whose second entry must be the text's own hash. It also
+    refuses very long strings, so what it refuses goes to ``from_json``, which is slower but can be told to take them.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    second_try = F.from_json(F.concat(F.lit("["), sealed, F.lit("]")), "array<variant>", LONG_STRINGS | _STANDARD_JSON)
     return let(
-        sealed,
+        F.coalesce(F.try_parse_json(sealed), F.get(second_try, 0)),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")
         ),

@@ -19,7 +19,7 @@ USABLE_STATUSES = ("ok", "empty")
 def check_layouts(replies: DataFrame) -> DataFrame:
     """Add each layout reply's ``tree`` and a ``status`` that names the first thing wrong with it.
 
-    Spark refuses valid JSON beyond some sizes, such as a string of 20 million characters. A second parser therefore
+    Spark cannot hold valid JSON of over 128 MiB, or with a number of over 1,000 digits. A second parser therefore
     looks at the replies that Spark refused, and those that it accepts are 'too_large' instead of 'invalid'.
     """
     tree = F.col("tree")

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from billfold.functions.shapes import PATH_STEP
-from billfold.functions.variants import ddl_of, quoted, typed_at
+from billfold.functions.variants import LONG_STRINGS, ddl_of, quoted, typed_at
 from billfold.operators.replies import RESULT
 
 
@@ -95,7 +95,9 @@ class JsonSchema:
         if older.types == self.types:
             return f"SELECT * FROM {source}"
         fields = f"CAST(struct({', '.join(map(quoted, older.columns()))}) AS {ddl_of(older._type('', renamed=False))})"
-        value = f"parse_json(to_json({fields}, map('ignoreNullFields', 'true')))" if older.types else "NULL"
+        options = ", ".join(f"'{name}', '{value}'" for name, value in LONG_STRINGS.items())
+        as_json = f"to_json(array({fields}), map('ignoreNullFields', 'true'))"
+        value = f"from_json({as_json}, 'array<variant>', map({options}))[0]" if older.types else "NULL"
         as_sent, as_stored = (ddl_of(self._type("", renamed)) for renamed in (False, True))
         typed = f"CAST(TRY_CAST({value} AS {as_sent}) AS {as_stored})"
         return f"SELECT {keep}, _typed.* FROM (SELECT {keep}, {typed} AS _typed FROM {source})"

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from billfold.functions.variants import LONG_STRINGS
+
 _SIDES = "left string, right string"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", **LONG_STRINGS}
 
 
 def match_once(left: DataFrame, right: DataFrame, key: str = "content_hash") -> DataFrame:
@@ -21,7 +23,7 @@ def match_once(left: DataFrame, right: DataFrame, key: str = "content_hash") ->
         return left.join(right, key)
     shapes = {"left": left.drop(key).schema, "right": right.drop(key).schema}
     lefts, rights = (
-        rows.where(F.col(key).isNotNull()).select(key, F.to_json(F.struct(*shape.names), _EXACT_TIMES).alias(side))
+        rows.where(F.col(key).isNotNull()).select(key, F.to_json(F.struct(*shape.names), _LOSSLESS).alias(side))
         for rows, (side, shape) in zip((left, right), shapes.items())
     )
     matched = (
@@ -29,7 +31,7 @@ def match_once(left: DataFrame, right: DataFrame, key: str = "content_hash") ->
         .groupBy(key)
         .applyInPandasWithState(_meet, f"key string, {_SIDES}", _SIDES, "append", GroupStateTimeout.NoTimeout)
     )
-    restored = matched.withColumns({side: F.from_json(side, shape, _EXACT_TIMES) for side, shape in shapes.items()})
+    restored = matched.withColumns({side: F.from_json(side, shape, _LOSSLESS) for side, shape in shapes.items()})
     return restored.select(F.col("key").alias(key), "left.*", "right.*")
 
 
