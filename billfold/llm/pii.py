@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from billfold.llm.batches import text_slices
+from billfold.llm.batches import slices_by_size, text_slices
 from billfold.llm.pii_examples import training_examples
-from billfold.llm.pii_spans import CUE, KINDS, Lines, Span, pattern_spans
+from billfold.llm.pii_spans import CUE, KINDS, Lines, Span, pattern_spans, with_quiet_breaks
 from billfold.llm.rows import decodable, text_or_empty, uniform
 from billfold.llm.semi_crf import SemiCrf
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
+_DECODED_BYTES = 512 << 10
 
 
 def train_pii_model(
@@ -77,19 +78,30 @@ def redact(text: Column, spans: Column) -> Column:
 
 def spans_in(texts: pa.Array, model: SemiCrf) -> list[list[tuple[str, int, int, bool]]]:
     """The spans of each non-null text, as ``find_personal_data`` gives them."""
+    # Long lines are broken up, so that only the neighbourhoods of cues are decoded.
+    whole_lines, line_owners, line_starts = _cued_lines(texts)
+    broken = pa.array(map(with_quiet_breaks, whole_lines.to_numpy(zero_copy_only=False)), pa.string())
+    pieces, parents, starts_in_line = _cued_lines(broken)
+    owners, starts = line_owners[parents], line_starts[parents] + starts_in_line
+
+    found = [[] for _ in range(len(texts))]
+    for part in slices_by_size(pc.binary_length(pieces).to_numpy(), _DECODED_BYTES):
+        lines = Lines(pieces[part].to_numpy(zero_copy_only=False))
+        for span, by_pattern in sorted(_spans(lines, model)):
+            line = lines.line_starts.searchsorted(span.start, "right") - 1
+            shift = int(starts[part][line] - lines.line_starts[line])
+            found[owners[part][line]].append((KINDS[span.kind], span.start + shift, span.end + shift, by_pattern))
+    return found
+
+
+def _cued_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines that hold a cue, the index of each one's text, and the code point at which it starts there."""
     by_text = pc.split_pattern(texts, "\n")
-    all_lines = by_text.flatten()
-    cued = np.flatnonzero(pc.match_substring_regex(all_lines, CUE))
+    lines = by_text.flatten()
+    cued = np.flatnonzero(pc.match_substring_regex(lines, CUE))
     owners = by_text.value_parent_indices().to_numpy()[cued]
-    positions = np.cumulative_sum(pc.utf8_length(all_lines).to_numpy() + 1, include_initial=True)
-    starts_in_text = positions[cued] - positions[by_text.offsets.to_numpy()[owners]]
-
-    lines, found = Lines(all_lines.take(cued).to_numpy(zero_copy_only=False)), [[] for _ in range(len(texts))]
-    for span, by_pattern in sorted(_spans(lines, model)):
-        line = lines.line_starts.searchsorted(span.start, "right") - 1
-        shift = int(starts_in_text[line] - lines.line_starts[line])
-        found[owners[line]].append((KINDS[span.kind], span.start + shift, span.end + shift, by_pattern))
-    return found
+    positions = np.cumulative_sum(pc.utf8_length(lines).to_numpy() + 1, include_initial=True)
+    return lines.take(cued), owners, positions[cued] - positions[by_text.offsets.to_numpy()[owners]]
 
 
 def _spans(lines: Lines, model: SemiCrf) -> Iterator[tuple[Span, bool]]:

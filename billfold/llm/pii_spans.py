@@ -27,13 +27,17 @@ _ROLES = {
     for word in words
 }
 
-# Every entity lies within a line and contains one of these, so other lines need no decoding.
-CUE = rf"(?i)[0-9@]|\b(?:dot|{'|'.join(TITLES)})\b"
+# Every entity lies within a line and contains a cue, so other lines need no decoding.
+_CUE_WORDS = "|".join(["dot", *TITLES])
+CUE = rf"(?i)[0-9@]|\b(?:{_CUE_WORDS})\b"
 CUE_PATTERN = re.compile(CUE, re.ASCII)
 _TOKEN = re.compile(r"([^\W_]+|\S|\n)")
 # Features look two tokens beyond a span, so two breaks keep them from seeing another line.
 _BETWEEN_LINES = "\n\n"
 _STOPS_AT_ONCE = 512
+# A space with so many words on either side, none of them a cue, that no entity or feature can reach it.
+_QUIET_WORDS = rf"(?: (?!(?i:{_CUE_WORDS})\b)[^\W\d_]++[^\w\s@]*+){{{MAX_ENTITY_TOKENS + 2}}}"
+_QUIET_SPACE = re.compile(rf"({_QUIET_WORDS})(?={_QUIET_WORDS} ) ")
 
 # The plain forms, written so that a long run of their characters is scanned only once.
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -67,6 +71,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(Span(start, kind, end) for kind, matches in enumerate(by_kind) for start, end in matches)
 
 
+def with_quiet_breaks(line: str) -> str:
+    """The line with line feeds in place of spaces far from any cue, which changes none of its spans."""
+    return _QUIET_SPACE.sub("\\1\n", line)
+
+
 def luhn_sum(digits: str) -> int:
     """The sum that is a multiple of ten for a valid card number."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))

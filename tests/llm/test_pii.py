@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm.pii import find_personal_data, redact, spans_in, train_pii_model
 from billfold.llm.pii_examples import planted_lines
-from billfold.llm.pii_spans import KINDS
+from billfold.llm.pii_spans import KINDS, with_quiet_breaks
 from billfold.llm.queries import personal_data
 from billfold.llm.semi_crf import Candidates, Example, SemiCrf
 from tests.llm import brute_force
@@ -75,6 +75,16 @@ def test_held_out_precision_and_recall(model):
     assert len(planted & (found | added)) > 0.97 * len(planted) and len(added & planted) > 0.97 * len(added)
 
 
+def test_breaking_up_long_lines_changes_no_span(model, monkeypatch):
+    planted = (line for line, _ in planted_lines([prose(98, 2000)], 300, seed=98))
+    texts = pa.array([" ".join(f"{line}{prose(number, number % 60)}" for number, line in enumerate(planted))])
+    monkeypatch.setattr("billfold.llm.pii._DECODED_BYTES", 1000)
+    (found,) = spans_in(texts, model)
+    assert with_quiet_breaks(texts[0].as_py()).count("\n") > 100 and len(found) > 200
+    monkeypatch.setattr("billfold.llm.pii.with_quiet_breaks", str)
+    assert [found] == spans_in(texts, model)
+
+
 def test_redacting_what_the_patterns_miss(spark, model):
     expected = {
         "Write to jane dot doe at example dot org or call 555-0199.": "Write to <EMAIL> or call <PHONE>.",
