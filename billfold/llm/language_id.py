@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from billfold.llm.rows import boxed, decodable, unboxed, uniform
 from billfold.session import cut_lineage
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 # Texts are parsed in stretches, thousands side by side. A phrase ends with its stretch, in every language alike.
 STRETCH_BYTES = 512
@@ -70,9 +72,15 @@ class Automaton(NamedTuple):
         return phrases - (stretches == _PADDING).sum(axis=0)
 
 
-def normal_form(text: str) -> bytes:
-    """The text as it is parsed: in lower case, with single spaces for ASCII digits, signs and white space."""
-    return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
+def normal_forms(texts: pa.Array) -> list[bytes]:
+    """The texts as they are parsed: in lower case, with single spaces for ASCII digits, signs and white space."""
+
+    def single_spaced(text: bytes) -> bytes:
+        codes = np.frombuffer(b" %b " % text.translate(_LETTERS_ONLY), np.uint8)
+        is_letter = codes != ord(" ")
+        return b" " + codes[1:][is_letter[1:] | is_letter[:-1]].tobytes()
+
+    return [single_spaced(text) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
 def train_languages(
@@ -81,15 +89,15 @@ def train_languages(
     """Build an automaton for each ``lang`` from a seeded sample of passages of the ``text``, one per row.
 
     The sample, and with it the model, is bounded by ``passages_per_language`` of ``passage_chars`` each. With many
-    languages each gets fewer, to stay within ``max_passages``. Rows without a language or a letter teach nothing,
-    and a repeated passage counts once.
+    languages each gets fewer, to stay within ``max_passages``, and beyond that number the rarest get none. Rows
+    without a language or a letter teach nothing, and a repeated passage counts once.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     rows = usable.select("lang", "text", uniform(0, "doc_id", "text").alias("draw"))
-    languages = cut_lineage(rows.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("lowest")))
-    wanted = max(1, min(passages_per_language, max_passages // max(1, languages.count())))
+    counts = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("lowest"))
+    languages = cut_lineage(counts.orderBy(F.desc("rows"), "lang").limit(max_passages))
+    wanted = min(passages_per_language, max_passages // max(1, languages.count()))
 
-    # One row per language, which is less than the model that every task gets afterwards.
     drawn = rows.join(F.broadcast(languages), "lang").where(
         F.col("draw") <= F.greatest(2 * wanted / F.col("rows"), F.col("lowest"))
     )
@@ -116,18 +124,18 @@ def identify_languages(documents: DataFrame, model: Mapping[str, Automaton]) ->
     languages = np.array([*sorted(model), UNDETERMINED])
     shared = documents.sparkSession.sparkContext.broadcast([tuple(model[lang]) for lang in languages[:-1]])
 
-    def predict(texts: list[str]) -> pa.Array:
+    def predict(texts: pa.Array) -> pa.Array:
         winners, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        readable = [index for index, text in enumerate(texts) if any(map(str.isalpha, text))]
-        if readable and shared.value:
+        readable = np.flatnonzero(pc.match_substring_regex(texts, LETTER))
+        if len(readable) and shared.value:
             automata = [Automaton(*parts) for parts in shared.value]
-            winners[readable], scores[readable] = _judge([normal_form(texts[index]) for index in readable], automata)
+            winners[readable], scores[readable] = _judge(normal_forms(texts.take(readable)), automata)
         return pa.StructArray.from_arrays([languages[winners], scores], ["lang", "score"])
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predictions(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, STRETCH_BYTES * _STRETCHES_AT_ONCE // 2)
-        return pa.concat_arrays([predict(part.to_pylist()) for part in parts])
+        return pa.concat_arrays([predict(part) for part in parts])
 
     # Otherwise the optimizer would copy the call into a filter on its result, and parse every text twice.
     rows = boxed(documents, found=predictions.asNondeterministic()(decodable(F.col("text"))))
@@ -148,9 +156,10 @@ def phrase_counts(texts: list[bytes], automata: list[Automaton]) -> np.ndarray:
 
 def _learn(passages: list[str]) -> Automaton:
     """The automaton of most passages, with the ``usual_length`` that three quarters of the others reach."""
-    held_out = [normal_form(passage) for passage in passages[_HELD_OUT_PASSAGES]]
+    aside = passages[_HELD_OUT_PASSAGES]
     del passages[_HELD_OUT_PASSAGES]
-    automaton = Automaton.of(normal_form(" ".join(passages)))
+    reference, *held_out = normal_forms(pa.array([" ".join(passages), *aside]))
+    automaton = Automaton.of(reference)
     phrases = phrase_counts(held_out, [automaton])[:, 0] if held_out else []
     lengths = [len(passage) / count for passage, count in zip(held_out, phrases)]
     # A passage that costs under a bit per byte is a copy of another, and says nothing about new text.
