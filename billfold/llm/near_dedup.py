@@ -163,9 +163,8 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _block_tiles(members: DataFrame) -> DataFrame:
     """One ``tile`` for each block of a group, with the group's shortest member and its hub in all of them."""
-    everywhere = F.col("id").isin(F.col("group"), F.col("hub"))
-    blocks = F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    return members.withColumn("block", F.explode(blocks)).select("id", F.struct("group", "block").alias("tile"))
+    ids = F.explode(F.array("id", "group", "hub"))
+    return members.select(ids.alias("id"), F.struct("group", "block").alias("tile")).distinct()
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
