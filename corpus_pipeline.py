@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billfold.llm import recipe
 from billfold.llm.exact_dedup import mark_exact_copies
-from billfold.llm.language_id import identify_languages, train_languages
+from billfold.llm.language_id import LETTER, identify_languages, train_languages
 from billfold.llm.mixing import mix
 from billfold.llm.near_dedup import Similarity, drop_near_duplicates
 from billfold.llm.packing import pack, token_pieces
@@ -50,7 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = train_languages(docs)
     if not model:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(F.col("text").rlike(LETTER))
     identified = identify_languages(docs, model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).withColumn("lang", F.coalesce("lang", "lang_pred"))
 
