@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Self
 
 import pyarrow as pa
@@ -24,6 +24,9 @@ from billfold.functions.shapes import PATH_STEP
 from billfold.functions.variants import LONG_STRINGS, ddl_of, quoted, typed_at
 from billfold.operators.replies import RESULT
 
+# Spark cannot pass around a type that is nested some hundred levels deep.
+_DEEPEST_TYPE = 100
+
 
 def declared_fields(schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
     """One typed column of a reply's ``RESULT`` for each field of a schema, named apart from ``taken``."""
@@ -54,10 +57,11 @@ class JsonSchema:
     """Inferred field types as the schema of a table: the ``keep`` columns, then one per top-level key.
 
     Numbers that are not all whole get the type ``fractions``; a decimal type keeps amounts of money exact.
+    An object or array that lies deeper than Spark's types go is stored whole, as its JSON text.
     """
 
     def __init__(self, types: Mapping[str, str], keep: Sequence[str] = (), fractions: DataType = DoubleType()):
-        self.types = dict(sorted(types.items()))
+        self.types = dict(sorted(_storable(types)))
         self.keep = list(keep)
         self._scalars = {"boolean": BooleanType(), "bigint": LongType(), "double": fractions}
         self._members: dict[str, dict[str, str]] = defaultdict(dict)
@@ -137,3 +141,10 @@ class JsonSchema:
         return StructType(
             [StructField(names[at] if renamed else key, self._type(at, renamed)) for key, at in members.items()]
         )
+
+
+def _storable(types: Mapping[str, str]) -> Iterator[tuple[str, str]]:
+    for path, kind in types.items():
+        depth = len(re.findall(PATH_STEP, path))
+        if depth <= _DEEPEST_TYPE:
+            yield path, "string" if depth == _DEEPEST_TYPE and kind in ("struct", "array") else kind

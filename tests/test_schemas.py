@@ -133,6 +133,13 @@ def plain_types(values, path=""):
     return types
 
 
+def test_a_reply_nested_deeper_than_any_type_is_stored_whole(spark):
+    deep = json.loads('{"k":' * 400 + "1" + "}" * 400)
+    typed = JsonSchema(plain_types([deep])).apply(with_result(replies_of(spark, a=deep)), F.col(RESULT))
+    (rest,) = typed.select(".".join("k" * 100)).first()
+    assert rest == '{"k":' * 300 + "1" + "}" * 300
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(VALUES, min_size=25, max_size=25))
 def test_inference_equals_a_walk_through_the_values(spark, values):
