@@ -106,8 +106,8 @@ def _classes(sketches: DataFrame, texts: DataFrame, similarity: Similarity, stor
         return classes
     prefix_rows = prefixes(texts.join(unsettled, "id"), batches, similarity.shingle_words, similarity.percent, store)
     suspects = suspect_groups(prefix_rows, store).withColumn("weight", F.col("size") + _MEMBER_WEIGHT)
-    links = store(_verified(with_tiles(suspects, similarity.block_shingles), texts, similarity))
-    return classes if links.isEmpty() else connected_components(links.union(classes))
+    tiles = with_tiles(suspects, similarity.block_shingles).withColumnRenamed("component", "node")
+    return _merged(classes, connected_components(_verified(tiles, texts, similarity)))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +164,8 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _block_tiles(members: DataFrame) -> DataFrame:
     """One ``tile`` for each block of a group, with the group's shortest member and its hub in all of them."""
     ids = F.explode(F.array("id", "group", "hub"))
-    return members.select(ids.alias("id"), F.struct("group", "block").alias("tile")).distinct()
+    tiles = members.select(ids.alias("id"), F.struct("group", "block").alias("tile")).distinct()
+    return tiles.withColumn("node", F.col("id"))
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -175,16 +176,24 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return join_back(crowded, divided, ["group"]).select("id", "weight", "component").distinct()
 
 
+def _merged(classes: DataFrame, merges: DataFrame) -> DataFrame:
+    """The classes after ``merges``, whose nodes are their components. Only these links have to be followed again."""
+    members = salted(classes, "node")
+    renamed = members.groupBy("component").agg(salts_seen()).join(merges.toDF("component", "into"), "component")
+    moved = join_back(members, renamed, ["component"], "left").select("node", F.coalesce("into", "component"))
+    return merges.union(moved)
+
+
 def _verified(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``node``, ``other``) that connect exactly what the similar pairs within each tile connect."""
-    rows = placed.select("id", "tile").join(texts, "id")
+    """Links that connect exactly what the similar pairs in each tile connect; a document stands for its ``node``."""
+    rows = placed.select("id", "node", "tile").join(texts, "id")
     return map_tiles(rows, functools.partial(_tile_links, similarity=similarity), _LINK)
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]:
-    tile = tile.sort_by("id")
+    tile = tile.sort_by("node")
     sets = numbered_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
-    sizes, elements, ids = np.array([len(own) for own in sets]), np.concatenate(sets), tile["id"].to_pylist()
+    sizes, elements, nodes = np.array([len(own) for own in sets]), np.concatenate(sets), tile["node"].to_pylist()
     holders = np.repeat(np.arange(len(sets)), sizes)
     held = np.zeros(elements.max() + 1, bool)
 
@@ -194,4 +203,4 @@ def _tile_links(tile: pa.Table, similarity: Similarity) -> list[tuple[int, int]]
         held[sets[member]] = False
         return (common > 0) & (100 * common >= similarity.percent * (sizes + sizes[member] - common))
 
-    return [(ids[member], ids[first]) for member, first in spanning_links(len(sets), linked)]
+    return [(nodes[member], nodes[first]) for member, first in spanning_links(len(sets), linked)]

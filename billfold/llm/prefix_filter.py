@@ -42,7 +42,7 @@ def prefixes(texts: DataFrame, batches: int, width: int, percent: int, store: St
 
 
 def suspect_groups(prefix_rows: DataFrame, store: Store) -> DataFrame:
-    """Groups (``group``, ``id``, ``size``, ``active``) that hold every similar pair from different components.
+    """The members of each ``group``, such that every similar pair from different components shares one.
 
     The members of a group's largest component are not ``active``, as they need not meet each other.
     """
@@ -63,7 +63,7 @@ def suspect_groups(prefix_rows: DataFrame, store: Store) -> DataFrame:
     largest = counts.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     groups = members.groupBy("group").agg(salts_seen()).join(largest, "group")
     active = (F.col("component") != F.col("largest")).alias("active")
-    return store(join_back(members, groups, ["group"]).select("group", "id", "size", active))
+    return store(join_back(members, groups, ["group"]).select("group", "id", "component", "size", active))
 
 
 def is_divided() -> Column:
