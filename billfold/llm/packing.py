@@ -49,9 +49,9 @@ def token_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id:
     rows and repeated or null ids each give their own pieces. Other columns are left out, and an empty table gives
     no pieces.
     """
+    encode = encoder.for_tasks(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder.start()
         for batch in batches:
             done = 0
             for ids in encode(batch["text"]):

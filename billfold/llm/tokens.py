@@ -10,13 +10,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from billfold.llm.batches import text_slices
 from billfold.llm.rows import decodable
 
+Encode = Callable[[pa.Array], Iterator[pa.ListArray]]
+"""A function from texts to their ids, which come in order, some texts at a time."""
+
 _IDS = pa.list_(pa.uint32())
 _SLICE_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
@@ -28,7 +31,7 @@ _PROBE = "It's 12 o'clock,\n\tsaid  Zoë ... twice"
 class Encoder:
     """A tokenizer that travels with the task, so only the submitting machine needs its file.
 
-    With ``by_word``, a task remembers the ids of the words that it has met, which is several times faster. That gives
+    With ``by_word``, it remembers the ids of the words that it has met, which is several times faster. That gives
     the same ids only for a tokenizer that drops white space and never looks across it.
     """
 
@@ -47,16 +50,27 @@ class Encoder:
 
     def count(self, text: Column) -> Column:
         """The number of ids of a text, without special tokens; 0 for null."""
+        encode = self.for_tasks(SparkSession.active())
 
-        def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = self.start()
-            for texts in batches:
-                yield pa.concat_arrays([ids.value_lengths() for ids in encode(texts)]).cast(pa.int64())
+        def lengths(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([ids.value_lengths() for ids in encode(texts)]).cast(pa.int64())
 
         return F.arrow_udf(lengths, "long")(decodable(text))
 
-    def start(self) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
-        """For use inside a task: a function from texts to their ids, which come in order, some texts at a time."""
+    def for_tasks(self, spark: SparkSession) -> Encode:
+        """Encode inside tasks. A worker starts the tokenizer once, and keeps it and its words from task to task."""
+        # Each worker has its own copy of a broadcast value, and drops it with the first task that does not use it.
+        started = spark.sparkContext.broadcast([])
+
+        def encode(texts: pa.Array) -> Iterator[pa.ListArray]:
+            if not started.value:
+                started.value.append(self.start())
+            return started.value[0](texts)
+
+        return encode
+
+    def start(self) -> Encode:
+        """Encode in this process."""
         tokenizer = self._tokenizer()
         encode = _WordEncoder(tokenizer).encode if self.by_word else functools.partial(_encode_texts, tokenizer)
         return lambda texts: map(encode, text_slices(texts.fill_null(""), _SLICE_BYTES))
