@@ -13,8 +13,10 @@ from billfold.operators.extract import Extractor, InvoiceRules, LabelRules, Lang
 from billfold.operators.parse import BuiltinReaders, LayoutModel, Parser, PdfFallback, TextLayerLayout
 from billfold.plans.flow import InvoiceFlow
 from billfold.sources.endpoints import Endpoint, Service, bearer_token
+from billfold.sources.files import opens_in_arrow
 from billfold.sources.folders import scan_folder, watch_folder
 from billfold.sources.notices import NOTICE_BYTES_PER_BATCH, NOTICE_SCHEMA, fetch_files
+from billfold.streaming.listing import FolderListing
 
 PARSERS = {"builtin": BuiltinReaders(), "pdf": PdfFallback(), "text-layer": TextLayerLayout()}
 EXTRACTORS = {"labels": LabelRules(), "invoice": InvoiceRules(), "contacts": PatternRules()}
@@ -122,10 +124,10 @@ class FlowSettings(ModelSettings):
         notices = spark.read.schema(NOTICE_SCHEMA).parquet(self.notices)
         return fetch_files(notices, self.volume_folder, self.subfolder)
 
-    def watch(self, spark: SparkSession) -> DataFrame:
-        """The same files as a stream."""
+    def watch(self, spark: SparkSession, listing: str | None = None) -> DataFrame:
+        """The same files as a stream; see ``watch_folder`` for the ``listing``."""
         if not self.notices:
-            return watch_folder(spark, self.volume_folder, self.subfolder)
+            return watch_folder(spark, self.volume_folder, self.subfolder, listing)
         notices = spark.readStream.schema(NOTICE_SCHEMA).option("maxBytesPerTrigger", NOTICE_BYTES_PER_BATCH)
         return fetch_files(notices.parquet(self.notices), self.volume_folder, self.subfolder)
 
@@ -139,9 +141,20 @@ class FlowSettings(ModelSettings):
 def run_from_folder(
     spark: SparkSession, settings: FlowSettings, extensions: DataFrame | None = None, every: str | None = None
 ) -> InvoiceFlow:
-    """Stream the files of a volume through all stages. A second start reads only what has landed since."""
-    flow = settings.flow(spark, extensions)
-    flow.run(settings.watch(spark), every)
+    """Stream the files of a volume through all stages. A second start reads only what has landed since.
+
+    The executors list the volume into a table beside the stages; with ``every``, one more query keeps doing so. A
+    volume that only Spark can open is left to its file source. A flow stays with the way in which it first started.
+    """
+    flow, listing = settings.flow(spark, extensions), FolderListing(spark, f"{settings.output}/_listing")
+    volume, is_new = settings.volume_folder, not flow.table("file_ingest").exists()
+    if settings.notices or not (listing.exists() or (is_new and opens_in_arrow(spark, volume))):
+        flow.run(settings.watch(spark), every)
+        return flow
+    listing.update(volume, settings.subfolder)
+    flow.run(settings.watch(spark, listing.folder), every)
+    if every:
+        listing.keep_updated(volume, settings.subfolder, every)
     return flow
 
 

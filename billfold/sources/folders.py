@@ -7,13 +7,17 @@ Paths are relative to the folder. Empty files are not read, nor is anything unde
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.session import small_file_settings, unless_set
+from billfold.session import Store, cut_lineage, small_file_settings, unless_set
+from billfold.sources.files import ENTRY_SCHEMA, read_files, walk
 from billfold.sources.storage import Location, literal_glob
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 FILES_PER_BATCH = 1_000_000
 
+# The most rows in one Parquet file of a saved listing, by which a stream counts out its micro-batches.
+ENTRIES_PER_PART = 25_000
+
 # By default Spark skips a new file that is dated a week before the newest one, but copied and restored
 # files keep their old dates.
 _ANY_AGE = "3650000d"
@@ -22,22 +26,37 @@ _ANY_AGE = "3650000d"
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
+def list_folder(spark: SparkSession, folder: str, subfolder: str = "", store: Store = cut_lineage) -> DataFrame:
+    """The files of a folder that Arrow can open, at any depth and without ``content``. The executors list it now."""
+    return walk(spark, folder, _source(folder, subfolder), store).where(is_visible())
+
+
 def scan_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
     """Every file under a folder, or under one of its subfolders, at any depth."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
     with unless_set(spark, small_file_settings(spark)):
-        return _relative_to(folder, reader.load(_source(folder, subfolder)))
+        return _relative_to(folder, reader.load(literal_glob(_source(folder, subfolder))))
+
 
+def watch_folder(spark: SparkSession, folder: str, subfolder: str = "", listing: str | None = None) -> DataFrame:
+    """The files of a folder as a stream that reads each path once, even if it is overwritten later.
 
-def watch_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
-    """The files of a folder as a stream that reads each path once, even if it is overwritten later."""
+    ``listing`` is where a ``FolderListing`` of these files is kept; the stream then reads what is added to that.
+    Without one, Spark's file source finds the files, and holds all their paths in one process.
+    """
+    if listing:
+        Location(spark, listing).create_folder()
+        entries = spark.readStream.schema(ENTRY_SCHEMA).options(
+            maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH // ENTRIES_PER_PART
+        )
+        return read_files(entries.parquet(literal_glob(listing)), folder)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         .options(**_WITHOUT_CHECKSUMS)
     )
-    return _relative_to(folder, reader.load(_source(folder, subfolder)))
+    return _relative_to(folder, reader.load(literal_glob(_source(folder, subfolder))))
 
 
 def is_visible() -> Column:
@@ -49,7 +68,7 @@ def _source(folder: str, subfolder: str) -> str:
     subfolder = subfolder.strip("/")
     if ".." in subfolder.split("/"):
         raise ValueError(f"the subfolder must lie inside the folder: {subfolder}")
-    return literal_glob(f"{folder.rstrip('/')}/{subfolder}" if subfolder else folder)
+    return f"{folder.rstrip('/')}/{subfolder}" if subfolder else folder
 
 
 def _relative_to(folder: str, files: DataFrame) -> DataFrame:

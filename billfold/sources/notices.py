@@ -4,26 +4,18 @@ Spark's file source lists a whole folder and remembers every path in one process
 that have been read are partitioned streaming state, and each executor fetches its share of the bytes.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.operators.groups import last_per_key, thin_repeats
+from billfold.sources.files import ENTRY_SCHEMA, read_files
 from billfold.sources.folders import is_visible
-from billfold.sources.storage import Location
 
-NOTICE_SCHEMA = "path string, modification_time timestamp, length bigint"
+NOTICE_SCHEMA = ENTRY_SCHEMA
 
 # A micro-batch of this many bytes of notices stands for some tens of millions of files.
 NOTICE_BYTES_PER_BATCH = 1 << 30
 
-_FILES_IN_MEMORY = 64
-
 
 def fetch_files(notices: DataFrame, folder: str, subfolder: str = "", reads_per_task: int = 16) -> DataFrame:
     """The files behind a batch or stream of notices, each path once, as ``scan_folder`` would give them.
@@ -37,35 +29,5 @@ def fetch_files(notices: DataFrame, folder: str, subfolder: str = "", reads_per_
         wanted = thin_repeats(wanted, "path", newest)
     else:
         wanted = last_per_key(wanted, ["path"], ["modification_time"])
-    # A notice is far smaller than its file, so the tasks must not be sized by the bytes of the notices.
-    dealt = wanted.repartition(4 * notices.sparkSession.sparkContext.defaultParallelism)
-    fetch = partial(_with_contents, Location(notices.sparkSession, folder).qualified(), reads_per_task)
-    fetched = dealt.mapInArrow(fetch, "path string, modification_time timestamp, content binary")
-    size = F.length("content").cast("bigint")
-    found = fetched.where(size > 0).select("path", "modification_time", size.alias("length"), "content")
+    found = read_files(wanted, folder, reads_per_task)
     return found.dropDuplicates(["path"]) if notices.isStreaming else found
-
-
-def _with_contents(root: str, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _file_system(root)
-
-    def read(path: str) -> bytes | None:
-        try:
-            with system.open_input_file(f"{base}/{path}") as file:
-                return file.read()
-        except FileNotFoundError:
-            return None
-
-    with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_IN_MEMORY):
-                files = batch.slice(start, _FILES_IN_MEMORY)
-                contents = pool.map(read, files["path"].to_pylist())
-                yield files.append_column("content", pa.array(contents, pa.binary()))
-
-
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path in Hadoop's notation, and the path within it."""
-    if root.startswith("file:"):
-        return fs.LocalFileSystem(), root.removeprefix("file:")
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
