@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.ingest import file_manifest
-from billfold.sources.folders import scan_folder, watch_folder
+from billfold.session import working_tables
+from billfold.sources.folders import list_folder, watch_folder
 from billfold.sources.notices import fetch_files
 from billfold.streaming.inbox import Inbox
+from billfold.streaming.listing import FolderListing
 from billfold.streaming.sinks import AppendTable
 
 
@@ -18,27 +20,30 @@ class FolderManifest:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.table = AppendTable(spark, f"{output}/files")
+        self._listing = FolderListing(spark, f"{output}/listing")
         self._filled_later = Inbox(spark, f"{output}/filled_later", self._ENTRY, "path")
 
     def update(self, folder: str, run_no: int, subfolder: str = "") -> None:
         """Append the files that no earlier run has read, however old their dates.
 
-        Spark's file source never returns to a path, not even one that it saw as the empty placeholder of an
-        upload. Such a file is found by comparing names with the table, fetched by the executors, and handed to the
-        stream through an inbox.
+        The executors list the folder, and the stream reads the paths that are new to the saved listing. It never
+        returns to a path, not even one whose file was gone or empty when its turn came. Such a file is found by
+        comparing names with the table, fetched by the executors, and handed to the stream through an inbox.
         """
-        entries = file_manifest(watch_folder(self.spark, folder, subfolder)).union(self._filled_later.stream())
-        numbered = entries.withColumn("run_no", F.lit(run_no))
-        if not self.table.exists():
+        files = watch_folder(self.spark, folder, subfolder, self._listing.folder)
+        numbered = file_manifest(files).union(self._filled_later.stream()).withColumn("run_no", F.lit(run_no))
+        with working_tables(self.spark, "manifest") as store:
+            unread = store(self._unread(list_folder(self.spark, folder, subfolder, store)))
+            self._listing.add(unread)
             self.table.append(numbered)
-            return
-        # Listed before the stream starts, so that a file which lands in between is not taken for a placeholder.
-        listed = scan_folder(self.spark, folder, subfolder).drop("content")
-        self.table.append(numbered)
-        passed_over = listed.join(self.read().select("path"), "path", "left_anti")
-        self._filled_later.deliver(file_manifest(fetch_files(passed_over, folder)))
-        self.table.append(numbered)
+            passed_over = store(self._unread(unread))
+            if not passed_over.isEmpty():
+                self._filled_later.deliver(file_manifest(fetch_files(passed_over, folder)))
+                self.table.append(numbered)
 
     def read(self) -> DataFrame:
         """The files of all finished runs."""
         return self.table.read()
+
+    def _unread(self, entries: DataFrame) -> DataFrame:
+        return entries.join(self.read().select("path"), "path", "left_anti") if self.table.exists() else entries

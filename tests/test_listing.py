@@ -11,6 +11,7 @@ from billfold.plans.settings import FlowSettings, run_from_folder
 from billfold.sources import files
 from billfold.sources.folders import list_folder
 from billfold.streaming.listing import FolderListing
+from billfold.streaming.manifest import FolderManifest
 from tests.helpers import keyed, land
 
 
@@ -59,6 +60,27 @@ def test_a_flow_that_began_on_the_file_source_reads_no_path_again(spark, setting
     assert totals(run_from_folder(spark, settings)) == {"first": (1,), "second": (3,)}
 
 
+def test_a_manifest_keeps_the_paths_of_its_folder_out_of_the_file_source(spark, tmp_path):
+    manifest, expected = FolderManifest(spark, f"{tmp_path}/out"), {}
+    for run_no in (1, 2):
+        landed = {f"{run_no}/{number}": b"1" for number in range(30)}
+        land(tmp_path / "in", landed)
+        manifest.update(f"{tmp_path}/in", run_no)
+        expected |= dict.fromkeys(landed, (run_no,))
+    assert keyed(manifest.read().select("path", "run_no"), "path") == expected
+    assert paths_held_by_sources(tmp_path / "out/files") == 2
+
+
+def test_a_manifest_reads_a_listed_file_that_was_empty_when_its_turn_came(spark, tmp_path):
+    folder, manifest = f"{tmp_path}/in", FolderManifest(spark, f"{tmp_path}/out")
+    land(folder, {"rewritten": b"1"})
+    FolderListing(spark, f"{tmp_path}/out/listing").update(folder)
+    for run_no, content in ((1, b""), (2, b"12")):
+        land(folder, {"rewritten": content})
+        manifest.update(folder, run_no)
+    assert keyed(manifest.read().select("path", "run_no", "length"), "path") == {"rewritten": (2, 2)}
+
+
 def test_a_crowded_folder_is_listed_whole_by_many_tasks(spark, tmp_path):
     visible = {f"crowd/{number}": b"1" for number in range(2500)} | {"crowd/a/b/c/deep": b"12", "other/é": b"123"}
     land(tmp_path, visible | {"crowd/empty": b"", "crowd/_a/b": b"1", "other/big._COPYING_": b"1"})
