@@ -17,6 +17,12 @@ from billfold.operators.invoices import key_fields
 from billfold.operators.labels import current_labels
 from billfold.sources.versioned import VersionedTable
 
+# Rules that take about this much memory at most are sent to every executor.
+BROADCAST_BYTES = 16 << 20
+
+_BYTES_BESIDE_CUE = 100
+_CUE_BUCKETS = 1 << 22
+
 
 class FieldModel:
     """A stored table of how reliably each ``cue``, with each ``reading``, announces each field."""
@@ -47,14 +53,14 @@ class FieldModel:
         rules = trials.groupBy("cue", "reading", "field_name").agg(reliability.alias("reliability"))
         self.table.replace(rules.where(F.col("reliability") >= min_reliability))
 
-    def predict(self, texts: DataFrame) -> DataFrame:
+    def predict(self, texts: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """A ``predicted_value`` for each document and key field; null where no known wording announces one."""
         names = list(key_fields())
         cued = _candidates(texts).select("content_hash", "place", "word", F.explode_outer("cues").alias("cue"))
         value = F.coalesce(*(F.when(F.col("reading") == name, value) for name, value in _readings().items()))
         rank = F.when(F.col("value").isNotNull(), F.struct("reliability", -F.col("place"), "value"))
         best = (
-            join_lookup(cued, self.table.read(), ["cue"], spread_by="content_hash")
+            _with_rules(cued, self.table.read(), broadcast_bytes)
             .withColumn("value", value)
             .groupBy("content_hash")
             .agg(*(F.max_by("value", F.when(F.col("field_name") == name, rank)).alias(name) for name in names))
@@ -63,6 +69,21 @@ class FieldModel:
         return documents.unpivot("content_hash", names, "field_name", "predicted_value")
 
 
+def _with_rules(cued: DataFrame, rules: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Join candidates with the rules for their ``cue``.
+
+    A document has hundreds of cues and few of them have a rule, so the rules travel to the documents. Of a model too
+    large for that, only the hash buckets of its cues do, and the candidates that fall in one are shuffled.
+    """
+    size = rules.agg(F.sum(F.octet_length("cue") + _BYTES_BESIDE_CUE)).first()[0] or 0
+    if size <= broadcast_bytes:
+        return cued.join(F.broadcast(rules), "cue")
+    bucket = F.pmod(F.xxhash64("cue"), F.lit(_CUE_BUCKETS))
+    in_use = F.broadcast(rules.select(bucket.alias("bucket")).distinct())
+    promising = cued.join(in_use, bucket == F.col("bucket"), "left_semi")
+    return join_lookup(promising, rules, ["cue"], spread_by="content_hash")
+
+
 def _candidates(texts: DataFrame) -> DataFrame:
     """One row per ``word`` with a digit, with its ``place`` and the ``cues`` that might announce it."""
     # Each match is such a word and the wording since the last one.

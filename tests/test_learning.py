@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 
 from billfold.functions.trees import parts_of_lines
 from billfold.learning.classifier import FeatureClassifier
+from billfold.learning.fields import FieldModel
 from billfold.learning.layouts import cluster_layouts
+from billfold.operators.documents import reply_texts
 from billfold.queries import models
+from billfold.sources.tables import read_table
 from tests import awkward, brute_force
 from tests.helpers import add_rows, assert_same_table, at, keyed, load, rows, sha
 
@@ -70,6 +73,17 @@ def test_key_fields(spark, sample_dir, tmp_path):
     assert_same_table(models.field_extractor_learned(spark, tmp_path), predicted)
 
 
+def test_scoring_shuffles_no_cues_and_a_model_too_large_to_broadcast_agrees(spark, sample_dir, tmp_path, capsys):
+    predicted = models.field_extractor_learned(spark, sample_dir, str(tmp_path))
+    predicted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("cue#" in columns for columns in shuffled)
+
+    texts = reply_texts(read_table(spark, sample_dir, "parser_replies")).where("text != ''")
+    joined = FieldModel(spark, str(tmp_path)).predict(texts, broadcast_bytes=0)
+    assert_same_table(joined, predicted.drop("held_out").toArrow())
+
+
 def test_wordings_and_formats_are_learned_not_built_in(spark, tmp_path):
     expected, layouts = {}, []
     for day in range(1, 29):
