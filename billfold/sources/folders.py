@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.session import Store, cut_lineage, small_file_settings, unless_set
-from billfold.sources.files import ENTRY_SCHEMA, read_files, walk
+from billfold.sources.files import ENTRY_SCHEMA, opens_in_arrow, read_files, walk
 from billfold.sources.storage import Location, literal_glob
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,7 +32,13 @@ def list_folder(spark: SparkSession, folder: str, subfolder: str = "", store: St
 
 
 def scan_folder(spark: SparkSession, folder: str, subfolder: str = "") -> DataFrame:
-    """Every file under a folder, or under one of its subfolders, at any depth."""
+    """Every file under a folder, or under one of its subfolders, at any depth.
+
+    The executors list and read the files, in as many tasks as suit the cluster. A folder that only Spark can open is
+    left to its file source, which holds all paths in one process and starts a task for every few files.
+    """
+    if opens_in_arrow(spark, _source(folder, subfolder)):
+        return read_files(list_folder(spark, folder, subfolder), folder)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
     with unless_set(spark, small_file_settings(spark)):
         return _relative_to(folder, reader.load(literal_glob(_source(folder, subfolder))))

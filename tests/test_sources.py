@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from billfold.operators.ingest import file_manifest
-from billfold.session import new_work_folder, shared_folder, unless_set
+from billfold.session import new_work_folder, overridden, shared_folder, unless_set
 from billfold.sources.folders import scan_folder
 from billfold.sources.notices import NOTICE_SCHEMA, fetch_files
 from billfold.sources.versioned import TableSet, VersionedTable
@@ -31,6 +31,17 @@ def test_a_scan_reads_every_visible_file_under_its_own_name(spark, tmp_path):
         scan_folder(spark, str(folder), "a/../..")
 
 
+def test_the_tasks_of_a_scan_do_not_grow_with_its_small_files(spark, tmp_path):
+    def tasks(count):
+        land(tmp_path, {f"{number % 7}/{number}": b"1" for number in range(count)})
+        scanned = scan_folder(spark, str(tmp_path))
+        assert scanned.count() == count
+        return scanned.rdd.getNumPartitions()
+
+    with overridden(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        assert tasks(300) == tasks(3000)
+
+
 def test_a_watched_folder_reads_each_path_once_however_old(spark, tmp_path):
     folder, manifest = tmp_path / "in [1]", FolderManifest(spark, f"{tmp_path}/manifest")
     land(folder, READ | SKIPPED)
