Stop rereading stored replies in many small batches in stage_refresh

Symptom: stage_refresh scanned and sorted the stored model replies again and again, running the parse plan six times and the extraction plan three times for 150,000 files.
Evidence: Stored replies got the tiny micro-batches meant for paid calls, and each batch scanned and sorted their buckets anew: 47 Parquet scans, 50 sorts and 44 stages.
Fix: Only a service that reaches a model gets tiny batches. So that ordinary batches need no more memory or disk, replies are stored sorted and joined without a sort, and a finished batch frees its shuffle files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1678 -> 1339 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.79 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 6541 -> 3702 s, shuffle 14.93 -> 14.93 GB, spill 0.00 -> 0.00 GB, read 36.19 -> 34.54 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 136 -> 68 MB; with hot keys, at 1 GB of input CPU 1840 -> 1307 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 5.79 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -218,7 +218,10 @@ class LanguageModel(Extractor):
     model: str = "default"
     prompt: str | None = None
     result_schema: StructType | None = field(default_factory=lambda: INVOICE_SCHEMA)
-    calls_model = True
+
+    @property
+    def calls_model(self) -> bool:
+        return self.service.calls_model
 
     def ask(self, texts: DataFrame) -> DataFrame:
         """Add the service's ``answer`` to each text, null if there is none, and its ``origin``."""

@@ -46,7 +46,7 @@ class Parser(ABC):
     # Whether reading a copy again costs less than shuffling the bytes to drop copies first.
     is_cheap: ClassVar[bool] = True
     # Whether files are sent to a service, which makes a lost micro-batch costly.
-    calls_model: ClassVar[bool] = False
+    calls_model: bool = False
     # The conversions that give this parser something it can read.
     converters: ClassVar[Sequence[Converter]] = (SVG_TEXT,)
 
@@ -153,9 +153,12 @@ class LayoutModel(Parser):
     options: Mapping[str, str] = field(default_factory=dict)
     scans_only: bool = True
     is_cheap = False
-    calls_model = True
     converters = (SVG_PICTURE,)
 
+    @property
+    def calls_model(self) -> bool:
+        return self.service.calls_model
+
     def read_originals(self, files: DataFrame) -> DataFrame:
         return _with_reading(self.prepared(files), self.service.origin(), self.read_conversion(F.col("content")))
 

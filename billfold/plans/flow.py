@@ -11,13 +11,20 @@ from billfold.operators.convert import Converter, attempt_rows, convert_files, w
 from billfold.operators.extract import Extractor, LabelRules, type_results
 from billfold.operators.ingest import ingest_files, one_per_content, readable_files, with_file_type
 from billfold.operators.parse import LINEAGE, BuiltinReaders, Parser, extract_texts, parse_files
-from billfold.session import bounded_batches
+from billfold.session import bounded_batches, unless_set
 from billfold.sources.versioned import NumberedFolders, VersionedTable
 from billfold.streaming.evolution import EvolvingTable
 from billfold.streaming.sinks import AppendTable
 
 STAGES = ("file_ingest", "file_convert", "file_parse", "text_extract", "info_extract", "info_parse")
 
+_STAGE_SETTINGS = {
+    # Otherwise Spark ignores that stored replies are sorted, and sorts them again for the join of every micro-batch.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Otherwise the shuffle files of a stage's last micro-batch stay on disk while the later stages run.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class InvoiceFlow:
@@ -119,8 +126,9 @@ class InvoiceFlow:
             raise ValueError("the converters now take other types; refresh the flow from file_convert")
         queries = []
         try:
-            for stage in stages:
-                queries.append(self.table(stage).append(self._rows_for(stage, files), every))
+            with unless_set(self.spark, _STAGE_SETTINGS):
+                for stage in stages:
+                    queries.append(self.table(stage).append(self._rows_for(stage, files), every))
         except BaseException:
             for query in queries:
                 query.stop()

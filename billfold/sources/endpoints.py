@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from pathlib import Path
-from typing import Any, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 
@@ -93,6 +93,9 @@ class Chat:
 class Service(ABC):
     """Where requests go."""
 
+    # Whether requests reach a model, which makes it costly to repeat them.
+    calls_model: ClassVar[bool] = True
+
     @abstractmethod
     def prepared(self, rows: DataFrame) -> DataFrame:
         """The rows, made ready for ``call``."""
@@ -181,6 +184,7 @@ class Replay(Service):
     """
 
     with_answers: Callable[[DataFrame], DataFrame]
+    calls_model = False
 
     def prepared(self, rows: DataFrame) -> DataFrame:
         return self.with_answers(rows.drop(RECORDED))

@@ -53,10 +53,10 @@ def short_hash(text: str) -> str:
 
 
 def bucketed_copy(rows: DataFrame, key: str) -> DataFrame:
-    """The rows, stored in the shared folder so that no micro-batch has to shuffle them for a join on the key."""
+    """The rows, stored in the shared folder so that no micro-batch has to shuffle or sort them to join on the key."""
     spark, name = rows.sparkSession, f"billfold_buckets_{uuid.uuid4().hex}"
     buckets, folder = state_partitions(spark), new_work_folder(spark, "buckets")
-    rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, path=folder)
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, path=folder)
     try:
         return spark.table(name)
     finally:
