@@ -6,6 +6,7 @@ partners that come too late.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from billfold.functions.variants import LONG_STRINGS
 
 _SIDES = "left string, right string"
+_PAIR_COLUMNS = pd.Index(["key", "left", "right"])
 _LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", **LONG_STRINGS}
 
 
@@ -22,12 +24,9 @@ def match_once(left: DataFrame, right: DataFrame, key: str = "content_hash") ->
     if not left.isStreaming:
         return left.join(right, key)
     shapes = {"left": left.drop(key).schema, "right": right.drop(key).schema}
-    lefts, rights = (
-        rows.where(F.col(key).isNotNull()).select(key, F.to_json(F.struct(*shape.names), _LOSSLESS).alias(side))
-        for rows, (side, shape) in zip((left, right), shapes.items())
-    )
     matched = (
-        lefts.unionByName(rights, allowMissingColumns=True)
+        _arrivals(left, key, "left")
+        .union(_arrivals(right, key, "right"))
         .groupBy(key)
         .applyInPandasWithState(_meet, f"key string, {_SIDES}", _SIDES, "append", GroupStateTimeout.NoTimeout)
     )
@@ -35,13 +34,23 @@ def match_once(left: DataFrame, right: DataFrame, key: str = "content_hash") ->
     return restored.select(F.col("key").alias(key), "left.*", "right.*")
 
 
+def _arrivals(rows: DataFrame, key: str, side: str) -> DataFrame:
+    """The key and ``<side>:<JSON>`` of each row. Both sides share a column, as pandas builds every column per key."""
+    fields = F.to_json(F.struct(*rows.drop(key).columns), _LOSSLESS)
+    return rows.where(F.col(key).isNotNull()).select(key, F.concat(F.lit(f"{side}:"), fields).alias("_arrival"))
+
+
 def _meet(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    left, right = state.get if state.exists else (None, None)
+    """Runs once for every key, so it spares pandas all search for nulls and all inference of types and names."""
+    sides = dict(zip(("left", "right"), state.get if state.exists else (None, None)))
     for rows in arrivals:
-        for _, new_left, new_right in rows.to_numpy(object, na_value=None):
-            left, right = left or new_left, right or new_right
+        for _, arrival in rows.to_numpy().tolist():
+            side, _, fields = arrival.partition(":")
+            sides[side] = sides[side] or fields
+    left, right = sides.values()
     if left and right:
-        state.remove()
-        yield pd.DataFrame([[*key, left, right]], columns=["key", "left", "right"], dtype=object)
+        if state.exists:
+            state.remove()
+        yield pd.DataFrame(np.array([[*key, left, right]], object), columns=_PAIR_COLUMNS, dtype=object)
     else:
         state.update((left, right))
