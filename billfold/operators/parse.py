Carry the run number through the stages of invoice_flow_restart

Symptom: After both runs, invoice_flow_restart read the whole ingest table once more, only to learn which run had stored each content.
Evidence: That scan read 137,130 rows, and the join after it shuffled both tables, 23 MB in two extra stages.
Fix: A flow can name columns of its files that travel to the last table, and the query reads run_no from there. Output folders that earlier versions of this query wrote lack the column and cannot be resumed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1921 -> 1439 s, shuffle 3.02 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 7.14 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 75 -> 72 MB; at 6 GB of input CPU 7165 -> 3444 s, shuffle 18.07 -> 16.71 GB, spill 0.00 -> 0.00 GB, read 44.83 -> 42.48 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 1665 -> 1471 s, shuffle 3.01 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.13 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 75 -> 72 MB.

@@ -185,16 +185,20 @@ def stored_parts() -> Column:
 
 
 def parse_files(
-    ingested: DataFrame, converted: DataFrame, parser: Parser, converters: Sequence[Converter]
+    ingested: DataFrame,
+    converted: DataFrame,
+    parser: Parser,
+    converters: Sequence[Converter],
+    lineage: Sequence[str] = LINEAGE,
 ) -> DataFrame:
-    """The parse stage: the lineage and tree of every readable file, in batch or as a stream.
+    """The parse stage: the ``lineage`` and tree of every readable file, in batch or as a stream.
 
     Only a file of a type that one of the ``converters`` takes has to meet its row of the convert stage; any other
     has a null conversion, and passes without a shuffle. Each side is parsed first, so bytes are never kept waiting.
     """
     ingested, converted = (side.where(F.col("content_hash").isNotNull()) for side in (ingested, converted))
     waiting, passing = (
-        parser.read_originals(ingested.where(which)).select(*LINEAGE, "parser", "parts", "parse_error")
+        parser.read_originals(ingested.where(which)).select(*lineage, "parser", "parts", "parse_error")
         for which in (has_converter(converters), ~has_converter(converters))
     )
     conversions = parser.prepared(converted.where(has_converter(converters))).select(
@@ -204,12 +208,12 @@ def parse_files(
     error = F.when(conversion.isNull(), F.col("parse_error")).otherwise(_reported_error(conversion))
     replaced = {"parts": F.coalesce(conversion, "parts"), "parse_error": error}
     parsed = passing.unionByName(match_once(waiting, conversions).withColumns(replaced).drop(conversion))
-    return parsed.select(*LINEAGE, "parser", *tree_columns(F.col("parts")), "parse_error")
+    return parsed.select(*lineage, "parser", *tree_columns(F.col("parts")), "parse_error")
 
 
-def extract_texts(parsed: DataFrame) -> DataFrame:
-    """The text stage: each tree flattened into one text, beside the lineage that the parse table carries."""
-    return parsed.select(*LINEAGE, parts_text(stored_parts()).alias("text"))
+def extract_texts(parsed: DataFrame, lineage: Sequence[str] = LINEAGE) -> DataFrame:
+    """The text stage: each tree flattened into one text, beside the ``lineage`` that the parse table carries."""
+    return parsed.select(*lineage, parts_text(stored_parts()).alias("text"))
 
 
 def _with_reading(files: DataFrame, parser: Column, parts: Column, error: Column | None = None) -> DataFrame:

@@ -32,6 +32,8 @@ class InvoiceFlow:
 
     ``extensions`` maps file extensions to MIME types. ``converters`` defaults to those that suit the parser;
     with none, only original bytes are parsed. Among inferred columns, the objects at the paths in ``maps`` are maps.
+    ``carried`` names further columns of the files that travel with their lineage to the last table, which saves
+    joining that with the ingest table. They are fixed by the flow's first start.
     """
 
     spark: SparkSession
@@ -41,13 +43,14 @@ class InvoiceFlow:
     extractor: Extractor = LabelRules()
     converters: Sequence[Converter] | None = None
     maps: Sequence[str] = ()
+    carried: Sequence[str] = ()
 
     def table(self, stage: str) -> AppendTable | EvolvingTable:
         """The table of one of the ``STAGES``. The last infers its columns if the extractor declares none."""
         refresh = self._refreshes().description().get(STAGES[STAGES.index(stage)])
         folder = f"{self.output}/{stage}-{refresh}" if refresh else f"{self.output}/{stage}"
         if stage == "info_parse" and self.extractor.result_schema is None:
-            return EvolvingTable(self.spark, folder, ["content_hash", "path"], self.maps)
+            return EvolvingTable(self.spark, folder, ["content_hash", "path", *self.carried], self.maps)
         if stage == "file_parse":
             return AppendTable(self.spark, folder, {"quality": "silver", "converted_types": self._converted_types()})
         return AppendTable(self.spark, folder)
@@ -106,7 +109,8 @@ class InvoiceFlow:
         """
         hashed = readable_files(files)
         typed = with_file_type(hashed if self.parser.is_cheap else one_per_content(hashed), self.extensions)
-        texts = self.parser.with_text(with_conversion(typed, self._converters())).select(*LINEAGE, "mime_type", "text")
+        converted = with_conversion(typed, self._converters())
+        texts = self.parser.with_text(converted).select(*self._lineage(), "mime_type", "text")
         return one_per_content(texts) if self.parser.is_cheap else texts
 
     def invoices(self, texts: DataFrame) -> DataFrame:
@@ -146,15 +150,18 @@ class InvoiceFlow:
                 return convert_files(upstream("file_ingest"), self._converters())
             case "file_parse":
                 sides = (upstream(name, self.parser.calls_model) for name in ("file_ingest", "file_convert"))
-                return parse_files(*sides, self.parser, self._converters())
+                return parse_files(*sides, self.parser, self._converters(), self._lineage())
             case "text_extract":
-                return extract_texts(upstream("file_parse"))
+                return extract_texts(upstream("file_parse"), self._lineage())
             case "info_extract":
                 return self.extractor.extract(upstream("text_extract", self.extractor.calls_model))
             case _ if self.extractor.result_schema is None:
                 return upstream("info_extract")
             case _:
-                return type_results(upstream("info_extract"), self.extractor.result_schema, LINEAGE)
+                return type_results(upstream("info_extract"), self.extractor.result_schema, self._lineage())
+
+    def _lineage(self) -> list[str]:
+        return [*LINEAGE, *self.carried]
 
     def _converters(self) -> Sequence[Converter]:
         return self.parser.converters if self.converters is None else self.converters

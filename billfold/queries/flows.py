@@ -54,15 +54,15 @@ def invoice_flow_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def invoice_flow_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the listed files, stop, take in the later arrivals and resume; ``run_no`` tells which run read what."""
-    flow = _replaying_flow(spark, data_dir, output)
+    flow = replace(_replaying_flow(spark, data_dir, output), carried=["run_no"])
     inbox = Inbox(spark, f"{flow.output}/inbox", SCHEMAS["volume_files"], "path")
     files = stream_table(spark, data_dir, "volume_files").union(inbox.stream())
     flow.run(files.withColumn("run_no", F.lit(1)))
     inbox.deliver(unread_files(*read_tables(spark, data_dir, "volume_arrivals", "volume_files")))
     flow.run(files.withColumn("run_no", F.lit(2)))
 
-    invoices, ingested = flow.table("info_parse").read(), flow.table("file_ingest").read()
-    return invoices.join(ingested.select("content_hash", "run_no"), "content_hash").select(
+    invoices = flow.table("info_parse").read()
+    return invoices.select(
         "content_hash",
         "path",
         "run_no",

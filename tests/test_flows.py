@@ -99,6 +99,32 @@ def test_a_restart_loses_and_repeats_nothing(spark, data_dir, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/{stage}").dropna(subset="content_hash").count() == len(found)
 
 
+def test_a_restart_reads_its_run_numbers_from_the_last_table_alone(spark, tmp_path, capsys):
+    old, new = (b"<svg><text>%s</text></svg>" % age for age in (b"old", b"new"))
+    listed = {"a": b"a", "copy": b"a", "unread": None, "old.svg": old}
+    arrived = {"a": b"overwritten", "late copy": b"a", "late unread": None, "empty": b"", "new.svg": new}
+    notices = [(number, at(), *file_row(*file)) for number, file in enumerate(arrived.items())]
+    add_rows(tmp_path, "volume_files", [file_row(*file) for file in listed.items()])
+    add_rows(tmp_path, "volume_arrivals", notices * 2)
+    for table in ("mime_extensions", "parser_replies", "extractor_replies"):
+        add_rows(tmp_path, table, [])
+
+    invoices = flows.invoice_flow_restart(spark, tmp_path)
+    assert keyed(invoices.select("content_hash", "run_no")) == {
+        sha(content): (run,) for content, run in ((b"a", 1), (old, 1), (b"", 2), (new, 2))
+    }
+    invoices.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_carried_columns_reach_a_backfill_too(spark, tmp_path):
+    add_rows(tmp_path, "volume_files", [file_row("a", b"Total: 1"), file_row("b", b"Total: 2")])
+    files = read_table(spark, tmp_path, "volume_files").withColumn("tag", F.nullif("path", F.lit("b")))
+    invoices = InvoiceFlow(spark, f"{tmp_path}/out", common_extensions(spark), carried=["tag"]).backfill(files)
+    assert keyed(invoices.select("path", "tag", "total"), "path") == {"a": ("a", 1), "b": (None, 2)}
+
+
 def test_a_folder_of_real_files_gives_the_backfill_fields(spark, awkward_dir, tmp_path):
     settings = settings_in(tmp_path)
     land(settings.volume_folder, awkward.CONTENTS)
